@@ -1,0 +1,29 @@
+"""Every query that has a SQL statement gives the same result as DuckDB does from it."""
+
+from pathlib import Path
+
+import pytest
+
+import tilegrid
+from tests.support import assert_matches_sql
+from tilegrid.cli import commands
+
+STATEMENTS = sorted(Path(tilegrid.__file__).parent.glob("*/sql/*.sql"))
+
+pytestmark = pytest.mark.parametrize("statement", STATEMENTS, ids=lambda file: file.stem)
+
+
+def check(spark, statement, folder):
+    result = commands()[statement.stem](spark, folder)
+    assert_matches_sql(result, statement.read_text(encoding="utf-8"), folder)
+    return result
+
+
+def test_on_the_sample_tables(spark, statement, sample):
+    check(spark, statement, sample)
+
+
+def test_on_awkward_tables_with_large_scale_plans(spark, statement, awkward, at_scale):
+    plan = check(spark, statement, awkward)._jdf.queryExecution().executedPlan().toString()
+    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan

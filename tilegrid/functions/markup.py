@@ -53,20 +53,19 @@ def fill(template: str, **fields: ColumnOrName | int) -> Column:
     return F.concat_ws("", *pieces)
 
 
-def escape_text(text: ColumnOrName) -> Column:
-    """Text that is safe between tags and inside a quoted attribute."""
-    return _replace_each(text, list(ENTITIES.items()))
+def escape_text(text: ColumnOrName, one_line: bool = False) -> Column:
+    """Text that is safe between tags and inside a quoted attribute.
 
-
-def escape_line_breaks(markup: ColumnOrName) -> Column:
-    """The same markup on a single line."""
-    return _replace_each(markup, list(LINE_BREAKS.items()))
+    Args:
+        one_line: Whether line breaks become entities too.
+    """
+    return _replace_each(text, ENTITIES | LINE_BREAKS if one_line else ENTITIES)
 
 
 def unescape_text(markup: ColumnOrName) -> Column:
-    """Undo :func:`escape_text` and :func:`escape_line_breaks`."""
-    entities = {**ENTITIES, **LINE_BREAKS}
-    return _replace_each(markup, [(entity, char) for char, entity in reversed(entities.items())])
+    """Undo :func:`escape_text`."""
+    entities = ENTITIES | LINE_BREAKS
+    return _replace_each(markup, {entity: char for char, entity in reversed(entities.items())})
 
 
 def is_safe_link(url: ColumnOrName) -> Column:
@@ -95,7 +94,10 @@ def substituted_style_rule(css_class: ColumnOrName, color: ColumnOrName) -> Colu
     return style_rule(F.replace(css_class, F.lit(COLOR_TOKEN), null_to_blank(color)), color)
 
 
-def _replace_each(text: ColumnOrName, pairs: list[tuple[str, str]]) -> Column:
-    for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _replace_each(text: ColumnOrName, replacements: dict[str, str]) -> Column:
+    """Apply the replacements in order. Most text needs none, which one scan finds out."""
+    text = replaced = to_column(text)
+    for old, new in replacements.items():
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    openers = "".join(sorted({old[0] for old in replacements}))
+    return F.when(text.rlike(f"[{openers}]"), replaced).otherwise(text)

@@ -36,7 +36,7 @@ def stage_source_rows(spark: SparkSession, folder: str, output: str | None = Non
         )
     )
     store = Store(spark, output)
-    store.replace("rows", staged.where("status = 'ok'").select(*CONTENT))
+    store.meanwhile(store.replace, "rows", staged.where("status = 'ok'").select(*CONTENT))
     refused = staged.where("status <> 'ok'")
     store.replace(QUARANTINE, refused.select("row_id", "chart_id", "cells", "status"))
     store.commit()
@@ -65,18 +65,16 @@ def render_export(
     store = Store(spark, output)
     items = set_aside(store, screen_rows(records, problem)).select(*CONTENT)
     drawing = draw(items, options)
-    write_documents(store, chart_fragments(drawing, options.escape))
+    store.meanwhile(write_documents, store, chart_fragments(drawing, options.escape))
 
     figures = union_all(
-        store.read(QUARANTINE).where("chart_id IS NOT NULL").selectExpr("chart_id", "1 AS n_read"),
-        items.selectExpr(
-            "chart_id",
-            "1 AS n_read",
-            "1 AS n_items",
-            "octet_length(concat_ws('', value, url)) AS text_bytes",
-        ),
+        records.where("chart_id IS NOT NULL").selectExpr("chart_id", "1 AS n_read"),
+        items.selectExpr("chart_id", "octet_length(concat_ws('', value, url)) AS text_bytes"),
         drawing.values.selectExpr(
-            "chart_id", "1 AS n_values", "IF(color IS NULL, n_rows, 0) AS n_others"
+            "chart_id",
+            "n_rows AS n_items",
+            "1 AS n_values",
+            "IF(color IS NULL, n_rows, 0) AS n_others",
         ),
     )
     sums = ["n_read", "n_items", "n_values", "n_others", "text_bytes"]

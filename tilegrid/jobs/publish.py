@@ -47,10 +47,9 @@ def publish(
     if LEDGER in store and pending.isEmpty():
         return store.read(LEDGER)
 
-    drawing = draw(pending, options)
-    fragments = chart_fragments(drawing, escape=True)
-    for batch in even_ranges(drawing.canvases, "chart_id", n_batches)[:stop_after]:
-        files = write_documents(store, fragments.where(batch), append=True)
+    for batch in even_ranges(pending, "chart_id", n_batches)[:stop_after]:
+        fragments = chart_fragments(draw(pending.where(batch), options), escape=True)
+        files = write_documents(store, fragments, append=True)
         contents = _count_contents(read_lines(store, files.select("chart_id", "path")))
         store.append(LEDGER, contents.withColumn("run_no", F.lit(run_no)))
         store.notes["run_no"] = run_no

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrid.jobs.stored_rows import ROWS, current_rows, live_rows, open_rows
+from tilegrid.jobs.stored_rows import ROWS, live_rows, open_rows
 from tilegrid.operators import changes as merging
 from tilegrid.operators.changes import CONTENT, UPDATE, content_difference, winning_changes
 from tilegrid.operators.drawing import draw
@@ -31,8 +31,8 @@ def merge_update(spark: SparkSession, folder: str, output: str | None = None) ->
     updates = changes.where(F.col("op") == UPDATE).select("change_id", *CONTENT).distinct()
     target = read_table(spark, folder, "chart_rows").select(*CONTENT)
     store = Store(spark, output)
+    store.meanwhile(store.replace, "ambiguous_keys", merging.ambiguous_keys(updates, SQUARE))
     merged = store.replace("rows", merging.merge_update(target, updates, SQUARE, ["value", "url"]))
-    store.replace("ambiguous_keys", merging.ambiguous_keys(updates, SQUARE))
     store.commit()
     return merged
 
@@ -60,13 +60,12 @@ def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OP
         Per chart, its rows before and after, those added and removed, and its ``outcome``: ``kept``,
         ``created``, ``emptied`` or ``redrawn``.
     """
-    winners = materialize(winning_changes(changes))
-    touched = materialize(lookup(store.read(ROWS.name), winners, SQUARE, "semi"))
-    merged = materialize(winning_changes(union_all(touched.where("change_id IS NOT NULL"), winners)))
-    difference = content_difference(live_rows(touched), merged.where(merging.is_live()))
-    report = materialize(_report(current_rows(store), winners, difference))
-
-    news = lookup(merged, touched, [*SQUARE, "change_id"], "anti")
+    entries = store.read(ROWS.name)
+    known = entries.where("change_id IS NOT NULL")
+    news = materialize(lookup(winning_changes(union_all(known, changes)), known, ["change_id"], "anti"))
+    replaced = live_rows(lookup(entries, news, SQUARE, "semi"))
+    difference = content_difference(replaced, news.where(merging.is_live()))
+    report = materialize(_report(live_rows(entries), changes.where("id > 0"), difference))
     if not news.isEmpty():
         ROWS.update(store, news)
         _redraw(store, report.where("outcome <> 'kept'").select(*CHART), options)
@@ -74,9 +73,9 @@ def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OP
     return report
 
 
-def _report(before: DataFrame, winners: DataFrame, difference: DataFrame) -> DataFrame:
+def _report(before: DataFrame, changes: DataFrame, difference: DataFrame) -> DataFrame:
     figures = union_all(
-        key_sizes(before, CHART).toDF("chart_id", "n_before"), winners.select(*CHART), difference
+        key_sizes(before, CHART).toDF("chart_id", "n_before"), changes.select(*CHART), difference
     )
     sums = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_before", "n_added", "n_removed")]
     outcome = (

@@ -14,5 +14,5 @@ QUARANTINE = "quarantine"
 def set_aside(store: Store, screened: DataFrame) -> DataFrame:
     """Put the screened rows that have a ``reason`` in the store's quarantine; return the rest."""
     screened = materialize(screened)
-    store.replace(QUARANTINE, screened.where("reason IS NOT NULL"))
+    store.meanwhile(store.replace, QUARANTINE, screened.where("reason IS NOT NULL"))
     return screened.where("reason IS NULL").drop("reason")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tilegrid.functions.geometry import Grid, block_of
 from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import lookup
-from tilegrid.operators.legends import legend_entries, paint_values
+from tilegrid.operators.legends import VALUE_COLUMNS, legend_entries, paint_values
+from tilegrid.operators.ordering import rereadable
 from tilegrid.operators.palettes import Palette
-from tilegrid.operators.ranking import bucket_others
+from tilegrid.operators.ranking import bucket_others, rank_by_mode, value_stats, with_color
 from tilegrid.options import ChartOptions
 from tilegrid.sources.scratch import materialize
 
@@ -63,38 +64,40 @@ def draw(items: DataFrame, options: ChartOptions, palette: Palette | None = None
     """Draw every chart of ``items`` with the same options.
 
     Args:
-        palette: The stored palette that the options name, if they name one.
+        palette: The palette of the options, if it has been looked up in a catalog.
     """
-    palette = palette or Palette.inline(items.sparkSession, options)
+    palette = palette or Palette.named_by(items.sparkSession, options)
+    stats = rereadable(lookup(value_stats(items), chart_totals(items), CHART))
+    ranked = rank_by_mode(stats.withColumn("rank_mode", F.lit(options.mode))).drop("rank_mode")
     style = {
-        "rank_mode": options.mode,
         "square_size": options.square_size,
         "per_column": options.per_column,
         "others_label": options.others_label,
         "others_color": palette.others_color,
         "n_slots": palette.n_slots,
     }
-    styles = chart_totals(items).withColumns({name: F.lit(value) for name, value in style.items()})
-    return draw_styled(items, styles, palette.slots)
+    values = materialize(with_color(ranked, palette.slots))
+    return _assemble(items, values.withColumns({name: F.lit(style[name]) for name in style}))
 
 
 def draw_styled(items: DataFrame, styles: DataFrame, slots: DataFrame) -> Drawing:
     """Draw each chart of ``styles`` in its own way.
 
-    A chart's style travels on its values, so that a single join brings the items all they need.
-
     Args:
         styles: One row per chart, with its style columns and its :func:`chart_totals`.
         slots: The palettes that the styles refer to.
     """
+    return _assemble(items, materialize(paint_values(items, styles, slots)))
+
+
+def _assemble(items: DataFrame, values: DataFrame) -> Drawing:
+    """A chart's style travels on its values, so a single join brings the items all they need."""
     grid = Grid.per_chart()
-    values = materialize(paint_values(items, styles, slots))
-    canvases = values.where("rank = 1").select(
-        *styles.columns, grid.width("n_items").alias("width"), grid.height().alias("height")
-    )
-    entries = values.drop("n_rows", "first_id").withColumns(
-        {"rank": F.expr("IF(color IS NULL, NULL, rank)"), "fill": F.coalesce("color", "others_color")}
-    )
+    canvases = values.where("rank = 1").drop(*VALUE_COLUMNS)
+    canvases = canvases.withColumns({"width": grid.width("n_items"), "height": grid.height()})
+    entries = values.drop("n_rows").withColumn("rank", F.expr("IF(color IS NULL, NULL, rank)"))
     tiles = lookup(items, entries, ["chart_id", "value"], "inner", sizes=values)
-    tiles = bucket_others(tiles, F.isnull("color"), "others_label").withColumn("cell", F.col("id"))
+    tiles = bucket_others(tiles, F.isnull("color"), "others_label").withColumns(
+        {"fill": F.coalesce("color", "others_color"), "cell": F.col("id")}
+    )
     return Drawing(values, canvases, legend_entries(values), tiles)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tilegrid.operators.graphs import connected_components, relabel
 from tilegrid.operators.joins import key_sizes, lookup
-from tilegrid.operators.ordering import top_per_group, with_position
+from tilegrid.operators.ordering import rereadable, top_per_group, with_position
 from tilegrid.operators.palettes import COLOR_SET
 from tilegrid.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def _buckets(members: DataFrame, shapes: DataFrame, min_overlap: Fraction) -> Da
     """Each palette under those of its colors that could be the rarest one shared in a link."""
     popularity = key_sizes(members, ["color"])
     colors = lookup(members, popularity, ["color"], sizes=popularity)
-    colors = materialize(lookup(colors, shapes, COLOR_SET, "inner"))
+    colors = rereadable(lookup(colors, shapes, COLOR_SET, "inner"))
     part, whole = min_overlap.as_integer_ratio()
     return (
         with_position(colors, ["n_rows", "color"], COLOR_SET, "place")

@@ -20,7 +20,7 @@ from tilegrid.functions.text import ColumnOrName, blank_to_null, null_to_blank,
 from tilegrid.operators.drawing import Drawing, tile_part
 from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import lookup, union_all
-from tilegrid.options import DEFAULT_OTHERS_COLOR, ChartOptions
+from tilegrid.options import DEFAULT_CHART_ID, DEFAULT_OTHERS_COLOR, ChartOptions
 
 FRAGMENT_ORDER = ("section", "seq", "sub")
 
@@ -62,13 +62,13 @@ def has_link(escape: bool) -> Column:
     return html.is_safe_link("url") if escape else F.isnotnull("url")
 
 
-def tile_markup(grid: Grid, escape: bool, cell: str = "id") -> Column:
+def tile_markup(grid: Grid, escape: bool, cell: str = "id", one_line: bool = False) -> Column:
     """A square with its link. The tooltip shows the real value, also for the others."""
     linked = has_link(escape)
     return html.fill(
         html.TILE,
-        title=_text("value", escape),
-        link_open=F.when(linked, html.fill(html.LINK_OPEN, url=_text("url", escape))),
+        title=_text("value", escape, one_line),
+        link_open=F.when(linked, html.fill(html.LINK_OPEN, url=_text("url", escape, one_line))),
         x=grid.x_text(cell),
         y=grid.y(cell),
         size=grid.square_size,
@@ -79,13 +79,12 @@ def tile_markup(grid: Grid, escape: bool, cell: str = "id") -> Column:
 
 def legend_markup(escape: bool) -> Column:
     """The swatch and caption of a legend entry."""
-    return html.fill(
-        html.LEGEND_ENTRY, size="square_size", color=_color(escape), caption=_text("label", escape)
-    )
+    caption = _text("label", escape, one_line=True)
+    return html.fill(html.LEGEND_ENTRY, size="square_size", color=_color(escape), caption=caption)
 
 
 def chart_fragments(drawing: Drawing, escape: bool = True) -> DataFrame:
-    """Every fragment of a drawing: its keys, ``part``, ``section``, ``seq``, ``sub``, ``markup``."""
+    """Every piece of a drawing's ``markup``, with its document's keys, ``part`` and sort keys."""
     grid = Grid.per_chart()
     opening = html.fill(html.CANVAS_OPEN, width="width", height="height")
     frame = F.array(
@@ -100,16 +99,16 @@ def chart_fragments(drawing: Drawing, escape: bool = True) -> DataFrame:
         _fragment(Section.LEGEND, legend_markup(escape), "last_part", "position"),
     )
     tick = html.fill(html.TICK, x=grid.x_text("cell"), y=TICK_Y, number=grid.tick("id"))
-    tile_or_tick = F.when(F.col("sub") == 0, tile_markup(grid, escape, "cell")).otherwise(tick)
+    tile = tile_markup(grid, escape, "cell", one_line=True)
+    tile_or_tick = F.when(F.col("sub") == 0, tile).otherwise(tick)
     subs = F.when(grid.has_tick("id"), F.expr("array(0, 1)")).otherwise(F.expr("array(0)"))
-    fragments = union_all(
+    return union_all(
         drawing.canvases.select(*drawing.keys, F.inline(frame)),
         drawing.legend.select(*drawing.keys, F.inline(entry)),
         drawing.tiles.withColumn("sub", F.explode(subs)).select(
             *drawing.keys, *_fields(Section.TILE, tile_or_tick, tile_part(), "id", "sub")
         ),
     )
-    return fragments.withColumn("markup", html.escape_line_breaks("markup")) if escape else fragments
 
 
 def empty_charts(charts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def no_data_fragments(charts: DataFrame, message: ColumnOrName) -> DataFrame:
 
 
 def single_chart_fragments(
-    drawing: Drawing, options: ChartOptions, chart_id: int | str = 1
+    drawing: Drawing, options: ChartOptions, chart_id: str = DEFAULT_CHART_ID
 ) -> DataFrame:
     """The fragments of a drawing of one chart, or the no-data message if it has no tiles."""
     if not drawing.canvases.isEmpty():
@@ -179,8 +178,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _text(column: str, escape: bool) -> Column:
-    return html.escape_text(column) if escape else F.col(column)
+def _text(column: str, escape: bool, one_line: bool) -> Column:
+    return html.escape_text(column, one_line) if escape else F.col(column)
 
 
 def _color(escape: bool) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import block_of
 from tilegrid.operators.joins import key_sizes, lookup, union_all
-from tilegrid.operators.ordering import Order, with_running_total
+from tilegrid.operators.ordering import Order, with_running_totals
 from tilegrid.sources.scratch import materialize
 
 EDGES_PER_BLOCK = 250_000
@@ -55,7 +55,7 @@ def greedy_slots(nodes: DataFrame, edges: DataFrame, order: Order) -> DataFrame:
     """
     work = lookup(nodes, key_sizes(edges, ["node"]).toDF("node", "_work"), ["node"])
     work = materialize(work.withColumn("_work", F.expr("coalesce(_work, 1)")))
-    turns = with_running_total(work, "_work", order, name="turn").select("node", "turn")
+    turns = with_running_totals(work, {"turn": "_work"}, order).select("node", "turn")
     waiting = turns.join(edges, "node", "left").withColumn("taken", F.lit(None).cast("int"))
     schema = waiting.selectExpr("node", "taken AS slot").schema
     settled, n_waiting = [], work.count()

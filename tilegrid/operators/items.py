@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 from tilegrid.functions.text import blank_to_null, longer_than, parse_whole_number
 from tilegrid.operators.joins import key_sizes, lookup
 from tilegrid.options import MAX_TEXT_BYTES
+from tilegrid.sources.scratch import materialize
 
 CHART = ("chart_id",)
 SQUARE = ("chart_id", "id")
@@ -78,14 +79,16 @@ def screen_rows(
     claim = ["chart_id", "_claim"]
     checked = rows.withColumn("reason", id_problem() if problem is None else problem)
     checked = checked.withColumn("_claim", F.expr("IF(reason IS NULL, id, NULL)"))
-    sizes = key_sizes(checked, claim)
-    verdicts, verdict = sizes, F.when(F.col("n_rows") > 1, "repeated_id")
+    claims = key_sizes(checked, claim)
+    verdict = F.when(F.col("n_rows") > 1, "repeated_id")
     if charts is not None:
-        verdicts = lookup(sizes, charts.selectExpr("chart_id", "true AS _known"), CHART)
+        claims = lookup(claims, charts.selectExpr("chart_id", "true AS _known"), CHART)
         verdict = F.when(F.isnull("_known"), "unknown_chart").otherwise(verdict)
-    refusals = verdicts.select(*claim, verdict.alias("_refusal")).where("_refusal IS NOT NULL")
+    refusals = claims.select(*claim, "n_rows", verdict.alias("_refusal"))
+    # Once Spark knows that the refusals are few, it leaves the rows where they are.
+    refusals = materialize(refusals.where("_refusal IS NOT NULL"))
     return (
-        lookup(checked, refusals, claim, sizes=sizes)
+        lookup(checked, refusals.drop("n_rows"), claim, sizes=refusals)
         .withColumn("reason", F.coalesce("reason", "_refusal"))
         .drop("_claim", "_refusal")
     )
@@ -103,6 +106,20 @@ def keep_items(rows: DataFrame) -> DataFrame:
     )
 
 
+def require_items(rows: DataFrame) -> None:
+    """Check that every row is an item.
+
+    Raises:
+        ValueError: If some id is null, below 1 or repeated within its chart.
+    """
+    bad = key_sizes(rows, SQUARE).where(id_problem().isNotNull() | (F.col("n_rows") > 1)).first()
+    if bad is not None:
+        raise ValueError(
+            f"ids must be positive and unique, but chart {bad.chart_id!r} "
+            f"has {bad.n_rows} row(s) with id {bad.id}"
+        )
+
+
 def _as_text(cell: Column, data_type: DataType) -> Column:
     text = cell.cast("string")
     if not isinstance(data_type, FractionalType):

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import div
+from tilegrid.sources.scratch import source_bytes
 
 ROWS_PER_SALT = 500_000
 MAX_SALTS = 100_000
 MAX_SALTED_KEYS = 1_000
 
+# A smaller input is not searched for hot keys, as one task could join all of it in moments.
+MIN_SALTED_BYTES = 2**25
+
 
 def lookup(
     rows: DataFrame,
@@ -36,7 +40,7 @@ def lookup(
             a whole partition of the table for every split.
     """
     keys = list(keys)
-    if sizes is not None:
+    if sizes is not None and source_bytes(rows) >= MIN_SALTED_BYTES:
         rows, table = _salt(rows, table, keys, sizes)
         return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
     twins = {key: f"_table_{key}" for key in keys}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import lookup, union_all
-from tilegrid.operators.ordering import top_per_group
+from tilegrid.operators.ordering import rereadable, top_per_group
 from tilegrid.operators.ranking import (
     frequency_order,
     rank_by_mode,
@@ -19,7 +19,8 @@ from tilegrid.operators.ranking import (
 from tilegrid.options import DEFAULT_OTHERS_LABEL
 from tilegrid.sources.scratch import materialize
 
-_VALUE_COLUMNS = ("value", "n_rows", "first_id", "rank", "color")
+# The columns of a painted value that are its own. Any others describe its chart.
+VALUE_COLUMNS = ("value", "n_rows", "first_id", "rank", "color")
 
 
 def paint_values(
@@ -34,7 +35,7 @@ def paint_values(
     Returns:
         One row per value: ``n_rows``, ``first_id``, ``rank``, ``color`` and the chart's style.
     """
-    stats = materialize(lookup(value_stats(rows), styles, CHART, "inner"))
+    stats = rereadable(lookup(value_stats(rows), styles, CHART, "inner"))
     return with_color(rank_by_mode(stats, unique_ids), slots)
 
 
@@ -45,24 +46,23 @@ def legend_entries(values: DataFrame) -> DataFrame:
     Each entry has ``position``, ``label``, ``color``, ``is_other``, ``n_rows``, a ``rank`` unless
     it is the others, and the chart's style.
     """
-    style = [name for name in values.columns if name not in _VALUE_COLUMNS]
-    own = "IF(color IS NULL, NULL, struct(rank, value, color))"
-    # The first value also adds nothing to the others, so that their entry always exists.
-    shares = F.expr("explode(IF(rank = 1, array(true, false), array(true)))")
-    return (
-        values.withColumn("_counted", shares)
-        .groupBy(*style, F.expr(f"IF(_counted, {own}, NULL) AS _entry"))
-        .agg(F.expr("sum(IF(_counted, n_rows, 0)) AS n_rows"))
-        .selectExpr(
-            *style,
-            "int(coalesce(_entry.rank, n_slots + 1)) AS position",
-            "IF(_entry IS NULL, others_label, _entry.value) AS label",
-            "IF(_entry IS NULL, others_color, _entry.color) AS color",
-            "_entry IS NULL AS is_other",
-            "n_rows",
-            "_entry.rank",
-        )
+    style = [name for name in values.columns if name not in VALUE_COLUMNS]
+    colored = values.where("color IS NOT NULL").selectExpr(
+        *style,
+        "int(rank) AS position",
+        "value AS label",
+        "color",
+        "false AS is_other",
+        "n_rows",
+        "rank",
+    )
+    others = values.groupBy(*style).agg(
+        F.expr("n_slots + 1 AS position"),
+        F.expr("others_label AS label"),
+        F.expr("true AS is_other"),
+        F.expr("sum(IF(color IS NULL, n_rows, 0)) AS n_rows"),
     )
+    return union_all(colored, others.withColumn("color", F.col("others_color")))
 
 
 def counts_with_totals(rows: DataFrame) -> DataFrame:

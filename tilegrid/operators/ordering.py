@@ -5,15 +5,15 @@ sampled keys. The window runs on the slices in parallel, and a small table carri
 the earlier slices into each later one. Sampling only places the cuts; the results are exact.
 
 The sample is picked by hashing keys, so a retried task finds the same cuts. The input is read
-three times, twice for its keys alone. It has to be deterministic, and should be a stored table,
-an aggregate whose shuffle Spark can reuse, or otherwise cheap.
+three times, twice for its keys alone. It has to be deterministic, and should be a stored table or
+an aggregate whose shuffle Spark can reuse; pass anything costlier through :func:`rereadable`.
 
 Every order is ascending with nulls last, and text compares bytewise. Negate a number to reverse it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from tilegrid.functions.text import ColumnOrName, to_column
 from tilegrid.operators.joins import lookup
+from tilegrid.sources.scratch import materialize, source_bytes
 
 ROWS_PER_SAMPLE = 4096
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 2**18 - 1
 
+# No group of an input this small is worth slicing: Spark scans all of it in one task anyway.
+SMALL_INPUT_BYTES = 2**21
+
 Order = Sequence[ColumnOrName]
 
 
@@ -51,72 +55,86 @@ def with_position(
     frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group 1..N. ``order`` has to tell the rows of a group apart."""
-    sliced, window = _slice(frame, order, by, F.sum, F.lit(1))
-    position = F.expr("coalesce(_carry, 0)") + F.row_number().over(window)
-    return sliced.withColumn(name, position).drop("_slice", "_carry")
+    sliced, window = _slice(frame, order, by, F.sum, {name: 1})
+    position = F.coalesce(name, F.lit(0).cast("bigint")) + F.row_number().over(window)
+    return sliced.withColumn(name, position).drop("_slice")
 
 
 def with_dense_rank(
     frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
     """Rank the rows of each group from 1 without gaps. Rows that tie share a rank."""
+    if _has_small_groups(frame, by):
+        window = Window.partitionBy(*by).orderBy(*_ascending(order))
+        return frame.withColumn(name, F.dense_rank().over(window).cast("bigint"))
     keys = {f"_order_{index}": to_column(key) for index, key in enumerate(order)}
     keyed = frame.withColumns(keys)
     ranks = with_position(keyed.select(*by, *keys).distinct(), list(keys), by, name)
     return lookup(keyed, ranks, [*by, *keys]).drop(*keys)
 
 
-def with_running_total(
-    frame: DataFrame, weight: str, order: Order, by: Sequence[str] = (), name: str = "total"
+def with_running_totals(
+    frame: DataFrame, totals: Mapping[str, ColumnOrName | int], order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum a positive ``weight`` over each row and the rows before it in its group.
+    """For each new column in ``totals``, sum its value over a row and those before it.
 
-    Slices get about equal weights. ``order`` has to tell the rows of a group apart.
+    ``order`` has to tell the rows of a group apart.
     """
-    sliced, window = _slice(frame, order, by, F.sum, F.col(weight), weight)
+    sliced, window = _slice(frame, order, by, F.sum, totals)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.expr("coalesce(_carry, 0)") + F.sum(weight).over(so_far)
-    return sliced.withColumn(name, total).drop("_slice", "_carry")
+    sums = {
+        name: F.coalesce(name, F.lit(0)) + F.sum(to_column(value)).over(so_far)
+        for name, value in totals.items()
+    }
+    return sliced.withColumns(sums).drop("_slice")
 
 
 def with_previous(
     frame: DataFrame, column: str, by: Sequence[str] = (), name: str = "previous"
 ) -> DataFrame:
     """Give each row the next smaller value of a ``column`` that is unique within its group."""
-    sliced, window = _slice(frame, [column], by, F.max, F.col(column))
-    previous = F.coalesce(F.lag(column).over(window), "_carry")
-    return sliced.withColumn(name, previous).drop("_slice", "_carry")
+    sliced, window = _slice(frame, [column], by, F.max, {name: column})
+    return sliced.withColumn(name, F.coalesce(F.lag(column).over(window), name)).drop("_slice")
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position"
+    stored: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group 1..N, even if they tie or repeat.
 
-    The remaining columns break ties, and identical rows take consecutive numbers. No cut can fall
-    between identical rows, so they are counted, travel as short runs, and are unpacked last.
+    The remaining columns break ties, and identical rows take consecutive numbers. Their places in
+    their files let cuts fall between them, so ``stored`` has to be a plain selection from Parquet
+    files, such as a table or a materialized frame.
     """
-    runs = frame.groupBy(*frame.columns).agg(F.expr("count(*) AS _end"), F.expr("0L AS _start"))
-    # Two steps keep each sequence short, however many copies there are.
-    for length in (ROWS_PER_SAMPLE**2, ROWS_PER_SAMPLE):
-        runs = runs.withColumn("_start", F.expr(f"explode(sequence(_start, _end - 1, {length}))"))
-        runs = runs.withColumn("_end", F.expr(f"least(_end, _start + {length})"))
-    runs = runs.withColumn("_copies", F.expr("_end - _start"))
-    rest = [column for column in frame.columns if column not in (*by, *order)]
-    placed = with_running_total(runs, "_copies", [*order, *rest, "_start"], by, "_last")
-    numbers = F.expr("explode(sequence(_last - _copies + 1, _last))")
-    return placed.select(*frame.columns, numbers.alias(name))
+    rest = [column for column in stored.columns if column not in (*by, *order)]
+    placed = stored.withColumn("_place", F.col("_metadata.row_index"))
+    return with_position(placed, [*order, *rest, "_place"], by, name).drop("_place")
 
 
 def even_ranges(frame: DataFrame, key: ColumnOrName, n_ranges: int) -> list[Column]:
     """Conditions that cut a non-null numeric key into consecutive ranges with about equal rows.
 
-    Equal keys stay together, so there may be fewer ranges than asked for, but never none.
+    Equal keys stay together, so there may be fewer ranges than asked for. There are at least two
+    if two are asked for and the keys differ.
     """
+    key = to_column(key)
     quantiles = [index / n_ranges for index in range(1, n_ranges + 1)]
-    (bounds,) = frame.agg(F.percentile_approx(key, quantiles)).first()
-    up_to = [to_column(key) <= bound for bound in sorted(set(bounds or []))[:-1]]
-    return [~lower & upper for lower, upper in pairwise([F.lit(False), *up_to, F.lit(True)])]
+    estimates = F.percentile_approx(key, quantiles, 100 * n_ranges)
+    ends, lowest, highest = frame.agg(estimates, F.min(key), F.max(key)).first()
+    if lowest == highest:
+        return [F.lit(True)]
+    bounds = sorted({max(lowest, min(end, highest - 1)) for end in ends[:-1]})
+    up_to = [F.lit(False), *[key <= bound for bound in bounds], F.lit(True)]
+    return [~lower & upper for lower, upper in pairwise(up_to)]
+
+
+def rereadable(frame: DataFrame) -> DataFrame:
+    """Materialize a frame if it is large enough for its groups to be sliced."""
+    return frame if source_bytes(frame) < SMALL_INPUT_BYTES else materialize(frame)
+
+
+def _has_small_groups(frame: DataFrame, by: Sequence[str]) -> bool:
+    return bool(by) and source_bytes(frame) < SMALL_INPUT_BYTES
 
 
 def _ascending(order: Order) -> list[Column]:
@@ -128,20 +146,23 @@ def _slice(
     order: Order,
     by: Sequence[str],
     fold: Callable[[ColumnOrName], Column],
-    value: Column,
-    weight: ColumnOrName | int = 1,
+    carried: Mapping[str, ColumnOrName | int],
 ) -> tuple[DataFrame, WindowSpec]:
-    """Add ``_slice`` and ``_carry``, the fold of ``value`` over the group's earlier slices.
+    """Add ``_slice``, and each ``carried`` column as the fold of its value over earlier slices.
 
     Returns the frame and the window that orders one slice. Both broadcasts are bounded whatever
     the data: there are at most ``n_cuts`` cuts, and at most two carries for each.
     """
+    if _has_small_groups(frame, by):
+        uncut = frame.withColumns(dict.fromkeys(carried, F.lit(None)))
+        return uncut, Window.partitionBy(*by).orderBy(*_ascending(order))
+
     n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_cuts = min(CUTS_PER_PARTITION * n_partitions - 1, MAX_CUTS)
     # Structs compare field by field with nulls first, so a flag moves each null to the end.
     fields = [field for key in order for field in (F.isnull(key), to_column(key))]
     keyed = frame.withColumn("_key", F.struct(*fields))
-    cuts = _sample_cuts(keyed, by, to_column(weight), n_cuts)
+    cuts = _sample_cuts(keyed, by, n_cuts)
 
     def locate(how: str) -> DataFrame:
         if by:
@@ -152,18 +173,18 @@ def _slice(
     carries = (
         locate("inner")
         .groupBy(*by, "_slice")
-        .agg(fold(value).alias("_carry"))
-        .withColumn("_carry", fold("_carry").over(earlier))
+        .agg(*[fold(to_column(value)).alias(name) for name, value in carried.items()])
+        .withColumns({name: fold(name).over(earlier) for name in carried})
     )
     sliced = lookup(locate("left"), F.broadcast(carries), [*by, "_slice"])
     return sliced, Window.partitionBy(*by, "_slice").orderBy(*_ascending(order))
 
 
-def _sample_cuts(keyed: DataFrame, by: Sequence[str], weight: Column, n_cuts: int) -> DataFrame:
+def _sample_cuts(keyed: DataFrame, by: Sequence[str], n_cuts: int) -> DataFrame:
     """At most ``n_cuts`` keys in all, as sorted ``_cuts`` per group. Larger groups draw more."""
     return (
         keyed.withColumn("_draw", F.xxhash64(*by, "_key"))
-        .where(F.pmod("_draw", ROWS_PER_SAMPLE) < weight)
+        .where(f"_draw % {ROWS_PER_SAMPLE} = 0")
         .groupBy(F.expr(f"pmod(_draw >> 32, {n_cuts})"))
         .agg(F.min(F.struct("_draw", *by, "_key")).alias("_pick"))
         .select("_pick.*")

@@ -11,6 +11,7 @@ from tilegrid.functions.text import ascii_lower, blank_to_null, list_tokens
 from tilegrid.operators.joins import key_sizes, lookup
 from tilegrid.operators.ordering import with_position
 from tilegrid.options import DEFAULT_OTHERS_COLOR, ChartOptions
+from tilegrid.sources.catalog import Catalog
 
 COLOR_SET = ("color_set_id",)
 
@@ -24,24 +25,32 @@ class Palette:
     others_color: str
 
     @classmethod
-    def inline(cls, spark: SparkSession, options: ChartOptions) -> Palette:
-        """The palette that some options spell out."""
-        if options.palette_name is not None:
-            raise ValueError(f"color set {options.palette_name!r} has to come from a catalog")
-        colors = spark.range(0, 1, 1, 1).select(F.lit(",".join(options.palette)).alias("colors"))
-        return cls(list_slots(colors, "colors"), len(options.palette), options.others_color)
+    def named_by(
+        cls, spark: SparkSession, options: ChartOptions, catalog: str | None = None
+    ) -> Palette:
+        """The palette that some options spell out or name.
 
-    @classmethod
-    def stored(cls, color_sets: DataFrame, colors: DataFrame, name: str) -> Palette:
-        """The stored set with exactly this name.
+        Args:
+            catalog: The folder of the catalog. One with the built-in set is created if need be.
 
         Raises:
-            ValueError: If there is none.
+            ValueError: If the catalog has no set of that name.
         """
-        found = color_sets.where(F.col("color_set_name") == name).first()
+        if options.palette_name is None:
+            return cls._inline(spark, options)
+        return cls._stored(Catalog.fresh(spark, catalog), options.palette_name)
+
+    @classmethod
+    def _inline(cls, spark: SparkSession, options: ChartOptions) -> Palette:
+        colors = spark.range(0, 1, 1, 1).select(F.lit(",".join(options.palette)).alias("colors"))
+        return cls(list_slots(colors, "colors"), len(options.palette), options.others_color)
+
+    @classmethod
+    def _stored(cls, catalog: Catalog, name: str) -> Palette:
+        found = catalog.color_sets.where(F.col("color_set_name") == name).first()
         if found is None:
             raise ValueError(f"no color set is named {name!r}")
-        members = colors.where(F.col("color_set_id") == found.color_set_id)
+        members = catalog.colors.where(F.col("color_set_id") == found.color_set_id)
         slots = catalog_slots(members).select("slot", "color")
         return cls(slots, members.count(), found.others_color or DEFAULT_OTHERS_COLOR)
 

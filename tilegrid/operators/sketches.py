@@ -16,7 +16,7 @@ from tilegrid.sources.scratch import materialize
 # values and within about 1.1% beyond. It depends on the set of values alone, not on their order.
 LOG_SKETCH_SIZE = 13
 
-# With this many counters, a count is off by less than 0.022% of all rows.
+# With this many counters, a summary gets no count wrong by more than 0.043% of its rows.
 TRACKED_VALUES = 10_000
 
 # Summaries are merged in this many groups first, so that no task receives one from every other.
@@ -44,13 +44,15 @@ def estimate_distinct(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def estimate_top_values(rows: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` commonest values of a whole table, with ``position`` and ``est_count``."""
-    leaders = materialize(
+    tracked = (
         rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS summary"))
-        .agg(F.expr(f"approx_top_k_combine(summary, {TRACKED_VALUES}) AS summary"))
-        .selectExpr(f"inline(approx_top_k_estimate(summary, {limit})) AS (value, n_rows)")
+        .agg(F.expr(f"approx_top_k(value, {TRACKED_VALUES}, {TRACKED_VALUES}) AS counts"))
+        .selectExpr("inline(counts) AS (value, n_rows)")
+        .groupBy("value")
+        .agg(F.expr("sum(n_rows) AS n_rows"))
     )
+    leaders = materialize(top_values(tracked, limit, by=()))
     if leaders.count() < limit:
         # The summary names only values that stand out from its error. Any other value is so rare
         # that it can fill a place, and 1 is as good an estimate as any.

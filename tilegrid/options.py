@@ -30,6 +30,9 @@ DEFAULT_OTHERS_LABEL = "Others"
 CLEARED_SIZE = 20
 CLEARED_OTHERS_LABEL = "Other values"
 
+# The id of a chart that is drawn on its own. Ids keep the class names of charts apart.
+DEFAULT_CHART_ID = "1"
+
 FIRST = "first"
 FREQUENT = "frequent"
 

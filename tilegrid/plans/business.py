@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 from typing import Any
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import Grid
 from tilegrid.functions.text import blank_to_null
+from tilegrid.operators import items as binding
 from tilegrid.operators import ordering
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.fragments import chart_fragments, join_fragments
-from tilegrid.operators.items import CHART, bind_items
+from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import key_sizes, lookup
 from tilegrid.operators.legends import series_legend
 from tilegrid.operators.ranking import bucket_others, with_first_id, with_top_rank
@@ -38,11 +39,18 @@ def source_query(
     folder: str,
     sql: str = ORDERS_BY_NATION,
     args: Mapping[str, Any] = ORDER_LINKS,
-    tables: tuple[str, ...] = ("orders", "customer"),
+    tables: Sequence[str] = ("orders", "customer"),
 ) -> DataFrame:
     """A statement's first three columns as id, value and url; by default the orders by nation."""
     frames = {name: read_table(spark, folder, name) for name in tables}
-    return bind_items(run_source(spark, sql, args, frames))
+    return binding.bind_items(run_source(spark, sql, args, frames))
+
+
+def bind_items(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages as the items of one chart, by host and linked to their addresses."""
+    host = F.regexp_extract("url", "^[^/?#]*//([^/?#]*)", 1)
+    pages = read_table(spark, folder, "pages").select(F.col("page_id") + 1, host, "url")
+    return binding.bind_items(pages)
 
 
 def with_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +62,7 @@ def with_position(spark: SparkSession, folder: str) -> DataFrame:
 def first_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """All events as one chart of users, each with the id of its user's first event."""
     events = read_table(spark, folder, "events").selectExpr("event_id + 1", "user_id", "NULL")
-    return with_first_id(bind_items(events).drop("url"), by=())
+    return with_first_id(binding.bind_items(events).drop("url"), by=())
 
 
 def segment_charts(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
@@ -66,7 +74,7 @@ def segment_charts(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOT
         "c_custkey AS o_custkey", "c_mktsegment AS chart_id", "value"
     )
     orders = read_table(spark, folder, "orders").select("o_custkey", *OLDEST_FIRST)
-    orders = materialize(orders.join(customers, "o_custkey").drop("o_custkey"))
+    orders = ordering.rereadable(orders.join(customers, "o_custkey").drop("o_custkey"))
     items = materialize(ordering.with_position(orders, OLDEST_FIRST, CHART, "id"))
     tiles = bucket_others(
         with_top_rank(items, n_slots), F.isnull("rank"), F.lit(DEFAULT_OTHERS_LABEL)

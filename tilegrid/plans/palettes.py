@@ -11,6 +11,7 @@ from tilegrid.functions.text import ascii_lower, list_tokens, longer_than
 from tilegrid.operators import audits, families
 from tilegrid.operators.items import CHART, keep_items
 from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.ordering import rereadable
 from tilegrid.operators.palettes import COLOR_SET, catalog_slots, list_slots, match_stored_sets
 from tilegrid.operators.ranking import rank_by_mode, value_stats
 from tilegrid.operators.settings import (
@@ -79,7 +80,7 @@ def palette_usage(spark: SparkSession, folder: str) -> DataFrame:
     users = settings.selectExpr("chart_id", "rank_mode", "palette_id AS color_set_id")
     stats = lookup(value_stats(keep_items(read_rows(spark, folder))), users, CHART, "inner")
     usage = (
-        rank_by_mode(materialize(stats))
+        rank_by_mode(rereadable(stats))
         .groupBy("color_set_id", F.col("rank").alias("slot"))
         .agg(F.expr("count(*) AS n_charts"), F.expr("sum(n_rows) AS n_tiles"))
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilegrid.functions.text import list_tokens
 from tilegrid.options import DEFAULT_COLORS, DEFAULT_OTHERS_COLOR, DEFAULT_SET_NAME
 from tilegrid.sources.store import Store
-from tilegrid.sources.tables import read_table
+from tilegrid.sources.tables import SCHEMAS, read_table
 
 
 class Catalog(Store):
@@ -52,5 +53,5 @@ class Catalog(Store):
 
     def add(self, color_sets: DataFrame, colors: DataFrame) -> None:
         """Append rows that have already been checked, from the next commit on."""
-        self.append("color_sets", color_sets.select("color_set_id", "color_set_name", "others_color"))
-        self.append("colors", colors.select("color_id", "hex_value", "color_set_id"))
+        for name, rows in (("color_sets", color_sets), ("colors", colors)):
+            self.meanwhile(self.append, name, rows.select(StructType.fromDDL(SCHEMAS[name]).names))

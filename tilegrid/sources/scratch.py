@@ -29,6 +29,12 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the largest source that a frame reads. It is huge if Spark cannot tell."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +45,7 @@ class Store:
         self.version = self._latest_version()
         self._tables: dict[str, dict] = {}
         self.notes: dict = {}
+        self._running: list[Future] = []
         if self.version:
             commit = json.loads(self._commits.read_text(_commit_name(self.version)))
             self._tables, self.notes = commit["tables"], commit["notes"]
@@ -67,12 +70,21 @@ class Store:
         """Add ``frame`` to the table from the next commit on, and return it as written."""
         return self._write(name, frame, keep=self.folders(name))
 
+    def meanwhile(self, write: Callable[..., object], *args: object) -> None:
+        """Start a write that nothing reads before the next commit, and carry on without waiting."""
+        pool = ThreadPoolExecutor(max_workers=1)
+        self._running.append(pool.submit(inheritable_thread_target(self.spark)(write), *args))
+        pool.shutdown(wait=False)
+
     def new_folder(self, name: str) -> str:
         """An unused subfolder, relative to the root, for files of the next commit."""
         return f"{name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
 
     def commit(self) -> None:
-        """Publish the writes so far, and the notes, in one step."""
+        """Publish the writes so far, and the notes, in one step. Fails if any write failed."""
+        for write in self._running:
+            write.result()
+        self._running.clear()
         commit = json.dumps({"tables": self._tables, "notes": self.notes})
         self._commits.create_text(_commit_name(self.version + 1), commit)
         self.version += 1

@@ -52,6 +52,7 @@ SCHEMAS = {
         "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
         "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
     ),
+    "pages": "page_id BIGINT, url STRING, html STRING",
     "part": (
         "p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT, "
         "p_retailprice DOUBLE"

@@ -80,7 +80,7 @@ def follow_frequent_legend(
         legend = frequency_legend(counts, n_slots)
         _publish(store, legend.withColumn("width", Grid().width("total")).drop("total"))
 
-    return follow(counts_with_totals(rows), output, step, every)
+    return follow(counts_with_totals(rows), output, step, every, stateful=True)
 
 
 def stream_legend_frequent(spark: SparkSession, folder: str) -> DataFrame:

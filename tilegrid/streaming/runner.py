@@ -25,23 +25,26 @@ def read_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
     return blanks_to_nulls(stream.parquet(feed), "value", "url")
 
 
-def follow(stream: DataFrame, output: str, step: Step, every: str | None = None) -> StreamingQuery:
+def follow(
+    stream: DataFrame, output: str, step: Step, every: str | None = None, stateful: bool = False
+) -> StreamingQuery:
     """Apply ``step`` to each batch of a stream, and commit what it wrote to the store.
 
     A commit notes its batch. If Spark delivers that batch again after a stop, it is skipped; if
     the stop came before the commit, none of the batch's writes were visible.
 
     Args:
-        stream: Plain rows, or an aggregate of which each batch brings the changed groups.
         every: How often to look for new data, such as ``"15 minutes"``. By default the query
             takes what has arrived and ends, which suits a scheduler.
+        stateful: Whether the stream is an aggregate, of which a batch brings the changed groups.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Even a skipped batch has to be computed, since that is what advances Spark's state.
-        # Reading it back in the outer session lets the step use adaptive execution.
-        batch = materialize(batch, spark)
+        if stateful:
+            # Computing a batch advances Spark's state, so that happens once, even if it is then
+            # skipped. Reading it back in the outer session restores adaptive execution.
+            batch = materialize(batch, spark)
         store = Store(spark, output)
         if batch_id > store.notes.get("batch_id", -1):
             store.notes["batch_id"] = batch_id

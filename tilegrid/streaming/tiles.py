@@ -15,6 +15,7 @@ from tilegrid.operators.items import CHART, SQUARE, id_problem
 from tilegrid.operators.joins import key_sizes, lookup, union_all
 from tilegrid.operators.ordering import number_rows, top_per_group
 from tilegrid.operators.settings import chart_settings, has_sizes
+from tilegrid.sources.scratch import materialize
 from tilegrid.sources.store import MergedTable, Store
 from tilegrid.sources.tables import read_table
 from tilegrid.streaming.runner import backfill, follow
@@ -46,10 +47,10 @@ def follow_tiles(
     def step(batch: DataFrame, store: Store) -> None:
         checked = lookup(batch, sizes, CHART).withColumn("reason", reason)
         tiles = checked.where("reason IS NULL").withColumns(grid.corner("id"))
-        store.append(TILES, tiles.select(*CONTENT, "x", "y"))
+        store.meanwhile(store.append, TILES, tiles.select(*CONTENT, "x", "y"))
         store.append(QUARANTINE, checked.where("reason IS NOT NULL").select(*CONTENT, "reason"))
 
-    return follow(_first_deliveries(rows), output, step, every)
+    return follow(_first_deliveries(rows), output, step, every, stateful=True)
 
 
 def stream_tiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,7 @@ def follow_positions(rows: DataFrame, output: str, every: str | None = None) ->
     """
 
     def step(batch: DataFrame, store: Store) -> None:
+        batch = materialize(batch)
         numbered = number_rows(batch, ["loaded_at", "old_id", "value"], CHART, "new_id")
         counts = key_sizes(batch, CHART)
         if LENGTHS.name in store:
@@ -72,7 +74,7 @@ def follow_positions(rows: DataFrame, output: str, every: str | None = None) ->
             numbered = lookup(numbered, lengths, CHART, sizes=counts)
             numbered = numbered.withColumn("new_id", F.expr("new_id + coalesce(n_rows, 0)"))
         tiles = numbered.select("chart_id", "new_id", "old_id", "value")
-        store.append(TILES, tiles.withColumns(Grid().corner("new_id")))
+        store.meanwhile(store.append, TILES, tiles.withColumns(Grid().corner("new_id")))
         LENGTHS.update(store, counts)
 
     arrivals = rows.selectExpr("chart_id", "loaded_at", "id AS old_id", "value")
