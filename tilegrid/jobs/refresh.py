@@ -57,13 +57,14 @@ def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OP
     Both take effect in one commit. Changes that are merged already, or outdated, alter nothing.
 
     Returns:
-        Per chart, its rows before and after, those added and removed, and its ``outcome``: ``kept``,
-        ``created``, ``emptied`` or ``redrawn``.
+        Per chart, its rows before and after, those added and removed, and its ``outcome``:
+        ``kept``, ``created``, ``emptied`` or ``redrawn``.
     """
     entries = store.read(ROWS.name)
     known = entries.where("change_id IS NOT NULL")
-    news = materialize(lookup(winning_changes(union_all(known, changes)), known, ["change_id"], "anti"))
-    replaced = live_rows(lookup(entries, news, SQUARE, "semi"))
+    latest = winning_changes(union_all(known, changes))
+    news = materialize(lookup(latest, known, ["change_id"], "anti"))
+    replaced = live_rows(materialize(lookup(entries, news, SQUARE, "semi")))
     difference = content_difference(replaced, news.where(merging.is_live()))
     report = materialize(_report(live_rows(entries), changes.where("id > 0"), difference))
     if not news.isEmpty():

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes, union_all
 from tilegrid.operators.ordering import Order, with_position
 
 
@@ -36,7 +36,9 @@ def key_violations(
 
 def orphan_rows(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose ``key`` is not null and belongs to no parent."""
-    return lookup(children.where(F.isnotnull(key)), parents.select(key).distinct(), [key], "anti")
+    children = children.where(F.isnotnull(key))
+    known = parents.select(key).distinct()
+    return lookup(children, known, [key], "anti", sizes=sampled_sizes(children, [key]))
 
 
 def next_key(*key_columns: DataFrame) -> int:

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import div
 from tilegrid.sources.scratch import source_bytes
 
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 250_000
+SAMPLES_PER_SALT = 20
 MAX_SALTS = 100_000
 MAX_SALTED_KEYS = 1_000
 
-# A smaller input is not searched for hot keys, as one task could join all of it in moments.
-MIN_SALTED_BYTES = 2**25
+# Hot keys do no harm if either side is this small: Spark broadcasts it by default.
+MIN_SALTED_BYTES = 10 * 2**20
 
 
 def lookup(
@@ -35,14 +37,15 @@ def lookup(
 
     Args:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
-        sizes: ``keys`` and the exact ``n_rows`` of each in ``rows``. If given, the hottest keys
-            are salted up front, which copies only their own table rows instead of rereading
-            a whole partition of the table for every split.
+        sizes: ``keys`` with their ``n_rows`` in ``rows``, counted or from :func:`sampled_sizes`.
+            If given, the hottest keys are salted up front. That copies only their own table rows,
+            where each split of a partition would reread all of the table's rows in it.
     """
     keys = list(keys)
-    if sizes is not None and source_bytes(rows) >= MIN_SALTED_BYTES:
-        rows, table = _salt(rows, table, keys, sizes)
-        return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+    if sizes is not None and min(source_bytes(rows), source_bytes(table)) >= MIN_SALTED_BYTES:
+        hot = _hot_keys(sizes, keys)
+        if hot.num_rows:
+            return lookup(*_salt(rows, table, keys, hot), [*keys, "_salt"], how).drop("_salt")
     twins = {key: f"_table_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
@@ -53,25 +56,38 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
 
 
+def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cheap estimate of :func:`key_sizes` that is good only for telling which keys are hot."""
+    stride = ROWS_PER_SALT // SAMPLES_PER_SALT
+    sizes = key_sizes(rows.select(*keys).sample(1 / stride, seed=0), keys)
+    return sizes.withColumn("n_rows", F.expr(f"n_rows * {stride}"))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], sizes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key over several salts, and give each salt the key's table row."""
-    hot = F.broadcast(
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:
+    """At most ``MAX_SALTED_KEYS`` keys, each with its number of salts."""
+    return (
         sizes.where(F.col("n_rows") >= 2 * ROWS_PER_SALT)
-        .orderBy(F.desc("n_rows"), *keys)
+        .orderBy(F.desc("n_rows"))
         .limit(MAX_SALTED_KEYS)
         .select(*keys, F.least(div("n_rows", ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salt"))
+        .toArrow()
     )
+
+
+def _salt(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: pa.Table
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key over several salts, and give each salt the key's table row."""
+    n_salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
     # The partition number also separates identical rows, and is the same when a task is retried.
     one_salt = F.expr("spark_partition_id() % coalesce(_salt, 1)")
     every_salt = F.expr("explode(sequence(0, coalesce(_salt, 1) - 1))")
     return (
-        lookup(rows, hot, keys).withColumn("_salt", one_salt),
-        lookup(table, hot, keys).withColumn("_salt", every_salt),
+        lookup(rows, n_salts, keys).withColumn("_salt", one_salt),
+        lookup(table, n_salts, keys).withColumn("_salt", every_salt),
     )

@@ -80,13 +80,13 @@ def match_stored_sets(palettes: DataFrame, color_sets: DataFrame, colors: DataFr
     ``palettes`` has a lower-case, comma-separated ``palette`` and its ``n_colors``. A set is
     spelled out only if some palette has its length, so none grows past the size of one list.
     """
-    members = lookup(colors, color_sets.select(*COLOR_SET), COLOR_SET, "semi")
-    lengths = key_sizes(members, COLOR_SET).withColumnRenamed("n_rows", "n_colors")
+    sizes = key_sizes(colors, COLOR_SET)
+    lengths = lookup(sizes.toDF(*COLOR_SET, "n_colors"), color_sets, COLOR_SET, "semi")
     candidates = lookup(lengths, palettes.select("n_colors").distinct(), ["n_colors"], "semi")
     # A null color becomes an empty token, which no palette has.
     spelled = F.expr("listagg(coalesce(hex_value, ''), ',') WITHIN GROUP (ORDER BY color_id)")
     stored = (
-        lookup(colors, candidates, COLOR_SET, "inner")
+        lookup(colors, candidates, COLOR_SET, "inner", sizes=sizes)
         .groupBy("color_set_id", "n_colors")
         .agg(ascii_lower(spelled).alias("palette"))
         .groupBy("palette", "n_colors")

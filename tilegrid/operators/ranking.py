@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from tilegrid.functions.markup import plain_class
 from tilegrid.functions.text import ColumnOrName, to_column
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import key_sizes, lookup
-from tilegrid.operators.ordering import Order, top_per_group, with_dense_rank, with_position
+from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
+from tilegrid.operators.ordering import (
+    Order,
+    rereadable,
+    top_per_group,
+    with_dense_rank,
+    with_position,
+)
 from tilegrid.options import FIRST
-from tilegrid.sources.scratch import materialize
 
 
 def value_counts(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
@@ -63,55 +68,56 @@ def rank_by_mode(stats: DataFrame, unique_ids: bool = True) -> DataFrame:
     return with_dense_rank(stats, [lead, F.when(~by_first, F.col("value"))], CHART)
 
 
-def with_color(ranked: DataFrame, slots: DataFrame) -> DataFrame:
+def with_color(ranked: DataFrame, slots: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``color`` whose slot is the row's ``rank``, or null past the end of the palette.
 
     Any column of ``slots`` besides ``slot`` and ``color`` says whose palette a slot belongs to,
-    and has to be in ``ranked`` too.
+    and has to be in ``ranked`` too. With ``how="inner"``, ranks past the end are dropped.
     """
     palette = slots.withColumnRenamed("slot", "rank")
-    return lookup(ranked, palette, [name for name in palette.columns if name != "color"])
+    return lookup(ranked, palette, [name for name in palette.columns if name != "color"], how)
+
+
+def spread_over_rows(
+    rows: DataFrame, values: DataFrame, by: Sequence[str] = CHART, how: str = "left"
+) -> DataFrame:
+    """Put the columns of each value on all of its rows, however many they are."""
+    keys = [*by, "value"]
+    return lookup(rows, values, keys, how, sizes=sampled_sizes(rows, keys))
 
 
 def with_value_count(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``value_count``, the number of rows that have the row's value."""
-    counts = value_counts(rows, by)
-    return _on_rows(rows, counts, counts, by).withColumnRenamed("n_rows", "value_count")
+    counts = value_counts(rows, by).withColumnRenamed("n_rows", "value_count")
+    return spread_over_rows(rows, counts, by)
 
 
 def with_first_id(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``first_id``, the smallest id among the rows that have the row's value."""
-    stats = materialize(value_stats(rows, by))
-    return _on_rows(rows, stats.drop("n_rows"), stats, by)
+    return spread_over_rows(rows, value_stats(rows, by).drop("n_rows"), by)
 
 
 def with_frequency_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``value_count`` and the value's ``rank`` by it. No two values share a rank."""
-    counts = value_counts(rows, by)
-    ranked = with_position(counts, frequency_order(), by, "rank")
-    return _on_rows(rows, ranked, counts, by).withColumnRenamed("n_rows", "value_count")
+    ranked = with_position(value_counts(rows, by), frequency_order(), by, "rank")
+    return spread_over_rows(rows, ranked.withColumnRenamed("n_rows", "value_count"), by)
 
 
 def with_first_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``first_id`` and the value's ``rank`` by it. Equal first ids share a rank."""
-    stats = materialize(value_stats(rows, by))
-    return _on_rows(rows, with_dense_rank(stats.drop("n_rows"), ["first_id"], by), stats, by)
+    return spread_over_rows(rows, _ranked_by_first(rows, by), by)
 
 
 def with_top_rank(rows: DataFrame, limit: int, by: Sequence[str] = CHART) -> DataFrame:
     """Add the value's frequency ``rank``, or null if that is past ``limit``."""
-    counts = value_counts(rows, by)
-    return _on_rows(rows, top_values(counts, limit, by).drop("n_rows"), counts, by)
+    return spread_over_rows(rows, top_values(value_counts(rows, by), limit, by).drop("n_rows"), by)
 
 
 def assign_first(rows: DataFrame, slots: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Give the earliest values a ``rank`` and the ``color`` of that slot, and keep every row."""
-    stats = materialize(value_stats(rows, by))
-    ranked = with_dense_rank(stats, ["first_id"], by)
-    palette = slots.withColumnRenamed("slot", "rank")
-    colored = lookup(ranked, palette, [name for name in palette.columns if name != "color"], "inner")
+    colored = with_color(_ranked_by_first(rows, by), slots, "inner")
     colored = colored.selectExpr(*by, "value", "int(rank) AS rank", "color")
-    return _only_with_id(_on_rows(rows, colored, stats, by), "rank", "color")
+    return _only_with_id(spread_over_rows(rows, colored, by), "rank", "color")
 
 
 def assign_frequent(
@@ -130,8 +136,8 @@ def bucket_others(rows: DataFrame, is_other: Column, others_label: ColumnOrName)
     return labeled.withColumn("css_class", plain_class("label"))
 
 
-def _on_rows(rows: DataFrame, values: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return lookup(rows, values, [*by, "value"], sizes=counts)
+def _ranked_by_first(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return with_dense_rank(rereadable(value_stats(rows, by).drop("n_rows")), ["first_id"], by)
 
 
 def _only_with_id(rows: DataFrame, *columns: str) -> DataFrame:

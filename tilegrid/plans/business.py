@@ -16,7 +16,7 @@ from tilegrid.operators import ordering
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.fragments import chart_fragments, join_fragments
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import key_sizes, lookup
+from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
 from tilegrid.operators.legends import series_legend
 from tilegrid.operators.ranking import bucket_others, with_first_id, with_top_rank
 from tilegrid.options import DEFAULT_OTHERS_LABEL, DEFAULT_SLOTS, ChartOptions
@@ -74,7 +74,9 @@ def segment_charts(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOT
         "c_custkey AS o_custkey", "c_mktsegment AS chart_id", "value"
     )
     orders = read_table(spark, folder, "orders").select("o_custkey", *OLDEST_FIRST)
-    orders = ordering.rereadable(orders.join(customers, "o_custkey").drop("o_custkey"))
+    key = ["o_custkey"]
+    orders = lookup(orders, customers, key, "inner", sizes=sampled_sizes(orders, key))
+    orders = ordering.rereadable(orders.drop(*key))
     items = materialize(ordering.with_position(orders, OLDEST_FIRST, CHART, "id"))
     tiles = bucket_others(
         with_top_rank(items, n_slots), F.isnull("rank"), F.lit(DEFAULT_OTHERS_LABEL)

@@ -48,9 +48,9 @@ def bucket_others(spark: SparkSession, folder: str, n_slots: int = 5) -> DataFra
     rows = read_rows(spark, folder)
     counts = ranking.value_counts(rows)
     labels = chart_settings(read_table(spark, folder, "charts")).select("chart_id", "others_label")
-    keys = ["chart_id", "value"]
-    values = lookup(counts, ranking.top_values(counts, n_slots).drop("n_rows"), keys)
-    labeled = lookup(rows, lookup(values, labels, CHART, "inner"), keys, "inner", sizes=counts)
+    top = ranking.top_values(counts, n_slots).drop("n_rows")
+    values = lookup(lookup(counts, top, ["chart_id", "value"]), labels, CHART, "inner")
+    labeled = ranking.spread_over_rows(rows, values, how="inner")
     is_other = F.expr("rank IS NULL OR id IS NULL")
     return ranking.bucket_others(labeled, is_other, "others_label").select(
         *rows.columns, "is_other", "label", "css_class"
