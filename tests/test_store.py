@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import Stop, documents, rows_of, session_settings, stop
 from tilegrid.sources import store as stores
 from tilegrid.sources.documents import read_lines, write_documents
-from tilegrid.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from tilegrid.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from tilegrid.sources.store import MergedTable, Store
 
 
@@ -83,3 +84,11 @@ def test_documents_survive_any_batch_boundary(spark, output, large_types):
     assert documents(store) == expected
     n_bytes = len("".join(expected.values()).encode())
     assert rows_of(files.agg(F.sum("n_lines"), F.sum("n_bytes"))) == [(50, n_bytes)]
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within = scratch_folder(spark)
+    folders = [Path(uri.removeprefix("file:")) for uri in (before, within, scratch_folder(spark))]
+    assert [folder.exists() for folder in folders] == [True, False, True]

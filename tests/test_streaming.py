@@ -31,7 +31,8 @@ class Feed:
         return self.run()
 
     def run(self):
-        self.job(read_feed(self.spark, str(self.inbox), self.table), self.output).awaitTermination()
+        self.query = self.job(read_feed(self.spark, str(self.inbox), self.table), self.output)
+        self.query.awaitTermination()
         return Store(self.spark, self.output)
 
 
@@ -122,7 +123,17 @@ def test_values_leave_and_reenter_the_first_seen_legend(spark, tmp_path):
 def test_a_closed_day_keeps_its_figures_and_drops_its_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, daily.follow_daily_charts)
     feed.deliver([(1, 1, "a", None, day(0), day(2)), (1, 2, "b", None, day(3), day(3))])
-    store = feed.deliver([(1, 3, "z", None, day(0), day(4))] * 2 + [(1, 4, "c", None, None, day(4))])
+    late, undated = (1, 3, "z", None, day(0), day(4)), (1, 4, "c", None, None, day(4))
+    store = feed.deliver([late, late, undated])
     assert rows_of(daily.read_days(store))[0] == (1, date(2026, 3, 2), 1, 2, "a", 1, 24)
     assert rows_of(store.read(daily.SET_ASIDE), "reason") == [("late",), ("late",), ("undated",)]
-    assert rows_of(store.read(daily.OPEN_COUNTS), "value") == [("b",)]
+    state = spark.read.format("statestore").load(f"{feed.output}/_stream")
+    assert set(rows_of(state, "key.chart_day")) == {(date(2026, 3, 5),)}
+
+
+def test_a_row_from_the_future_closes_no_day(spark, tmp_path):
+    feed = Feed(spark, tmp_path, daily.follow_daily_charts)
+    feed.deliver([(1, 1, "a", None, day(0), day(0)), (1, 2, "b", None, day(400), day(0))])
+    feed.deliver([(1, 3, "c", None, day(0), day(1))])
+    store = feed.deliver([(1, 4, "c", None, day(0), day(2))])
+    assert rows_of(daily.read_days(store), "n_items", "top_value") == [(1, "b"), (3, "c")]

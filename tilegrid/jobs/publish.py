@@ -12,7 +12,7 @@ from tilegrid.operators.joins import lookup
 from tilegrid.operators.ordering import even_ranges
 from tilegrid.options import DEFAULT_OPTIONS, ChartOptions
 from tilegrid.sources.documents import read_lines, write_documents
-from tilegrid.sources.scratch import materialize, scratch_folder
+from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_rows
 
@@ -48,8 +48,9 @@ def publish(
         return store.read(LEDGER)
 
     for batch in even_ranges(pending, "chart_id", n_batches)[:stop_after]:
-        fragments = chart_fragments(draw(pending.where(batch), options), escape=True)
-        files = write_documents(store, fragments, append=True)
+        with scratch_scope():
+            fragments = chart_fragments(draw(pending.where(batch), options), escape=True)
+            files = write_documents(store, fragments, append=True)
         contents = _count_contents(read_lines(store, files.select("chart_id", "path")))
         store.append(LEDGER, contents.withColumn("run_no", F.lit(run_no)))
         store.notes["run_no"] = run_no

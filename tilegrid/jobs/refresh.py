@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrid.jobs.stored_rows import ROWS, live_rows, open_rows
+from tilegrid.jobs.stored_rows import CHANGES, current_rows, open_rows
 from tilegrid.operators import changes as merging
 from tilegrid.operators.changes import CONTENT, UPDATE, content_difference, winning_changes
 from tilegrid.operators.drawing import draw
@@ -52,7 +52,7 @@ def refresh_changed_charts(
 
 
 def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OPTIONS) -> DataFrame:
-    """Merge changes into a store's ``rows``, and replace the ``documents`` of the altered charts.
+    """Merge changes into a store's content, and replace the ``documents`` of the altered charts.
 
     Both take effect in one commit. Changes that are merged already, or outdated, alter nothing.
 
@@ -60,20 +60,25 @@ def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OP
         Per chart, its rows before and after, those added and removed, and its ``outcome``:
         ``kept``, ``created``, ``emptied`` or ``redrawn``.
     """
-    entries = store.read(ROWS.name)
-    known = entries.where("change_id IS NOT NULL")
-    latest = winning_changes(union_all(known, changes))
-    news = materialize(lookup(latest, known, ["change_id"], "anti"))
-    replaced = live_rows(materialize(lookup(entries, news, SQUARE, "semi")))
+    news = materialize(_unmerged(store, changes))
+    replaced = current_rows(store, only=news.select(*SQUARE))
     difference = content_difference(replaced, news.where(merging.is_live()))
-    report = materialize(_report(live_rows(entries), changes.where("id > 0"), difference))
+    report = materialize(_report(current_rows(store), changes.where("id > 0"), difference))
     if not news.isEmpty():
-        ROWS.update(store, news)
+        CHANGES.update(store, news)
         _redraw(store, report.where("outcome <> 'kept'").select(*CHART), options)
         store.commit()
     return report
 
 
+def _unmerged(store: Store, changes: DataFrame) -> DataFrame:
+    """The changes that are later than all others to their square, stored ones included."""
+    if CHANGES.name not in store:
+        return winning_changes(changes)
+    known = store.read(CHANGES.name)
+    return lookup(winning_changes(union_all(known, changes)), known, ["change_id"], "anti")
+
+
 def _report(before: DataFrame, changes: DataFrame, difference: DataFrame) -> DataFrame:
     figures = union_all(
         key_sizes(before, CHART).toDF("chart_id", "n_before"), changes.select(*CHART), difference
@@ -94,7 +99,7 @@ def _report(before: DataFrame, changes: DataFrame, difference: DataFrame) -> Dat
 
 
 def _redraw(store: Store, charts: DataFrame, options: ChartOptions) -> None:
-    content = live_rows(lookup(store.read(ROWS.name), charts, CHART, "semi"))
+    content = current_rows(store, only=charts)
     drawing = draw(materialize(keep_items(content.select(*CONTENT))), options)
     message = F.lit(options.no_data_message)
     fragments = union_all(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tilegrid.functions.colors import CHANNELS, channels, is_rgb, to_rgb
@@ -12,11 +13,15 @@ from tilegrid.operators.joins import key_sizes
 from tilegrid.operators.ordering import top_per_group
 from tilegrid.sources.scratch import materialize
 
-Center = tuple[float, float, float]
+Center = tuple[float, ...]
 
 # Learning stops once every center is this close to the mean of its colors.
 TOLERANCE = 1.5
 
+# The starting centers come from a histogram with cells of this side: a few thousand at most.
+HISTOGRAM_STEP = 16
+HISTOGRAM_PASSES = 100
+
 
 def learn_palette(colors: DataFrame, column: str, n_slots: int) -> DataFrame:
     """The ``n_slots`` colors that best stand for the ``#rrggbb`` values of a column.
@@ -30,11 +35,10 @@ def learn_palette(colors: DataFrame, column: str, n_slots: int) -> DataFrame:
     """
     valid = colors.where(is_rgb(column)).withColumns(channels(column))
     points = materialize(key_sizes(valid, CHANNELS))
-    cells = points.withColumns({"center": _grid_cell(n_slots), "distance": F.lit(0.0)})
-    centers = [_mean(cluster) for cluster in _summarize(cells)]
+    centers = _starting_centers(points, n_slots)
     while centers:
-        clusters = _summarize(_assign(points, centers))
-        means = [_mean(cluster) for cluster in clusters]
+        clusters = _summarize(_assign(points, centers), "center")
+        means = [tuple(cluster.mean) for cluster in clusters]
         # A spare slot starts at the worst-served color of a cluster that can still be divided.
         divisible = [cluster.farthest for cluster in clusters if cluster.n_distinct > 1]
         seeds = [tuple(color[1:]) for color in sorted(divisible, reverse=True)]
@@ -45,46 +49,56 @@ def learn_palette(colors: DataFrame, column: str, n_slots: int) -> DataFrame:
         centers = moved
 
     used = _assign(points, centers).groupBy("center").agg(F.expr("sum(n_rows) AS n_colors"))
-    levels = F.get(_literal(centers), "center")
     palette = top_per_group(used, n_slots, [-F.col("n_colors"), "center"], name="slot")
-    palette = palette.withColumns({name: levels[index] for index, name in enumerate(CHANNELS)})
+    palette = palette.withColumns({name: F.get("center", n) for n, name in enumerate(CHANNELS)})
     return palette.select("slot", to_rgb(*CHANNELS).alias("color"), *CHANNELS, "n_colors")
 
 
-def _grid_cell(n_slots: int) -> Column:
-    """A color's cell in the finest near-cubic grid that has at most ``n_slots`` cells."""
+def _starting_centers(points: DataFrame, n_slots: int) -> list[Center]:
+    """Settle the centers on a coarse histogram first, which leaves few passes over the colors."""
     steps = [1, 1, 1]
     while math.prod(steps) // min(steps) * (min(steps) + 1) <= n_slots:
         steps[steps.index(min(steps))] += 1
-    cells = [f"{name} div {math.ceil(256 / n)}" for name, n in zip(CHANNELS, steps, strict=True)]
-    return F.expr(f"array({', '.join(cells)})")
-
-
-def _literal(centers: list[Center]) -> Column:
-    """The centers as one array constant, so that every pass runs the same generated code."""
-    triples = ", ".join("array({!r}D, {!r}D, {!r}D)".format(*center) for center in centers)
-    return F.expr(f"CAST(array({triples}) AS ARRAY<ARRAY<DOUBLE>>)")
+    grid = [f"{name} div {math.ceil(256 / n)}" for name, n in zip(CHANNELS, steps, strict=True)]
+    cell = [f"{name} div {HISTOGRAM_STEP}" for name in CHANNELS]
+    binned = points.selectExpr(
+        "*", f"array({', '.join(grid)}) AS grid", f"array({', '.join(cell)}) AS cell", "0 AS distance"
+    )
+    histogram = _summarize(binned, "grid", "cell")
+    if not histogram:
+        return []
+
+    means = np.array([row.mean for row in histogram])
+    weights = np.array([row.n_rows for row in histogram])
+    _, labels = np.unique([row.grid for row in histogram], axis=0, return_inverse=True)
+    for _ in range(HISTOGRAM_PASSES):
+        members = [labels.ravel() == label for label in np.unique(labels)]
+        centers = np.array([np.average(means[own], 0, weights[own]) for own in members])
+        distances = np.square(means[:, None] - centers).sum(axis=2)
+        labels = distances.argmin(axis=1)
+        if len(centers) < n_slots:
+            labels[(weights * distances.min(axis=1)).argmax()] = n_slots
+    return list(map(tuple, centers.tolist()))
 
 
 def _assign(points: DataFrame, centers: list[Center]) -> DataFrame:
-    """Add the index of each point's nearest ``center`` and the squared ``distance`` to it."""
+    """Add each point's nearest ``center`` and the squared ``distance`` to it."""
+    triples = ", ".join("array({!r}D, {!r}D, {!r}D)".format(*center) for center in centers)
+    choices = f"CAST(array({triples}) AS ARRAY<ARRAY<DOUBLE>>)"
     squared = " + ".join(f"pow({name} - c[{index}], 2)" for index, name in enumerate(CHANNELS))
     return (
-        points.withColumn("_centers", _literal(centers))
-        .withColumn("_distances", F.expr(f"transform(_centers, c -> {squared})"))
+        points.withColumn("_distances", F.expr(f"transform({choices}, c -> {squared})"))
         .withColumn("distance", F.array_min("_distances"))
-        .withColumn("center", F.expr("int(array_position(_distances, distance)) - 1"))
+        .withColumn("center", F.expr(f"{choices}[array_position(_distances, distance) - 1]"))
     )
 
 
-def _summarize(assigned: DataFrame) -> list[Row]:
-    clusters = assigned.groupBy("center").agg(
-        *[F.expr(f"sum({name} * n_rows) / sum(n_rows) AS {name}") for name in CHANNELS],
+def _summarize(points: DataFrame, *keys: str) -> list[Row]:
+    mean = F.array(*[F.expr(f"sum({name} * n_rows) / sum(n_rows)") for name in CHANNELS])
+    groups = points.groupBy(*keys).agg(
+        mean.alias("mean"),
+        F.expr("sum(n_rows) AS n_rows"),
         F.expr("count(*) AS n_distinct"),
         F.max(F.struct("distance", *CHANNELS)).alias("farthest"),
     )
-    return sorted(clusters.collect())
-
-
-def _mean(cluster: Row) -> Center:
-    return cluster.red, cluster.green, cluster.blue
+    return sorted(groups.collect())

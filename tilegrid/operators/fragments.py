@@ -160,21 +160,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for kind, template in _TEMPLATE_OF_KIND.items()
     ]
 
-    def between(start: str, end: str) -> Column:
-        return F.substring_index(F.split_part(markup, F.lit(start), F.lit(2)), end, 1)
-
     def number(attribute: str, *of_kinds: str) -> Column:
-        digits = between(f' {attribute}="', '"')
+        digits = F.substring_index(F.substring_index(markup, f' {attribute}="', -1), '"', 1)
         return F.when(F.col("kind").isin(*of_kinds), digits.try_cast("bigint"))
 
-    title = blank_to_null(html.unescape_text(between("<title>", "<")))
-    return lines.withColumn("kind", F.coalesce(*kinds, F.lit("no_data"))).withColumns(
-        {
-            "x": number("x", "tile", "tick"),
-            "y": number("y", "tile", "tick"),
-            "title": F.when(F.col("kind") == "tile", title),
-            "width": number("width", "open"),
-        }
+    title = F.substring_index(F.substring_index(markup, "</title>", 1), ">", -1)
+    facts = {
+        "x": number("x", "tile", "tick"),
+        "y": number("y", "tile", "tick"),
+        "title": F.when(F.col("kind") == "tile", title),
+        "width": number("width", "open"),
+    }
+    return (
+        lines.withColumn("kind", F.coalesce(*kinds, F.lit("no_data")))
+        .withColumns(facts)
+        .withColumn("title", html.unescape_text(blank_to_null("title")))
     )
 
 

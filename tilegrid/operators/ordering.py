@@ -23,8 +23,8 @@ from tilegrid.functions.text import ColumnOrName, to_column
 from tilegrid.operators.joins import lookup
 from tilegrid.sources.scratch import materialize, source_bytes
 
-ROWS_PER_SAMPLE = 4096
-CUTS_PER_PARTITION = 8
+ROWS_PER_SAMPLE = 2048
+CUTS_PER_PARTITION = 32
 MAX_CUTS = 2**18 - 1
 
 # No group of an input this small is worth slicing: Spark scans all of it in one task anyway.

@@ -42,9 +42,10 @@ def frequency_order() -> Order:
     return [-F.col("n_rows"), "value"]
 
 
-def commonest_value() -> Column:
+def commonest_value(value: ColumnOrName = "value", count: ColumnOrName = "n_rows") -> Column:
     """Aggregates value counts to the value that :func:`frequency_order` puts first."""
-    return F.expr("min(struct(-n_rows, value IS NULL, value)).value")
+    value = to_column(value)
+    return F.min(F.struct(-to_column(count), F.isnull(value), value.alias("value")))["value"]
 
 
 def top_values(
@@ -110,7 +111,9 @@ def with_first_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
 
 def with_top_rank(rows: DataFrame, limit: int, by: Sequence[str] = CHART) -> DataFrame:
     """Add the value's frequency ``rank``, or null if that is past ``limit``."""
-    return spread_over_rows(rows, top_values(value_counts(rows, by), limit, by).drop("n_rows"), by)
+    top = top_values(value_counts(rows, by), limit, by).drop("n_rows")
+    # For a single chart Spark can see that the limit bounds the table, and broadcasts it.
+    return spread_over_rows(rows, top, by) if by else lookup(rows, top, ["value"])
 
 
 def assign_first(rows: DataFrame, slots: DataFrame, by: Sequence[str] = CHART) -> DataFrame:

@@ -18,7 +18,7 @@ from tilegrid.operators.fragments import chart_fragments, join_fragments
 from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
 from tilegrid.operators.legends import series_legend
-from tilegrid.operators.ranking import bucket_others, with_first_id, with_top_rank
+from tilegrid.operators.ranking import bucket_others, top_values, value_counts, with_first_id
 from tilegrid.options import DEFAULT_OTHERS_LABEL, DEFAULT_SLOTS, ChartOptions
 from tilegrid.sources.scratch import materialize
 from tilegrid.sources.sql import run_source
@@ -77,10 +77,10 @@ def segment_charts(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOT
     key = ["o_custkey"]
     orders = lookup(orders, customers, key, "inner", sizes=sampled_sizes(orders, key))
     orders = ordering.rereadable(orders.drop(*key))
-    items = materialize(ordering.with_position(orders, OLDEST_FIRST, CHART, "id"))
-    tiles = bucket_others(
-        with_top_rank(items, n_slots), F.isnull("rank"), F.lit(DEFAULT_OTHERS_LABEL)
-    )
+    counts = materialize(value_counts(orders))
+    items = ordering.with_position(orders, OLDEST_FIRST, CHART, "id")
+    ranked = lookup(items, top_values(counts, n_slots), ["chart_id", "value"], sizes=counts)
+    tiles = bucket_others(ranked, F.isnull("rank"), F.lit(DEFAULT_OTHERS_LABEL))
     tiles = tiles.selectExpr("chart_id", "id", "o_orderkey", "value", "rank AS slot", "label")
     return tiles.withColumns(Grid().corner("id"))
 

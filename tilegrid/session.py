@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,11 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Past 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Stream state holds a key per tile or per value, far more than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterative jobs run the same stages again and again; keep their code compiled.
@@ -34,3 +32,24 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings on which the session has made no choice."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def in_background(spark: SparkSession, action: Callable[..., object], *args: object) -> Future:
+    """Run a Spark action on a thread of its own, in the caller's job group and scheduler pool."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    running = pool.submit(inheritable_thread_target(spark)(action), *args)
+    pool.shutdown(wait=False)
+    return running

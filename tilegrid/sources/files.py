@@ -19,10 +19,10 @@ class Folder:
         self.uri: str = self._path.toString()
 
     def exists(self, name: str) -> bool:
-        return self._fs.exists(self._new_path(self._path, name))
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
-        with closing(self._fs.open(self._new_path(self._path, name))) as stream:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
@@ -31,15 +31,31 @@ class Folder:
         Raises:
             FileExistsError: If the name is taken.
         """
-        pending = self._new_path(self._path, f".{name}.{uuid4().hex}")
-        with closing(self._fs.create(pending, False)) as stream:
+        pending = f".{name}.{uuid4().hex}"
+        with closing(self._fs.create(self._child(pending), False)) as stream:
             stream.write(text.encode())
-        if self.exists(name) or not self._fs.rename(pending, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self.uri}/{name} was created by another writer")
-
-    def create_temporary_child(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that goes away when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+        self.rename(pending, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or subfolder a name that is not taken, or raise ``FileExistsError``."""
+        if self.exists(new) or not self._fs.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.uri}/{new} was created by another writer")
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tilegrid-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilegrid.sources.files import Folder
+from tilegrid.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary_child("tilegrid")
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block creates as soon as it ends, for long-running work."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tilegrid.session import in_background
 from tilegrid.sources.files import Folder
 from tilegrid.sources.scratch import scratch_folder
 
@@ -72,9 +72,7 @@ class Store:
 
     def meanwhile(self, write: Callable[..., object], *args: object) -> None:
         """Start a write that nothing reads before the next commit, and carry on without waiting."""
-        pool = ThreadPoolExecutor(max_workers=1)
-        self._running.append(pool.submit(inheritable_thread_target(self.spark)(write), *args))
-        pool.shutdown(wait=False)
+        self._running.append(in_background(self.spark, write, *args))
 
     def new_folder(self, name: str) -> str:
         """An unused subfolder, relative to the root, for files of the next commit."""

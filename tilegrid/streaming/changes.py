@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tilegrid.jobs.stored_rows import ROWS, current_rows, open_rows
+from tilegrid.jobs.stored_rows import CHANGES, current_rows, open_rows
 from tilegrid.operators.changes import winning_changes
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_rows
@@ -17,7 +17,7 @@ from tilegrid.streaming.runner import backfill, follow
 def follow_changes(
     changes: DataFrame, output: str, starting_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of changes into the stored ``rows``.
+    """Merge each batch of changes into the stored content.
 
     The latest change to a square decides, whenever and however often it arrives. A batch writes
     only the squares that it changes.
@@ -25,7 +25,7 @@ def follow_changes(
     open_rows(starting_rows, output)
 
     def step(batch: DataFrame, store: Store) -> None:
-        ROWS.update(store, winning_changes(batch))
+        CHANGES.update(store, winning_changes(batch))
 
     return follow(changes, output, step, every)
 

@@ -1,20 +1,18 @@
 """One chart per day of event time, closed after a grace period.
 
-A row is late if it was loaded more than ``GRACE_DAYS`` after the day on which it was created. A
-watermark is not used for that: it would judge a row by the batch that it fell in, and drop it
-without a trace.
+A row is late if it was loaded more than ``GRACE_DAYS`` after the day on which it was created. The
+watermark only frees the state of closed days. It does not decide what is late, because it would
+judge a row by the batch that it fell in, and drop it without a trace.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilegrid.functions.geometry import Grid
-from tilegrid.operators.joins import key_sizes, union_all
+from tilegrid.operators.joins import union_all
 from tilegrid.operators.ranking import commonest_value
 from tilegrid.sources.store import MergedTable, Store
 from tilegrid.streaming.runner import backfill, follow
@@ -22,18 +20,16 @@ from tilegrid.streaming.runner import backfill, follow
 GRACE_DAYS = 2
 
 DAY = ("chart_id", "chart_day")
-OPEN_COUNTS = "open_counts"
 SET_ASIDE = "set_aside"
 
 
 def _merge_days(reports: DataFrame) -> DataFrame:
-    """Late rows add up. Of the other figures, the report with the most items is the latest."""
-    latest = "max(struct(n_items, top_value, top_count))"
+    """Late rows add up. The other counts are running totals, so the largest is the latest."""
     return reports.groupBy(*DAY).agg(
-        F.expr(f"coalesce({latest}.n_items, 0) AS n_items"),
+        F.expr("coalesce(max(n_items), 0) AS n_items"),
         F.expr("coalesce(sum(n_late), 0) AS n_late"),
-        F.expr(f"{latest}.top_value AS top_value"),
-        F.expr(f"{latest}.top_count AS top_count"),
+        commonest_value("top_value", F.expr("coalesce(top_count, 0)")).alias("top_value"),
+        F.expr("max(top_count) AS top_count"),
     )
 
 
@@ -48,9 +44,27 @@ def read_days(store: Store) -> DataFrame:
 def follow_daily_charts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each day's counts and commonest value in ``days``; late and undated rows are set aside.
 
-    Loads have to arrive in order. Value counts are kept only for the days that are still open.
+    Loads have to arrive in order.
     """
-    return follow(rows, output, _count_days, every)
+    overdue = F.expr(f"datediff(date(loaded_at), chart_day) > {GRACE_DAYS}")
+    reason = F.when(F.isnull("chart_day"), "undated").when(overdue, "late")
+    dated = rows.withColumn("chart_day", F.to_date("created_at")).withColumn("reason", reason)
+
+    def step(batch: DataFrame, store: Store) -> None:
+        refused = batch.where("reason IS NOT NULL").select(*dated.columns)
+        store.meanwhile(store.append, SET_ASIDE, refused)
+        reports = batch.where("chart_day IS NOT NULL").selectExpr(
+            *DAY,
+            "IF(is_total, n_rows, NULL) AS n_items",
+            "IF(reason = 'late', 1L, 0L) AS n_late",
+            "IF(NOT is_total, value, NULL) AS top_value",
+            "IF(NOT is_total, n_rows, NULL) AS top_count",
+        )
+        DAYS.update(store, _merge_days(reports))
+
+    counts = _running_counts(dated.where("reason IS NULL"))
+    stream = union_all(counts, dated.where("reason IS NOT NULL"))
+    return follow(stream, output, step, every, stateful=True)
 
 
 def stream_daily_charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,36 +72,16 @@ def stream_daily_charts(spark: SparkSession, folder: str) -> DataFrame:
     return read_days(backfill(spark, folder, "chart_rows", follow_daily_charts))
 
 
-def _count_days(batch: DataFrame, store: Store) -> None:
-    first_open_day = date.fromisoformat(store.notes.get("first_open_day", date.min.isoformat()))
-    overdue = F.expr(f"datediff(date(loaded_at), chart_day) > {GRACE_DAYS}")
-    reason = F.when(F.isnull("chart_day"), "undated").when(
-        overdue | F.expr(f"chart_day < DATE'{first_open_day}'"), "late"
+def _running_counts(timely: DataFrame) -> DataFrame:
+    """``n_rows`` so far per chart, day and value, and per chart and day with ``is_total`` set."""
+    timed = timely.withColumn("midnight", F.expr("timestamp_seconds(unix_date(chart_day) * 86400L)"))
+    # A row that is dated in the future counts, but must not close the days before it.
+    postdated = F.expr("chart_day > date(loaded_at)")
+    clocked = timed.where(~postdated).withWatermark("midnight", f"{GRACE_DAYS + 1} days")
+    return (
+        union_all(clocked, timed.where(postdated))
+        .withColumn("is_total", F.expr("explode(array(false, true))"))
+        .groupBy(*DAY, "midnight", "is_total", F.expr("IF(is_total, NULL, value) AS value"))
+        .agg(F.expr("count(*) AS n_rows"))
+        .drop("midnight")
     )
-    dated = batch.withColumn("chart_day", F.to_date("created_at")).withColumn("reason", reason)
-    set_aside = store.append(SET_ASIDE, dated.where("reason IS NOT NULL"))
-
-    counts = dated.where("reason IS NULL").selectExpr(*DAY, "value", "1L AS n_rows", "true AS fresh")
-    if OPEN_COUNTS in store:
-        still_open = store.read(OPEN_COUNTS).where(f"chart_day >= DATE'{first_open_day}'")
-        counts = union_all(counts, still_open.withColumn("fresh", F.lit(False)))
-    counts = counts.groupBy(*DAY, "value").agg(
-        F.expr("sum(n_rows) AS n_rows"), F.expr("any(fresh) AS fresh")
-    )
-    days = (
-        store.replace(OPEN_COUNTS, counts)
-        .groupBy(*DAY)
-        .agg(
-            F.expr("sum(n_rows) AS n_items"),
-            commonest_value().alias("top_value"),
-            F.expr("max(n_rows) AS top_count"),
-            F.expr("any(fresh) AS fresh"),
-        )
-    )
-    late = key_sizes(set_aside.where("reason = 'late'"), DAY).withColumnRenamed("n_rows", "n_late")
-    DAYS.update(store, union_all(days.where("fresh").drop("fresh"), late))
-
-    (last_load,) = batch.agg(F.expr("date(max(loaded_at))")).first()
-    if last_load:
-        first_open_day = max(first_open_day, last_load - timedelta(GRACE_DAYS))
-        store.notes["first_open_day"] = first_open_day.isoformat()

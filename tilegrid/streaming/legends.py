@@ -15,6 +15,8 @@ from tilegrid.options import DEFAULT_SLOTS
 from tilegrid.sources.store import MergedTable, Store
 from tilegrid.streaming.runner import backfill, follow
 
+_UNUSED = ("url", "created_at", "loaded_at")
+
 
 def _latest_per_chart(entries: DataFrame) -> DataFrame:
     latest = entries.groupBy(*CHART).agg(F.expr("max(batch_id) AS batch_id"))
@@ -58,7 +60,7 @@ def follow_first_legend(
 
 def stream_legend_first(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the chart rows into each chart's legend of first-seen values."""
-    return read_legend(backfill(spark, folder, "chart_rows", follow_first_legend))
+    return read_legend(backfill(spark, folder, "chart_rows", follow_first_legend, *_UNUSED))
 
 
 def follow_frequent_legend(
@@ -85,7 +87,7 @@ def follow_frequent_legend(
 
 def stream_legend_frequent(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the chart rows into each chart's legend of commonest values."""
-    return read_legend(backfill(spark, folder, "chart_rows", follow_frequent_legend))
+    return read_legend(backfill(spark, folder, "chart_rows", follow_frequent_legend, *_UNUSED))
 
 
 def _publish(store: Store, legend: DataFrame) -> None:

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilegrid.operators.ordering import even_ranges
-from tilegrid.sources.scratch import materialize, scratch_folder
+from tilegrid.session import default_settings, in_background
+from tilegrid.sources.files import Folder
+from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
 
 BACKFILL_BATCHES = 3
 
+# Stream state holds a key per tile or per value, far more than fits on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 Step = Callable[[DataFrame, Store], None]
 Job = Callable[[DataFrame, str], StreamingQuery]
 
@@ -36,10 +46,12 @@ def follow(
     Args:
         every: How often to look for new data, such as ``"15 minutes"``. By default the query
             takes what has arrived and ends, which suits a scheduler.
-        stateful: Whether the stream is an aggregate, of which a batch brings the changed groups.
+        stateful: Whether the stream holds an aggregate, of which a batch brings the groups that it
+            touches. A step that also needs the batch's own rows gets a union of the two.
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if stateful:
             # Computing a batch advances Spark's state, so that happens once, even if it is then
@@ -52,29 +64,34 @@ def follow(
             store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{output}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    # A query copies the session's settings as it starts.
+    with default_settings(spark, STATE_SETTINGS):
+        return writer.start(checkpointLocation=f"{output}/_stream")
 
 
-def backfill(spark: SparkSession, folder: str, table: str, job: Job) -> Store:
+def backfill(spark: SparkSession, folder: str, table: str, job: Job, *unused: str) -> Store:
     """Feed a stored table to a job in several batches, in the order in which its rows arrived.
 
     The job is started anew for each batch, as a scheduler would start it. Returns its store.
+
+    Args:
+        unused: Columns that the job does not read, and that therefore need not be fed.
     """
     rows = read_table(spark, folder, table)
-    feed, output = scratch_folder(spark), scratch_folder(spark)
-    for arrived in even_ranges(rows, _arrival(table), BACKFILL_BATCHES):
-        rows.where(arrived).write.mode("append").parquet(feed)
-        job(read_feed(spark, feed, table), output).awaitTermination()
+    ranges = even_ranges(rows, _arrival(table), BACKFILL_BATCHES)
+    feed, output = Folder(spark, scratch_folder(spark)), scratch_folder(spark)
+    # A stream ignores names that start with an underscore, so a load arrives when it is renamed.
+    loads = [
+        in_background(spark, rows.where(arrived).drop(*unused).write.parquet, f"{feed.uri}/_{index}")
+        for index, arrived in enumerate(ranges)
+    ]
+    for index, load in enumerate(loads):
+        load.result()
+        feed.rename(f"_{index}", f"load-{index}")
+        job(read_feed(spark, feed.uri, table), output).awaitTermination()
     return Store(spark, output)
 
 
 def _arrival(table: str) -> Column:
-    if table == "row_changes":
-        return F.col("change_id")
-    return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', loaded_at)")
+    return F.expr("change_id" if table == "row_changes" else "unix_date(date(loaded_at))")

@@ -12,20 +12,16 @@ from tilegrid.functions.geometry import Grid
 from tilegrid.jobs.steps import QUARANTINE
 from tilegrid.operators.changes import CONTENT
 from tilegrid.operators.items import CHART, SQUARE, id_problem
-from tilegrid.operators.joins import key_sizes, lookup, union_all
-from tilegrid.operators.ordering import number_rows, top_per_group
+from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes, union_all
+from tilegrid.operators.ordering import number_rows
 from tilegrid.operators.settings import chart_settings, has_sizes
 from tilegrid.sources.scratch import materialize
-from tilegrid.sources.store import MergedTable, Store
+from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_table
 from tilegrid.streaming.runner import backfill, follow
 
 TILES = "tiles"
 ALERTS = "alerts"
-CLAIMS = "claims"
-LENGTHS = MergedTable(
-    "lengths", lambda counts: counts.groupBy(*CHART).agg(F.expr("sum(n_rows) AS n_rows"))
-)
 
 
 def follow_tiles(
@@ -37,7 +33,7 @@ def follow_tiles(
     A repeat may come any time later, so the state keeps every distinct row.
     """
     grid = Grid.per_chart()
-    sizes = chart_settings(charts).selectExpr(*CHART, "square_size", "per_column", "true AS known")
+    settings = chart_settings(charts).withColumn("known", F.lit(True))
     reason = (
         F.when(F.isnull("known"), "unknown_chart")
         .when(~has_sizes(), "bad_size")
@@ -45,7 +41,8 @@ def follow_tiles(
     )
 
     def step(batch: DataFrame, store: Store) -> None:
-        checked = lookup(batch, sizes, CHART).withColumn("reason", reason)
+        checked = lookup(batch, settings, CHART, sizes=sampled_sizes(batch, CHART))
+        checked = checked.withColumn("reason", reason)
         tiles = checked.where("reason IS NULL").withColumns(grid.corner("id"))
         store.meanwhile(store.append, TILES, tiles.select(*CONTENT, "x", "y"))
         store.append(QUARANTINE, checked.where("reason IS NOT NULL").select(*CONTENT, "reason"))
@@ -56,64 +53,69 @@ def follow_tiles(
 def stream_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the chart rows into tiles, each placed once with its chart's own sizes."""
     job = partial(follow_tiles, charts=read_table(spark, folder, "charts"))
-    return backfill(spark, folder, "chart_rows", job).read(TILES)
+    return backfill(spark, folder, "chart_rows", job, "created_at", "loaded_at").read(TILES)
 
 
 def follow_positions(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving row to ``tiles`` on the next free square of its chart.
 
-    Loads have to arrive whole and in order. Only the length of each chart is carried over.
+    Loads have to arrive whole and in order. The state keeps only the length of each chart.
     """
+    arrivals = rows.selectExpr("chart_id", "loaded_at", "id AS old_id", "value")
+    lengths = arrivals.groupBy(*CHART).agg(F.expr("count(*) AS length"))
 
     def step(batch: DataFrame, store: Store) -> None:
-        batch = materialize(batch)
-        numbered = number_rows(batch, ["loaded_at", "old_id", "value"], CHART, "new_id")
-        counts = key_sizes(batch, CHART)
-        if LENGTHS.name in store:
-            lengths = LENGTHS.merge(lookup(store.read(LENGTHS.name), counts, CHART, "semi"))
-            numbered = lookup(numbered, lengths, CHART, sizes=counts)
-            numbered = numbered.withColumn("new_id", F.expr("new_id + coalesce(n_rows, 0)"))
-        tiles = numbered.select("chart_id", "new_id", "old_id", "value")
-        store.meanwhile(store.append, TILES, tiles.withColumns(Grid().corner("new_id")))
-        LENGTHS.update(store, counts)
+        arrived = batch.where("length IS NULL").select(*arrivals.columns)
+        # A chart's length already includes this batch.
+        grown = batch.where("length IS NOT NULL").select(*lengths.columns)
+        grown = grown.join(key_sizes(arrived, CHART), "chart_id")
+        numbered = number_rows(arrived, ["loaded_at", "old_id", "value"], CHART)
+        tiles = lookup(numbered, grown, CHART, sizes=sampled_sizes(arrived, CHART)).selectExpr(
+            "chart_id", "length - n_rows + position AS new_id", "old_id", "value"
+        )
+        store.append(TILES, tiles.withColumns(Grid().corner("new_id")))
 
-    arrivals = rows.selectExpr("chart_id", "loaded_at", "id AS old_id", "value")
-    return follow(arrivals, output, step, every)
+    return follow(union_all(arrivals, lengths), output, step, every, stateful=True)
 
 
 def stream_append_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the chart rows onto the ends of their charts, never moving an earlier square."""
-    return backfill(spark, folder, "chart_rows", follow_positions).read(TILES)
+    return backfill(spark, folder, "chart_rows", follow_positions, "url", "created_at").read(TILES)
 
 
 def follow_conflicts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append to ``alerts``, once per square, when a second and different row claims it.
 
-    Loads have to arrive whole and in order. ``claims`` remembers the first two different rows of
-    each square, however many there are.
+    Loads have to arrive in order. However many rows claim a square, the state keeps three: the
+    first, and the smallest and largest, which differ as soon as there is a conflict.
     """
+    claims = rows.where("id IS NOT NULL")
+    claims = claims.selectExpr(*SQUARE, "loaded_at", "struct(value, url) AS claim")
+    squares = claims.groupBy(*SQUARE).agg(
+        F.expr("min(struct(loaded_at, claim)) AS first"),
+        F.expr("min(claim) <> max(claim) AS contested"),
+    )
+    contested = squares.where("contested").select(*SQUARE, "first")
 
     def step(batch: DataFrame, store: Store) -> None:
-        claims = batch.withColumn("is_new", F.lit(True))
-        if CLAIMS in store:
-            known = lookup(store.read(CLAIMS), batch.select(*SQUARE).distinct(), SQUARE, "semi")
-            claims = union_all(claims, known.withColumn("is_new", F.lit(False)))
-        claims = claims.groupBy(*CONTENT).agg(
-            F.expr("min(loaded_at) AS loaded_at"), F.expr("every(is_new) AS is_new")
+        revealed = batch.where("first IS NOT NULL").select(*contested.columns)
+        if ALERTS in store:
+            revealed = lookup(revealed, store.read(ALERTS), SQUARE, "anti")
+        arrived = batch.where("first IS NULL").select(*claims.columns)
+        alerts = (
+            lookup(arrived, materialize(revealed), SQUARE, "inner", sampled_sizes(arrived, SQUARE))
+            .where("claim <> first.claim")
+            .groupBy(*SQUARE, F.expr("date(first.loaded_at) AS first_day"))
+            .agg(F.expr("date(min(loaded_at)) AS conflict_day"))
         )
-        earliest = top_per_group(claims, 2, ["is_new", "loaded_at", "value", "url"], SQUARE)
-        first_at = F.expr("min(loaded_at) OVER (PARTITION BY chart_id, id)")
-        added = earliest.withColumn("first_at", first_at).where("is_new").drop("is_new")
-        rivals = store.append(CLAIMS, added).where("rank = 2")
-        days = ["date(first_at) AS first_day", "date(loaded_at) AS conflict_day"]
-        store.append(ALERTS, rivals.selectExpr(*SQUARE, *days))
+        store.append(ALERTS, alerts)
 
-    return follow(rows.where("id IS NOT NULL").select(*CONTENT, "loaded_at"), output, step, every)
+    return follow(union_all(claims, contested), output, step, every, stateful=True)
 
 
 def stream_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the chart rows and report each square that two different rows claim."""
-    return backfill(spark, folder, "chart_rows", follow_conflicts).read(ALERTS)
+    return backfill(spark, folder, "chart_rows", follow_conflicts, "created_at").read(ALERTS)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
