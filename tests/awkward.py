@@ -56,8 +56,8 @@ def _catalog(draw: random.Random) -> dict[str, list]:
 
 def _charts(draw: random.Random) -> dict[str, list]:
     def color_list() -> str | None:
-        tokens = draw.choices(["", *COLORS], k=draw.randrange(25))
-        return draw.choice([None, ",,", "red,,#F80", "red,#f8", "a, #00ff00", *[",".join(tokens)] * 9])
+        typed = ",".join(draw.choices(["", *COLORS], k=draw.randrange(25)))
+        return draw.choice([None, ",,", "red,,#F80", "red,#f8", "a, #00ff00", *[typed] * 9])
 
     charts = [
         {
@@ -125,7 +125,8 @@ def _waiting_rows(draw: random.Random) -> dict[str, list]:
     def others() -> str | None:
         return draw.choice(["", "#111111", "#111111", "gray", "too long", *[None] * 25])
 
-    uploads = [(name(40), draw.choice([None, *range(-2, 20)]), color(), others()) for _ in range(160)]
+    positions = [None, *range(-2, 20)]
+    uploads = [(name(40), draw.choice(positions), color(), others()) for _ in range(160)]
     set_keys = [None] * 8 + [3, 120, *range(1000, 1030)]
     color_keys = [None] * 10 + [3, 901, *range(2000, 2030)]
     return {

@@ -21,7 +21,8 @@ def folder(request):
 
 
 def cleaned(folder, table):
-    return sorted([None if cell == "" else cell for cell in row] for row in table_rows(folder, table))
+    rows = table_rows(folder, table)
+    return sorted([None if cell == "" else cell for cell in row] for row in rows)
 
 
 def too_long(text, limit):
@@ -52,7 +53,8 @@ def load_one_by_one(folder):
 
 
 def insert_one_by_one(folder):
-    sets, colors = ({row[0]: row for row in table_rows(folder, t)} for t in ("color_sets", "colors"))
+    sets = {row[0]: row for row in table_rows(folder, "color_sets")}
+    colors = {row[0]: row for row in table_rows(folder, "colors")}
     set_inserts, color_inserts = cleaned(folder, "set_inserts"), cleaned(folder, "color_inserts")
     keys = count(max(*sets, *colors, *(row[1] or 0 for row in set_inserts + color_inserts)) + 1)
     outcomes = []
@@ -99,13 +101,18 @@ def test_a_bulk_load(spark, folder, output):
 
 
 def test_a_load_is_atomic_and_a_second_one_adds_nothing(spark, output, monkeypatch):
-    lines = [(1, "warm", 5, "orange", None), (2, "warm", 1, "red", ""), (3, "default set", 1, "red", None)]
+    lines = [
+        (1, "warm", 5, "orange", None),
+        (2, "warm", 1, "red", ""),
+        (3, "default set", 1, "red", None),
+    ]
     upload = spark.createDataFrame(lines, SCHEMAS["palette_uploads"])
     catalog = Catalog.fresh(spark, output)
     with monkeypatch.context() as crash, pytest.raises(Stop):
         crash.setattr(catalog, "commit", stop)
         load_palettes(catalog, upload)
-    assert (Catalog(spark, output).color_sets.count(), Catalog(spark, output).colors.count()) == (1, 19)
+    unchanged = Catalog(spark, output)
+    assert (unchanged.color_sets.count(), unchanged.colors.count()) == (1, 19)
 
     for _ in range(2):
         catalog = Catalog(spark, output)
@@ -133,8 +140,9 @@ def chain(length):
 
 
 def tangle(length):
-    draw = random.Random(3)
-    return [(n, draw.choice([0, draw.randrange(50)]), draw.choice([None, *range(40)])) for n in range(length)]
+    """Half of the claims want the same key, and the rest clash at random."""
+    draw, names = random.Random(3), [None, *range(40)]
+    return [(n, draw.choice([0, draw.randrange(50)]), draw.choice(names)) for n in range(length)]
 
 
 def check_winners(spark, claims):

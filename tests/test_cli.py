@@ -22,12 +22,9 @@ def test_a_query_takes_its_parameters_and_keeps_its_result(spark, sample, output
 
 def test_a_job_takes_a_statement_and_chart_options(spark, sample, output):
     sql = "SELECT r_regionkey + 1, IF(r_regionkey = 0, :first, 'later'), NULL FROM region"
-    cli.main(
-        [
-            *("render_sql_source", sample, "--output", output, "--sql", sql, "--tables", "region"),
-            *("--args", "first=a=b", "--colors", "red", "--mode", "first", "--others-label", "Rest"),
-        ]
-    )
+    source = ["--sql", sql, "--tables", "region", "--args", "first=a=b"]
+    options = ["--colors", "red", "--mode", "first", "--others-label", "Rest"]
+    cli.main(["render_sql_source", sample, "--output", output, *source, *options])
     assert texts(parse(documents(Store(spark, output))["1"]), "p") == ["a=b", "Rest"]
 
 

@@ -97,7 +97,8 @@ def test_stable_slots_keep_both_laws(spark, larger_sample):
             neighbors[value] |= set(legend) - {value}
 
     result = rows_of(stable_value_slots(spark, larger_sample))
-    assert [row[:3] for row in result] == [(v, n_charts[v], len(neighbors[v])) for v in sorted(n_charts)]
+    counts = [(value, n_charts[value], len(neighbors[value])) for value in sorted(n_charts)]
+    assert [row[:3] for row in result] == counts
     slots = {row[0]: row[3] for row in result}
     for value, slot in slots.items():
         held = {slots[neighbor] for neighbor in neighbors[value]}
@@ -112,8 +113,9 @@ def test_stable_slots_do_not_depend_on_the_blocks(spark, awkward, request):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1100)]
+    labels = connected_components(spark.createDataFrame(edges, "a INT, b INT"))
     components = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a INT, b INT"))):
+    for node, component in rows_of(labels):
         components[component].append(node)
     assert sorted(components.values()) == [list(range(401)), list(range(1000, 1100))]
 

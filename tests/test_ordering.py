@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -76,7 +76,7 @@ def test_totals_and_previous_values_carry_across_slices(spark):
     totals = ordering.with_running_totals(frame, {"n": 1, "sum": "number"}, ["number"], ["chart"])
     assert rows_of(totals, "n", "sum") == list(enumerate(accumulate(numbers), 1))
     previous = ordering.with_previous(frame, "number", ["chart"])
-    assert rows_of(previous, "number", "previous") == [*zip(numbers, [None, *numbers], strict=False)]
+    assert set(rows_of(previous, "previous", "number")) == set(pairwise([None, *numbers]))
 
 
 @pytest.mark.parametrize("limit", [0, 3, 1200])

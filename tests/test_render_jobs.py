@@ -8,7 +8,6 @@ import pytest
 
 from tests.awkward import HOT_CHART
 from tests.support import (
-    MONDAY,
     Stop,
     by_frequency,
     document_folders,
@@ -42,7 +41,7 @@ def test_every_document_shows_what_the_manifest_says(spark, awkward, output, at_
     store, items = Store(spark, output), items_by_chart(awkward)
     written = documents(store)
     messages = {row[0]: row[-1] or "" for row in table_rows(awkward, "charts")}
-    assert {chart.status for chart in manifest} == {"rendered", "no_data", "bad_size", "bad_palette"}
+    assert {row.status for row in manifest} == {"rendered", "no_data", "bad_size", "bad_palette"}
     assert rows_of(store.read("manifest")) == sorted(manifest)
     assert len(list(document_folders(store)[HOT_CHART].iterdir())) > 4
     for chart in manifest:
@@ -52,7 +51,8 @@ def test_every_document_shows_what_the_manifest_says(spark, awkward, output, at_
             assert len(texts(page, "text")) == chart.n_ticks
             assert len(texts(page, "p")) == len(texts(page, "style")) == chart.n_colored + 1
             assert len(fills(page)) == chart.n_items
-            assert page.find("*/svg").attrib == {"width": f"{chart.width}", "height": f"{chart.height}"}
+            canvas = page.find("*/svg").attrib
+            assert canvas == {"width": str(chart.width), "height": str(chart.height)}
         elif chart.status == "no_data":
             assert written.pop(chart.chart_id) == messages[chart.chart_id] + "\n"
     assert not written
@@ -69,10 +69,12 @@ def test_options_reach_the_document_and_a_rerun_replaces_it(spark, tmp_path, out
     assert set(documents(Store(spark, output))) == {1, 2}
 
     options = ChartOptions(colors=",teal", others_color="gray", others_label="Rest", square_size=5)
-    render.render_list_first(spark, write_tables(tmp_path / "new", chart_rows=rows[:2]), output, options)
+    fewer_rows = write_tables(tmp_path / "new", chart_rows=rows[:2])
+    render.render_list_first(spark, fewer_rows, output, options)
     store = Store(spark, output)
     ((chart_id, text),) = documents(store).items()
-    assert (chart_id, fills(parse(text)), texts(parse(text), "p")) == (1, ["teal", "gray"], ["a", "Rest"])
+    page = parse(text)
+    assert (chart_id, fills(page), texts(page, "p")) == (1, ["teal", "gray"], ["a", "Rest"])
     assert store.read("quarantine").isEmpty()
 
 
@@ -84,7 +86,7 @@ def test_a_null_color_keeps_its_slot_and_bad_charts_are_reported(spark, tmp_path
             {"chart_id": 2, "color_set_name": "Holey"},
             {"chart_id": 3, "color_set_name": "holey", "per_column": "0"},
         ],
-        chart_rows=[(chart, n, value) for chart in (1, 2, 3) for n, value in enumerate("cbbaaa", 1)],
+        chart_rows=[(chart, *item) for chart in (1, 2, 3) for item in enumerate("cbbaaa", 1)],
         color_sets=[(1, "holey", "gray")],
         colors=[(4, "blue", 1), (2, "red", 1), (3, None, 1)],
     )
@@ -98,13 +100,14 @@ def test_a_null_color_keeps_its_slot_and_bad_charts_are_reported(spark, tmp_path
 
 def test_a_statement_is_drawn_with_a_fresh_catalog(spark, awkward, tmp_path, output):
     catalog = str(tmp_path / "catalog")
-    tiles = rows_of(render.render_sql_source(spark, awkward, output, catalog=catalog), "id", "color")
+    tiles = sorted(render.render_sql_source(spark, awkward, output, catalog=catalog).collect())
     store = Store(spark, output)
-    assert fills(parse(documents(store)["1"])) == [color or "#000000" for _, color in tiles]
+    assert fills(parse(documents(store)["1"])) == [tile.color or "#000000" for tile in tiles]
     assert rows_of(store.read("quarantine"), "id", "reason") == [(n, "bad_id") for n in (-2, -1, 0)]
     seeded = Catalog(spark, catalog)
     assert rows_of(seeded.color_sets) == [(1, "default set", "#000000")]
-    assert rows_of(seeded.colors) == [(*pair, 1) for pair in enumerate(DEFAULT_COLORS.split(","), 2)]
+    colors = enumerate(DEFAULT_COLORS.split(","), start=2)
+    assert rows_of(seeded.colors) == [(key, color, 1) for key, color in colors]
 
 
 def test_a_statement_without_rows_or_with_an_unknown_set(spark, empty, output):
@@ -115,7 +118,8 @@ def test_a_statement_without_rows_or_with_an_unknown_set(spark, empty, output):
 
 
 def test_one_huge_chart_reads_back_line_by_line(spark, awkward, empty, output, at_scale):
-    rows = sorted(((row[4], row[2] or None) for row in table_rows(awkward, "chart_rows")), key=nulls_last)
+    rows = [(row[4], row[2] or None) for row in table_rows(awkward, "chart_rows")]
+    rows.sort(key=nulls_last)
     expected = [(kind, None, None, None) for kind in ["open", *["style"] * 20, "defs_end"]]
     for index, (_, value) in enumerate(rows):
         expected.append(("tile", index // 15 * 22 + 2, index % 15 * 22 + 24, value))

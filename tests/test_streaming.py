@@ -31,8 +31,7 @@ class Feed:
         return self.run()
 
     def run(self):
-        self.query = self.job(read_feed(self.spark, str(self.inbox), self.table), self.output)
-        self.query.awaitTermination()
+        self.job(read_feed(self.spark, str(self.inbox), self.table), self.output).awaitTermination()
         return Store(self.spark, self.output)
 
 
@@ -86,8 +85,8 @@ def test_stops_before_and_after_a_commit(spark, awkward, tmp_path, monkeypatch,
 
 
 def test_refused_rows_are_quarantined_once(spark, tmp_path):
-    charts = spark.createDataFrame(arrow_table("charts", [(1,), {"chart_id": 2, "per_column": "x"}]))
-    feed = Feed(spark, tmp_path, partial(tiles.follow_tiles, charts=charts))
+    charts = arrow_table("charts", [{"chart_id": 1}, {"chart_id": 2, "per_column": "x"}])
+    feed = Feed(spark, tmp_path, partial(tiles.follow_tiles, charts=spark.createDataFrame(charts)))
     rows = [(1, 21, "a"), (1, 0), (1, None), (2, 1), (3, 1)]
     feed.deliver(rows)
     store = feed.deliver([*rows, (1, 21, "b")])

@@ -37,7 +37,8 @@ CHANGES = [
 def test_staging_stores_every_row_on_one_side(spark, awkward, empty, output):
     staged = ingest.stage_source_rows(spark, awkward, output).collect()
     store, cells = Store(spark, output), {r[0]: r[2] for r in table_rows(awkward, "source_rows")}
-    assert Counter(rows_of(store.read("rows"))) == Counter(r[1:5] for r in staged if r.status == "ok")
+    accepted = Counter(row[1:5] for row in staged if row.status == "ok")
+    assert Counter(rows_of(store.read("rows"))) == accepted
     refused = [(r.row_id, cells[r.row_id], r.status) for r in staged if r.status != "ok"]
     assert rows_of(store.read("quarantine"), "row_id", "cells", "status") == sorted(refused)
 
@@ -46,21 +47,24 @@ def test_staging_stores_every_row_on_one_side(spark, awkward, empty, output):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_text_survives_an_export_and_bad_records_are_set_aside(spark, tmp_path, output, file_format):
+def test_exported_text_survives_and_bad_records_are_set_aside(spark, tmp_path, output, file_format):
     names = ["chart_id", "id", "value", "url"]
     records = [(1, str(n), value, None) for n, value in enumerate(VALUES, 1)]
-    records += [(2, text, "x", None) for text in ("7", "007", "7.0", None)] + [(None, "1", "x", None)]
+    records += [(2, text, "x", None) for text in ("7", "007", "7.0", None)]
+    records.append((None, "1", "x", None))
     (tmp_path / "export").mkdir()
     with (tmp_path / "export" / "rows").open("w", encoding="utf-8", newline="") as file:
         if file_format == "csv":
-            csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([names, *records])
+            writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
+            writer.writerows([names, *records])
         else:
             file.writelines(json.dumps(dict(zip(names, r, strict=True))) + "\n" for r in records)
         # A deliberately broken record, made up for this test.
         file.write("not a record\n")
 
     manifest = ingest.render_export(spark, str(tmp_path / "export"), file_format, output)
-    assert rows_of(manifest, "chart_id", "n_read", "n_items") == [(1, *[len(VALUES)] * 2), (2, 4, 0)]
+    counts = rows_of(manifest, "chart_id", "n_read", "n_items")
+    assert counts == [(1, len(VALUES), len(VALUES)), (2, 4, 0)]
     store = Store(spark, output)
     assert texts(parse(documents(store)[1]), "title") == [value or None for value in VALUES]
     reasons = [reason for (reason,) in rows_of(store.read("quarantine"), "reason")]
@@ -102,7 +106,8 @@ def test_a_refresh_is_atomic_selective_and_repeatable(spark, tmp_path, output, m
         return rows_of(current_rows(Store(spark, output)), "chart_id", "id", "value")
 
     def run(folder):
-        return dict(rows_of(refresh.refresh_changed_charts(spark, folder, output), "chart_id", "outcome"))
+        report = refresh.refresh_changed_charts(spark, folder, output)
+        return dict(rows_of(report, "chart_id", "outcome"))
 
     folder = write_tables(tmp_path / "first", chart_rows=ROWS, row_changes=CHANGES)
     with monkeypatch.context() as crash, pytest.raises(Stop):
@@ -114,7 +119,8 @@ def test_a_refresh_is_atomic_selective_and_repeatable(spark, tmp_path, output, m
     assert content() == [(1, 1, "a"), (1, 2, "z"), (3, 1, "d"), (4, 1, "e")]
     written = documents(Store(spark, output))
     assert written.pop(2) == "No data found.\n"
-    assert {key: texts(parse(written[key]), "title") for key in written} == {1: ["a", "z"], 4: ["e"]}
+    titles = {key: texts(parse(text), "title") for key, text in written.items()}
+    assert titles == {1: ["a", "z"], 4: ["e"]}
 
     before, folders = file_stamps(output), document_folders(Store(spark, output))
     assert set(run(folder).values()) == {"kept"}

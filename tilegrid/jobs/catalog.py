@@ -11,6 +11,7 @@ from tilegrid.operators.claims import first_come_winners
 from tilegrid.operators.constraints import fill_keys, next_key
 from tilegrid.operators.joins import lookup, union_all
 from tilegrid.operators.ordering import with_position
+from tilegrid.operators.palettes import COLOR_SET
 from tilegrid.options import DEFAULT_OTHERS_COLOR, MAX_COLOR_BYTES, MAX_NAME_BYTES
 from tilegrid.sources.catalog import Catalog
 from tilegrid.sources.scratch import materialize
@@ -27,10 +28,11 @@ def catalog_load(spark: SparkSession, folder: str, output: str | None = None) ->
     catalog = Catalog.copied(spark, folder, output)
     first_key = load_palettes(catalog, read_table(spark, folder, "palette_uploads"))
     colors = catalog.colors.where("color_set_id IS NOT NULL")
+    filled = colors.select(*COLOR_SET).distinct()
     # An outer join could not split a set with very many colors over several tasks.
     listing = union_all(
-        lookup(colors, catalog.color_sets, ["color_set_id"], "inner"),
-        lookup(catalog.color_sets, colors.select("color_set_id").distinct(), ["color_set_id"], "anti"),
+        lookup(colors, catalog.color_sets, COLOR_SET, "inner"),
+        lookup(catalog.color_sets, filled, COLOR_SET, "anti"),
     )
     return listing.select(
         *catalog.color_sets.columns,

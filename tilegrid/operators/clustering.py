@@ -61,9 +61,8 @@ def _starting_centers(points: DataFrame, n_slots: int) -> list[Center]:
         steps[steps.index(min(steps))] += 1
     grid = [f"{name} div {math.ceil(256 / n)}" for name, n in zip(CHANNELS, steps, strict=True)]
     cell = [f"{name} div {HISTOGRAM_STEP}" for name in CHANNELS]
-    binned = points.selectExpr(
-        "*", f"array({', '.join(grid)}) AS grid", f"array({', '.join(cell)}) AS cell", "0 AS distance"
-    )
+    bins = {"grid": F.array(*map(F.expr, grid)), "cell": F.array(*map(F.expr, cell))}
+    binned = points.withColumns(bins | {"distance": F.lit(0)})
     histogram = _summarize(binned, "grid", "cell")
     if not histogram:
         return []

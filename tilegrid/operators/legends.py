@@ -131,7 +131,7 @@ def series_legend(counts: DataFrame, chart: str, n_slots: int) -> DataFrame:
     return (
         lookup(cells, entries.withColumn("_taken", F.lit(True)), ["position"])
         .where(f"_taken OR position = {others}")
-        .withColumn("label", F.when(F.col("_taken"), F.col("value")).otherwise(DEFAULT_OTHERS_LABEL))
+        .withColumn("label", F.expr(f"IF(_taken, value, '{DEFAULT_OTHERS_LABEL}')"))
         .select(chart, "position", "label", "n_rows", "total")
     )
 
@@ -144,7 +144,8 @@ def legend_history(rows: DataFrame, day: str, n_slots: int) -> DataFrame:
     to fold in order, instead of every value on every day.
     """
     so_far = Window.partitionBy("chart_id", "value").orderBy(day)
-    totals = value_counts(rows, ["chart_id", day]).withColumn("n_rows", F.sum("n_rows").over(so_far))
+    counts = value_counts(rows, ["chart_id", day])
+    totals = counts.withColumn("n_rows", F.sum("n_rows").over(so_far))
     entry = "struct(-n_rows AS lead, value IS NULL AS is_null, value)"
     days = (
         top_values(totals, n_slots, ["chart_id", day])

@@ -47,7 +47,9 @@ def renumber_and_layout(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumns(Grid().corner("new_id"))
 
 
-def sorted_blocks_chart(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
+def sorted_blocks_chart(
+    spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOTS
+) -> DataFrame:
     """Each chart reordered so that every value is one solid block, the commonest first."""
     rows = reshaping.sort_into_blocks(read_rows(spark, folder)).selectExpr(
         "chart_id", "new_id", "id AS old_id", "value", "rank", f"rank > {n_slots} AS is_other"

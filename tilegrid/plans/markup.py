@@ -62,7 +62,8 @@ def tile_markup_escaped(spark: SparkSession, folder: str) -> DataFrame:
 
 def style_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The unescaped fill rule of every legend entry, with its class named after its label."""
-    entries = _list_legends(spark, folder).withColumn("css_class", fragments.css_class(escape=False))
+    entries = _list_legends(spark, folder)
+    entries = entries.withColumn("css_class", fragments.css_class(escape=False))
     markup = substituted_style_rule("css_class", "color")
     return entries.select("chart_id", "position", "css_class", markup.alias("markup"))
 

@@ -39,7 +39,7 @@ class Catalog(Store):
         """Open a catalog, first creating it from the tables in ``folder`` if there is none."""
         catalog = cls(spark, root)
         if not catalog.version:
-            catalog.add(read_table(spark, folder, "color_sets"), read_table(spark, folder, "colors"))
+            catalog.add(*[read_table(spark, folder, name) for name in ("color_sets", "colors")])
             catalog.commit()
         return catalog
 

@@ -74,7 +74,8 @@ def stream_daily_charts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _running_counts(timely: DataFrame) -> DataFrame:
     """``n_rows`` so far per chart, day and value, and per chart and day with ``is_total`` set."""
-    timed = timely.withColumn("midnight", F.expr("timestamp_seconds(unix_date(chart_day) * 86400L)"))
+    midnight = F.expr("timestamp_seconds(unix_date(chart_day) * 86400L)")
+    timed = timely.withColumn("midnight", midnight)
     # A row that is dated in the future counts, but must not close the days before it.
     postdated = F.expr("chart_day > date(loaded_at)")
     clocked = timed.where(~postdated).withWatermark("midnight", f"{GRACE_DAYS + 1} days")

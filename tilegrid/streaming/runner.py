@@ -81,14 +81,12 @@ def backfill(spark: SparkSession, folder: str, table: str, job: Job, *unused: st
     rows = read_table(spark, folder, table)
     ranges = even_ranges(rows, _arrival(table), BACKFILL_BATCHES)
     feed, output = Folder(spark, scratch_folder(spark)), scratch_folder(spark)
+    writers = [rows.where(arrived).drop(*unused).write for arrived in ranges]
     # A stream ignores names that start with an underscore, so a load arrives when it is renamed.
-    loads = [
-        in_background(spark, rows.where(arrived).drop(*unused).write.parquet, f"{feed.uri}/_{index}")
-        for index, arrived in enumerate(ranges)
-    ]
-    for index, load in enumerate(loads):
+    loads = [in_background(spark, w.parquet, f"{feed.uri}/_{n}") for n, w in enumerate(writers)]
+    for number, load in enumerate(loads):
         load.result()
-        feed.rename(f"_{index}", f"load-{index}")
+        feed.rename(f"_{number}", f"load-{number}")
         job(read_feed(spark, feed.uri, table), output).awaitTermination()
     return Store(spark, output)
 
