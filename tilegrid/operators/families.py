@@ -125,6 +125,7 @@ def _pairs_across_families(buckets: DataFrame) -> DataFrame:
         palette.alias("b"),
         "largest",
     )
+    # A broadcast would leave all tiles of a bucket with the task that happens to read it.
     pairs = outsiders.join(everyone.hint("merge"), ["color", "down", "across"])
     return pairs.where("b.family = largest OR a.family < b.family")
 

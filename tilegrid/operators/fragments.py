@@ -52,6 +52,23 @@ _TEMPLATE_OF_KIND = {
 }
 
 
+def fragment_fields(
+    section: int,
+    markup: Column,
+    part: ColumnOrName | int = 0,
+    seq: ColumnOrName | int = 0,
+    sub: ColumnOrName | int = 0,
+) -> list[Column]:
+    """The columns of a fragment: the ``part`` of the document, the sort keys and the markup."""
+    return [
+        to_column(part).cast("bigint").alias("part"),
+        F.lit(int(section)).alias("section"),
+        to_column(seq).cast("bigint").alias("seq"),
+        to_column(sub).alias("sub"),
+        markup.alias("markup"),
+    ]
+
+
 def css_class(escape: bool) -> Column:
     """The class of a tile or legend entry, from its ``rank`` if escaped and else its ``label``."""
     return html.safe_class("rank") if escape else html.plain_class("label")
@@ -106,7 +123,7 @@ def chart_fragments(drawing: Drawing, escape: bool = True) -> DataFrame:
         drawing.canvases.select(*drawing.keys, F.inline(frame)),
         drawing.legend.select(*drawing.keys, F.inline(entry)),
         drawing.tiles.withColumn("sub", F.explode(subs)).select(
-            *drawing.keys, *_fields(Section.TILE, tile_or_tick, tile_part(), "id", "sub")
+            *drawing.keys, *fragment_fields(Section.TILE, tile_or_tick, tile_part(), "id", "sub")
         ),
     )
 
@@ -118,7 +135,7 @@ def empty_charts(charts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def no_data_fragments(charts: DataFrame, message: ColumnOrName) -> DataFrame:
     """For each chart, the one fragment that stands in for its whole document."""
-    return charts.select(*CHART, *_fields(Section.NO_DATA, null_to_blank(message)))
+    return charts.select(*CHART, *fragment_fields(Section.NO_DATA, null_to_blank(message)))
 
 
 def single_chart_fragments(
@@ -187,23 +204,7 @@ def _color(escape: bool) -> Column:
     return F.when(is_safe_color(color), color).otherwise(DEFAULT_OTHERS_COLOR) if escape else color
 
 
-def _fields(
-    section: Section,
-    markup: Column,
-    part: ColumnOrName | int = 0,
-    seq: ColumnOrName | int = 0,
-    sub: ColumnOrName | int = 0,
-) -> list[Column]:
-    return [
-        to_column(part).cast("bigint").alias("part"),
-        F.lit(section.value).alias("section"),
-        to_column(seq).cast("bigint").alias("seq"),
-        to_column(sub).alias("sub"),
-        markup.alias("markup"),
-    ]
-
-
 def _fragment(
     section: Section, markup: Column, part: ColumnOrName | int = 0, seq: ColumnOrName | int = 0
 ) -> Column:
-    return F.struct(*_fields(section, markup, part, seq))
+    return F.struct(*fragment_fields(section, markup, part, seq))

@@ -1,12 +1,13 @@
 """Positions, ranks and running totals within groups of any size.
 
-A plain window sorts each group in a single task. Here a large group is first cut into slices at
-sampled keys. The window runs on the slices in parallel, and a small table carries the result of
-the earlier slices into each later one. Sampling only places the cuts; the results are exact.
+A plain window sorts each group in a single task. Here a sample of the keys is taken first, and any
+group that would overfill a partition is cut into slices at its sampled keys. The window runs on the
+slices in parallel, and a small table carries the result of the earlier slices into each later one.
+Sampling only places the cuts; the results are exact.
 
-The sample is picked by hashing keys, so a retried task finds the same cuts. The input is read
-three times, twice for its keys alone. It has to be deterministic, and should be a stored table or
-an aggregate whose shuffle Spark can reuse; pass anything costlier through :func:`rereadable`.
+The cuts are fixed before the main plan is built, so a retried task uses the same ones. The input is
+read up to three times, twice for its keys alone. It has to be deterministic and should be cheap to
+read; pass anything costly through :func:`rereadable`.
 
 Every order is ascending with nulls last, and text compares bytewise. Negate a number to reverse it.
 """
@@ -64,7 +65,7 @@ def with_dense_rank(
     frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
     """Rank the rows of each group from 1 without gaps. Rows that tie share a rank."""
-    if _has_small_groups(frame, by):
+    if _find_cuts(frame, [*order, *frame.columns], by) is None:
         window = Window.partitionBy(*by).orderBy(*_ascending(order))
         return frame.withColumn(name, F.dense_rank().over(window).cast("bigint"))
     keys = {f"_order_{index}": to_column(key) for index, key in enumerate(order)}
@@ -133,10 +134,6 @@ def rereadable(frame: DataFrame) -> DataFrame:
     return frame if source_bytes(frame) < SMALL_INPUT_BYTES else materialize(frame)
 
 
-def _has_small_groups(frame: DataFrame, by: Sequence[str]) -> bool:
-    return bool(by) and source_bytes(frame) < SMALL_INPUT_BYTES
-
-
 def _ascending(order: Order) -> list[Column]:
     return [F.asc_nulls_last(key) for key in order]
 
@@ -151,23 +148,18 @@ def _slice(
     """Add ``_slice``, and each ``carried`` column as the fold of its value over earlier slices.
 
     Returns the frame and the window that orders one slice. Both broadcasts are bounded whatever
-    the data: there are at most ``n_cuts`` cuts, and at most two carries for each.
+    the data: there are at most ``MAX_CUTS`` cuts, and at most two carries for each.
     """
-    if _has_small_groups(frame, by):
+    cuts = _find_cuts(frame, order, by)
+    if cuts is None:
         uncut = frame.withColumns(dict.fromkeys(carried, F.lit(None)))
         return uncut, Window.partitionBy(*by).orderBy(*_ascending(order))
 
-    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_cuts = min(CUTS_PER_PARTITION * n_partitions - 1, MAX_CUTS)
-    # Structs compare field by field with nulls first, so a flag moves each null to the end.
-    fields = [field for key in order for field in (F.isnull(key), to_column(key))]
-    keyed = frame.withColumn("_key", F.struct(*fields))
-    cuts = _sample_cuts(keyed, by, n_cuts)
-
     def locate(how: str) -> DataFrame:
+        keyed = frame.withColumn("_key", _sort_key(order))
         if by:
-            return _search(lookup(keyed, F.broadcast(cuts), by, how), n_cuts)
-        return _search(keyed.withColumn("_cuts", cuts.scalar()), n_cuts)
+            return _search(lookup(keyed, F.broadcast(cuts), by, how))
+        return _search(keyed.withColumn("_cuts", cuts.scalar()))
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
@@ -180,10 +172,18 @@ def _slice(
     return sliced, Window.partitionBy(*by, "_slice").orderBy(*_ascending(order))
 
 
-def _sample_cuts(keyed: DataFrame, by: Sequence[str], n_cuts: int) -> DataFrame:
-    """At most ``n_cuts`` keys in all, as sorted ``_cuts`` per group. Larger groups draw more."""
-    return (
-        keyed.withColumn("_draw", F.xxhash64(*by, "_key"))
+def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame | None:
+    """The sorted ``_cuts`` of each group that needs slices, or None if no group does.
+
+    The sample has a fixed size, and a group draws its share of it. One that draws as much as a
+    whole partition would is cut at all of its draws, and so is a table without groups.
+    """
+    if by and source_bytes(frame) < SMALL_INPUT_BYTES:
+        return None
+    n_cuts = _max_cuts(frame)
+    cuts = (
+        frame.select(*by, _sort_key(order).alias("_key"))
+        .withColumn("_draw", F.xxhash64(*by, "_key"))
         .where(f"_draw % {ROWS_PER_SAMPLE} = 0")
         .groupBy(F.expr(f"pmod(_draw >> 32, {n_cuts})"))
         .agg(F.min(F.struct("_draw", *by, "_key")).alias("_pick"))
@@ -191,12 +191,30 @@ def _sample_cuts(keyed: DataFrame, by: Sequence[str], n_cuts: int) -> DataFrame:
         .groupBy(*by)
         .agg(F.expr("sort_array(collect_list(_key)) AS _cuts"))
     )
+    if by:
+        cuts = cuts.where(F.size("_cuts") > n_cuts // _n_partitions(frame))
+    fixed = cuts.toArrow()
+    return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
 
 
-def _search(frame: DataFrame, n_cuts: int) -> DataFrame:
+def _sort_key(order: Order) -> Column:
+    """One value that sorts like ``order``. Structs put nulls first, so a flag leads each key."""
+    fields = [field for key in order for field in (F.isnull(key), to_column(key))]
+    return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
+
+
+def _search(frame: DataFrame) -> DataFrame:
     """Count the cuts at or before each key, by a binary search unrolled for code generation."""
     frame = frame.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(n_cuts.bit_length())):
+    for bit in reversed(range(_max_cuts(frame).bit_length())):
         step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
         frame = frame.withColumn("_slice", F.expr(f"_slice + {step}"))
     return frame.drop("_cuts", "_key")
+
+
+def _max_cuts(frame: DataFrame) -> int:
+    return min(CUTS_PER_PARTITION * _n_partitions(frame) - 1, MAX_CUTS)
+
+
+def _n_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -100,7 +100,7 @@ def with_first_id(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
 
 def with_frequency_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``value_count`` and the value's ``rank`` by it. No two values share a rank."""
-    ranked = with_position(value_counts(rows, by), frequency_order(), by, "rank")
+    ranked = with_position(rereadable(value_counts(rows, by)), frequency_order(), by, "rank")
     return spread_over_rows(rows, ranked.withColumnRenamed("n_rows", "value_count"), by)
 
 

@@ -17,12 +17,14 @@ from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
 
 BACKFILL_BATCHES = 3
 
-# Stream state holds a key per tile or per value, far more than fits on the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # The state holds a key per tile or per value, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so a batch without data would have nothing to commit.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 Step = Callable[[DataFrame, Store], None]
@@ -66,7 +68,7 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     # A query copies the session's settings as it starts.
-    with default_settings(spark, STATE_SETTINGS):
+    with default_settings(spark, STREAM_SETTINGS):
         return writer.start(checkpointLocation=f"{output}/_stream")
 
 
