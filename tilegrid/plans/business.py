@@ -75,7 +75,7 @@ def segment_charts(spark: SparkSession, folder: str, n_slots: int = DEFAULT_SLOT
     )
     orders = read_table(spark, folder, "orders").select("o_custkey", *OLDEST_FIRST)
     key = ["o_custkey"]
-    orders = lookup(orders, customers, key, "inner", sizes=sampled_sizes(orders, key))
+    orders = lookup(orders, materialize(customers), key, "inner", sampled_sizes(orders, key))
     orders = ordering.rereadable(orders.drop(*key))
     counts = materialize(value_counts(orders))
     items = ordering.with_position(orders, OLDEST_FIRST, CHART, "id")

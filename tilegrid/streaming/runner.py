@@ -16,6 +16,7 @@ from tilegrid.sources.store import Store
 from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
 
 BACKFILL_BATCHES = 3
+BYTES_PER_STATE = 2**29
 
 STREAM_SETTINGS = {
     # The state holds a key per tile or per value, far more than fits on the heap.
@@ -86,10 +87,14 @@ def backfill(spark: SparkSession, folder: str, table: str, job: Job, *unused: st
     writers = [rows.where(arrived).drop(*unused).write for arrived in ranges]
     # A stream ignores names that start with an underscore, so a load arrives when it is renamed.
     loads = [in_background(spark, w.parquet, f"{feed.uri}/_{n}") for n, w in enumerate(writers)]
+    # Spark never resizes the partitions of a stream's state, so fit their number to the table.
+    n_partitions = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // BYTES_PER_STATE)
     for number, load in enumerate(loads):
         load.result()
         feed.rename(f"_{number}", f"load-{number}")
-        job(read_feed(spark, feed.uri, table), output).awaitTermination()
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            query = job(read_feed(spark, feed.uri, table), output)
+        query.awaitTermination()
     return Store(spark, output)
 
 
