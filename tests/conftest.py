@@ -71,7 +71,8 @@ def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[N
     monkeypatch.setattr(drawing, "IDS_PER_PART", 100)
     monkeypatch.setattr(claims, "CLAIMS_PER_BLOCK", 40)
     monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 60)
-    monkeypatch.setattr(families, "LEADERS_PER_BUCKET", 1)
+    monkeypatch.setattr(families, "FIRST_LEADERS", 1)
+    monkeypatch.setattr(families, "FIRST_COMPARISONS", 1)
     monkeypatch.setattr(families, "TILE_SIDE", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

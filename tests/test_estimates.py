@@ -120,19 +120,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(components.values()) == [list(range(401)), list(range(1000, 1100))]
 
 
-def test_no_link_is_missed_in_crowded_buckets(spark, at_scale):
+@pytest.mark.parametrize("overlap", [Fraction(3, 5), Fraction(1, 2)], ids=str)
+def test_no_link_is_missed_in_crowded_buckets(spark, at_scale, overlap):
     draw = random.Random(5)
     palettes = [set(draw.sample(range(16), draw.randrange(9))) for _ in range(90)]
     family = list(range(len(palettes)))
     for (i, a), (j, b) in combinations(enumerate(palettes), 2):
-        if a & b and 5 * len(a & b) >= 3 * len(a | b):
+        if a & b and len(a & b) >= overlap * len(a | b):
             joined = {family[i], family[j]}
             family = [min(joined) if label in joined else label for label in family]
     members = [(key, str(color)) for key, palette in enumerate(palettes) for color in palette]
     found = palette_families(
         spark.range(len(palettes)).toDF("color_set_id"),
         spark.createDataFrame(members, "color_set_id BIGINT, color STRING"),
-        Fraction(3, 5),
+        overlap,
     )
     expected = [(n, len(palettes[n]), f, family.count(f)) for n, f in enumerate(family)]
     assert rows_of(found) == expected

@@ -6,28 +6,32 @@ that would join two families is missed, yet few pairs are ever compared:
 1. Copies of a palette count once.
 2. Colors are ordered rarest first. Linked palettes must share one of their first few colors, so
    palettes meet only in the buckets of those colors (prefix filtering).
-3. A palette is compared with just a few leaders of each bucket. That settles small buckets, and
-   joins a crowd of near copies into one family in linear time.
-4. What is left in a large bucket is compared only across families, in tiles of a bounded size.
+3. In each pass, a bucket's palettes are compared with just a few leaders, who then leave it. That
+   empties a small bucket at once, and joins a crowd of near copies in linear time.
+4. A bucket is closed as soon as no link within it could join two families.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.operators.graphs import connected_components, relabel
 from tilegrid.operators.joins import key_sizes, lookup
-from tilegrid.operators.ordering import rereadable, top_per_group, with_position
+from tilegrid.operators.ordering import rereadable, with_position
 from tilegrid.operators.palettes import COLOR_SET
 from tilegrid.sources.scratch import materialize
 
-LEADERS_PER_BUCKET = 32
-TILE_SIDE = 2_000
+# In the first pass a bucket gets this many leaders, or enough for this many comparisons if that is
+# more. Both grow fourfold with each pass.
+FIRST_LEADERS = 4
+FIRST_COMPARISONS = 4096
 
-_PALETTE = "struct(color_set_id AS id, n_colors, bits)"
+# Comparisons are dealt to tasks in tiles of about this many palettes by this many leaders.
+TILE_SIDE = 2_000
 
 
 def palette_families(sets: DataFrame, members: DataFrame, min_overlap: Fraction) -> DataFrame:
@@ -40,24 +44,15 @@ def palette_families(sets: DataFrame, members: DataFrame, min_overlap: Fraction)
     sets = sets.select(*COLOR_SET)
     members = materialize(lookup(members.distinct(), sets, COLOR_SET, "semi"))
     shapes = materialize(_shapes(members))
-    buckets = materialize(_buckets(members, shapes.where("color_set_id = family"), min_overlap))
-
-    # Palettes that reach a color early have few rarer ones, so they link to the most others.
-    leaders = top_per_group(buckets, LEADERS_PER_BUCKET, ["place", "color_set_id"], ["color"])
-    pairs = buckets.selectExpr("color", "place AS a_place", f"{_PALETTE} AS a").join(
-        leaders.selectExpr("color", "place AS b_place", f"{_PALETTE} AS b"), "color"
-    )
-    pairs = pairs.where("b_place < a_place OR b_place = a_place AND b.id < a.id")
-    links = _linked(pairs, members, min_overlap).selectExpr("a.id AS a", "b.id AS b")
-    components = materialize(connected_components(links))
-    shapes = relabel(shapes, "family", components)
-
-    followers = lookup(buckets, leaders, ["color", "color_set_id"], "anti")
-    followers = materialize(relabel(followers, "family", components))
-    if not followers.isEmpty():
-        links = _linked(_pairs_across_families(followers), members, min_overlap)
-        links = links.selectExpr("a.family AS a", "b.family AS b")
-        shapes = relabel(shapes, "family", connected_components(links))
+    buckets = _buckets(members, shapes.where("color_set_id = family"), min_overlap)
+    for attempt in count():
+        buckets = materialize(_open_buckets(rereadable(buckets), attempt))
+        if buckets.isEmpty():
+            break
+        links = _linked(_pairs_with_leaders(buckets), members, min_overlap)
+        joined = materialize(connected_components(links.selectExpr("a.family", "b.family")))
+        shapes = relabel(shapes, "family", joined)
+        buckets = relabel(buckets.where("NOT leads").drop("leads", "tiles"), "family", joined)
 
     labeled = lookup(sets, shapes, COLOR_SET).selectExpr(
         "color_set_id",
@@ -70,6 +65,12 @@ def palette_families(sets: DataFrame, members: DataFrame, min_overlap: Fraction)
     return lookup(labeled, families, ["family"]).drop("family")
 
 
+def _enough(n_shared: str, n_together: str, min_overlap: Fraction) -> str:
+    """Whether two palettes that have so many colors between them share enough of them."""
+    part, whole = min_overlap.as_integer_ratio()
+    return f"({n_shared}) * {part + whole} >= ({n_together}) * {part}"
+
+
 def _shapes(members: DataFrame) -> DataFrame:
     """Per set: ``n_colors``, its colors hashed into 64 ``bits``, and its first copy as ``family``.
 
@@ -87,65 +88,81 @@ def _shapes(members: DataFrame) -> DataFrame:
 
 
 def _buckets(members: DataFrame, shapes: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """Each palette under those of its colors that could be the rarest one shared in a link."""
+    """Each palette under those of its colors that could be the rarest one shared in a link.
+
+    ``n_left`` counts its colors from that one on, which is the most it can then share. If that is
+    enough for a partner of its own size, the palette is an ``anchor``. Every link has one.
+    """
     popularity = key_sizes(members, ["color"])
     colors = lookup(members, popularity, ["color"], sizes=popularity)
     colors = rereadable(lookup(colors, shapes, COLOR_SET, "inner"))
-    part, whole = min_overlap.as_integer_ratio()
     return (
-        with_position(colors, ["n_rows", "color"], COLOR_SET, "place")
-        .where(f"n_rows > 1 AND (n_colors - place + 1) * {whole} >= n_colors * {part}")
+        with_position(colors, [-F.col("n_rows"), "color"], COLOR_SET, "n_left")
+        .where(f"n_rows > 1 AND {_enough('n_left', 'n_colors + n_left', min_overlap)}")
+        .withColumn("anchor", F.expr(_enough("n_left", "2 * n_colors", min_overlap)))
         .drop("n_rows")
     )
 
 
-def _pairs_across_families(buckets: DataFrame) -> DataFrame:
-    """Pair each palette outside its bucket's largest family with those of the other families."""
+def _open_buckets(buckets: DataFrame, attempt: int) -> DataFrame:
+    """Keep the buckets that may still hold a new link, and mark who ``leads`` in this pass.
+
+    A new link involves an anchor, and also a palette outside the bucket's largest family. Leaders
+    are drawn from whichever of these two kinds is rarer, until it runs out.
+    """
+    wanted = f"greatest({FIRST_LEADERS}, {FIRST_COMPARISONS} div n_rows) * {4**attempt}L"
     crowds = (
-        key_sizes(buckets, ["color", "family"])
+        buckets.groupBy("color", "family")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(anchor) AS n_anchors"))
         .groupBy("color")
         .agg(
-            F.expr("max(struct(n_rows, family)).family AS largest"),
-            F.expr(f"sum(n_rows) div {TILE_SIDE} AS last_across"),
-            F.expr(f"(sum(n_rows) - max(n_rows)) div {TILE_SIDE} AS last_down"),
+            F.expr("sum(n) AS n_rows"),
+            F.expr("max(struct(n, family)).family AS largest"),
+            F.expr("sum(n_anchors) < sum(n) - max(n) AS few_anchors"),
+            F.expr("least(sum(n_anchors), sum(n) - max(n)) AS n_eligible"),
         )
+        .where("n_eligible > 0")
+        .withColumn("n_leaders", F.expr(f"least(n_eligible, {wanted})"))
+    )
+    drawn = f"pmod(xxhash64({attempt}, color, color_set_id), n_eligible) < n_leaders"
+    return lookup(buckets, crowds, ["color"], "inner").selectExpr(
+        *buckets.columns,
+        f"IF(few_anchors, anchor, family <> largest) AND {drawn} AS leads",
+        f"array(n_rows div {TILE_SIDE} + 1, n_leaders div {TILE_SIDE} + 1) AS tiles",
     )
-    crowded = lookup(buckets, crowds, ["color"])
-    palette = F.expr(_PALETTE).withField("family", F.col("family"))
-    outsiders = crowded.where("family <> largest").select(
+
+
+def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:
+    """Each palette ``a`` with each leader ``b`` of its buckets that is of another family."""
+    palette = F.expr("struct(color_set_id AS id, family, n_colors, bits)")
+    everyone = buckets.select(
         "color",
-        F.expr("pmod(hash(color_set_id), last_down + 1) AS down"),
-        F.expr("explode(sequence(0, last_across)) AS across"),
+        F.expr("pmod(hash(color_set_id), tiles[0]) AS across"),
+        F.expr("explode(sequence(0, tiles[1] - 1)) AS down"),
         palette.alias("a"),
+        F.expr("n_left AS a_left"),
+        "leads",
     )
-    everyone = crowded.select(
+    leaders = buckets.where("leads").select(
         "color",
-        F.expr("explode(sequence(0, last_down)) AS down"),
-        F.expr("pmod(hash(color_set_id), last_across + 1) AS across"),
+        F.expr("explode(sequence(0, tiles[0] - 1)) AS across"),
+        F.expr("pmod(hash(color_set_id), tiles[1]) AS down"),
         palette.alias("b"),
-        "largest",
+        F.expr("n_left AS b_left"),
     )
     # A broadcast would leave all tiles of a bucket with the task that happens to read it.
-    pairs = outsiders.join(everyone.hint("merge"), ["color", "down", "across"])
-    return pairs.where("b.family = largest OR a.family < b.family")
+    pairs = everyone.join(leaders.hint("merge"), ["color", "across", "down"])
+    return pairs.where("a.family <> b.family AND (NOT leads OR a.id > b.id)")
 
 
 def _linked(pairs: DataFrame, members: DataFrame, min_overlap: Fraction) -> DataFrame:
     """The pairs of palettes ``a`` and ``b`` that overlap enough."""
-    part, whole = min_overlap.as_integer_ratio()
-
-    def enough(n_shared: str) -> str:
-        return f"({n_shared}) * {part + whole} >= (a.n_colors + b.n_colors) * {part}"
-
+    n_together = "a.n_colors + b.n_colors"
     # Each bit that differs stands for at least one color that only one of the two has.
-    most_by_bits = "(a.n_colors + b.n_colors - bit_count(a.bits ^ b.bits)) div 2"
-    candidates = (
-        pairs.where(enough(f"least(a.n_colors, b.n_colors, {most_by_bits})"))
-        .select("a", "b")
-        .distinct()
-    )
+    at_most = f"least(a_left, b_left, ({n_together} - bit_count(a.bits ^ b.bits)) div 2)"
+    candidates = pairs.where(_enough(at_most, n_together, min_overlap)).select("a", "b").distinct()
     of_a = candidates.withColumn("color_set_id", F.col("a.id")).join(members, "color_set_id")
     of_both = lookup(
         of_a.withColumn("color_set_id", F.col("b.id")), members, ["color_set_id", "color"], "semi"
     )
-    return key_sizes(of_both, ["a", "b"]).where(enough("n_rows"))
+    return key_sizes(of_both, ["a", "b"]).where(_enough("n_rows", n_together, min_overlap))

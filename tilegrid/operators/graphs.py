@@ -18,13 +18,13 @@ EDGES_PER_BLOCK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of some edges ``(a, b)`` with one node of its ``component``.
+    """Label each ``node`` of a two-column edge table with one node of its ``component``.
 
     Every pass merges each node into the neighbor with the smallest hash. That shrinks a graph of
     any shape by a constant share, so even a single long chain needs only logarithmically many.
     """
     merges = []
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize(edges.toDF("a", "b"))
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         draws = [f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS node)" for end in "ab"]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilegrid.operators.ordering import even_ranges
 from tilegrid.session import default_settings, in_background
 from tilegrid.sources.files import Folder
-from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope
+from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope, source_bytes
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
 
