@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from pathlib import Path
+from functools import partial
 
 import pytest
 
@@ -25,7 +25,6 @@ from tests.support import (
 from tilegrid import Catalog, ChartOptions, Store
 from tilegrid.jobs import pages, publish, render
 from tilegrid.options import DEFAULT_COLORS
-from tilegrid.sources.tables import read_rows
 
 
 def fills(page):
@@ -187,18 +186,19 @@ def test_two_runs_publish_every_chart_once(spark, awkward, at_scale):
 
 
 def test_publishing_survives_a_crash_and_then_rests(spark, sample, output, monkeypatch):
-    rows = read_rows(spark, sample, "url")
-    first = rows_of(publish.publish(rows, output, n_batches=3, stop_after=1))
+    run = partial(publish.publish_charts, spark, sample, output)
+    first = rows_of(run(n_batches=3, stop_after=1))
     finished = file_stamps(output)
 
     with monkeypatch.context() as crash, pytest.raises(Stop):
         crash.setattr(Store, "commit", stop)
-        publish.publish(rows, output, n_batches=2)
+        run(n_batches=2)
+    # Made-up damage: whatever the crashed run left behind is cut short.
     for file in file_stamps(output).keys() - finished.keys():
-        Path(file).write_text("<g><title>half-written")
+        file.write_text("<g><title>half-written")
     assert rows_of(Store(spark, output).read(publish.LEDGER)) == first
 
-    ledger = rows_of(publish.publish(rows, output, n_batches=1))
+    ledger = rows_of(run(n_batches=1))
     assert [row[:-1] for row in ledger] == published_contents(sample)
     written = documents(Store(spark, output))
     assert [(key, len(fills(parse(written[key])))) for key in sorted(written)] == [
@@ -206,5 +206,5 @@ def test_publishing_survives_a_crash_and_then_rests(spark, sample, output, monke
     ]
     complete = file_stamps(output)
     assert finished.items() <= complete.items()
-    assert rows_of(publish.publish(rows, output)) == ledger
+    assert rows_of(run()) == ledger
     assert file_stamps(output) == complete

@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import MONDAY, Stop, arrow_table, assert_matches_sql, rows_of, stop, table_rows
+from tests.support import (
+    MONDAY,
+    Stop,
+    arrow_table,
+    assert_matches_sql,
+    rows_of,
+    stop,
+    table_rows,
+    write_tables,
+)
 from tilegrid import Store, streaming
 from tilegrid.jobs.stored_rows import current_rows
 from tilegrid.sources import store as stores
@@ -84,6 +93,23 @@ def test_stops_before_and_after_a_commit(spark, awkward, tmp_path, monkeypatch,
     assert_matches_sql(result, statement.read_text(encoding="utf-8"), awkward)
 
 
+def test_a_stopped_backfill_resumes_and_live_rows_follow_it(spark, tmp_path, output, monkeypatch):
+    rows = [(1, 9 - n, "a", None, None, day(n)) for n in range(4)]
+    folder = write_tables(tmp_path / "tables", chart_rows=rows[:3])
+    commit = Store.commit
+    with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="Stop"):
+        crash.setattr(Store, "commit", lambda store: stop() if store.version else commit(store))
+        tiles.stream_append_positions(spark, folder, output)
+    assert tiles.stream_append_positions(spark, folder, output).count() == 3
+    assert Store(spark, output).version == 3
+
+    pq.write_table(arrow_table("chart_rows", rows[3:]), f"{output}/feed/live.parquet")
+    live = read_feed(spark, f"{output}/feed", "chart_rows")
+    tiles.follow_positions(live, output).awaitTermination()
+    numbered = rows_of(Store(spark, output).read(tiles.TILES), "new_id", "old_id")
+    assert numbered == [(1, 9), (2, 8), (3, 7), (4, 6)]
+
+
 def test_refused_rows_are_quarantined_once(spark, tmp_path):
     charts = arrow_table("charts", [{"chart_id": 1}, {"chart_id": 2, "per_column": "x"}])
     feed = Feed(spark, tmp_path, partial(tiles.follow_tiles, charts=spark.createDataFrame(charts)))

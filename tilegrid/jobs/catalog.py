@@ -50,7 +50,7 @@ def load_palettes(catalog: Catalog, uploads: DataFrame) -> int:
     in name order, to each set and then to its colors.
     """
     lines = blanks_to_nulls(uploads, "color_set_name", "hex_value", "others_color")
-    palettes = materialize(_judge_palettes(lines, catalog.color_sets))
+    palettes = materialize(_check_palettes(lines, catalog.color_sets))
     accepted = palettes.where("reason IS NULL").select(*NAME, "others_color")
     colors = lines.where("color_position IS NOT NULL").select(*NAME, "color_position", "hex_value")
     entries = materialize(union_all(accepted, lookup(colors.distinct(), accepted, NAME, "semi")))
@@ -98,10 +98,10 @@ def replay_inserts(catalog: Catalog, set_inserts: DataFrame, color_inserts: Data
     keyed = fill_keys(inserts, "key", ["is_color", "insert_id"], first_key)
     keyed = materialize(keyed.withColumn("too_long", _long_name() | _long_color()))
 
-    sets = materialize(_judge_set_inserts(keyed.where("NOT is_color"), catalog))
+    sets = materialize(_check_set_inserts(keyed.where("NOT is_color"), catalog))
     new_sets = sets.where("status = 'accepted'").withColumn("color_set_id", F.col("key"))
     parents = union_all(catalog.color_sets, new_sets)
-    colors = materialize(_judge_color_inserts(keyed.where("is_color"), catalog, parents))
+    colors = materialize(_check_color_inserts(keyed.where("is_color"), catalog, parents))
     new_colors = colors.where("status = 'accepted'").withColumnRenamed("key", "color_id")
 
     outcomes = union_all(sets, colors).selectExpr(
@@ -117,7 +117,7 @@ def replay_inserts(catalog: Catalog, set_inserts: DataFrame, color_inserts: Data
     return outcomes.drop("content")
 
 
-def _judge_palettes(lines: DataFrame, color_sets: DataFrame) -> DataFrame:
+def _check_palettes(lines: DataFrame, color_sets: DataFrame) -> DataFrame:
     """Per uploaded name, its ``others_color`` and the ``reason`` to refuse it, if any."""
     positions = lines.groupBy(*NAME, "color_position").agg(
         F.max(_long_color()).alias("too_long"),
@@ -143,7 +143,7 @@ def _judge_palettes(lines: DataFrame, color_sets: DataFrame) -> DataFrame:
     return palettes.select(*NAME, "others_color", reason.alias("reason"))
 
 
-def _judge_set_inserts(inserts: DataFrame, catalog: Catalog) -> DataFrame:
+def _check_set_inserts(inserts: DataFrame, catalog: Catalog) -> DataFrame:
     stored = catalog.color_sets.withColumnRenamed("color_set_id", "key")
     checked = _flag(inserts, stored, "key", "key_stored")
     checked = _flag(checked, stored, "color_set_name", "name_stored")
@@ -160,7 +160,7 @@ def _judge_set_inserts(inserts: DataFrame, catalog: Catalog) -> DataFrame:
     return checked.select(*inserts.columns, status.alias("status"))
 
 
-def _judge_color_inserts(inserts: DataFrame, catalog: Catalog, parents: DataFrame) -> DataFrame:
+def _check_color_inserts(inserts: DataFrame, catalog: Catalog, parents: DataFrame) -> DataFrame:
     """A color has a single unique column, so the first sound insert of each key wins it."""
     checked = _flag(inserts, catalog.colors.selectExpr("color_id AS key"), "key", "key_stored")
     checked = _flag(checked, parents, "color_set_id", "has_parent")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.fragments import chart_fragments, parse_lines
 from tilegrid.operators.items import CHART, keep_items
-from tilegrid.operators.joins import lookup
+from tilegrid.operators.joins import lookup, sampled_sizes
 from tilegrid.operators.ordering import even_ranges
 from tilegrid.options import DEFAULT_OPTIONS, ChartOptions
 from tilegrid.sources.documents import read_lines, write_documents
@@ -19,14 +19,15 @@ from tilegrid.sources.tables import read_rows
 LEDGER = "published"
 
 
-def publish(
-    rows: DataFrame,
-    output: str,
+def publish_charts(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
     options: ChartOptions = DEFAULT_OPTIONS,
     n_batches: int = 16,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Write a document for every chart of ``rows`` that ``output`` does not have yet.
+    """Write an escaped document for every chart with items that the output does not have yet.
 
     The charts are split into ranges of ids. The documents of a range are written, read back and
     counted, and then committed together with their rows in the ``published`` ledger. A stop loses
@@ -39,10 +40,10 @@ def publish(
     Returns:
         The ledger: what each document holds, and the ``run_no`` of the run that published it.
     """
-    store = Store(rows.sparkSession, output)
+    store, rows = Store(spark, output), read_rows(spark, folder, "url")
     run_no = store.notes.get("run_no", 0) + 1
     if LEDGER in store:
-        rows = lookup(rows, store.read(LEDGER), CHART, "anti")
+        rows = lookup(rows, store.read(LEDGER), CHART, "anti", sampled_sizes(rows, CHART))
     pending = materialize(keep_items(rows))
     if LEDGER in store and pending.isEmpty():
         return store.read(LEDGER)
@@ -61,9 +62,8 @@ def publish(
 def publish_resume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish all charts in two runs, of which the first stops halfway, and return the ledger."""
     output = output or scratch_folder(spark)
-    rows = read_rows(spark, folder, "url")
-    publish(rows, output, n_batches=2, stop_after=1)
-    return publish(rows, output, n_batches=1)
+    publish_charts(spark, folder, output, n_batches=2, stop_after=1)
+    return publish_charts(spark, folder, output, n_batches=1)
 
 
 def _count_contents(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ WITH items AS (
     SELECT chart_id, count(*) AS n_items, count(*) FILTER (id % (5 * n) = 0) AS n_ticks
     FROM items JOIN sized USING (chart_id)
     GROUP BY chart_id
-), judged AS (
+), checked AS (
     SELECT chart_id, s, n, coalesce(n_items, 0) AS n_items, n_ticks,
         CASE WHEN palette_source = '1'
             THEN list_filter(string_split(coalesce(color_list, ''), ','), lambda t: t <> '')
@@ -47,9 +47,9 @@ WITH items AS (
         coalesce(sum(n_rows) FILTER (slots[rank] IS NULL), 0)::BIGINT AS n_others,
         ceil(n_items / n)::BIGINT * (s + 2) + 2 AS width, ((n + 2) * s + 24)::BIGINT AS height,
         n_ticks
-    FROM judged JOIN ranked USING (chart_id)
+    FROM checked JOIN ranked USING (chart_id)
     WHERE status = 'rendered'
     GROUP BY ALL
 )
 SELECT chart_id, status, n_items, n_colored, n_others, width, height, drawn.n_ticks
-FROM judged LEFT JOIN drawn USING (chart_id)
+FROM checked LEFT JOIN drawn USING (chart_id)

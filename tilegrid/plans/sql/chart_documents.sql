@@ -22,8 +22,7 @@ WITH items AS (
     FROM items i JOIN firsts r ON r.chart_id = i.chart_id AND r.value IS NOT DISTINCT FROM i.value
 ), pieces AS (
     SELECT chart_id, 1 AS section, 0::BIGINT AS seq, 0 AS sub, concat(
-        '<div style="display: inline-block; vertical-align: baseline; width: 100%; ',
-        'overflow-x: auto;"><svg width="', ceil(n_items / 2)::BIGINT * 12 + 2,
+        '<div style="display: inline-block; vertical-align: baseline; width: 100%; overflow-x: auto;"><svg width="', ceil(n_items / 2)::BIGINT * 12 + 2,
         '" height="64"><defs>') AS markup
     FROM totals
     UNION ALL
@@ -51,10 +50,8 @@ WITH items AS (
     FROM totals
     UNION ALL
     SELECT chart_id, 7, rank, 0, printf(
-        '<div style="display: inline-block; margin: 5px;"><div style=" width: %dpx; '
-        || 'height: %dpx; background-color: %s; margin: 5px; display: inline-block; '
-        || 'vertical-align: middle;"></div><p style="display: inline-block; margin: 5px; '
-        || 'vertical-align: middle;">%s</p></div>', 10, 10, color, label)
+        '<div style="display: inline-block; margin: 5px;"><div style=" width: %dpx; height: %dpx; background-color: %s; margin: 5px; display: inline-block; vertical-align: middle;"></div><p style="display: inline-block; margin: 5px; vertical-align: middle;">%s</p></div>',
+        10, 10, color, label)
     FROM entries
     UNION ALL
     SELECT chart_id, 8, 0, 0, '</div>' FROM totals

@@ -27,9 +27,7 @@ WITH cleaned AS (
     FROM charts
 )
 SELECT chart_id, position::INT AS position, printf(
-    '<div style="display: inline-block; margin: 5px;"><div style=" width: %dpx; '
-    || 'height: %dpx; background-color: %s; margin: 5px; display: inline-block; '
-    || 'vertical-align: middle;"></div><p style="display: inline-block; margin: 5px; '
-    || 'vertical-align: middle;">%s</p></div>', s, s, color, label) AS markup
+    '<div style="display: inline-block; margin: 5px;"><div style=" width: %dpx; height: %dpx; background-color: %s; margin: 5px; display: inline-block; vertical-align: middle;"></div><p style="display: inline-block; margin: 5px; vertical-align: middle;">%s</p></div>',
+    s, s, color, label) AS markup
 FROM entries JOIN sized USING (chart_id)
 WHERE s IS NOT NULL

@@ -30,7 +30,7 @@ def follow_changes(
     return follow(changes, output, step, every)
 
 
-def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_apply_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the row changes into the chart rows, and return the resulting table."""
     job = partial(follow_changes, starting_rows=read_rows(spark, folder, "url"))
-    return current_rows(backfill(spark, folder, "row_changes", job))
+    return current_rows(backfill(job, spark, folder, output, "row_changes"))

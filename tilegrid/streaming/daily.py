@@ -2,7 +2,7 @@
 
 A row is late if it was loaded more than ``GRACE_DAYS`` after the day on which it was created. The
 watermark only frees the state of closed days. It does not decide what is late, because it would
-judge a row by the batch that it fell in, and drop it without a trace.
+go by the batch that a row fell in, and drop the row without a trace.
 """
 
 from __future__ import annotations
@@ -67,9 +67,9 @@ def follow_daily_charts(rows: DataFrame, output: str, every: str | None = None)
     return follow(stream, output, step, every, stateful=True)
 
 
-def stream_daily_charts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_charts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the chart rows into one summary per chart and day of creation."""
-    return read_days(backfill(spark, folder, "chart_rows", follow_daily_charts))
+    return read_days(backfill(follow_daily_charts, spark, folder, output))
 
 
 def _running_counts(timely: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ def follow_first_legend(
     return follow(arrivals, output, step, every)
 
 
-def stream_legend_first(spark: SparkSession, folder: str) -> DataFrame:
+def stream_legend_first(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the chart rows into each chart's legend of first-seen values."""
-    return read_legend(backfill(spark, folder, "chart_rows", follow_first_legend, *_UNUSED))
+    return read_legend(backfill(follow_first_legend, spark, folder, output, unused=_UNUSED))
 
 
 def follow_frequent_legend(
@@ -85,9 +85,11 @@ def follow_frequent_legend(
     return follow(counts_with_totals(rows), output, step, every, stateful=True)
 
 
-def stream_legend_frequent(spark: SparkSession, folder: str) -> DataFrame:
+def stream_legend_frequent(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Stream the chart rows into each chart's legend of commonest values."""
-    return read_legend(backfill(spark, folder, "chart_rows", follow_frequent_legend, *_UNUSED))
+    return read_legend(backfill(follow_frequent_legend, spark, folder, output, unused=_UNUSED))
 
 
 def _publish(store: Store, legend: DataFrame) -> None:

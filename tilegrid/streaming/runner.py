@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +16,13 @@ from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope,
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
 
+FEED = "feed"
 BACKFILL_BATCHES = 3
 BYTES_PER_STATE = 2**29
 
+# For each table, a number that never falls from one arriving row to the next.
+ARRIVAL_ORDER = {"chart_rows": "unix_date(date(loaded_at))", "row_changes": "change_id"}
+
 STREAM_SETTINGS = {
     # The state holds a key per tile or per value, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,30 +78,47 @@ def follow(
         return writer.start(checkpointLocation=f"{output}/_stream")
 
 
-def backfill(spark: SparkSession, folder: str, table: str, job: Job, *unused: str) -> Store:
+def backfill(
+    job: Job,
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    table: str = "chart_rows",
+    unused: Sequence[str] = (),
+) -> Store:
     """Feed a stored table to a job in several batches, in the order in which its rows arrived.
 
-    The job is started anew for each batch, as a scheduler would start it. Returns its store.
+    The batches go through the ``feed`` subfolder of ``output``, where live data can follow them.
+    The job is started anew for each, as a scheduler would start it, and a backfill that was
+    stopped carries on where it left off. Returns the job's store.
 
     Args:
         unused: Columns that the job does not read, and that therefore need not be fed.
     """
     rows = read_table(spark, folder, table)
-    ranges = even_ranges(rows, _arrival(table), BACKFILL_BATCHES)
-    feed, output = Folder(spark, scratch_folder(spark)), scratch_folder(spark)
-    writers = [rows.where(arrived).drop(*unused).write for arrived in ranges]
-    # A stream ignores names that start with an underscore, so a load arrives when it is renamed.
-    loads = [in_background(spark, w.parquet, f"{feed.uri}/_{n}") for n, w in enumerate(writers)]
+    root = Folder(spark, output or scratch_folder(spark))
+    if not root.exists(FEED):
+        ranges = even_ranges(rows, F.expr(ARRIVAL_ORDER[table]), BACKFILL_BATCHES)
+        _prepare_feed(root, [rows.where(arrived).drop(*unused) for arrived in ranges])
+
     # Spark never resizes the partitions of a stream's state, so fit their number to the table.
     n_partitions = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // BYTES_PER_STATE)
-    for number, load in enumerate(loads):
-        load.result()
-        feed.rename(f"_{number}", f"load-{number}")
+    for number in range(BACKFILL_BATCHES):
+        if root.exists(f"{FEED}/_load-{number}"):
+            root.rename(f"{FEED}/_load-{number}", f"{FEED}/load-{number}")
         with default_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
-            query = job(read_feed(spark, feed.uri, table), output)
+            query = job(read_feed(spark, f"{root.uri}/{FEED}", table), root.uri)
         query.awaitTermination()
-    return Store(spark, output)
-
-
-def _arrival(table: str) -> Column:
-    return F.expr("change_id" if table == "row_changes" else "unix_date(date(loaded_at))")
+    return Store(spark, root.uri)
+
+
+def _prepare_feed(root: Folder, loads: list[DataFrame]) -> None:
+    """Create the feed with all loads in it, under names that a stream ignores."""
+    draft = f"_{FEED}-{uuid4().hex}"
+    writes = [
+        in_background(load.sparkSession, load.write.parquet, f"{root.uri}/{draft}/_load-{number}")
+        for number, load in enumerate(loads)
+    ]
+    for write in writes:
+        write.result()
+    root.rename(draft, FEED)

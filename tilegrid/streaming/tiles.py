@@ -50,10 +50,10 @@ def follow_tiles(
     return follow(_first_deliveries(rows), output, step, every, stateful=True)
 
 
-def stream_tiles(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the chart rows into tiles, each placed once with its chart's own sizes."""
     job = partial(follow_tiles, charts=read_table(spark, folder, "charts"))
-    return backfill(spark, folder, "chart_rows", job, "created_at", "loaded_at").read(TILES)
+    return backfill(job, spark, folder, output, unused=["created_at", "loaded_at"]).read(TILES)
 
 
 def follow_positions(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -78,9 +78,12 @@ def follow_positions(rows: DataFrame, output: str, every: str | None = None) ->
     return follow(union_all(arrivals, lengths), output, step, every, stateful=True)
 
 
-def stream_append_positions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_append_positions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Stream the chart rows onto the ends of their charts, never moving an earlier square."""
-    return backfill(spark, folder, "chart_rows", follow_positions, "url", "created_at").read(TILES)
+    store = backfill(follow_positions, spark, folder, output, unused=["url", "created_at"])
+    return store.read(TILES)
 
 
 def follow_conflicts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -113,9 +116,9 @@ def follow_conflicts(rows: DataFrame, output: str, every: str | None = None) ->
     return follow(union_all(claims, contested), output, step, every, stateful=True)
 
 
-def stream_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_id_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the chart rows and report each square that two different rows claim."""
-    return backfill(spark, folder, "chart_rows", follow_conflicts, "created_at").read(ALERTS)
+    return backfill(follow_conflicts, spark, folder, output, unused=["created_at"]).read(ALERTS)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
