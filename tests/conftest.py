@@ -8,24 +8,29 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
-from tilegrid.operators import claims, drawing, families, graphs, joins, ordering
+from tests.support import large_scale_plans, write_tables
 from tilegrid.session import get_session
 
+# Thousands of tiny jobs spend their time on planning, compiling and allocating, not on rows.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.buffer.pageSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = get_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    checkpoints = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = get_session("local[*]", SMALL_JOBS | checkpoints)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -61,18 +66,6 @@ def output(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Shrink every size threshold, so that a few rows take the paths meant for billions."""
-    monkeypatch.setattr(ordering, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(ordering, "ROWS_PER_SAMPLE", 4)
-    monkeypatch.setattr(ordering, "CUTS_PER_PARTITION", 2)
-    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(drawing, "IDS_PER_PART", 100)
-    monkeypatch.setattr(claims, "CLAIMS_PER_BLOCK", 40)
-    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 60)
-    monkeypatch.setattr(families, "FIRST_LEADERS", 1)
-    monkeypatch.setattr(families, "FIRST_COMPARISONS", 1)
-    monkeypatch.setattr(families, "TILE_SIDE", 3)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with large_scale_plans(spark):
         yield

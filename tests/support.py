@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from xml.etree import ElementTree
 
 import duckdb
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tilegrid.operators import claims, drawing, families, graphs, joins, ordering
 from tilegrid.sources.documents import DOCUMENTS
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import SCHEMAS
@@ -136,6 +138,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_scale_plans(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size threshold, so that a few rows take the paths meant for billions."""
+    with (
+        patch.multiple(ordering, SMALL_INPUT_BYTES=0, ROWS_PER_SAMPLE=4, CUTS_PER_PARTITION=2),
+        patch.multiple(joins, MIN_SALTED_BYTES=0, ROWS_PER_SALT=20),
+        patch.multiple(drawing, IDS_PER_PART=100),
+        patch.multiple(claims, CLAIMS_PER_BLOCK=40),
+        patch.multiple(graphs, EDGES_PER_BLOCK=60),
+        patch.multiple(families, FIRST_LEADERS=1, FIRST_COMPARISONS=1, TILE_SIDE=3),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 class Stop(Exception):
     """Stands in for a crash."""
 

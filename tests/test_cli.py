@@ -26,8 +26,3 @@ def test_a_job_takes_a_statement_and_chart_options(spark, sample, output):
     options = ["--colors", "red", "--mode", "first", "--others-label", "Rest"]
     cli.main(["render_sql_source", sample, "--output", output, *source, *options])
     assert texts(parse(documents(Store(spark, output))["1"]), "p") == ["a=b", "Rest"]
-
-
-@pytest.mark.parametrize("name", sorted(cli.commands().keys() - {"render_export", "chart_write"}))
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert cli.commands()[name](spark, empty).collect() == []

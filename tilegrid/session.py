@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def get_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -37,14 +40,12 @@ def get_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those of the settings on which the session has made no choice."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+    with _changing_settings, ExitStack() as undo:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                undo.callback(spark.conf.unset, key)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def in_background(spark: SparkSession, action: Callable[..., object], *args: object) -> Future:
