@@ -36,8 +36,8 @@ ID_TEXTS = [
 ]
 
 
-def awkward_tables() -> dict[str, list]:
-    draw = random.Random(11)
+def awkward_tables(seed: int = 11) -> dict[str, list]:
+    draw = random.Random(seed)
     return _catalog(draw) | _charts(draw) | _waiting_rows(draw) | _business(draw)
 
 

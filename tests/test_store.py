@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, documents, rows_of, session_settings, stop
 from tilegrid.sources import store as stores
-from tilegrid.sources.documents import read_lines, write_documents
+from tilegrid.sources.documents import read_lines, unused_folders, write_documents
 from tilegrid.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from tilegrid.sources.store import MergedTable, Store
 
@@ -92,3 +92,34 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
         within = scratch_folder(spark)
     folders = [Path(uri.removeprefix("file:")) for uri in (before, within, scratch_folder(spark))]
     assert [folder.exists() for folder in folders] == [True, False, True]
+
+
+def test_only_superseded_folders_are_reported_as_unused(spark, output):
+    fragments = spark.sql("SELECT 1 chart_id, 0L part, 0 section, 0 seq, 0 sub, 'text' markup")
+    store = Store(spark, output)
+    store.append("log", spark.range(1))
+    (old_file,) = write_documents(store, fragments).collect()
+    store.commit()
+    superseded = [*store.folders("documents"), "/".join(old_file.path.split("/")[:2])]
+    store.append("log", spark.range(1))
+    write_documents(store, fragments)
+    assert unused_folders(Store(spark, output)) == []
+    store.commit()
+    assert unused_folders(Store(spark, output)) == superseded
+
+
+def test_documents_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.site.link./all", tmp_path.as_uri())
+    keys = ["a b+c/%", "plain"]
+    rows = [(keys[n % 2], n // 4, 0, n, 0, f"line {n}") for n in range(44)]
+    schema = "chart_id STRING, part BIGINT, section INT, seq INT, sub INT, markup STRING"
+    store = Store(spark, "viewfs://site/all/store")
+    files = write_documents(store, spark.createDataFrame(rows[::-1], schema))
+    store.commit()
+
+    lines = rows_of(read_lines(store, files), "path", "line", "chart_id", "markup")
+    assert [line[2:] for line in lines] == [(row[0], row[-1]) for row in sorted(rows)]
+    for file in files.collect():
+        assert (file.n_lines, file.n_bytes) == (2, (tmp_path / "store" / file.path).stat().st_size)
+    nothing = write_documents(store, spark.createDataFrame([], schema))
+    assert read_lines(store, nothing).isEmpty()

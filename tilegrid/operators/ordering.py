@@ -27,6 +27,7 @@ from tilegrid.sources.scratch import materialize, source_bytes
 ROWS_PER_SAMPLE = 2048
 CUTS_PER_PARTITION = 32
 MAX_CUTS = 2**18 - 1
+BYTES_PER_CUT = 256
 
 # No group of an input this small is worth slicing: Spark scans all of it in one task anyway.
 SMALL_INPUT_BYTES = 2**21
@@ -176,12 +177,14 @@ def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame |
     """The sorted ``_cuts`` of each group that needs slices, or None if no group does.
 
     The sample has a fixed size, and a group draws its share of it. One that draws as much as a
-    whole partition would is cut at all of its draws, and so is a table without groups.
+    whole partition would is cut at its draws, and so is a table without groups. Long keys are
+    thinned out in proportion to their length, which bounds the cuts in bytes too.
     """
     if by and source_bytes(frame) < SMALL_INPUT_BYTES:
         return None
     n_cuts = _max_cuts(frame)
-    cuts = (
+    kept = f"pmod(hash(_draw), octet_length(string(_key)) div {BYTES_PER_CUT} + 1) = 0"
+    groups = (
         frame.select(*by, _sort_key(order).alias("_key"))
         .withColumn("_draw", F.xxhash64(*by, "_key"))
         .where(f"_draw % {ROWS_PER_SAMPLE} = 0")
@@ -189,10 +192,14 @@ def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame |
         .agg(F.min(F.struct("_draw", *by, "_key")).alias("_pick"))
         .select("_pick.*")
         .groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(_key)) AS _cuts"))
+        .agg(
+            F.expr("count(*) AS _draws"),
+            F.expr(f"sort_array(collect_list(IF({kept}, _key, NULL))) AS _cuts"),
+        )
     )
     if by:
-        cuts = cuts.where(F.size("_cuts") > n_cuts // _n_partitions(frame))
+        groups = groups.where(F.col("_draws") > n_cuts // _n_partitions(frame))
+    cuts = groups.drop("_draws")
     fixed = cuts.toArrow()
     return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
 

@@ -21,6 +21,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern, relative to it."""
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -78,6 +78,13 @@ class Store:
         """An unused subfolder, relative to the root, for files of the next commit."""
         return f"{name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
 
+    def unlisted_folders(self) -> list[str]:
+        """The subfolders that no table lists, and that are too old to join a coming commit."""
+        listed = {folder for name in self._tables for folder in self.folders(name)}
+        written = Folder(self.spark, self.root).glob(f"*/{'[0-9]' * 8}-*")
+        past = [path for path in written if int(path.split("/")[1][:8]) <= self.version]
+        return [path for path in past if path not in listed]
+
     def commit(self) -> None:
         """Publish the writes so far, and the notes, in one step. Fails if any write failed."""
         for write in self._running:
