@@ -26,3 +26,10 @@ def test_a_job_takes_a_statement_and_chart_options(spark, sample, output):
     options = ["--colors", "red", "--mode", "first", "--others-label", "Rest"]
     cli.main(["render_sql_source", sample, "--output", output, *source, *options])
     assert texts(parse(documents(Store(spark, output))["1"]), "p") == ["a=b", "Rest"]
+
+
+@pytest.mark.parametrize("option", [["--square-size", "0"], ["--colors", "red, #00ff00"]])
+def test_bad_options_stop_a_job_before_it_writes(spark, sample, output, option):
+    with pytest.raises(SystemExit):
+        cli.main(["render_list_first", sample, "--output", output, *option])
+    assert Store(spark, output).version == 0

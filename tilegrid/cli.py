@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from fractions import Fraction
@@ -42,16 +43,20 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(_parser().parse_args(argv))
+    """Run a command and show the start of its result."""
+    parser = _parser()
+    given = vars(parser.parse_args(argv))
     command = commands()[given.pop("command")]
     parameters = inspect.signature(command).parameters
     if "options" in parameters:
-        chosen = {f.name: given.pop(f.name) for f in fields(ChartOptions) if f.name in given}
-        if chosen.keys() & {"colors", "palette_name"}:
-            chosen = {"colors": None, "palette_name": None} | chosen
-        given["options"] = replace(parameters["options"].default, **chosen)
+        try:
+            given["options"] = _take_options(given, parameters["options"].default)
+        except ValueError as refusal:
+            parser.error(str(refusal))
     result_folder = None if "output" in parameters else given.pop("output", None)
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tilegrid").setLevel(logging.INFO)
     spark = get_session()
     result = command(spark, **given)
     if result_folder:
@@ -61,6 +66,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(truncate=40)
 
 
+def _take_options(given: dict, defaults: ChartOptions) -> ChartOptions:
+    """Move the chart options out of the parsed arguments, on top of a command's own."""
+    names = [option.name for option in fields(ChartOptions)]
+    chosen = {name: given.pop(name) for name in names if name in given}
+    if chosen.keys() & {"colors", "palette_name"}:
+        chosen = {"colors": None, "palette_name": None} | chosen
+    return replace(defaults, **chosen)
+
+
 def _is_command(function: Callable) -> bool:
     signature = inspect.signature(function)
     return (
@@ -75,15 +89,17 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in commands().items():
         description = inspect.getdoc(command)
+        parameters = inspect.signature(command).parameters
         subparser = subparsers.add_parser(
             name,
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
+            epilog=inspect.getdoc(ChartOptions) if "options" in parameters else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
         subparser.add_argument("--output", help="the folder in which to keep the results")
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+        for parameter in list(parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 subparser.add_argument(parameter.name)
             elif parameter.name == "options":

@@ -13,6 +13,7 @@ from tilegrid.operators.joins import lookup, union_all
 from tilegrid.operators.ordering import with_position
 from tilegrid.sources.scratch import materialize
 
+# A block is replayed in the memory of one Python worker.
 CLAIMS_PER_BLOCK = 250_000
 
 
@@ -66,6 +67,7 @@ def _mark_contests(claims: DataFrame, order: str, unique: Sequence[str]) -> Data
 
 
 def _replay_block(block: pa.Table, order: str, unique: Sequence[str]) -> pa.Table:
+    """Fill in ``won``, except where the outcome hangs on a claim before this block."""
     block = block.sort_by(order)
     start = block[order][0].as_py()
     taken, in_doubt, outcomes = set(), set(), []

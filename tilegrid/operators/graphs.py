@@ -14,6 +14,7 @@ from tilegrid.operators.joins import key_sizes, lookup, union_all
 from tilegrid.operators.ordering import Order, with_running_totals
 from tilegrid.sources.scratch import materialize
 
+# A block is settled in the memory of one Python worker.
 EDGES_PER_BLOCK = 250_000
 
 
@@ -71,6 +72,7 @@ def greedy_slots(nodes: DataFrame, edges: DataFrame, order: Order) -> DataFrame:
 
 
 def _settle_block(block: pa.Table) -> pa.Table:
+    """The slots of those nodes whose earlier neighbors all have one, or get one in this block."""
     edges = block.sort_by("turn").select(["node", "earlier", "taken"]).to_pydict()
     slots = {}
     for node, own in groupby(zip(*edges.values(), strict=True), key=itemgetter(0)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from tilegrid.functions.text import blank_to_null, longer_than, parse_whole_number
-from tilegrid.operators.joins import key_sizes, lookup
+from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
 from tilegrid.options import MAX_TEXT_BYTES
 from tilegrid.sources.scratch import materialize
 
@@ -82,7 +82,8 @@ def screen_rows(
     claims = key_sizes(checked, claim)
     verdict = F.when(F.col("n_rows") > 1, "repeated_id")
     if charts is not None:
-        claims = lookup(claims, charts.selectExpr("chart_id", "true AS _known"), CHART)
+        known = charts.selectExpr("chart_id", "true AS _known")
+        claims = lookup(claims, known, CHART, sizes=sampled_sizes(rows, CHART))
         verdict = F.when(F.isnull("_known"), "unknown_chart").otherwise(verdict)
     refusals = claims.select(*claim, "n_rows", verdict.alias("_refusal"))
     # Once Spark knows that the refusals are few, it leaves the rows where they are.

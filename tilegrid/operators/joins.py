@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tilegrid.functions.geometry import div
 from tilegrid.sources.scratch import source_bytes
 
+# A key is hot if it fills two salts. Hot keys beyond the hottest are left to adaptive execution.
 ROWS_PER_SALT = 250_000
 SAMPLES_PER_SALT = 20
 MAX_SALTS = 100_000

@@ -24,8 +24,11 @@ from tilegrid.functions.text import ColumnOrName, to_column
 from tilegrid.operators.joins import lookup
 from tilegrid.sources.scratch import materialize, source_bytes
 
+# One key in this many is a candidate for a cut. Many slices per partition even out their sizes.
 ROWS_PER_SAMPLE = 2048
 CUTS_PER_PARTITION = 32
+
+# Together these keep the broadcast of all cuts to about 64 MB.
 MAX_CUTS = 2**18 - 1
 BYTES_PER_CUT = 256
 

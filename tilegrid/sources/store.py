@@ -13,6 +13,7 @@ One writer at a time may use a folder.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tilegrid.sources.scratch import scratch_folder
 
 MAX_UNMERGED_WRITES = 16
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """The tables of an output folder as of its latest commit, plus this object's own writes.
@@ -93,6 +96,7 @@ class Store:
         commit = json.dumps({"tables": self._tables, "notes": self.notes})
         self._commits.create_text(_commit_name(self.version + 1), commit)
         self.version += 1
+        log.info("committed version %d of %s: %s", self.version, self.root, sorted(self._tables))
 
     def _write(self, name: str, frame: DataFrame, keep: list[str]) -> DataFrame:
         folder = self.new_folder(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -33,6 +34,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame, Store], None]
 Job = Callable[[DataFrame, str], StreamingQuery]
 
@@ -66,10 +69,12 @@ def follow(
             # skipped. Reading it back in the outer session restores adaptive execution.
             batch = materialize(batch, spark)
         store = Store(spark, output)
-        if batch_id > store.notes.get("batch_id", -1):
-            store.notes["batch_id"] = batch_id
-            step(batch, store)
-            store.commit()
+        if batch_id <= store.notes.get("batch_id", -1):
+            log.warning("skipping batch %d, which %s already holds", batch_id, store.root)
+            return
+        store.notes["batch_id"] = batch_id
+        step(batch, store)
+        store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings as it starts.
