@@ -112,8 +112,8 @@ def with_first_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
 def with_top_rank(rows: DataFrame, limit: int, by: Sequence[str] = CHART) -> DataFrame:
     """Add the value's frequency ``rank``, or null if that is past ``limit``."""
     top = top_values(value_counts(rows, by), limit, by).drop("n_rows")
-    # For a single chart Spark can see that the limit bounds the table, and broadcasts it.
-    return spread_over_rows(rows, top, by) if by else lookup(rows, top, ["value"])
+    # For a single chart the table has at most ``limit`` rows.
+    return spread_over_rows(rows, top, by) if by else lookup(rows, F.broadcast(top), ["value"])
 
 
 def assign_first(rows: DataFrame, slots: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
