@@ -161,7 +161,7 @@ def test_a_dashboard_page_holds_its_charts_unchanged(spark, awkward, tmp_path, o
     assert max(board.n_files for board in manifest) > 4
     for board in manifest:
         text, own = written[board.dashboard_id], [c for c in charts if c[1] == board.dashboard_id]
-        page = parse(text)
+        (page,) = parse(text.removeprefix("<!DOCTYPE html>")).findall("html/body")
         assert [panel.get("id") for panel in page] == [f"chart-{chart[0]}" for chart in own]
         assert texts(page, "h2") == [chart[2] or None for chart in own]
         assert all(f"</h2>\n{alone[c[0]]}</section>" in text for c in own if c[0] in alone)

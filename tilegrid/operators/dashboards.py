@@ -17,14 +17,19 @@ from tilegrid.sources.scratch import materialize
 DASHBOARD = ("dashboard_id",)
 PAGE_ORDER = ("chart_id", *FRAGMENT_ORDER)
 
-# What surrounds a chart on a page, and what stands in for one that cannot be drawn.
+# What surrounds a page and each chart on it, and what stands in for one that cannot be drawn.
+PAGE_OPEN = (
+    '<!DOCTYPE html><html><head><meta charset="utf-8"/><title>Dashboard {number}</title></head>'
+    "<body>"
+)
+PAGE_CLOSE = "</body></html>"
 PANEL_OPEN = '<section id="chart-{chart_id}"><h2>{title}</h2>'
 PANEL_CLOSE = "</section>"
 PANEL_ERROR = '<p class="chart-error">This chart cannot be drawn: {status}</p>'
 
 
 def dashboard_fragments(charts: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Wrap the fragments of each chart in a panel, and assign them to the parts of its page.
+    """Wrap each chart's fragments in a panel and the panels in a page, and cut that into parts.
 
     Args:
         charts: The settings of the charts to show, with their totals and ``status``.
@@ -36,11 +41,17 @@ def dashboard_fragments(charts: DataFrame, fragments: DataFrame) -> DataFrame:
     )
     charts = charts.fillna({"last_part": 0})
     undrawn = charts.where("status <> 'rendered'")
+    pages = charts.groupBy(*DASHBOARD)
+    first = pages.agg(F.expr("min(chart_id) AS chart_id"))
+    last = pages.agg(F.expr("max(struct(chart_id, last_part)) AS chart")).select("chart.*")
+    before, after = min(Section) - 1, max(Section) + 1
     panels = union_all(
-        charts.select(*CHART, *fragment_fields(min(Section) - 1, heading)),
+        first.select(*CHART, *fragment_fields(before - 1, fill(PAGE_OPEN, number="dashboard_id"))),
+        charts.select(*CHART, *fragment_fields(before, heading)),
         undrawn.select(*CHART, *fragment_fields(Section.NO_DATA, notice)),
         fragments,
-        charts.select(*CHART, *fragment_fields(max(Section) + 1, F.lit(PANEL_CLOSE), "last_part")),
+        charts.select(*CHART, *fragment_fields(after, F.lit(PANEL_CLOSE), "last_part")),
+        last.select(*CHART, *fragment_fields(after + 1, F.lit(PAGE_CLOSE), "last_part")),
     )
     sizes = charts.selectExpr("chart_id", "n_items AS n_rows")
     placed = lookup(panels, materialize(_first_parts(charts)), CHART, "inner", sizes)

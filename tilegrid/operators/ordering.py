@@ -200,9 +200,8 @@ def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame |
             F.expr(f"sort_array(collect_list(IF({kept}, _key, NULL))) AS _cuts"),
         )
     )
-    if by:
-        groups = groups.where(F.col("_draws") > n_cuts // _n_partitions(frame))
-    cuts = groups.drop("_draws")
+    most_if_uncut = n_cuts // _n_partitions(frame) if by else 0
+    cuts = groups.where(F.col("_draws") > most_if_uncut).drop("_draws")
     fixed = cuts.toArrow()
     return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
 

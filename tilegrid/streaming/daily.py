@@ -44,7 +44,8 @@ def read_days(store: Store) -> DataFrame:
 def follow_daily_charts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each day's counts and commonest value in ``days``; late and undated rows are set aside.
 
-    Loads have to arrive in order.
+    Loads have to arrive in order. If a whole load comes after later ones have closed its days, its
+    timely rows are not counted, and show in the query's ``numRowsDroppedByWatermark``.
     """
     overdue = F.expr(f"datediff(date(loaded_at), chart_day) > {GRACE_DAYS}")
     reason = F.when(F.isnull("chart_day"), "undated").when(overdue, "late")
