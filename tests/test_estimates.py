@@ -124,6 +124,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_no_link_is_missed_in_crowded_buckets(spark, at_scale, overlap):
     draw = random.Random(5)
     palettes = [set(draw.sample(range(16), draw.randrange(9))) for _ in range(90)]
+    # Variants of a few palettes, with up to three colors of their own.
+    palettes += [palettes[n % 6] | {f"{n}/{own}" for own in range(n % 4)} for n in range(36)]
     family = list(range(len(palettes)))
     for (i, a), (j, b) in combinations(enumerate(palettes), 2):
         if a & b and len(a & b) >= overlap * len(a | b):

@@ -3,7 +3,7 @@
 Two palettes are linked if their shared colors make up a given part of all their colors. No link
 that would join two families is missed, yet few pairs are ever compared:
 
-1. Copies of a palette count once.
+1. Copies count once, and so do near copies that differ only in colors that nobody else has.
 2. Colors are ordered rarest first. Linked palettes must share one of their first few colors, so
    palettes meet only in the buckets of those colors (prefix filtering).
 3. In each pass, a bucket's palettes are compared with just a few leaders, who then leave it. That
@@ -42,8 +42,11 @@ def palette_families(sets: DataFrame, members: DataFrame, min_overlap: Fraction)
         min_overlap: The least share of two palettes' colors that both must have.
     """
     sets = sets.select(*COLOR_SET)
-    members = materialize(lookup(members.distinct(), sets, COLOR_SET, "semi"))
-    shapes = materialize(_shapes(members))
+    members = rereadable(lookup(members.distinct(), sets, COLOR_SET, "semi"))
+    popularity = key_sizes(members, ["color"])
+    members = lookup(members, popularity, ["color"], sizes=popularity)
+    members = materialize(members.withColumnRenamed("n_rows", "n_sets"))
+    shapes = materialize(_shapes(members, min_overlap))
     buckets = _buckets(members, shapes.where("color_set_id = family"), min_overlap)
     for attempt in count():
         buckets = materialize(_open_buckets(rereadable(buckets), attempt))
@@ -71,20 +74,26 @@ def _enough(n_shared: str, n_together: str, min_overlap: Fraction) -> str:
     return f"({n_shared}) * {part + whole} >= ({n_together}) * {part}"
 
 
-def _shapes(members: DataFrame) -> DataFrame:
-    """Per set: ``n_colors``, its colors hashed into 64 ``bits``, and its first copy as ``family``.
+def _shapes(members: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """Per set: ``n_colors``, its colors hashed into 64 ``bits``, and its first twin as ``family``.
 
-    Copies are recognized by a 128-bit fingerprint, so no set is ever gathered into one row.
+    Twins are linked, of one size, and alike in every color that another set has too, so any other
+    set links to all of them or to none. They are recognized by a 128-bit fingerprint of those
+    colors, so no set is ever gathered into one row.
     """
-    sums = [f"sum(CAST(xxhash64({seed}, color) AS DECIMAL(28, 0)))" for seed in (1, 2)]
+    sums = [
+        f"sum(CAST(xxhash64({seed}, color) AS DECIMAL(28, 0))) FILTER (WHERE n_sets > 1)"
+        for seed in (1, 2)
+    ]
+    can_have_twins = _enough("count_if(n_sets > 1)", "2 * count(*)", min_overlap)
+    alone = f"IF({can_have_twins}, NULL, color_set_id)"
     shapes = members.groupBy(*COLOR_SET).agg(
         F.expr("count(*) AS n_colors"),
         F.expr("bit_or(1L << pmod(hash(color), 64)) AS bits"),
-        F.expr(f"struct({', '.join(sums)}) AS fingerprint"),
+        F.expr(f"struct(count(*), {', '.join(sums)}, {alone}) AS fingerprint"),
     )
-    content = ["n_colors", "bits", "fingerprint"]
-    originals = shapes.groupBy(*content).agg(F.expr("min(color_set_id) AS family"))
-    return lookup(shapes, originals, content).drop("fingerprint")
+    originals = shapes.groupBy("fingerprint").agg(F.expr("min(color_set_id) AS family"))
+    return lookup(shapes, originals, ["fingerprint"]).drop("fingerprint")
 
 
 def _buckets(members: DataFrame, shapes: DataFrame, min_overlap: Fraction) -> DataFrame:
@@ -93,14 +102,12 @@ def _buckets(members: DataFrame, shapes: DataFrame, min_overlap: Fraction) -> Da
     ``n_left`` counts its colors from that one on, which is the most it can then share. If that is
     enough for a partner of its own size, the palette is an ``anchor``. Every link has one.
     """
-    popularity = key_sizes(members, ["color"])
-    colors = lookup(members, popularity, ["color"], sizes=popularity)
-    colors = rereadable(lookup(colors, shapes, COLOR_SET, "inner"))
+    colors = rereadable(lookup(members, shapes, COLOR_SET, "inner"))
     return (
-        with_position(colors, [-F.col("n_rows"), "color"], COLOR_SET, "n_left")
-        .where(f"n_rows > 1 AND {_enough('n_left', 'n_colors + n_left', min_overlap)}")
+        with_position(colors, [-F.col("n_sets"), "color"], COLOR_SET, "n_left")
+        .where(f"n_sets > 1 AND {_enough('n_left', 'n_colors + n_left', min_overlap)}")
         .withColumn("anchor", F.expr(_enough("n_left", "2 * n_colors", min_overlap)))
-        .drop("n_rows")
+        .drop("n_sets")
     )
 
 
