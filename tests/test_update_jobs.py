@@ -3,6 +3,7 @@
 import csv
 import json
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -24,6 +25,7 @@ from tilegrid import Store
 from tilegrid.jobs import ingest, refresh
 from tilegrid.jobs.stored_rows import current_rows
 from tilegrid.operators.changes import merge_update
+from tilegrid.sources.exports import EXPORT_SCHEMA, FORMATS, read_export
 
 ROWS = [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d"), (3, 1, "d")]
 CHANGES = [
@@ -71,6 +73,22 @@ def test_exported_text_survives_and_bad_records_are_set_aside(spark, tmp_path, o
     assert reasons == ["bad_id", "malformed", "missing_chart", "missing_id", *["repeated_id"] * 2]
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_every_mix_of_special_characters_reads_back(spark, output, file_format):
+    special = '"\\,\n\r \0\ufeff\u2028#'
+    mixes = ["".join(mix) for length in (1, 2, 3) for mix in product(special, repeat=length)]
+    records = [(n, "1", text, text[::-1]) for n, text in enumerate(mixes)]
+    writer = spark.createDataFrame(records, EXPORT_SCHEMA).write
+    writer.save(output, file_format, **FORMATS[file_format])
+    assert rows_of(read_export(spark, output, file_format).drop("malformed")) == records
+
+
+def test_csv_lines_may_end_in_a_carriage_return(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b"chart_id,id,value,url\r\n1,1,a,/a\r\n1,2,b,\r\n")
+    records = read_export(spark, str(tmp_path), "csv")
+    assert rows_of(records, "value", "url") == [("a", "/a"), ("b", None)]
+
+
 def test_an_unknown_export_format_is_refused(spark, empty):
     with pytest.raises(ValueError, match="format"):
         ingest.render_export(spark, empty, "xml")
