@@ -92,6 +92,12 @@ def test_one_huge_group_is_spread_over_many_tasks(spark, key, many_tasks):
     assert largest_share(ordering.number_rows(stored, ["number"], ["chart"])) < 0.2
 
 
+def test_copies_with_very_long_keys_are_still_numbered(spark):
+    stored = materialize(spark.range(300).selectExpr("1 AS chart", "repeat('x', 9000) AS word"))
+    numbered = ordering.number_rows(stored, ["word"], ["chart"])
+    assert rows_of(numbered, "position") == [(n,) for n in range(1, 301)]
+
+
 def test_even_ranges_leave_something_for_the_second_one(spark):
     frame = spark.createDataFrame([(1,)] + [(9,)] * 99, "key BIGINT")
     assert [frame.where(part).count() for part in ordering.even_ranges(frame, "key", 2)] == [1, 99]

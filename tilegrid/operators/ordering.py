@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -154,16 +156,20 @@ def _slice(
     Returns the frame and the window that orders one slice. Both broadcasts are bounded whatever
     the data: there are at most ``MAX_CUTS`` cuts, and at most two carries for each.
     """
-    cuts = _find_cuts(frame, order, by)
-    if cuts is None:
+    found = _find_cuts(frame, order, by)
+    if found is None:
         uncut = frame.withColumns(dict.fromkeys(carried, F.lit(None)))
         return uncut, Window.partitionBy(*by).orderBy(*_ascending(order))
 
+    keyed = frame.withColumn("_key", _sort_key(order))
+    schema = keyed.select(*by, F.array("_key").alias("_cuts")).schema
+    cuts = frame.sparkSession.createDataFrame(found, schema)
+    n_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
+
     def locate(how: str) -> DataFrame:
-        keyed = frame.withColumn("_key", _sort_key(order))
         if by:
-            return _search(lookup(keyed, F.broadcast(cuts), by, how))
-        return _search(keyed.withColumn("_cuts", cuts.scalar()))
+            return _search(lookup(keyed, F.broadcast(cuts), by, how), n_cuts)
+        return _search(keyed.withColumn("_cuts", cuts.scalar()), n_cuts)
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
@@ -176,7 +182,7 @@ def _slice(
     return sliced, Window.partitionBy(*by, "_slice").orderBy(*_ascending(order))
 
 
-def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame | None:
+def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> pa.Table | None:
     """The sorted ``_cuts`` of each group that needs slices, or None if no group does.
 
     The sample has a fixed size, and a group draws its share of it. One that draws as much as a
@@ -185,7 +191,8 @@ def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame |
     """
     if by and source_bytes(frame) < SMALL_INPUT_BYTES:
         return None
-    n_cuts = _max_cuts(frame)
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_cuts = min(CUTS_PER_PARTITION * n_partitions - 1, MAX_CUTS)
     kept = f"pmod(hash(_draw), octet_length(string(_key)) div {BYTES_PER_CUT} + 1) = 0"
     groups = (
         frame.select(*by, _sort_key(order).alias("_key"))
@@ -200,10 +207,9 @@ def _find_cuts(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame |
             F.expr(f"sort_array(collect_list(IF({kept}, _key, NULL))) AS _cuts"),
         )
     )
-    most_if_uncut = n_cuts // _n_partitions(frame) if by else 0
-    cuts = groups.where(F.col("_draws") > most_if_uncut).drop("_draws")
-    fixed = cuts.toArrow()
-    return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
+    most_if_uncut = n_cuts // n_partitions if by else 0
+    cuts = groups.where(F.col("_draws") > most_if_uncut).drop("_draws").toArrow()
+    return cuts if cuts.num_rows else None
 
 
 def _sort_key(order: Order) -> Column:
@@ -212,18 +218,19 @@ def _sort_key(order: Order) -> Column:
     return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
 
 
-def _search(frame: DataFrame) -> DataFrame:
+def _search(frame: DataFrame, n_cuts: int) -> DataFrame:
     """Count the cuts at or before each key, by a binary search unrolled for code generation."""
-    frame = frame.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(_max_cuts(frame).bit_length())):
-        step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
-        frame = frame.withColumn("_slice", F.expr(f"_slice + {step}"))
-    return frame.drop("_cuts", "_key")
-
 
-def _max_cuts(frame: DataFrame) -> int:
-    return min(CUTS_PER_PARTITION * _n_partitions(frame) - 1, MAX_CUTS)
+    def passed(offset: int, steps: list[int]) -> str:
+        if not steps:
+            return str(offset)
+        beyond, short = passed(offset + steps[0], steps[1:]), passed(offset, steps[1:])
+        return f"IF(get(_cuts, _slice + {offset + steps[0] - 1}) <= _key, {beyond}, {short})"
 
-
-def _n_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = [2**bit for bit in reversed(range(n_cuts.bit_length()))]
+    frame = frame.withColumn("_slice", F.lit(0))
+    # Planning time doubles with each projection in such a chain, so each one takes two steps.
+    for start in range(0, len(steps), 2):
+        advance = passed(0, steps[start : start + 2])
+        frame = frame.withColumn("_slice", F.expr(f"_slice + {advance}"))
+    return frame.drop("_cuts", "_key")
