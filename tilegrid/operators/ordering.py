@@ -220,17 +220,10 @@ def _sort_key(order: Order) -> Column:
 
 def _search(frame: DataFrame, n_cuts: int) -> DataFrame:
     """Count the cuts at or before each key, by a binary search unrolled for code generation."""
-
-    def passed(offset: int, steps: list[int]) -> str:
-        if not steps:
-            return str(offset)
-        beyond, short = passed(offset + steps[0], steps[1:]), passed(offset, steps[1:])
-        return f"IF(get(_cuts, _slice + {offset + steps[0] - 1}) <= _key, {beyond}, {short})"
-
-    steps = [2**bit for bit in reversed(range(n_cuts.bit_length()))]
     frame = frame.withColumn("_slice", F.lit(0))
-    # Planning time doubles with each projection in such a chain, so each one takes two steps.
-    for start in range(0, len(steps), 2):
-        advance = passed(0, steps[start : start + 2])
-        frame = frame.withColumn("_slice", F.expr(f"_slice + {advance}"))
-    return frame.drop("_cuts", "_key")
+    for bit in reversed(range(n_cuts.bit_length())):
+        step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
+        frame = frame.withColumn("_slice", F.expr(f"_slice + {step}"))
+    # Spark traces a join key back through its steps, at twice the cost for each further one. It
+    # stops at a generator.
+    return frame.drop("_cuts", "_key").withColumn("_slice", F.explode(F.array("_slice")))
