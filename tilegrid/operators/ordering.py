@@ -140,6 +140,20 @@ def rereadable(frame: DataFrame) -> DataFrame:
     return frame if source_bytes(frame) < SMALL_INPUT_BYTES else materialize(frame)
 
 
+def find_slice(frame: DataFrame, n_cuts: int) -> DataFrame:
+    """Replace ``_key`` and the sorted ``_cuts`` by ``_slice``: how many cuts are at or before it.
+
+    This is a binary search over at most ``n_cuts`` cuts, unrolled for code generation.
+    """
+    frame = frame.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(n_cuts.bit_length())):
+        step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
+        frame = frame.withColumn("_slice", F.expr(f"_slice + {step}"))
+    # Spark traces a join key back through its steps, at twice the cost for each further one. It
+    # stops at a generator.
+    return frame.drop("_cuts", "_key").withColumn("_slice", F.explode(F.array("_slice")))
+
+
 def _ascending(order: Order) -> list[Column]:
     return [F.asc_nulls_last(key) for key in order]
 
@@ -168,8 +182,8 @@ def _slice(
 
     def locate(how: str) -> DataFrame:
         if by:
-            return _search(lookup(keyed, F.broadcast(cuts), by, how), n_cuts)
-        return _search(keyed.withColumn("_cuts", cuts.scalar()), n_cuts)
+            return find_slice(lookup(keyed, F.broadcast(cuts), by, how), n_cuts)
+        return find_slice(keyed.withColumn("_cuts", cuts.scalar()), n_cuts)
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
@@ -216,14 +230,3 @@ def _sort_key(order: Order) -> Column:
     """One value that sorts like ``order``. Structs put nulls first, so a flag leads each key."""
     fields = [field for key in order for field in (F.isnull(key), to_column(key))]
     return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
-
-
-def _search(frame: DataFrame, n_cuts: int) -> DataFrame:
-    """Count the cuts at or before each key, by a binary search unrolled for code generation."""
-    frame = frame.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(n_cuts.bit_length())):
-        step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _key, {2**bit}, 0)"
-        frame = frame.withColumn("_slice", F.expr(f"_slice + {step}"))
-    # Spark traces a join key back through its steps, at twice the cost for each further one. It
-    # stops at a generator.
-    return frame.drop("_cuts", "_key").withColumn("_slice", F.explode(F.array("_slice")))

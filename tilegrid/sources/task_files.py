@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -19,10 +20,30 @@ FILES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 2**23
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a folder that Hadoop names by ``uri``."""
+    scheme, _, location = uri.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), location
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, '/:@')}")
+
+
+@contextmanager
+def whole_file(root: str, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a temporary name, and give it its own name once it is complete."""
+    filesystem, base = open_folder(root)
+    folder = posixpath.dirname(f"{base}/{path}")
+    pending = f"{folder}/.pending-{uuid4().hex}"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(pending, buffer_size=2**20) as stream:
+        yield stream
+    filesystem.move(pending, f"{base}/{path}")
+
+
 def can_reach(root: str) -> bool:
     """Whether Arrow has a client, and credentials, for a folder's file system."""
     try:
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         filesystem.get_file_info(base)
     except (pa.ArrowException, OSError):
         return False
@@ -37,7 +58,7 @@ def write_files(
     A file takes its name only once it is complete, and its name and content follow from the data.
     A retried task therefore just writes the same file again.
     """
-    filesystem, base = _open(root)
+    filesystem, base = open_folder(root)
     pending = f"{base}/{folder}/.pending-{uuid4().hex}"
     written = []
     for file, runs in groupby(_runs(batches), key=itemgetter(0)):
@@ -58,7 +79,7 @@ def write_files(
 
 def read_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Add the ``lines`` of the file at each row's ``path``."""
-    filesystem, base = _open(root)
+    filesystem, base = open_folder(root)
     for batch in batches:
         texts, n_bytes = [], 0
         for end, path in enumerate(batch["path"].to_pylist(), start=1):
@@ -71,14 +92,6 @@ def read_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Reco
                 texts, n_bytes = [], 0
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a folder that Hadoop names by ``uri``."""
-    scheme, _, location = uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), location
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, '/:@')}")
-
-
 def _path_of(folder: str, file: dict) -> str:
     keys = [
         name if key is None else f"{name}={quote(str(key), safe='')}"
