@@ -83,10 +83,13 @@ class WordCache:
     def __call__(self, words: list) -> list:
         if len(self._values) > self._capacity:
             self._values.clear()
-        new = list(set(words).difference(self._values))
-        self._values.update(zip(new, self._compute(new), strict=True))
+        if new := list(set(words).difference(self._values)):
+            self._values.update(zip(new, self._compute(new), strict=True))
         return list(map(self._values.__getitem__, words))
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_values": {}}
+
 
 def _chunk_spans(texts: pa.Array) -> Iterator[slice]:
     return spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
