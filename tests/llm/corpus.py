@@ -40,6 +40,10 @@ def docs_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(spark.createDataFrame(list(rows), "doc_id BIGINT, text STRING"))
 
 
+def labels_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return with_clashing_columns(spark.createDataFrame(list(rows), "doc_id BIGINT, label INT"))
+
+
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
     names = [name for name in CLASHING_NAMES if name not in frame.columns]
     return frame.withColumns({name: F.lit(name) for name in names})

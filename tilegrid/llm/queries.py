@@ -7,13 +7,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilegrid.llm.decontamination import find_leaks
+from tilegrid.llm.domains import fit_domain_classifier
+from tilegrid.llm.language_model import fit_language_model
+from tilegrid.llm.mixing import Mixture, fit_mixture
 from tilegrid.llm.neighbours import nearest_neighbours
+from tilegrid.llm.quality import fit_quality_classifier
 from tilegrid.llm.simhash import near_duplicate_groups
 from tilegrid.llm.substrings import remove_repeats
 from tilegrid.llm.token_files import read_token_files, write_token_files
+from tilegrid.llm.toxicity import fit_toxicity_classifier
 from tilegrid.llm.warc import read_warc, write_warc
 from tilegrid.sources.tables import read_table
 
@@ -21,6 +27,8 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+SCORE_THRESHOLD = 0.3
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +57,53 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's posteriors, rate and number of copies in the :func:`language_mixture`."""
+    docs = read_table(spark, folder, "documents")
+    return language_mixture(docs).plan(docs)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and the one it is most similar to."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(leaks) AS n_items",
+        "get(leaks, 0).item_id AS item_id",
+        "coalesce(get(leaks, 0).similarity, 0) AS similarity",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree learnt from nine in ten."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 10)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def token_sequences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the documents as token files, and report each as it is read back from them."""
     return export_tokens(read_table(spark, folder, "documents"), output)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt from the labels of three in four."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
+    classifier = fit_toxicity_classifier(docs, read_labels(spark, folder, "toxic").where(~held_out))
+    return _predictions(docs, held_out, classifier.score())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, learnt from the labels of four in five."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    labels = read_labels(spark, folder, "quality").where(~held_out)
+    return _predictions(docs, held_out, fit_quality_classifier(docs, labels).score())
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is a multiple of 100."""
     vectors = read_table(spark, folder, "embeddings")
@@ -61,6 +111,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("distance", "score")
 
 
+def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """``doc_id`` and one column of the labels table as ``label``."""
+    return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def language_mixture(docs: DataFrame) -> Mixture:
+    """Rates that keep the size of a corpus and bring its languages to ``LANGUAGE_WEIGHTS``.
+
+    The ``lang`` column only trains the classifier. A text in several languages counts toward each.
+    """
+    labels = docs.select("doc_id", F.col("lang").alias("domain"))
+    classifier = fit_domain_classifier(docs, labels, list(LANGUAGE_WEIGHTS))
+    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS)
+
+
 def export_tokens(
     docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,3 +137,14 @@ def export_tokens(
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     written = read_token_files(write_token_files(docs, tokenizer, END_ID, output))
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row into a fold. A null id is in none."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
