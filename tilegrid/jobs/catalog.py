@@ -9,7 +9,7 @@ from tilegrid.functions.text import longer_than
 from tilegrid.jobs.steps import QUARANTINE
 from tilegrid.operators.claims import first_come_winners
 from tilegrid.operators.constraints import fill_keys, next_key
-from tilegrid.operators.joins import lookup, union_all
+from tilegrid.operators.joins import lookup, salted_lookup, union_all
 from tilegrid.operators.ordering import with_position
 from tilegrid.operators.palettes import COLOR_SET
 from tilegrid.options import DEFAULT_OTHERS_COLOR, MAX_COLOR_BYTES, MAX_NAME_BYTES
@@ -31,7 +31,7 @@ def catalog_load(spark: SparkSession, folder: str, output: str | None = None) ->
     filled = colors.select(*COLOR_SET).distinct()
     # An outer join could not split a set with very many colors over several tasks.
     listing = union_all(
-        lookup(colors, catalog.color_sets, COLOR_SET, "inner"),
+        salted_lookup(colors, catalog.color_sets, COLOR_SET, "inner"),
         lookup(catalog.color_sets, filled, COLOR_SET, "anti"),
     )
     return listing.select(
@@ -53,7 +53,8 @@ def load_palettes(catalog: Catalog, uploads: DataFrame) -> int:
     palettes = materialize(_check_palettes(lines, catalog.color_sets))
     accepted = palettes.where("reason IS NULL").select(*NAME, "others_color")
     colors = lines.where("color_position IS NOT NULL").select(*NAME, "color_position", "hex_value")
-    entries = materialize(union_all(accepted, lookup(colors.distinct(), accepted, NAME, "semi")))
+    colors = salted_lookup(colors.distinct(), accepted, NAME, "semi", like=lines)
+    entries = materialize(union_all(accepted, colors))
 
     first_key = next_key(*_stored_keys(catalog))
     is_color = F.isnotnull("color_position")
@@ -62,9 +63,9 @@ def load_palettes(catalog: Catalog, uploads: DataFrame) -> int:
     new_sets = numbered.where(~is_color).selectExpr(*NAME, "others_color", "key AS color_set_id")
     new_colors = numbered.where(is_color).selectExpr(*NAME, "hex_value", "key AS color_id")
 
-    catalog.add(_with_default_others(new_sets), lookup(new_colors, new_sets, NAME))
+    catalog.add(_with_default_others(new_sets), salted_lookup(new_colors, new_sets, NAME))
     refused = palettes.where("reason IS NOT NULL").select(*NAME, "reason")
-    catalog.replace(QUARANTINE, lookup(lines, refused, NAME, "inner"))
+    catalog.replace(QUARANTINE, salted_lookup(lines, refused, NAME, "inner"))
     catalog.commit()
     return first_key
 
@@ -149,8 +150,9 @@ def _check_set_inserts(inserts: DataFrame, catalog: Catalog) -> DataFrame:
     checked = _flag(checked, stored, "color_set_name", "name_stored")
     claims = checked.where("NOT (too_long OR key_stored OR name_stored)")
     winners = first_come_winners(claims, "insert_id", ["key", "color_set_name"])
-    checked = lookup(checked, winners.selectExpr("key", "insert_id AS key_won_by"), ["key"])
-    checked = lookup(checked, winners.selectExpr(*NAME, "insert_id AS name_won_by").dropna(), NAME)
+    for column, winner in (("key", "key_won_by"), ("color_set_name", "name_won_by")):
+        won = winners.selectExpr(column, f"insert_id AS {winner}").dropna()
+        checked = salted_lookup(checked, won, [column], like=inserts)
     status = (
         F.when(F.col("too_long"), "too_long")
         .when(F.expr("key_stored OR key_won_by < insert_id"), "duplicate_key")
@@ -173,13 +175,14 @@ def _check_color_inserts(inserts: DataFrame, catalog: Catalog, parents: DataFram
         .when(F.col("orphan"), "no_parent")
         .otherwise("accepted")
     )
-    return lookup(checked, winners, ["key"]).select(*inserts.columns, status.alias("status"))
+    checked = salted_lookup(checked, winners, ["key"], like=inserts)
+    return checked.select(*inserts.columns, status.alias("status"))
 
 
 def _flag(frame: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add whether ``key`` is not null and occurs in ``table``, where it is unique."""
     present = table.select(key, F.lit(True).alias(name)).dropna()
-    return lookup(frame, present, [key]).withColumn(name, F.isnotnull(name))
+    return salted_lookup(frame, present, [key]).withColumn(name, F.isnotnull(name))
 
 
 def _stored_keys(catalog: Catalog) -> list[DataFrame]:

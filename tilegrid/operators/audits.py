@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilegrid.functions.colors import CHANNELS, channels, is_rgb
 from tilegrid.functions.markup import COLOR_TOKEN, is_safe_link
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup
+from tilegrid.operators.joins import salted_lookup
 from tilegrid.operators.ordering import top_per_group
 from tilegrid.operators.ranking import value_stats
 from tilegrid.operators.settings import others_label
@@ -112,7 +112,7 @@ def unsafe_text(rows: DataFrame, charts: DataFrame) -> DataFrame:
     }
     issues = F.array(*[F.when(failed, issue) for issue, failed in tests.items()])
     return (
-        lookup(groups, charts.select("chart_id", "others_label"), CHART)
+        salted_lookup(groups, charts.select("chart_id", "others_label"), CHART, like=rows)
         .select("chart_id", F.explode(issues).alias("issue"), "n_rows", "first_id")
         .where("issue IS NOT NULL")
         .groupBy("chart_id", "issue")

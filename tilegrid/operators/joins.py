@@ -43,7 +43,7 @@ def lookup(
             where each split of a partition would reread all of the table's rows in it.
     """
     keys = list(keys)
-    if sizes is not None and min(source_bytes(rows), source_bytes(table)) >= MIN_SALTED_BYTES:
+    if sizes is not None and _may_skew(rows, table):
         hot = _hot_keys(sizes, keys)
         if hot.num_rows:
             return lookup(*_salt(rows, table, keys, hot), [*keys, "_salt"], how).drop("_salt")
@@ -52,6 +52,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that finds the hot keys itself, from a sample.
+
+    Args:
+        like: A frame that is cheaper to sample than ``rows``, and has every key at least as often.
+    """
+    if not _may_skew(rows, table):
+        return lookup(rows, table, keys, how)
+    return lookup(rows, table, keys, how, sampled_sizes(rows if like is None else like, keys))
+
+
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys`` and the ``n_rows`` of each."""
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
@@ -69,6 +86,10 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _may_skew(rows: DataFrame, table: DataFrame) -> bool:
+    return min(source_bytes(rows), source_bytes(table)) >= MIN_SALTED_BYTES
+
+
 def _hot_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:
     """At most ``MAX_SALTED_KEYS`` keys, each with its number of salts."""
     return (

@@ -50,7 +50,7 @@ def top_per_group(
     """
     pushdown_limit = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if limit > int(pushdown_limit):
-        numbered = with_position(frame, order, by, name).where(F.col(name) <= limit)
+        numbered = with_position(rereadable(frame), order, by, name).where(F.col(name) <= limit)
         return numbered.withColumn(name, F.col(name).cast("int"))
     if not by:
         frame = frame.orderBy(*_ascending(order)).limit(limit)

@@ -12,7 +12,7 @@ from tilegrid.functions.text import (
     null_to_blank,
     parse_size,
 )
-from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.joins import key_sizes, salted_lookup, union_all
 from tilegrid.operators.palettes import COLOR_SET, catalog_slots, list_slots
 from tilegrid.options import CLEARED_OTHERS_LABEL, FIRST, FREQUENT, MAX_COLOR_BYTES
 
@@ -81,14 +81,14 @@ def with_stored_sets(settings: DataFrame, color_sets: DataFrame) -> DataFrame:
     named = color_sets.where("color_set_name <> ''").select(
         "color_set_name", "color_set_id", blank_to_null("others_color").alias("_set_color")
     )
-    found = lookup(settings, named, ["color_set_name"])
+    found = salted_lookup(settings, named, ["color_set_name"])
     return _for_catalog_charts(found, palette_id="color_set_id", others_color="_set_color")
 
 
 def with_set_lengths(settings: DataFrame, colors: DataFrame) -> DataFrame:
     """Give each catalog chart the ``n_slots`` of the set that :func:`with_stored_sets` found."""
     lengths = key_sizes(colors.where("color_set_id IS NOT NULL"), COLOR_SET)
-    found = lookup(settings, lengths.toDF("palette_id", "_length"), ["palette_id"])
+    found = salted_lookup(settings, lengths.toDF("palette_id", "_length"), ["palette_id"])
     found = found.withColumn("_length", F.expr("int(coalesce(_length, 0))"))
     return _for_catalog_charts(found, n_slots="_length")
 

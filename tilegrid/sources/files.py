@@ -26,6 +26,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
+    def create_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._child(name))
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -33,7 +33,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write a frame to scratch space and return a reader for it, in ``spark`` if given.
 
     This cuts the lineage, and spares a frame that is read several times from being computed
@@ -41,7 +43,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ into an error instead of a silently different result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilegrid.functions.text import blank_to_null
 
@@ -66,6 +67,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
+def content_digest(table: DataFrame) -> str:
+    """A short text that changes with a table's rows, but not with their order or their files."""
+    cells = [cell for name in table.columns for cell in (F.isnull(name), F.col(name))]
+    n_rows, total = table.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(20)"))).first()
+    return f"{n_rows}:{total}"
+
+
 def blanks_to_nulls(frame: DataFrame, *columns: str) -> DataFrame:
     """Turn the empty strings of some columns into nulls."""
     return frame.withColumns({name: blank_to_null(name) for name in columns})
