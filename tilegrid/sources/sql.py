@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,7 +23,7 @@ def run_source(
         tables: Frames that the statement may name, besides the session's own tables. They are
             visible to this statement alone.
     """
-    statement = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+    statement = _as_subquery(spark, sql)
     if not tables:
         return spark.sql(statement, args=dict(args or {}))
     frames = {f"table_{index}": frame for index, frame in enumerate(tables.values())}
@@ -32,3 +33,21 @@ def run_source(
     ]
     statement = statement.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {', '.join(views)} {statement}", args=dict(args or {}), **frames)
+
+
+def _as_subquery(spark: SparkSession, sql: str) -> str:
+    """Wrap a statement, without the semicolons that may close it and any comments after them.
+
+    Spark's parser tells such semicolons from those in strings and comments: in a valid statement,
+    only they can keep the wrapped text from parsing.
+    """
+    parse = spark._jsparkSession.sessionState().sqlParser().parsePlan
+    parse(sql)
+    while True:
+        try:
+            parse(wrapped := f"SELECT * FROM (\n{sql}\n)")
+            return wrapped
+        except ParseException:
+            if ";" not in sql:
+                raise
+            sql = sql.rpartition(";")[0]
