@@ -64,3 +64,15 @@ def parse_whole_number(text: ColumnOrName) -> Column:
 def parse_digits(text: ColumnOrName) -> Column:
     """The number in text that is nothing but 1 to 18 digits, or null."""
     return F.regexp_extract(text, r"^[0-9]{1,18}\z", 0).try_cast("bigint")
+
+
+def plain_decimal(number: ColumnOrName) -> Column:
+    """A number's text without an exponent or trailing zeros: ``1.50E-4`` becomes ``0.00015``."""
+    pattern = r"^(-?)([0-9]\.?[0-9]*)E([+-]?[0-9]+)\z"
+    sign, mantissa, exponent = (F.regexp_extract(number, pattern, group) for group in (1, 2, 3))
+    digits, exponent = F.replace(mantissa, F.lit(".")), exponent.try_cast("int")
+    zeros = F.repeat(F.lit("0"), F.abs(exponent))
+    padded = F.when(exponent < 0, F.concat(zeros, digits)).otherwise(F.concat(digits, zeros))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    plain = F.coalesce(F.concat(sign, pointed), number)
+    return F.regexp_replace(plain, r"^-(?=0\.0*\z)|\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
-from tilegrid.functions.text import blank_to_null, longer_than, parse_whole_number
+from tilegrid.functions.text import blank_to_null, longer_than, parse_whole_number, plain_decimal
 from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
 from tilegrid.options import MAX_TEXT_BYTES
 from tilegrid.sources.scratch import materialize
@@ -47,6 +47,12 @@ def bind_items(source: DataFrame, by: str | None = None) -> DataFrame:
     )
 
 
+def chart_keys(expected: DataFrame) -> DataFrame:
+    """The distinct values of a table's first column, except null, as ``chart_id``."""
+    names = ["chart_id", *[f"_{index}" for index in range(1, len(expected.columns))]]
+    return expected.toDF(*names).select(*CHART).where("chart_id IS NOT NULL").distinct()
+
+
 def bind_cells(rows: DataFrame) -> DataFrame:
     """Bind an array of text ``cells`` to ``id``, ``value`` and ``url``, and screen the result."""
     id_text, value, url = (blank_to_null(F.get("cells", index)) for index in range(3))
@@ -123,11 +129,8 @@ def require_items(rows: DataFrame) -> None:
 
 def _as_text(cell: Column, data_type: DataType) -> Column:
     text = cell.cast("string")
-    if not isinstance(data_type, FractionalType):
-        return blank_to_null(text)
-    # Equal numbers have to be one category, so 7.0 prints as 7 and 7.50 as 7.5.
-    whole = F.when(cell % 1 == 0, cell.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(whole, F.regexp_replace(text, r"(\.[0-9]*[1-9])0+\z", "$1"))
+    # Equal numbers have to be one category, whatever their type.
+    return plain_decimal(text) if isinstance(data_type, FractionalType) else blank_to_null(text)
 
 
 def _as_id(cell: Column, data_type: DataType) -> Column:
