@@ -9,6 +9,7 @@ import pytest
 from tests.support import Stop, nulls_last, rows_of, stop, table_rows
 from tilegrid import Catalog, ChartOptions, draw_charts
 from tilegrid.jobs.catalog import catalog_load, catalog_replay_inserts, load_palettes
+from tilegrid.operators import claims as claiming
 from tilegrid.operators.claims import first_come_winners
 from tilegrid.sources.tables import SCHEMAS
 
@@ -161,3 +162,15 @@ def test_a_long_chain_of_clashes(spark):
 @pytest.mark.parametrize("claims", [chain(130), tangle(150)], ids=["chain", "tangle"])
 def test_clashes_across_blocks(spark, claims, at_scale):
     check_winners(spark, claims)
+
+
+def test_the_work_on_a_chain_grows_with_its_length(spark, at_scale, monkeypatch):
+    replayed, replay = spark.sparkContext.accumulator(0), claiming._replay_block
+
+    def counting(block, *columns):
+        replayed.add(block.num_rows)
+        return replay(block, *columns)
+
+    monkeypatch.setattr(claiming, "_replay_block", counting)
+    check_winners(spark, chain(8 * claiming.CLAIMS_PER_BLOCK))
+    assert 8 <= replayed.value / claiming.CLAIMS_PER_BLOCK <= 3 * 8

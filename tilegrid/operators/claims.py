@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.functions.geometry import block_of
-from tilegrid.operators.joins import lookup, union_all
+from tilegrid.operators.joins import salted_lookup, union_all
 from tilegrid.operators.ordering import with_position
+from tilegrid.operators.waves import settle_in_waves
 from tilegrid.sources.scratch import materialize
 
 # A block is replayed in the memory of one Python worker.
@@ -24,32 +24,34 @@ def first_come_winners(claims: DataFrame, order: str, unique: Sequence[str]) ->
     columns; nulls never clash. A failed claim blocks nobody, so outcomes can hang on each other
     in chains of any length.
 
-    Uncontested claims win outright. The others are cut into bounded blocks, which replay their
-    claims in parallel and postpone those that depend on an earlier block. The first block of a
-    pass postpones none, and a chain takes at most one pass for each block that it crosses.
+    Uncontested claims win outright. The others are numbered once and cut into bounded blocks, which
+    replay their claims in waves and postpone those that depend on another block of the same wave.
 
     Returns:
         The ``order`` and ``unique`` columns of the winners.
     """
     columns = [order, *unique]
-    pending = materialize(claims.select(*columns))
-    winners = []
-    while True:
-        marked = materialize(_mark_contests(pending, order, unique))
-        contested = with_position(marked.where("won IS NULL"), [order], name="turn")
+    marked = materialize(_mark_contests(materialize(claims.select(*columns)), order, unique))
+
+    def settle(wave: DataFrame, earlier: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+        if earlier:
+            for name in unique:
+                taken = union_all(*earlier).select(name).dropna()
+                wave = salted_lookup(wave, taken, [name], "anti")
+            wave = materialize(wave)
+        wave = _mark_contests(wave, order, unique)
         replayed = materialize(
-            contested.groupBy(block_of("turn", CLAIMS_PER_BLOCK)).applyInArrow(
-                lambda block: _replay_block(block, order, unique), contested.schema
+            wave.groupBy("block").applyInArrow(
+                lambda block: _replay_block(block, order, unique), wave.schema
             )
         )
-        won = replayed.where("won").select(*columns)
-        winners += [marked.where("won").select(*columns), won]
-        pending = replayed.where("won IS NULL").select(*columns)
-        if pending.isEmpty():
-            return union_all(*winners)
-        for name in unique:
-            pending = lookup(pending, won.select(name).dropna(), [name], "anti")
-        pending = materialize(pending)
+        return replayed.where("won").select(*columns), replayed.where("won IS NULL")
+
+    first_rival = F.least(order, *[f"first_{name}" for name in unique]).alias("reach")
+    contested = marked.where("won IS NULL").select(*columns, first_rival)
+    contested = with_position(contested, [order], name="turn")
+    replayed = settle_in_waves(contested, CLAIMS_PER_BLOCK, settle, F.col(order), F.col("reach"))
+    return union_all(marked.where("won").select(*columns), replayed)
 
 
 def _mark_contests(claims: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
@@ -61,7 +63,7 @@ def _mark_contests(claims: DataFrame, order: str, unique: Sequence[str]) -> Data
             .groupBy(name)
             .agg(F.when(F.count("*") > 1, F.min(order)).alias(f"first_{name}"))
         )
-        marked = lookup(marked, contests.dropna(), [name])
+        marked = salted_lookup(marked, contests.dropna(), [name], like=claims)
     uncontested = F.isnull(F.coalesce(*[f"first_{name}" for name in unique]))
     return marked.withColumn("won", F.when(uncontested, True))
 

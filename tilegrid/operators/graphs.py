@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.functions.geometry import block_of
-from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.joins import key_sizes, lookup, salted_lookup, union_all
 from tilegrid.operators.ordering import Order, with_running_totals
+from tilegrid.operators.waves import settle_in_waves
 from tilegrid.sources.scratch import materialize
 
 # A block is settled in the memory of one Python worker.
@@ -41,15 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their component. A node without one stands for itself."""
-    labeled = lookup(frame, components.toDF(column, "_label"), [column])
+    labeled = salted_lookup(frame, components.toDF(column, "_label"), [column])
     return labeled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def greedy_slots(nodes: DataFrame, edges: DataFrame, order: Order) -> DataFrame:
     """Give each ``node`` in turn the lowest ``slot`` that none of its earlier neighbors holds.
 
-    The order is cut into blocks with a bounded number of edges. In a pass, every block settles the
-    nodes that wait for no other block. The result does not depend on the block size.
+    The order is cut into blocks with a bounded number of edges. In a wave, every block settles the
+    nodes that wait for no other block. If ties in the order are broken at random, a wave grows to
+    about the nodes over their mean degree, so the number of waves follows the degree and not the
+    size of the graph. The result does not depend on the block size.
 
     Args:
         edges: Distinct pairs of a ``node`` and a neighbor that is ``earlier`` in ``order``.
@@ -57,18 +59,18 @@ def greedy_slots(nodes: DataFrame, edges: DataFrame, order: Order) -> DataFrame:
     work = lookup(nodes, key_sizes(edges, ["node"]).toDF("node", "_work"), ["node"])
     work = materialize(work.withColumn("_work", F.expr("coalesce(_work, 1)")))
     turns = with_running_totals(work, {"turn": "_work"}, order).select("node", "turn")
-    waiting = turns.join(edges, "node", "left").withColumn("taken", F.lit(None).cast("int"))
-    schema = waiting.selectExpr("node", "taken AS slot").schema
-    settled, n_waiting = [], work.count()
-    while True:
-        blocks = waiting.groupBy(block_of("turn", EDGES_PER_BLOCK))
-        settled.append(materialize(blocks.applyInArrow(_settle_block, schema)))
-        n_waiting -= settled[-1].count()
-        if not n_waiting:
-            return union_all(*settled)
-        waiting = lookup(waiting, settled[-1], ["node"], "anti")
-        waiting = lookup(waiting, settled[-1].toDF("earlier", "slot"), ["earlier"])
-        waiting = materialize(waiting.withColumn("taken", F.coalesce("taken", "slot")).drop("slot"))
+    schema = nodes.selectExpr("node", "int(NULL) AS slot").schema
+
+    def settle(wave: DataFrame, earlier: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+        informed = wave.withColumn("taken", F.lit(None).cast("int"))
+        if earlier:
+            taken = union_all(*earlier).toDF("earlier", "taken")
+            informed = salted_lookup(wave, taken, ["earlier"])
+        slots = materialize(informed.groupBy("block").applyInArrow(_settle_block, schema))
+        return slots, lookup(wave, slots, ["node"], "anti")
+
+    waiting = turns.join(edges, "node", "left")
+    return settle_in_waves(waiting, EDGES_PER_BLOCK, settle, F.col("turn"), reach=F.lit(0))
 
 
 def _settle_block(block: pa.Table) -> pa.Table:
