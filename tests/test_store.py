@@ -56,6 +56,19 @@ def test_a_merged_table_is_compacted_without_changing(spark, monkeypatch):
     assert len(store.folders("sums")) == 2
 
 
+def test_a_keyed_table_keeps_few_folders_and_one_key_reads_little_of_it(spark, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_UNMERGED_WRITES", 2)
+    table, store = MergedTable("rows", key=("key",)), Store(spark)
+    for _ in range(10):
+        table.update(store, spark.range(20_000).withColumn("key", F.col("id") % 5000))
+    assert len(store.folders("rows")) == 2 and table.read(store).count() == 200_000
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.rows_for(store, spark.range(7, 8).toDF("key"))
+        assert sorted(found.collect()) == sorted([(n, 7) for n in range(7, 20_000, 5000)] * 10)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 4000
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(1)).inputFiles()
     assert spark.conf.get(CHECKPOINT_DIR) in file

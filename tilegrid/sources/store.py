@@ -19,33 +19,43 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tilegrid.operators.joins import salted_lookup
 from tilegrid.session import in_background
 from tilegrid.sources.files import Folder
 from tilegrid.sources.scratch import scratch_folder
 
 MAX_UNMERGED_WRITES = 16
 
+# A keyed table is sorted by so many buckets of its key, in pages that a reader can skip one by one.
+N_BUCKETS = 4096
+ROWS_PER_PAGE = 512
+_BUCKET = "_bucket"
+
 log = logging.getLogger(__name__)
 
 
 class Store:
     """The tables of an output folder as of its latest commit, plus this object's own writes.
 
-    Without a ``root``, the store lives in scratch space until the application ends.
+    Without a ``root``, the store lives in scratch space until the application ends. With a
+    ``version``, it shows the tables as of that commit, and can only be read.
 
     Attributes:
         version: The number of the latest commit, 0 if there is none.
         notes: Small values that were committed with the tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, version: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root).uri if root else scratch_folder(spark)
         self._commits = Folder(spark, f"{self.root}/_commits")
-        self.version = self._latest_version()
+        self.version = self._latest_version() if version is None else version
         self._tables: dict[str, dict] = {}
         self.notes: dict = {}
         self._running: list[Future] = []
@@ -60,23 +70,39 @@ class Store:
         """The subfolders, relative to the root, that make up a table."""
         return list(self._tables[name]["folders"]) if name in self else []
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, where: str = "true") -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name!r}")
-        return self._scan(name, self.folders(name))
+        return self._scan(name, self.folders(name), where)
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the whole table from the next commit on, and return it as written."""
-        return self._write(name, frame, keep=[])
+        return self._write(name, frame, n_kept=0)
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add ``frame`` to the table from the next commit on, and return it as written."""
-        return self._write(name, frame, keep=self.folders(name))
+        return self._write(name, frame, n_kept=len(self.folders(name)))
+
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge a table's latest subfolders into one once too many are of the same generation.
+
+        A row is thus rewritten only logarithmically often, and the subfolders stay few.
+        """
+        n_merged = MAX_UNMERGED_WRITES + 1
+        while (ages := self._generations(name)).count(ages[-1]) >= n_merged:
+            merged = merge(self._scan(name, self.folders(name)[-n_merged:]))
+            self._write(name, merged, len(ages) - n_merged, generation=ages[-1] + 1)
 
     def meanwhile(self, write: Callable[..., object], *args: object) -> None:
         """Start a write that nothing reads before the next commit, and carry on without waiting."""
         self._running.append(in_background(self.spark, write, *args))
 
+    def wait(self) -> None:
+        """Wait for the writes that were started :meth:`meanwhile`. Fails if any of them did."""
+        for write in self._running:
+            write.result()
+        self._running.clear()
+
     def new_folder(self, name: str) -> str:
         """An unused subfolder, relative to the root, for files of the next commit."""
         return f"{name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
@@ -90,24 +116,31 @@ class Store:
 
     def commit(self) -> None:
         """Publish the writes so far, and the notes, in one step. Fails if any write failed."""
-        for write in self._running:
-            write.result()
-        self._running.clear()
+        self.wait()
         commit = json.dumps({"tables": self._tables, "notes": self.notes})
         self._commits.create_text(_commit_name(self.version + 1), commit)
         self.version += 1
         log.info("committed version %d of %s: %s", self.version, self.root, sorted(self._tables))
 
-    def _write(self, name: str, frame: DataFrame, keep: list[str]) -> DataFrame:
+    def _generations(self, name: str) -> list[int]:
+        """How often the rows in each of a table's subfolders have been merged."""
+        return self._tables.get(name, {}).get("generations", [0] * len(self.folders(name)))
+
+    def _write(self, name: str, frame: DataFrame, n_kept: int, generation: int = 0) -> DataFrame:
         folder = self.new_folder(name)
-        frame.write.parquet(f"{self.root}/{folder}")
-        self._tables[name] = {"schema": frame.schema.jsonValue(), "folders": [*keep, folder]}
+        paging = {"parquet.page.row.count.limit": ROWS_PER_PAGE} if _BUCKET in frame.columns else {}
+        frame.write.options(**paging).parquet(f"{self.root}/{folder}")
+        self._tables[name] = {
+            "schema": frame.schema.jsonValue(),
+            "folders": [*self.folders(name)[:n_kept], folder],
+            "generations": [*self._generations(name)[:n_kept], generation],
+        }
         return self._scan(name, [folder])
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str], where: str = "true") -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).where(where).drop(_BUCKET)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of any number."""
@@ -124,28 +157,45 @@ class Store:
 class MergedTable:
     """A table that takes updates as small appends and folds them in when it is read.
 
-    An update then costs its own size instead of the table's. Once appends pile up, the table is
+    An update then costs its own size instead of the table's. Once appends pile up, they are
     rewritten in merged form.
 
     Attributes:
         name: The table's name in a store.
         merge: Folds stored rows into the table's content. It must keep the columns, and give the
-            same result if some of the rows were merged before.
+            same result if some of the rows were merged before. By default all rows count.
+        key: Columns by which :meth:`rows_for` finds rows without reading the whole table.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: tuple[str, ...] = ()
 
     def read(self, store: Store) -> DataFrame:
         return self.merge(store.read(self.name))
 
+    def rows_for(self, store: Store, keys: DataFrame) -> DataFrame:
+        """The stored, unmerged rows whose key occurs in a frame."""
+        keys = keys.select(*self.key).distinct()
+        buckets = [str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        nearby = store.read(self.name, where=f"{_BUCKET} IN ({', '.join(['-1', *buckets])})")
+        return salted_lookup(nearby, keys, self.key, "semi")
+
     def update(self, store: Store, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into the table from the next commit on, and return them as written."""
-        written = store.append(self.name, rows)
-        if len(store.folders(self.name)) > MAX_UNMERGED_WRITES:
-            store.replace(self.name, self.read(store))
+        written = store.append(self.name, self._laid_out(rows) if self.key else rows)
+        store.compact(self.name, lambda piled_up: self._laid_out(self.merge(piled_up)))
         return written
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows.hint("rebalance")
+        bucketed = rows.withColumn(_BUCKET, self._bucket())
+        return bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), N_BUCKETS).cast("int")
+
 
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
