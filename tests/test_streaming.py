@@ -1,6 +1,6 @@
 """Streams give their result whatever the batches, and across stops at the worst moments."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -145,15 +145,14 @@ def test_values_leave_and_reenter_the_first_seen_legend(spark, tmp_path):
     assert legend_after((1, 5, "c")) == [(1, "a"), (1, "c"), (2, "b")]
 
 
-def test_a_closed_day_keeps_its_figures_and_drops_its_state(spark, tmp_path):
+def test_a_closed_day_keeps_its_figures_and_holds_no_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, daily.follow_daily_charts)
     feed.deliver([(1, 1, "a", None, day(0), day(2)), (1, 2, "b", None, day(3), day(3))])
     late, undated = (1, 3, "z", None, day(0), day(4)), (1, 4, "c", None, None, day(4))
     store = feed.deliver([late, late, undated])
     assert rows_of(daily.read_days(store))[0] == (1, date(2026, 3, 2), 1, 2, "a", 1, 24)
     assert rows_of(store.read(daily.SET_ASIDE), "reason") == [("late",), ("late",), ("undated",)]
-    state = spark.read.format("statestore").load(f"{feed.output}/_stream")
-    assert set(rows_of(state, "key.chart_day")) == {(date(2026, 3, 5),)}
+    assert not Path(feed.output, "_stream", "state").exists()
 
 
 def test_a_row_from_the_future_closes_no_day(spark, tmp_path):
@@ -162,3 +161,19 @@ def test_a_row_from_the_future_closes_no_day(spark, tmp_path):
     feed.deliver([(1, 3, "c", None, day(0), day(1))])
     store = feed.deliver([(1, 4, "c", None, day(0), day(2))])
     assert rows_of(daily.read_days(store), "n_items", "top_value") == [(1, "b"), (3, "c")]
+
+
+def test_timely_rows_count_whatever_their_date_and_however_their_load_is_delayed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, daily.follow_daily_charts)
+    days = [datetime(1969, 12, 30), datetime(1969, 12, 31), datetime(1970, 1, 1), day(0), day(30)]
+    feed.deliver([(1, 1, "a", None, when, when) for when in days])
+    store = feed.deliver([(1, 2, "b", None, day(0), day(1))] * 2)
+    expected = [(when.date(), *((3, "b") if when == day(0) else (1, "a"))) for when in days]
+    assert rows_of(daily.read_days(store), "chart_day", "n_items", "top_value") == expected
+
+
+def test_a_backfill_refuses_a_table_that_has_changed(spark, tmp_path, output):
+    rows = [(1, n, "a", None, None, day(n)) for n in range(3)]
+    tiles.stream_append_positions(spark, write_tables(tmp_path / "a", chart_rows=rows[:1]), output)
+    with pytest.raises(ValueError, match="other rows of chart_rows"):
+        tiles.stream_append_positions(spark, write_tables(tmp_path / "b", chart_rows=rows), output)

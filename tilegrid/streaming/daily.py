@@ -1,8 +1,8 @@
 """One chart per day of event time, closed after a grace period.
 
-A row is late if it was loaded more than ``GRACE_DAYS`` after the day on which it was created. The
-watermark only frees the state of closed days. It does not decide what is late, because it would
-go by the batch that a row fell in, and drop the row without a trace.
+A row is late if it was loaded more than ``GRACE_DAYS`` after the day on which it was created. That
+is a matter of the row alone. A watermark would go by the batch that a row fell in and drop it
+without a trace, so there is none. Counts are kept in the store, and a batch reads only its days.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilegrid.functions.geometry import Grid
-from tilegrid.operators.joins import union_all
-from tilegrid.operators.ranking import commonest_value
+from tilegrid.operators.joins import salted_lookup, union_all
+from tilegrid.operators.ranking import commonest_value, value_counts
 from tilegrid.sources.store import MergedTable, Store
 from tilegrid.streaming.runner import backfill, follow
 
@@ -33,7 +33,12 @@ def _merge_days(reports: DataFrame) -> DataFrame:
     )
 
 
+def _merge_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*DAY, "value").agg(F.expr("sum(n_rows) AS n_rows"))
+
+
 DAYS = MergedTable("days", _merge_days)
+COUNTS = MergedTable("value_counts", _merge_counts, key=("chart_day",))
 
 
 def read_days(store: Store) -> DataFrame:
@@ -44,46 +49,28 @@ def read_days(store: Store) -> DataFrame:
 def follow_daily_charts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each day's counts and commonest value in ``days``; late and undated rows are set aside.
 
-    Loads have to arrive in order. If a whole load comes after later ones have closed its days, its
-    timely rows are not counted, and show in the query's ``numRowsDroppedByWatermark``.
+    Loads may arrive in any order.
     """
     overdue = F.expr(f"datediff(date(loaded_at), chart_day) > {GRACE_DAYS}")
     reason = F.when(F.isnull("chart_day"), "undated").when(overdue, "late")
     dated = rows.withColumn("chart_day", F.to_date("created_at")).withColumn("reason", reason)
 
     def step(batch: DataFrame, store: Store) -> None:
-        refused = batch.where("reason IS NOT NULL").select(*dated.columns)
-        store.meanwhile(store.append, SET_ASIDE, refused)
-        reports = batch.where("chart_day IS NOT NULL").selectExpr(
-            *DAY,
-            "IF(is_total, n_rows, NULL) AS n_items",
-            "IF(reason = 'late', 1L, 0L) AS n_late",
-            "IF(NOT is_total, value, NULL) AS top_value",
-            "IF(NOT is_total, n_rows, NULL) AS top_count",
+        refused = MergedTable(SET_ASIDE).update(store, batch.where("reason IS NOT NULL"))
+        touched = COUNTS.update(store, value_counts(batch.where("reason IS NULL"), DAY))
+        counts = COUNTS.rows_for(store, touched)
+        counts = _merge_counts(salted_lookup(counts, touched.select(*DAY).distinct(), DAY, "semi"))
+        timely = counts.groupBy(*DAY).agg(
+            F.expr("sum(n_rows) AS n_items"),
+            commonest_value().alias("top_value"),
+            F.expr("max(n_rows) AS top_count"),
         )
-        DAYS.update(store, _merge_days(reports))
+        late = refused.where("reason = 'late'").selectExpr(*DAY, "1L AS n_late")
+        DAYS.update(store, _merge_days(union_all(timely, late)))
 
-    counts = _running_counts(dated.where("reason IS NULL"))
-    stream = union_all(counts, dated.where("reason IS NOT NULL"))
-    return follow(stream, output, step, every, stateful=True)
+    return follow(dated, output, step, every)
 
 
 def stream_daily_charts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the chart rows into one summary per chart and day of creation."""
     return read_days(backfill(follow_daily_charts, spark, folder, output))
-
-
-def _running_counts(timely: DataFrame) -> DataFrame:
-    """``n_rows`` so far per chart, day and value, and per chart and day with ``is_total`` set."""
-    midnight = F.expr("timestamp_seconds(unix_date(chart_day) * 86400L)")
-    timed = timely.withColumn("midnight", midnight)
-    # A row that is dated in the future counts, but must not close the days before it.
-    postdated = F.expr("chart_day > date(loaded_at)")
-    clocked = timed.where(~postdated).withWatermark("midnight", f"{GRACE_DAYS + 1} days")
-    return (
-        union_all(clocked, timed.where(postdated))
-        .withColumn("is_total", F.expr("explode(array(false, true))"))
-        .groupBy(*DAY, "midnight", "is_total", F.expr("IF(is_total, NULL, value) AS value"))
-        .agg(F.expr("count(*) AS n_rows"))
-        .drop("midnight")
-    )

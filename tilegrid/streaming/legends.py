@@ -28,8 +28,8 @@ def _smallest_ids(values: DataFrame) -> DataFrame:
 
 
 # A batch writes the whole legend of each chart that it touches, which displaces the earlier one.
-LEGEND = MergedTable("legend", _latest_per_chart)
-FIRST_IDS = MergedTable("first_ids", _smallest_ids)
+LEGEND = MergedTable("legend", _latest_per_chart, key=CHART)
+FIRST_IDS = MergedTable("first_ids", _smallest_ids, key=CHART)
 
 
 def read_legend(store: Store) -> DataFrame:
@@ -47,8 +47,8 @@ def follow_first_legend(
     """
 
     def step(batch: DataFrame, store: Store) -> None:
-        touched = FIRST_IDS.update(store, _smallest_ids(batch)).select(*CHART).distinct()
-        values = _smallest_ids(lookup(store.read(FIRST_IDS.name), touched, CHART, "semi"))
+        touched = FIRST_IDS.update(store, _smallest_ids(batch))
+        values = _smallest_ids(FIRST_IDS.rows_for(store, touched))
         first_ids = values.select("chart_id", "first_id").distinct()
         positions = top_per_group(first_ids, n_slots, ["first_id"], CHART, "position")
         legend = lookup(values, positions, ["chart_id", "first_id"], "inner")
@@ -74,8 +74,7 @@ def follow_frequent_legend(
 
     def step(counts: DataFrame, store: Store) -> None:
         if LEGEND.name in store:
-            entries = store.read(LEGEND.name).where("NOT is_other")
-            entries = lookup(entries, counts.where("is_total"), CHART, "semi")
+            entries = LEGEND.rows_for(store, counts.where("is_total")).where("NOT is_other")
             earlier = entries.selectExpr(*CHART, "label AS value", "false AS is_total", "n_rows")
             candidates = union_all(counts, earlier).groupBy("chart_id", "value", "is_total")
             counts = candidates.agg(F.expr("max(n_rows) AS n_rows"))

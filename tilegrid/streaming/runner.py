@@ -6,23 +6,28 @@ import logging
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilegrid.operators.ordering import even_ranges
-from tilegrid.session import default_settings, in_background
+from tilegrid.session import default_settings
 from tilegrid.sources.files import Folder
 from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope, source_bytes
 from tilegrid.sources.store import Store
-from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, read_table
+from tilegrid.sources.tables import SCHEMAS, blanks_to_nulls, content_digest, read_table
 
 FEED = "feed"
-BACKFILL_BATCHES = 3
+BACKLOG = "_backlog"
+MIN_BACKFILL_BATCHES = 3
+BYTES_PER_BACKFILL_BATCH = 2**37
 BYTES_PER_STATE = 2**29
 
 # For each table, a number that never falls from one arriving row to the next.
-ARRIVAL_ORDER = {"chart_rows": "unix_date(date(loaded_at))", "row_changes": "change_id"}
+ARRIVAL_ORDER = {
+    "chart_rows": "timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', loaded_at)",
+    "row_changes": "change_id",
+}
 
 STREAM_SETTINGS = {
     # The state holds a key per tile or per value, far more than fits on the heap.
@@ -40,9 +45,18 @@ Step = Callable[[DataFrame, Store], None]
 Job = Callable[[DataFrame, str], StreamingQuery]
 
 
-def read_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with a table's schema, blanks as nulls."""
+def read_feed(
+    spark: SparkSession, feed: str, table: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, with a table's schema, blanks as nulls.
+
+    Args:
+        max_batch_bytes: Cuts a backlog into batches between files. A job that needs its loads whole
+            then needs each load in one file.
+    """
     stream = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if max_batch_bytes:
+        stream = stream.option("maxBytesPerTrigger", max_batch_bytes)
     return blanks_to_nulls(stream.parquet(feed), "value", "url")
 
 
@@ -99,31 +113,49 @@ def backfill(
 
     Args:
         unused: Columns that the job does not read, and that therefore need not be fed.
+
+    Raises:
+        ValueError: If ``output`` was backfilled from other rows.
     """
     rows = read_table(spark, folder, table)
     root = Folder(spark, output or scratch_folder(spark))
-    if not root.exists(FEED):
-        ranges = even_ranges(rows, F.expr(ARRIVAL_ORDER[table]), BACKFILL_BATCHES)
-        _prepare_feed(root, [rows.where(arrived).drop(*unused) for arrived in ranges])
+    digest = content_digest(rows) if output else ""
+    if not root.exists(BACKLOG):
+        _prepare_backlog(root, rows, F.expr(ARRIVAL_ORDER[table]), unused, digest)
+    elif root.read_text(f"{BACKLOG}/_digest") != digest:
+        raise ValueError(
+            f"{root.uri} was backfilled from other rows of {table}; "
+            f"put new rows into its {FEED} folder, or choose another output"
+        )
 
     # Spark never resizes the partitions of a stream's state, so fit their number to the table.
     n_partitions = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // BYTES_PER_STATE)
-    for number in range(BACKFILL_BATCHES):
-        if root.exists(f"{FEED}/_load-{number}"):
-            root.rename(f"{FEED}/_load-{number}", f"{FEED}/load-{number}")
+
+    def catch_up() -> None:
         with default_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
             query = job(read_feed(spark, f"{root.uri}/{FEED}", table), root.uri)
         query.awaitTermination()
+
+    if root.glob(f"{FEED}/*"):
+        catch_up()
+    root.create_folder(FEED)
+    for load in sorted(root.glob(f"{BACKLOG}/load=*")):
+        root.rename(load, load.replace(f"{BACKLOG}/load=", f"{FEED}/load-"))
+        catch_up()
     return Store(spark, root.uri)
 
 
-def _prepare_feed(root: Folder, loads: list[DataFrame]) -> None:
-    """Create the feed with all loads in it, under names that a stream ignores."""
-    draft = f"_{FEED}-{uuid4().hex}"
-    writes = [
-        in_background(load.sparkSession, load.write.parquet, f"{root.uri}/{draft}/_load-{number}")
-        for number, load in enumerate(loads)
-    ]
-    for write in writes:
-        write.result()
-    root.rename(draft, FEED)
+def _prepare_backlog(
+    root: Folder, rows: DataFrame, arrival: Column, unused: Sequence[str], digest: str
+) -> None:
+    """Cut a table into loads of bounded size in one pass. An empty table gives one empty load."""
+    n_loads = max(MIN_BACKFILL_BATCHES, source_bytes(rows) // BYTES_PER_BACKFILL_BATCH)
+    ranges = enumerate(even_ranges(rows, arrival, n_loads))
+    load = F.coalesce(*[F.when(arrived, f"{number:06d}") for number, arrived in ranges])
+    name = f"{BACKLOG}-{uuid4().hex}"
+    draft = Folder(rows.sparkSession, f"{root.uri}/{name}")
+    rows.withColumn("load", load).drop(*unused).write.parquet(draft.uri, partitionBy="load")
+    if not draft.glob("load=*"):
+        rows.write.parquet(f"{draft.uri}/load=000000")
+    draft.create_text("_digest", digest)
+    root.rename(name, BACKLOG)

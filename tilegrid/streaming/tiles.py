@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,17 +12,21 @@ from tilegrid.functions.geometry import Grid
 from tilegrid.jobs.steps import QUARANTINE
 from tilegrid.operators.changes import CONTENT
 from tilegrid.operators.items import CHART, SQUARE, id_problem
-from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes, union_all
+from tilegrid.operators.joins import key_sizes, lookup, salted_lookup, union_all
 from tilegrid.operators.ordering import number_rows
 from tilegrid.operators.settings import chart_settings, has_sizes
 from tilegrid.sources.scratch import materialize
-from tilegrid.sources.store import Store
+from tilegrid.sources.store import MergedTable, Store
 from tilegrid.sources.tables import read_table
 from tilegrid.streaming.runner import backfill, follow
 
 TILES = "tiles"
 ALERTS = "alerts"
 
+_TILES = MergedTable(TILES)
+_REFUSED = MergedTable(QUARANTINE)
+_ALERTS = MergedTable(ALERTS, key=SQUARE)
+
 
 def follow_tiles(
     rows: DataFrame, output: str, charts: DataFrame, every: str | None = None
@@ -30,7 +34,7 @@ def follow_tiles(
     """Append each distinct row once to ``tiles``, placed with its chart's own sizes.
 
     Rows of unknown charts, of charts with a bad size, or with a bad id go to the ``quarantine``.
-    A repeat may come any time later, so the state keeps every distinct row.
+    A repeat may come any time later, so the state keeps a digest of every distinct row.
     """
     grid = Grid.per_chart()
     settings = chart_settings(charts).withColumn("known", F.lit(True))
@@ -40,14 +44,19 @@ def follow_tiles(
         .otherwise(id_problem())
     )
 
+    arrivals = rows.select(*CONTENT, _claim())
+
     def step(batch: DataFrame, store: Store) -> None:
-        checked = lookup(batch, settings, CHART, sizes=sampled_sizes(batch, CHART))
-        checked = checked.withColumn("reason", reason)
+        # The state holds no text, so a new row takes it from its deliveries in this batch.
+        parts = [F.max(name).alias(name) for name in ("value", "url", "is_new")]
+        new = materialize(batch.groupBy(*SQUARE, "claim").agg(*parts).where("is_new"))
+        checked = salted_lookup(new, settings, CHART).withColumn("reason", reason)
         tiles = checked.where("reason IS NULL").withColumns(grid.corner("id"))
-        store.meanwhile(store.append, TILES, tiles.select(*CONTENT, "x", "y"))
-        store.append(QUARANTINE, checked.where("reason IS NOT NULL").select(*CONTENT, "reason"))
+        store.meanwhile(_TILES.update, store, tiles.select(*CONTENT, "x", "y"))
+        _REFUSED.update(store, checked.where("reason IS NOT NULL").select(*CONTENT, "reason"))
 
-    return follow(_first_deliveries(rows), output, step, every, stateful=True)
+    stream = union_all(arrivals, _first_deliveries(arrivals))
+    return follow(stream, output, step, every, stateful=True)
 
 
 def stream_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,10 +79,10 @@ def follow_positions(rows: DataFrame, output: str, every: str | None = None) ->
         grown = batch.where("length IS NOT NULL").select(*lengths.columns)
         grown = grown.join(key_sizes(arrived, CHART), "chart_id")
         numbered = number_rows(arrived, ["loaded_at", "old_id", "value"], CHART)
-        tiles = lookup(numbered, grown, CHART, sizes=sampled_sizes(arrived, CHART)).selectExpr(
+        tiles = salted_lookup(numbered, grown, CHART, like=arrived).selectExpr(
             "chart_id", "length - n_rows + position AS new_id", "old_id", "value"
         )
-        store.append(TILES, tiles.withColumns(Grid().corner("new_id")))
+        _TILES.update(store, tiles.withColumns(Grid().corner("new_id")))
 
     return follow(union_all(arrivals, lengths), output, step, every, stateful=True)
 
@@ -89,11 +98,10 @@ def stream_append_positions(
 def follow_conflicts(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append to ``alerts``, once per square, when a second and different row claims it.
 
-    Loads have to arrive in order. However many rows claim a square, the state keeps three: the
-    first, and the smallest and largest, which differ as soon as there is a conflict.
+    Loads have to arrive in order. However many rows claim a square, the state keeps three digests:
+    the first, and the smallest and largest, which differ as soon as there is a conflict.
     """
-    claims = rows.where("id IS NOT NULL")
-    claims = claims.selectExpr(*SQUARE, "loaded_at", "struct(value, url) AS claim")
+    claims = rows.where("id IS NOT NULL").select(*SQUARE, "loaded_at", _claim())
     squares = claims.groupBy(*SQUARE).agg(
         F.expr("min(struct(loaded_at, claim)) AS first"),
         F.expr("min(claim) <> max(claim) AS contested"),
@@ -103,15 +111,15 @@ def follow_conflicts(rows: DataFrame, output: str, every: str | None = None) ->
     def step(batch: DataFrame, store: Store) -> None:
         revealed = batch.where("first IS NOT NULL").select(*contested.columns)
         if ALERTS in store:
-            revealed = lookup(revealed, store.read(ALERTS), SQUARE, "anti")
+            revealed = lookup(revealed, _ALERTS.rows_for(store, revealed), SQUARE, "anti")
         arrived = batch.where("first IS NULL").select(*claims.columns)
         alerts = (
-            lookup(arrived, materialize(revealed), SQUARE, "inner", sampled_sizes(arrived, SQUARE))
+            salted_lookup(arrived, materialize(revealed), SQUARE, "inner")
             .where("claim <> first.claim")
             .groupBy(*SQUARE, F.expr("date(first.loaded_at) AS first_day"))
             .agg(F.expr("date(min(loaded_at)) AS conflict_day"))
         )
-        store.append(ALERTS, alerts)
+        _ALERTS.update(store, alerts)
 
     return follow(union_all(claims, contested), output, step, every, stateful=True)
 
@@ -121,8 +129,14 @@ def stream_id_conflicts(spark: SparkSession, folder: str, output: str | None = N
     return backfill(follow_conflicts, spark, folder, output, unused=["created_at"]).read(ALERTS)
 
 
+def _claim() -> Column:
+    """A 128-bit digest of what a row puts on its square."""
+    fields = [F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("value", "url")]
+    return F.unhex(F.left(F.sha2(F.concat(*fields), 256), F.lit(32))).alias("claim")
+
+
 def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it.
+    """Each distinct claim of a stream, with ``is_new`` set, in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
     them before the shuffle. The current time is one value per batch, also when a batch is
@@ -130,4 +144,4 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     """
     seen = F.expr("min(seen_at) = max(seen_at) AS is_new")
     stamped = rows.withColumn("seen_at", F.current_timestamp())
-    return stamped.groupBy(*CONTENT).agg(seen).where("is_new").drop("is_new")
+    return stamped.groupBy(*SQUARE, "claim").agg(seen).where("is_new")
