@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +15,7 @@ from xml.etree import ElementTree
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tilegrid.operators import claims, drawing, families, graphs, joins, ordering
@@ -122,10 +125,26 @@ def texts(page: ElementTree.Element, tag: str) -> list[str | None]:
     return [element.text for element in page.iter(tag)]
 
 
+def fills(page: ElementTree.Element) -> list[str]:
+    """The color in which a browser would paint each square."""
+    rules = [re.fullmatch(r" \.(\w+) \{ fill: (.*); \} ", rule) for rule in texts(page, "style")]
+    colors = dict(rule.groups() for rule in rules)
+    assert len(colors) == len(rules)
+    return [colors[square.get("class")] for square in page.iter("rect")]
+
+
 def file_stamps(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict:
+    """Run ``check`` for every selected case that uses a fixture, and return the outcomes."""
+    cases = [case for case in request.session.items if request.fixturename in case.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [case.callspec.params["name"] for case in cases]
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
@@ -144,7 +163,7 @@ def large_scale_plans(spark: SparkSession) -> Iterator[None]:
     with (
         patch.multiple(ordering, SMALL_INPUT_BYTES=0, ROWS_PER_SAMPLE=4, CUTS_PER_PARTITION=2),
         patch.multiple(joins, MIN_SALTED_BYTES=0, ROWS_PER_SALT=20),
-        patch.multiple(drawing, IDS_PER_PART=100),
+        patch.multiple(drawing, ITEMS_PER_PART=100),
         patch.multiple(claims, CLAIMS_PER_BLOCK=40),
         patch.multiple(graphs, EDGES_PER_BLOCK=60),
         patch.multiple(families, FIRST_LEADERS=1, FIRST_COMPARISONS=1, TILE_SIDE=3),

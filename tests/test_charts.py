@@ -139,3 +139,50 @@ def test_statements_take_parameters_and_leave_no_views_behind(spark):
     rows = run_source(spark, sql, {"link": "'; --"}, {"numbers": spark.range(3)})
     assert rows_of(rows) == [(1, "{x}", "'; --")]
     assert not spark.catalog.tableExists("numbers")
+
+
+@pytest.mark.parametrize(
+    ("sql", "value"),
+    [
+        ("SELECT 1, 'a', NULL; -- done", "a"),
+        ("SELECT 1, 'a; --', NULL", "a; --"),
+        ("SELECT 1 -- first; then\n, ';', NULL ; /* it's; over */ ;", ";"),
+    ],
+)
+def test_a_statement_may_end_in_semicolons_and_comments(spark, sql, value):
+    assert rows_of(run_source(spark, sql)) == [(1, value, None)]
+
+
+@pytest.mark.parametrize("sql", ["SELECT 1, 2, 3; SELECT 4, 5, 6", "DROP TABLE orders;"])
+def test_anything_but_one_query_is_refused(spark, sql):
+    with pytest.raises(PySparkException):
+        run_source(spark, sql)
+
+
+def test_very_large_and_small_numbers_print_without_an_exponent(spark):
+    numbers = [12345678.5, 0.0001, -1.5e-7, 1e22, 100.0, -0.0, float("nan")]
+    frame = spark.createDataFrame(enumerate(numbers), "id INT, value DOUBLE")
+    printed = ["12345678.5", "0.0001", "-0.00000015", "1" + "0" * 22, "100", "0", "NaN"]
+    bound = bind_items(frame.selectExpr("*", "0.000000010BD"))
+    assert rows_of(bound) == [(n, text, "0.00000001") for n, text in enumerate(printed)]
+
+
+def test_gapped_ids_do_not_multiply_the_files(spark, output):
+    source = spark.range(1, 50_002).selectExpr("id * 100000", "id % 3", "NULL")
+    assert write_html(source, output).count() == 2
+    assert documents(Store(spark, output)) == {"1": to_html(source).first().html + "\n"}
+
+
+def test_a_palette_may_have_over_a_thousand_colors(spark, at_scale):
+    options = ChartOptions(colors=",".join(f"#{n:06x}" for n in range(1, 1201)), mode="frequent")
+    drawing = draw_charts(spark.range(1, 1301).selectExpr("id", "9999 - id", "NULL"), options)
+    expected = [(n, str(8698 + n), f"#{n:06x}", 1) for n in range(1, 1201)]
+    entries = rows_of(drawing.legend, "position", "label", "color", "n_rows")
+    assert entries == [*expected, (1201, "Others", "#000000", 100)]
+
+
+def test_an_expected_chart_without_rows_gets_the_message(spark):
+    source = spark.range(1, 3).selectExpr("id", "'a'", "NULL", "0L AS team")
+    options = ChartOptions(no_data_message="None")
+    drawn, empty = rows_of(to_html(source, options, by="team", expected=spark.range(2)))
+    assert drawn[:2] == (0, 2) and empty == (1, 0, "None")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tilegrid import ChartOptions, draw_charts
 from tilegrid.cli import commands
 
 
@@ -44,6 +45,20 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["tile_markup", "percent_chart", "sampled_preview"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("tile_markup", "percent_chart", "sampled_preview", "legend_entries", "style_rules"),
+        *("legend_markup", "assign_first", "palette_usage"),
+    ],
+)
 def test_a_limit_per_chart_applies_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+def test_tiles_meet_only_the_colored_values_and_are_not_shuffled(spark, capsys):
+    drawing = draw_charts(spark.range(1, 5001).selectExpr("id", "id", "NULL"), ChartOptions())
+    drawing.tiles.explain("formatted")
+    plan = capsys.readouterr().out
+    assert drawing.legend.where("NOT is_other").count() == 19
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange\b", plan)

@@ -1,6 +1,5 @@
 """The files that the drawing jobs write, checked against the rows that they came from."""
 
-import re
 from collections import Counter
 from functools import partial
 
@@ -13,6 +12,7 @@ from tests.support import (
     document_folders,
     documents,
     file_stamps,
+    fills,
     items_by_chart,
     nulls_last,
     parse,
@@ -27,14 +27,6 @@ from tilegrid.jobs import pages, publish, render
 from tilegrid.options import DEFAULT_COLORS
 
 
-def fills(page):
-    """The color in which a browser would paint each square."""
-    rules = [re.fullmatch(r" \.(\w+) \{ fill: (.*); \} ", rule) for rule in texts(page, "style")]
-    colors = dict(rule.groups() for rule in rules)
-    assert len(colors) == len(rules)
-    return [colors[square.get("class")] for square in page.iter("rect")]
-
-
 def test_every_document_shows_what_the_manifest_says(spark, awkward, output, at_scale):
     manifest = render.render_charts(spark, awkward, output).collect()
     store, items = Store(spark, output), items_by_chart(awkward)

@@ -149,3 +149,13 @@ def test_a_refresh_is_atomic_selective_and_repeatable(spark, tmp_path, output, m
     assert outcomes == {1: "kept", 2: "kept", 3: "kept", 4: "redrawn"}
     moved = document_folders(Store(spark, output)).items() ^ folders.items()
     assert [key for key, _ in moved] == [4, 4]
+
+
+def test_a_chart_left_with_only_clashing_rows_is_still_drawn(spark, tmp_path, output):
+    rows, deletion = [(1, 1, "b"), (1, 1, "a"), (1, 2, "c")], (1, 1, 2, "D", None, None, MONDAY)
+    folder = write_tables(tmp_path, chart_rows=rows, row_changes=[deletion])
+    report = refresh.refresh_changed_charts(spark, folder, output)
+    store = Store(spark, output)
+    assert rows_of(report) == [(1, 3, 2, 0, 1, "redrawn")]
+    assert texts(parse(documents(store)[1]), "title") == ["a"]
+    assert rows_of(store.read("quarantine")) == [(1, 1, "b", None, "repeated_id")]

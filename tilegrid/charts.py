@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.operators.drawing import Drawing, draw
-from tilegrid.operators.fragments import chart_fragments, join_fragments, single_chart_fragments
-from tilegrid.operators.items import bind_items, require_items
+from tilegrid.operators.fragments import (
+    chart_fragments,
+    empty_charts,
+    join_fragments,
+    no_data_fragments,
+    single_chart_fragments,
+)
+from tilegrid.operators.items import bind_items, chart_keys, require_items
+from tilegrid.operators.joins import union_all
 from tilegrid.operators.palettes import Palette
 from tilegrid.options import DEFAULT_CHART_ID, DEFAULT_OPTIONS, ChartOptions
 from tilegrid.sources.documents import write_documents
@@ -49,7 +56,9 @@ def draw_charts(
 def to_html(source: DataFrame, options: ChartOptions = DEFAULT_OPTIONS, **how) -> DataFrame:
     """One row per chart: ``chart_id``, ``n_items`` and its document as ``html``.
 
-    This suits many charts of moderate size. ``how`` is as for :func:`draw_charts`.
+    This suits many charts of moderate size. ``how`` is as for :func:`draw_charts`. With ``by`` it
+    may also give ``expected``, a table whose first column lists charts that get the no-data message
+    if they have no rows.
     """
     return join_fragments(_fragments(source, options, **how))
 
@@ -59,7 +68,7 @@ def write_html(
 ) -> DataFrame:
     """Write one document per chart, of any size, and return the listing of their files.
 
-    ``how`` is as for :func:`draw_charts`.
+    ``how`` is as for :func:`to_html`.
     """
     store = Store(source.sparkSession, output)
     files = write_documents(store, _fragments(source, options, **how))
@@ -72,9 +81,14 @@ def _fragments(
     options: ChartOptions,
     by: str | None = None,
     chart_id: str = DEFAULT_CHART_ID,
+    expected: DataFrame | None = None,
     **how,
 ) -> DataFrame:
     drawing = draw_charts(source, options, by=by, chart_id=chart_id, **how)
-    if by:
-        return chart_fragments(drawing, options.escape)
-    return single_chart_fragments(drawing, options, chart_id)
+    if not by:
+        return single_chart_fragments(drawing, options, chart_id)
+    fragments = chart_fragments(drawing, options.escape)
+    if expected is None:
+        return fragments
+    absent = empty_charts(chart_keys(expected), drawing.canvases)
+    return union_all(fragments, no_data_fragments(absent, F.lit(options.no_data_message)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import Formatter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.functions.text import ColumnOrName, null_to_blank, to_column
@@ -53,6 +53,27 @@ def fill(template: str, **fields: ColumnOrName | int) -> Column:
     return F.concat_ws("", *pieces)
 
 
+def tile(fields: Column) -> Column:
+    """A square from its printable ``title``, ``url``, ``x``, ``y``, ``size`` and ``css_class``."""
+    linked = fields["url"].isNotNull()
+    return fill(
+        TILE,
+        link_open=F.when(linked, fill(LINK_OPEN, url=fields["url"])),
+        link_close=F.when(linked, LINK_CLOSE),
+        **{name: fields[name] for name in ("title", "x", "y", "size", "css_class")},
+    )
+
+
+def finish_tiles(fragments: DataFrame) -> DataFrame:
+    """Build the ``markup`` of fragments that hold only the fields of a ``tile`` so far.
+
+    Most of a square's text is the same for all, so this is left until after the last shuffle.
+    """
+    if "tile" not in fragments.columns:
+        return fragments
+    return fragments.withColumn("markup", F.coalesce("markup", tile(F.col("tile")))).drop("tile")
+
+
 def escape_text(text: ColumnOrName, one_line: bool = False) -> Column:
     """Text that is safe between tags and inside a quoted attribute.
 

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrid.functions.geometry import Grid
 from tilegrid.functions.text import parse_digits
-from tilegrid.jobs.steps import MANIFEST, QUARANTINE, set_aside
+from tilegrid.jobs.steps import MANIFEST, QUARANTINE, set_aside, write_drawing
 from tilegrid.operators.changes import CONTENT
-from tilegrid.operators.drawing import draw
-from tilegrid.operators.fragments import chart_fragments
+from tilegrid.operators.drawing import Drawing, draw
 from tilegrid.operators.items import CHART, bind_cells, screen_rows
 from tilegrid.operators.joins import union_all
+from tilegrid.operators.palettes import Palette
+from tilegrid.operators.ranking import value_counts
 from tilegrid.options import DEFAULT_OPTIONS, ChartOptions
-from tilegrid.sources.documents import write_documents
 from tilegrid.sources.exports import read_export
-from tilegrid.sources.scratch import materialize
+from tilegrid.sources.scratch import materialize, scratch_scope
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_table
 
@@ -49,38 +48,39 @@ def render_export(
     file_format: str,
     output: str | None = None,
     options: ChartOptions = DEFAULT_OPTIONS,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Draw the charts in a folder of ``csv`` or ``json`` records of chart_id, id, value and url.
 
     Returns the manifest, a row per chart. Writes ``documents``, ``manifest`` and ``quarantine``.
     """
-    records = materialize(read_export(spark, folder, file_format))
-    records = records.withColumns({"id_text": F.col("id"), "id": parse_digits("id")})
     problem = (
         F.when(F.isnotnull("malformed"), "malformed")
         .when(F.isnull("chart_id"), "missing_chart")
         .when(F.isnull("id_text"), "missing_id")
         .when(F.expr("id IS NULL OR id < 1"), "bad_id")
     )
-    store = Store(spark, output)
-    items = set_aside(store, screen_rows(records, problem)).select(*CONTENT)
-    drawing = draw(items, options)
-    store.meanwhile(write_documents, store, chart_fragments(drawing, options.escape))
+    store, palette = Store(spark, output), Palette.named_by(spark, options, catalog)
+    with scratch_scope():
+        records = materialize(read_export(spark, folder, file_format))
+        records = records.withColumns({"id_text": F.col("id"), "id": parse_digits("id")})
+        items = set_aside(store, screen_rows(records, problem)).select(*CONTENT)
+        drawing = draw(items, options, palette)
+        write_drawing(store, drawing, options.escape)
+        totals = _export_totals(records, items, drawing)
+        store.replace(MANIFEST, totals.select(F.lit(file_format).alias("file_format"), "*"))
+        store.commit()
+    return store.read(MANIFEST)
+
 
+def _export_totals(records: DataFrame, items: DataFrame, drawing: Drawing) -> DataFrame:
     figures = union_all(
         records.where("chart_id IS NOT NULL").selectExpr("chart_id", "1 AS n_read"),
         items.selectExpr("chart_id", "octet_length(concat_ws('', value, url)) AS text_bytes"),
-        drawing.values.selectExpr(
-            "chart_id",
-            "n_rows AS n_items",
-            "1 AS n_values",
-            "IF(color IS NULL, n_rows, 0) AS n_others",
-        ),
+        value_counts(items).selectExpr("chart_id", "n_rows AS n_items", "1 AS n_values"),
+        drawing.legend.where("is_other").selectExpr("chart_id", "n_rows AS n_others"),
+        drawing.canvases.select("chart_id", "width"),
     )
-    sums = ["n_read", "n_items", "n_values", "n_others", "text_bytes"]
-    totals = figures.groupBy(*CHART).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in sums])
-    width = Grid(options.square_size, options.per_column).width(F.expr("nullif(n_items, 0)"))
-    manifest = totals.select(F.lit(file_format).alias("file_format"), "*", width.alias("width"))
-    manifest = store.replace(MANIFEST, manifest)
-    store.commit()
-    return manifest
+    names = ["n_read", "n_items", "n_values", "n_others", "text_bytes"]
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+    return figures.groupBy(*CHART).agg(*sums, F.expr("max(width) AS width"))

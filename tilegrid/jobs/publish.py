@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilegrid.jobs.steps import REFUSED_COLORS
 from tilegrid.operators.drawing import draw
-from tilegrid.operators.fragments import chart_fragments, parse_lines
+from tilegrid.operators.fragments import chart_fragments, parse_lines, refused_colors
 from tilegrid.operators.items import CHART, keep_items
 from tilegrid.operators.joins import lookup, sampled_sizes
 from tilegrid.operators.ordering import even_ranges
+from tilegrid.operators.palettes import Palette
 from tilegrid.options import DEFAULT_OPTIONS, ChartOptions
 from tilegrid.sources.documents import read_lines, write_documents
 from tilegrid.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -26,16 +28,18 @@ def publish_charts(
     options: ChartOptions = DEFAULT_OPTIONS,
     n_batches: int = 16,
     stop_after: int | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Write an escaped document for every chart with items that the output does not have yet.
 
     The charts are split into ranges of ids. The documents of a range are written, read back and
     counted, and then committed together with their rows in the ``published`` ledger. A stop loses
     at most the range in progress, whose files no commit lists. With nothing to do, a run writes
-    nothing.
+    nothing. To publish each chart with its own options, use ``maintain_site``.
 
     Args:
         stop_after: End the run after this many batches, for example to fit a time window.
+        catalog: The folder of the catalog in which to find ``options.palette_name``.
 
     Returns:
         The ledger: what each document holds, and the ``run_no`` of the run that published it.
@@ -48,10 +52,12 @@ def publish_charts(
     if LEDGER in store and pending.isEmpty():
         return store.read(LEDGER)
 
+    palette = Palette.named_by(spark, options, catalog)
     for batch in even_ranges(pending, "chart_id", n_batches)[:stop_after]:
         with scratch_scope():
-            fragments = chart_fragments(draw(pending.where(batch), options), escape=True)
-            files = write_documents(store, fragments, append=True)
+            drawing = draw(pending.where(batch), options, palette)
+            store.append(REFUSED_COLORS, refused_colors(drawing))
+            files = write_documents(store, chart_fragments(drawing, escape=True), append=True)
         contents = _count_contents(read_lines(store, files.select("chart_id", "path")))
         store.append(LEDGER, contents.withColumn("run_no", F.lit(run_no)))
         store.notes["run_no"] = run_no

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrid.jobs.stored_rows import CHANGES, current_rows, open_rows
+from tilegrid.jobs.steps import forget_charts, set_aside, write_drawing
+from tilegrid.jobs.stored_rows import CHANGES, current_rows, open_rows, unmerged_changes
 from tilegrid.operators import changes as merging
 from tilegrid.operators.changes import CONTENT, UPDATE, content_difference, winning_changes
 from tilegrid.operators.drawing import draw
-from tilegrid.operators.fragments import chart_fragments, empty_charts, no_data_fragments
-from tilegrid.operators.items import CHART, SQUARE, keep_items
+from tilegrid.operators.fragments import no_data_fragments
+from tilegrid.operators.items import CHART, SQUARE
 from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.palettes import Palette
 from tilegrid.options import ChartOptions
-from tilegrid.sources.documents import DOCUMENTS, write_documents
 from tilegrid.sources.scratch import materialize
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_changes, read_rows, read_table
@@ -42,43 +43,43 @@ def refresh_changed_charts(
     folder: str,
     output: str | None = None,
     options: ChartOptions = REFRESH_OPTIONS,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Merge the row changes into the stored content, and redraw only the charts that they alter.
 
-    A new ``output`` starts from the chart rows. See :func:`refresh` for the result.
+    A new ``output`` starts from the chart rows. See :func:`refresh` for the result. To keep each
+    chart's own options, use ``maintain_site``.
     """
     store = open_rows(read_rows(spark, folder, "url"), output)
-    return refresh(store, read_changes(spark, folder), options)
+    return refresh(store, read_changes(spark, folder), options, catalog)
 
 
-def refresh(store: Store, changes: DataFrame, options: ChartOptions = REFRESH_OPTIONS) -> DataFrame:
+def refresh(
+    store: Store,
+    changes: DataFrame,
+    options: ChartOptions = REFRESH_OPTIONS,
+    catalog: str | None = None,
+) -> DataFrame:
     """Merge changes into a store's content, and replace the ``documents`` of the altered charts.
 
-    Both take effect in one commit. Changes that are merged already, or outdated, alter nothing.
+    Both take effect in one commit. Changes that are merged already, or outdated, alter nothing. Of
+    several rows on one square the bytewise first is drawn, and the others go to the ``quarantine``.
 
     Returns:
         Per chart, its rows before and after, those added and removed, and its ``outcome``:
         ``kept``, ``created``, ``emptied`` or ``redrawn``.
     """
-    news = materialize(_unmerged(store, changes))
+    news = materialize(unmerged_changes(store, changes))
     replaced = current_rows(store, only=news.select(*SQUARE))
     difference = content_difference(replaced, news.where(merging.is_live()))
     report = materialize(_report(current_rows(store), changes.where("id > 0"), difference))
     if not news.isEmpty():
         CHANGES.update(store, news)
-        _redraw(store, report.where("outcome <> 'kept'").select(*CHART), options)
+        _redraw(store, report, options, Palette.named_by(store.spark, options, catalog))
         store.commit()
     return report
 
 
-def _unmerged(store: Store, changes: DataFrame) -> DataFrame:
-    """The changes that are later than all others to their square, stored ones included."""
-    if CHANGES.name not in store:
-        return winning_changes(changes)
-    known = store.read(CHANGES.name)
-    return lookup(winning_changes(union_all(known, changes)), known, ["change_id"], "anti")
-
-
 def _report(before: DataFrame, changes: DataFrame, difference: DataFrame) -> DataFrame:
     figures = union_all(
         key_sizes(before, CHART).toDF("chart_id", "n_before"), changes.select(*CHART), difference
@@ -98,14 +99,14 @@ def _report(before: DataFrame, changes: DataFrame, difference: DataFrame) -> Dat
     )
 
 
-def _redraw(store: Store, charts: DataFrame, options: ChartOptions) -> None:
-    content = current_rows(store, only=charts)
-    drawing = draw(materialize(keep_items(content.select(*CONTENT))), options)
-    message = F.lit(options.no_data_message)
-    fragments = union_all(
-        chart_fragments(drawing, options.escape),
-        no_data_fragments(empty_charts(charts, drawing.canvases), message),
-    )
-    if DOCUMENTS in store:
-        store.replace(DOCUMENTS, lookup(store.read(DOCUMENTS), charts, CHART, "anti"))
-    write_documents(store, fragments, append=True)
+def _redraw(store: Store, report: DataFrame, options: ChartOptions, palette: Palette) -> None:
+    altered = report.where("outcome <> 'kept'").select(*CHART)
+    content = materialize(current_rows(store, only=altered).select(*CONTENT))
+    shown = F.expr("min(struct(value, url)) AS shown")
+    clashes = content.groupBy(*SQUARE).agg(shown, F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    reason = F.expr("IF(struct(value, url) <> shown, 'repeated_id', NULL) AS reason")
+    screened = lookup(content, clashes, SQUARE, sizes=clashes).select(*CONTENT, reason)
+    forget_charts(store, altered)
+    drawing = draw(set_aside(store, screened, append=True), options, palette)
+    emptied = no_data_fragments(report.where("outcome = 'emptied'"), F.lit(options.no_data_message))
+    write_drawing(store, drawing, options.escape, emptied, append=True)

@@ -4,15 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tilegrid.operators.drawing import Drawing
+from tilegrid.operators.fragments import chart_fragments, refused_colors
+from tilegrid.operators.items import CHART
+from tilegrid.operators.joins import salted_lookup, union_all
+from tilegrid.sources.documents import DOCUMENTS, write_documents
 from tilegrid.sources.scratch import materialize
 from tilegrid.sources.store import Store
 
 MANIFEST = "manifest"
 QUARANTINE = "quarantine"
+REFUSED_COLORS = "refused_colors"
 
 
-def set_aside(store: Store, screened: DataFrame) -> DataFrame:
+def set_aside(store: Store, screened: DataFrame, append: bool = False) -> DataFrame:
     """Put the screened rows that have a ``reason`` in the store's quarantine; return the rest."""
     screened = materialize(screened)
-    store.meanwhile(store.replace, QUARANTINE, screened.where("reason IS NOT NULL"))
+    write = store.append if append else store.replace
+    store.meanwhile(write, QUARANTINE, screened.where("reason IS NOT NULL"))
     return screened.where("reason IS NULL").drop("reason")
+
+
+def write_drawing(
+    store: Store, drawing: Drawing, escape: bool, *messages: DataFrame, append: bool = False
+) -> None:
+    """Start writing the ``documents`` of a drawing and of some no-data fragments.
+
+    The legend entries whose color was unsafe, and that are therefore black, go to
+    ``refused_colors``.
+    """
+    fragments = union_all(chart_fragments(drawing, escape), *messages)
+    store.meanwhile(lambda: write_documents(store, fragments, drawing.keys, append=append))
+    write = store.append if append else store.replace
+    store.meanwhile(write, REFUSED_COLORS, refused_colors(drawing, escape))
+
+
+def forget_charts(store: Store, charts: DataFrame) -> None:
+    """Take some charts out of all that a store says about its documents, to redraw them."""
+    for name in (DOCUMENTS, MANIFEST, QUARANTINE, REFUSED_COLORS):
+        if name in store:
+            others = salted_lookup(store.read(name), charts, CHART, "anti")
+            store.meanwhile(store.replace, name, others)
+    store.wait()

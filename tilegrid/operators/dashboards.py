@@ -32,7 +32,7 @@ def dashboard_fragments(charts: DataFrame, fragments: DataFrame) -> DataFrame:
     """Wrap each chart's fragments in a panel and the panels in a page, and cut that into parts.
 
     Args:
-        charts: The settings of the charts to show, with their totals and ``status``.
+        charts: The settings of the charts to show, with ``n_items``, ``status`` and ``last_part``.
         fragments: The fragments of those whose status is ``rendered``.
     """
     heading = fill(PANEL_OPEN, chart_id="chart_id", title=escape_text("chart_name", one_line=True))
@@ -61,11 +61,10 @@ def dashboard_fragments(charts: DataFrame, fragments: DataFrame) -> DataFrame:
 def _first_parts(charts: DataFrame) -> DataFrame:
     """The part of its page in which each chart begins.
 
-    Small charts share a part until it is full. A chart in several parts reserves as many, in
-    decimal arithmetic because stray ids can make that more than 64 bits hold.
+    Small charts share a part until it is full. A chart in several parts reserves as many.
     """
-    size = drawing.IDS_PER_PART
-    room = F.expr(f"IF(last_part > 0, (last_part + 1) * {size}BD, n_items + 1)")
+    size = drawing.ITEMS_PER_PART
+    room = F.expr(f"IF(last_part > 0, (last_part + 1L) * {size}, n_items + 1)")
     placed = with_running_totals(charts.withColumn("room", room), {"end": "room"}, CHART, DASHBOARD)
     first_part = div(F.col("end") - F.col("room"), size)
     return placed.select(*CHART, *DASHBOARD, first_part.alias("first_part"))

@@ -4,62 +4,53 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.functions.geometry import Grid, block_of
+from tilegrid.functions.geometry import Grid, block_of, div
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup
-from tilegrid.operators.legends import VALUE_COLUMNS, legend_entries, paint_values
-from tilegrid.operators.ordering import rereadable
-from tilegrid.operators.palettes import Palette
-from tilegrid.operators.ranking import bucket_others, rank_by_mode, value_stats, with_color
+from tilegrid.operators.joins import key_sizes, lookup, salted_lookup
+from tilegrid.operators.legends import ENTRY_COLUMNS, legend_entries, stats_with_totals, with_styles
+from tilegrid.operators.ordering import rereadable, with_running_totals
+from tilegrid.operators.palettes import Palette, longest_palette
+from tilegrid.operators.ranking import bucket_others, rank_by_mode, value_stats
 from tilegrid.options import ChartOptions
 from tilegrid.sources.scratch import materialize
 
-# A chart with more items than this is stored in parts of this many ids, about 10 MB each.
-IDS_PER_PART = 50_000
+# A document is stored in parts of about this many items, some 10 MB each, and never twice as many.
+ITEMS_PER_PART = 50_000
+
+_TILE_STYLE = ("rank_mode", "square_size", "per_column", "others_label", "others_color")
 
 
 @dataclass(frozen=True)
 class Drawing:
-    """Everything that the documents of some charts show, as tables.
+    """Everything that the documents of some charts show, as tables with their charts' sizes.
 
     Attributes:
-        values: The color of every value, as from :func:`~tilegrid.operators.legends.paint_values`.
-        canvases: One row per document, with ``width`` and ``height``.
+        canvases: One row per document, with ``n_items``, ``width``, ``height`` and ``last_part``.
         legend: Its entries, as from :func:`~tilegrid.operators.legends.legend_entries`.
         tiles: One row per item, with its ``label``, ``color``, ``fill``, ``is_other``, the ``rank``
-            of its legend entry, and the ``cell`` of the grid on which it lies.
+            of its legend entry, the ``cell`` of the grid and the ``part`` of the document.
         keys: The columns that tell the documents apart.
-
-    All tables also carry the chart's sizes and the ``last_part`` of its document.
     """
 
-    values: DataFrame
     canvases: DataFrame
     legend: DataFrame
     tiles: DataFrame
     keys: tuple[str, ...] = CHART
 
+    @property
+    def values(self) -> DataFrame:
+        """The ``rank`` and ``color`` of all values. Drawing ranks only those that get a slot."""
+        return rank_by_mode(rereadable(value_stats(self.tiles, [*CHART, "rank_mode", "color"])))
+
     def placed_tiles(self) -> DataFrame:
         """The tiles with their ``x``, ``y`` and ``tick``."""
         grid = Grid.per_chart()
         return self.tiles.withColumns(grid.corner("cell") | {"tick": grid.tick("id")})
 
 
-def chart_totals(items: DataFrame) -> DataFrame:
-    """``n_items`` and the ``last_part`` of the document of each chart that has items."""
-    totals = items.groupBy(*CHART).agg(F.expr("count(*) AS n_items"), F.expr("max(id) AS id"))
-    last_part = F.when(F.col("n_items") > IDS_PER_PART, block_of("id", IDS_PER_PART)).otherwise(0)
-    return totals.select(*CHART, "n_items", last_part.alias("last_part"))
-
-
-def tile_part() -> Column:
-    """The part of its document that holds a tile. Ids are unique, which bounds a part's size."""
-    return F.least(block_of("id", IDS_PER_PART), "last_part")
-
-
 def draw(items: DataFrame, options: ChartOptions, palette: Palette | None = None) -> Drawing:
     """Draw every chart of ``items`` with the same options.
 
@@ -67,37 +58,63 @@ def draw(items: DataFrame, options: ChartOptions, palette: Palette | None = None
         palette: The palette of the options, if it has been looked up in a catalog.
     """
     palette = palette or Palette.named_by(items.sparkSession, options)
-    stats = rereadable(lookup(value_stats(items), chart_totals(items), CHART))
-    ranked = rank_by_mode(stats.withColumn("rank_mode", F.lit(options.mode))).drop("rank_mode")
     style = {
-        "square_size": options.square_size,
-        "per_column": options.per_column,
-        "others_label": options.others_label,
-        "others_color": palette.others_color,
-        "n_slots": palette.n_slots,
+        "rank_mode": F.lit(options.mode),
+        "square_size": F.lit(options.square_size),
+        "per_column": F.lit(options.per_column),
+        "others_label": F.lit(options.others_label),
+        "others_color": F.lit(palette.others_color),
     }
-    values = materialize(with_color(ranked, palette.slots))
-    return _assemble(items, values.withColumns({name: F.lit(style[name]) for name in style}))
+    stats = stats_with_totals(items).withColumns(style | {"n_slots": F.lit(palette.n_slots)})
+    legend = materialize(legend_entries(stats, palette.slots, palette.n_slots))
+    return _assemble(items, legend, items.withColumns(style))
 
 
 def draw_styled(items: DataFrame, styles: DataFrame, slots: DataFrame) -> Drawing:
     """Draw each chart of ``styles`` in its own way.
 
     Args:
-        styles: One row per chart, with its style columns and its :func:`chart_totals`.
+        styles: One row per chart, with its style columns.
         slots: The palettes that the styles refer to.
     """
-    return _assemble(items, materialize(paint_values(items, styles, slots)))
+    legend = materialize(legend_entries(with_styles(items, styles), slots, longest_palette(styles)))
+    charts = legend.where("is_other").selectExpr(*CHART, *_TILE_STYLE, "n_items AS n_rows")
+    return _assemble(items, legend, lookup(items, charts.drop("n_rows"), CHART, "inner", charts))
 
 
-def _assemble(items: DataFrame, values: DataFrame) -> Drawing:
-    """A chart's style travels on its values, so a single join brings the items all they need."""
-    grid = Grid.per_chart()
-    canvases = values.where("rank = 1").drop(*VALUE_COLUMNS)
-    canvases = canvases.withColumns({"width": grid.width("n_items"), "height": grid.height()})
-    entries = values.drop("n_rows").withColumn("rank", F.expr("IF(color IS NULL, NULL, rank)"))
-    tiles = lookup(items, entries, ["chart_id", "value"], "inner", sizes=values)
+def _assemble(items: DataFrame, legend: DataFrame, styled_items: DataFrame) -> Drawing:
+    """Items are joined only to the colored values, at most a palette's worth for each chart."""
+    colored = legend.where("NOT is_other").selectExpr(*CHART, "label AS value", "rank", "color")
+    tiles = salted_lookup(styled_items, colored, [*CHART, "value"], like=items)
     tiles = bucket_others(tiles, F.isnull("color"), "others_label").withColumns(
         {"fill": F.coalesce("color", "others_color"), "cell": F.col("id")}
     )
-    return Drawing(values, canvases, legend_entries(values), tiles)
+    legend, tiles = _cut_into_parts(items, legend, tiles)
+    grid = Grid.per_chart()
+    canvases = legend.where("is_other").drop(*ENTRY_COLUMNS)
+    canvases = canvases.withColumns({"width": grid.width("n_items"), "height": grid.height()})
+    return Drawing(canvases, legend, tiles)
+
+
+def _cut_into_parts(
+    items: DataFrame, legend: DataFrame, tiles: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``last_part`` to the legend and ``part`` to the tiles.
+
+    Items are counted by blocks of ids, and a block goes to the part that the items before it have
+    reached. Gaps in the ids therefore add no parts.
+    """
+    large = legend.where(F.col("n_items") > ITEMS_PER_PART)
+    if large.isEmpty():
+        return legend.withColumn("last_part", F.lit(0)), tiles.withColumn("part", F.lit(0))
+    block, place = {"block": block_of("id", ITEMS_PER_PART)}, ["chart_id", "block"]
+    blocks = key_sizes(items.withColumns(block), place)
+    blocks = materialize(salted_lookup(blocks, large, CHART, "semi", like=items))
+    parts = with_running_totals(blocks, {"end": "n_rows"}, ["block"], CHART)
+    part = div(F.col("end") - F.col("n_rows"), ITEMS_PER_PART).alias("part")
+    parts = materialize(parts.select(*place, part).where("part > 0"))
+    last_parts = parts.groupBy(*CHART).agg(F.max("part").alias("last_part"))
+    return (
+        lookup(legend, last_parts, CHART).fillna({"last_part": 0}),
+        lookup(tiles.withColumns(block), parts, place).drop("block").fillna({"part": 0}),
+    )

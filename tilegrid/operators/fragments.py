@@ -17,7 +17,7 @@ from tilegrid.functions import markup as html
 from tilegrid.functions.colors import is_safe_color
 from tilegrid.functions.geometry import TICK_Y, Grid
 from tilegrid.functions.text import ColumnOrName, blank_to_null, null_to_blank, to_column
-from tilegrid.operators.drawing import Drawing, tile_part
+from tilegrid.operators.drawing import Drawing
 from tilegrid.operators.items import CHART
 from tilegrid.operators.joins import lookup, union_all
 from tilegrid.options import DEFAULT_CHART_ID, DEFAULT_OTHERS_COLOR, ChartOptions
@@ -79,19 +79,9 @@ def has_link(escape: bool) -> Column:
     return html.is_safe_link("url") if escape else F.isnotnull("url")
 
 
-def tile_markup(grid: Grid, escape: bool, cell: str = "id", one_line: bool = False) -> Column:
+def tile_markup(grid: Grid, escape: bool) -> Column:
     """A square with its link. The tooltip shows the real value, also for the others."""
-    linked = has_link(escape)
-    return html.fill(
-        html.TILE,
-        title=_text("value", escape, one_line),
-        link_open=F.when(linked, html.fill(html.LINK_OPEN, url=_text("url", escape, one_line))),
-        x=grid.x_text(cell),
-        y=grid.y(cell),
-        size=grid.square_size,
-        css_class=css_class(escape),
-        link_close=F.when(linked, html.LINK_CLOSE),
-    )
+    return html.tile(_tile_fields(grid, escape, "id", one_line=False))
 
 
 def legend_markup(escape: bool) -> Column:
@@ -100,8 +90,14 @@ def legend_markup(escape: bool) -> Column:
     return html.fill(html.LEGEND_ENTRY, size="square_size", color=_color(escape), caption=caption)
 
 
-def chart_fragments(drawing: Drawing, escape: bool = True) -> DataFrame:
-    """Every piece of a drawing's ``markup``, with its document's keys, ``part`` and sort keys."""
+def chart_fragments(drawing: Drawing, escape: bool = True, substitute: bool = True) -> DataFrame:
+    """Every piece of a drawing's ``markup``, with its document's keys, ``part`` and sort keys.
+
+    Squares await :func:`~tilegrid.functions.markup.finish_tiles`, which the writers apply.
+
+    Args:
+        substitute: Whether a style rule's color replaces the color placeholder in its label too.
+    """
     grid = Grid.per_chart()
     opening = html.fill(html.CANVAS_OPEN, width="width", height="height")
     frame = F.array(
@@ -111,23 +107,32 @@ def chart_fragments(drawing: Drawing, escape: bool = True) -> DataFrame:
         _fragment(Section.LEGEND_OPEN, F.lit(html.LEGEND_OPEN), "last_part"),
         _fragment(Section.LEGEND_CLOSE, F.lit(html.LEGEND_CLOSE), "last_part"),
     )
+    style_rule = html.substituted_style_rule if substitute and not escape else html.style_rule
     entry = F.array(
-        _fragment(Section.STYLE, html.style_rule(css_class(escape), _color(escape)), 0, "position"),
+        _fragment(Section.STYLE, style_rule(css_class(escape), _color(escape)), 0, "position"),
         _fragment(Section.LEGEND, legend_markup(escape), "last_part", "position"),
     )
     tick = html.fill(html.TICK, x=grid.x_text("cell"), y=TICK_Y, number=grid.tick("id"))
-    tile = tile_markup(grid, escape, "cell", one_line=True)
-    tile_or_tick = F.when(F.col("sub") == 0, tile).otherwise(tick)
+    tick = F.when(F.col("sub") == 1, tick)
+    tile = F.when(F.col("sub") == 0, _tile_fields(grid, escape, "cell", one_line=True))
     subs = F.when(grid.has_tick("id"), F.expr("array(0, 1)")).otherwise(F.expr("array(0)"))
     return union_all(
         drawing.canvases.select(*drawing.keys, F.inline(frame)),
         drawing.legend.select(*drawing.keys, F.inline(entry)),
         drawing.tiles.withColumn("sub", F.explode(subs)).select(
-            *drawing.keys, *fragment_fields(Section.TILE, tile_or_tick, tile_part(), "id", "sub")
+            *drawing.keys,
+            *fragment_fields(Section.TILE, tick, "part", "id", "sub"),
+            tile.alias("tile"),
         ),
     )
 
 
+def refused_colors(drawing: Drawing, escape: bool = True) -> DataFrame:
+    """The legend entries that are drawn in black because their ``color`` is not safe to print."""
+    refused = drawing.legend.where(F.lit(escape) & ~is_safe_color(F.trim("color")))
+    return refused.select(*drawing.keys, "position", "label", "color")
+
+
 def empty_charts(charts: DataFrame, rows: DataFrame) -> DataFrame:
     """The charts that have no rows."""
     return lookup(charts, rows.select(*CHART).distinct(), CHART, "anti")
@@ -151,19 +156,13 @@ def single_chart_fragments(
 def join_fragments(fragments: DataFrame, keys: Sequence[str] = CHART) -> DataFrame:
     """Each document as one ``html`` string with a fragment per line, and its ``n_items``.
 
-    Parts are sorted and joined in parallel, and only then put end to end. A string cannot exceed
-    2 GB, so use :func:`~tilegrid.sources.documents.write_documents` for millions of tiles.
+    One task builds a document's string, which cannot exceed 2 GB. For charts with millions of tiles
+    use :func:`~tilegrid.sources.documents.write_documents`.
     """
-    lines = "listagg(markup, '\\n') WITHIN GROUP (ORDER BY {})"
-    return (
-        fragments.groupBy(*keys, "part")
-        .agg(
-            F.expr(f"count_if(section = {Section.TILE:d} AND sub = 0) AS n_items"),
-            F.expr(lines.format(", ".join(FRAGMENT_ORDER))).alias("markup"),
-        )
-        .groupBy(*keys)
-        .agg(F.expr("sum(n_items) AS n_items"), F.expr(lines.format("part")).alias("html"))
-    )
+    lines = f"listagg(markup, '\\n') WITHIN GROUP (ORDER BY {', '.join(FRAGMENT_ORDER)}) AS html"
+    n_items = f"count_if(section = {Section.TILE:d} AND sub = 0) AS n_items"
+    documents = html.finish_tiles(fragments.repartition(*keys)).groupBy(*keys)
+    return documents.agg(F.expr(n_items), F.expr(lines))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -195,13 +194,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _tile_fields(grid: Grid, escape: bool, cell: str, one_line: bool) -> Column:
+    return F.struct(
+        _text("value", escape, one_line).alias("title"),
+        F.when(has_link(escape), _text("url", escape, one_line)).alias("url"),
+        grid.x_text(cell).alias("x"),
+        grid.y(cell).alias("y"),
+        grid.square_size.alias("size"),
+        css_class(escape).alias("css_class"),
+    )
+
+
 def _text(column: str, escape: bool, one_line: bool) -> Column:
     return html.escape_text(column, one_line) if escape else F.col(column)
 
 
 def _color(escape: bool) -> Column:
-    color = F.col("color")
-    return F.when(is_safe_color(color), color).otherwise(DEFAULT_OTHERS_COLOR) if escape else color
+    if not escape:
+        return F.col("color")
+    return F.when(is_safe_color(F.trim("color")), F.trim("color")).otherwise(DEFAULT_OTHERS_COLOR)
 
 
 def _fragment(

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup, union_all
+from tilegrid.operators.joins import lookup, salted_lookup, union_all
 from tilegrid.operators.ordering import rereadable, top_per_group
 from tilegrid.operators.ranking import (
     frequency_order,
+    mode_order,
     rank_by_mode,
     top_values,
     value_counts,
@@ -19,56 +27,72 @@ from tilegrid.operators.ranking import (
 from tilegrid.options import DEFAULT_OTHERS_LABEL
 from tilegrid.sources.scratch import materialize
 
-# The columns of a painted value that are its own. Any others describe its chart.
-VALUE_COLUMNS = ("value", "n_rows", "first_id", "rank", "color")
+# The columns of a legend entry that are its own. Any others describe its chart.
+ENTRY_COLUMNS = ("position", "label", "color", "is_other", "rank", "n_rows")
+
+_ROWS_PER_BATCH = 10_000
+
 
+def paint_values(rows: DataFrame, styles: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``rank`` and ``color`` of every value of the charts in ``styles``.
 
-def paint_values(
-    rows: DataFrame, styles: DataFrame, slots: DataFrame, unique_ids: bool = True
-) -> DataFrame:
-    """The value-to-color map of every chart in ``styles``.
+    Values with the same smallest id share a rank if that is what their chart ranks by.
 
     Args:
         styles: One row per chart, with its ``rank_mode`` and the key of its palette in ``slots``.
-        unique_ids: Whether ``rows`` are items.
-
-    Returns:
-        One row per value: ``n_rows``, ``first_id``, ``rank``, ``color`` and the chart's style.
     """
-    stats = rereadable(lookup(value_stats(rows), styles, CHART, "inner"))
-    return with_color(rank_by_mode(stats, unique_ids), slots)
+    stats = rereadable(salted_lookup(value_stats(rows), styles, CHART, "inner", like=rows))
+    return with_color(rank_by_mode(stats, unique_ids=False), slots)
+
 
+def stats_with_totals(rows: DataFrame) -> DataFrame:
+    """As :func:`counts_with_totals`, with the smallest id as ``first_id``."""
+    return counts_with_totals(rows, F.expr("min(id) AS first_id"))
 
-def legend_entries(values: DataFrame) -> DataFrame:
-    """The colored ones of some painted values, then one entry per chart for the others.
 
-    The others entry follows the palette's last slot, and is there even if nothing falls under it.
-    Each entry has ``position``, ``label``, ``color``, ``is_other``, ``n_rows``, a ``rank`` unless
-    it is the others, and the chart's style.
+def with_styles(rows: DataFrame, styles: DataFrame) -> DataFrame:
+    """The :func:`stats_with_totals` of the charts in ``styles``, each with its chart's style."""
+    return salted_lookup(stats_with_totals(rows), styles, CHART, "inner", like=rows)
+
+
+def legend_entries(stats: DataFrame, slots: DataFrame, max_slots: int) -> DataFrame:
+    """The colored values of each chart, then one entry for the others.
+
+    Only values that can get a slot are ranked, and the others are the total less the colored ones.
+    Their entry follows the palette's last slot, and is there even if nothing falls under it.
+
+    Args:
+        stats: The :func:`stats_with_totals` of some charts, with their style columns.
+        max_slots: The length of the longest palette among them.
+
+    Returns:
+        ``ENTRY_COLUMNS`` and the style. The others have no ``rank``, but the chart's ``n_items``.
     """
-    style = [name for name in values.columns if name not in VALUE_COLUMNS]
-    colored = values.where("color IS NOT NULL").selectExpr(
-        *style,
-        "int(rank) AS position",
-        "value AS label",
-        "color",
-        "false AS is_other",
-        "n_rows",
-        "rank",
-    )
-    others = values.groupBy(*style).agg(
-        F.expr("n_slots + 1 AS position"),
-        F.expr("others_label AS label"),
-        F.expr("true AS is_other"),
-        F.expr("sum(IF(color IS NULL, n_rows, 0)) AS n_rows"),
+    style = stats.drop("value", "is_total", "n_rows", "first_id").columns
+    leaders = top_per_group(stats, max_slots + 1, [~F.col("is_total"), *mode_order()], CHART)
+    leaders = leaders.withColumn("rank", F.col("rank") - 1).where("rank <= n_slots")
+    return (
+        with_color(leaders, slots)
+        .where("is_total OR color IS NOT NULL")
+        .withColumn("is_other", F.expr("explode(IF(is_total, array(true), array(true, false)))"))
+        .withColumns(
+            {
+                "position": F.expr("IF(is_other, n_slots + 1, rank)"),
+                "label": F.expr("IF(is_other, others_label, value)"),
+                "color": F.expr("IF(is_other, others_color, color)"),
+                "rank": F.expr("IF(is_other, NULL, rank)"),
+                "n_rows": F.expr("IF(is_other AND NOT is_total, -n_rows, n_rows)"),
+            }
+        )
+        .groupBy(*style, *ENTRY_COLUMNS[:-1])
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(IF(is_total, n_rows, NULL)) AS n_items"))
     )
-    return union_all(colored, others.withColumn("color", F.col("others_color")))
 
 
-def counts_with_totals(rows: DataFrame) -> DataFrame:
+def counts_with_totals(rows: DataFrame, *more: Column) -> DataFrame:
     """``n_rows`` per chart and value, and once more per chart with ``is_total`` set."""
     return rows.groupingSets([["chart_id", "value"], ["chart_id"]], "chart_id", "value").agg(
-        F.expr("grouping(value) = 1 AS is_total"), F.expr("count(*) AS n_rows")
+        F.expr("grouping(value) = 1 AS is_total"), F.expr("count(*) AS n_rows"), *more
     )
 
 
@@ -96,12 +120,12 @@ def shared_legend(rows: DataFrame, groups: DataFrame, group: str, n_slots: int)
 
     ``groups`` maps ``chart_id`` to the column ``group``. Values with neither slot are left out.
     """
-    counts = materialize(lookup(value_counts(rows), groups, CHART, "inner"))
+    counts = materialize(salted_lookup(value_counts(rows), groups, CHART, "inner", like=rows))
     pooled = counts.groupBy(group, "value").agg(F.expr("sum(n_rows) AS n_rows"))
     shared = top_values(pooled, n_slots, [group], "shared_slot").drop("n_rows")
     return (
         union_all(
-            lookup(counts, shared, [group, "value"], "inner"),
+            salted_lookup(counts, shared, [group, "value"], "inner"),
             top_values(counts, n_slots, name="own_slot"),
         )
         .groupBy(group, "chart_id", "value", "n_rows")
@@ -146,39 +170,13 @@ def legend_history(rows: DataFrame, day: str, n_slots: int) -> DataFrame:
     so_far = Window.partitionBy("chart_id", "value").orderBy(day)
     counts = value_counts(rows, ["chart_id", day])
     totals = counts.withColumn("n_rows", F.sum("n_rows").over(so_far))
-    entry = "struct(-n_rows AS lead, value IS NULL AS is_null, value)"
-    days = (
-        top_values(totals, n_slots, ["chart_id", day])
-        .groupBy("chart_id", day)
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS legend"))
-        .groupBy("chart_id")
-        .agg(F.expr(f"sort_array(collect_list(struct({day} AS day, legend))) AS days"))
-    )
-
-    def advance(history: Column, today: Column) -> Column:
-        touched = today["legend"]
-        untouched = F.filter(
-            F.element_at(history, -1)["legend"],
-            lambda old: ~F.exists(touched, lambda new: new["value"].eqNullSafe(old["value"])),
-        )
-        legend = F.slice(F.sort_array(F.concat(touched, untouched)), 1, n_slots)
-        return F.concat(history, F.array(today.withField("legend", legend)))
-
-    history = F.aggregate(F.expr("slice(days, 2, size(days))"), F.slice("days", 1, 1), advance)
-    was_at = "array_position(transform(before.value, old -> old <=> entry.value), true)"
-    return (
-        days.select("chart_id", F.inline(history))
-        .withColumn("before", F.expr("lag(legend) OVER (PARTITION BY chart_id ORDER BY day)"))
-        .select("chart_id", "day", "before", F.posexplode("legend").alias("index", "entry"))
-        .selectExpr(
-            "chart_id",
-            f"day AS {day}",
-            "index + 1 AS position",
-            "entry.value",
-            "-entry.lead AS n_rows",
-            f"int(nullif({was_at}, 0)) AS previous_position",
-        )
+    leaders = top_values(totals, n_slots, ["chart_id", day], "position").select(
+        "chart_id", F.unix_date(day).alias(day), "position", "value", "n_rows"
     )
+    schema = leaders.withColumn("previous_position", F.lit(None).cast("int")).schema
+    fold = partial(_fold_days, n_slots=n_slots, schema=to_arrow_schema(schema))
+    history = leaders.repartition(*CHART).sortWithinPartitions(*CHART, day).mapInArrow(fold, schema)
+    return history.withColumn(day, F.date_from_unix_date(day))
 
 
 def carry_slots_over(before: DataFrame, after: DataFrame, n_slots: int) -> DataFrame:
@@ -202,3 +200,25 @@ def carry_slots_over(before: DataFrame, after: DataFrame, n_slots: int) -> DataF
     n_ahead = F.expr("count_if(old_slot IS NULL)").over(earlier).cast("int")
     slot = F.coalesce("old_slot", F.get(free, n_ahead))
     return values.withColumn("new_slot", F.when(F.isnotnull("new_rank"), slot))
+
+
+def _fold_days(
+    batches: Iterable[pa.RecordBatch], n_slots: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Turn the sorted daily leaders of some charts into legends, holding only the current one."""
+
+    def entries(leaders: Iterable[tuple]) -> Iterator[tuple]:
+        for chart_id, of_chart in groupby(leaders, itemgetter(0)):
+            legend = {}
+            for day, of_day in groupby(of_chart, itemgetter(1)):
+                before = {value: position for position, value in enumerate(legend, 1)}
+                counts = legend | {value: n_rows for *_, value, n_rows in of_day}
+                ranked = sorted((-n_rows, value is None, value) for value, n_rows in counts.items())
+                legend = {value: counts[value] for *_, value in ranked[:n_slots]}
+                for position, (value, n_rows) in enumerate(legend.items(), 1):
+                    yield chart_id, day, position, value, n_rows, before.get(value)
+
+    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+    rows = entries(row for batch in columns for row in zip(*batch, strict=True))
+    while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*batch, strict=True)], schema=schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilegrid.functions.text import ascii_lower, blank_to_null, list_tokens
-from tilegrid.operators.joins import key_sizes, lookup
+from tilegrid.operators.joins import key_sizes, lookup, union_all
 from tilegrid.operators.ordering import with_position
 from tilegrid.options import DEFAULT_OTHERS_COLOR, ChartOptions
 from tilegrid.sources.catalog import Catalog
@@ -74,6 +74,22 @@ def catalog_slots(colors: DataFrame) -> DataFrame:
     return numbered.selectExpr("color_set_id", "int(slot) AS slot", "color_id", "color")
 
 
+def longest_palette(styles: DataFrame, length: str = "n_slots") -> int:
+    """The most values that any of some charts can color."""
+    return styles.agg(F.max(length)).first()[0] or 0
+
+
+def changed_slots(old_colors: DataFrame, new_colors: DataFrame) -> DataFrame:
+    """The slots of stored sets whose ``old_color`` and ``new_color`` differ."""
+    old = catalog_slots(old_colors).withColumnRenamed("color", "old_color")
+    return (
+        union_all(old, catalog_slots(new_colors))
+        .groupBy(*COLOR_SET, "slot")
+        .agg(F.expr("max(old_color) AS old_color"), F.expr("max(color) AS new_color"))
+        .where("NOT old_color <=> new_color")
+    )
+
+
 def match_stored_sets(palettes: DataFrame, color_sets: DataFrame, colors: DataFrame) -> DataFrame:
     """Add ``stored_set_id``, the first set that holds exactly a row's colors, in their order.
 

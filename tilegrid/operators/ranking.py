@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tilegrid.functions.markup import plain_class
 from tilegrid.functions.text import ColumnOrName, to_column
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import key_sizes, lookup, sampled_sizes
+from tilegrid.operators.joins import key_sizes, lookup, salted_lookup
 from tilegrid.operators.ordering import (
     Order,
     rereadable,
@@ -22,6 +22,7 @@ from tilegrid.operators.ordering import (
     with_dense_rank,
     with_position,
 )
+from tilegrid.operators.palettes import longest_palette
 from tilegrid.options import FIRST
 
 
@@ -55,6 +56,17 @@ def top_values(
     return top_per_group(counts, limit, frequency_order(), by, name)
 
 
+def mode_order() -> Order:
+    """The order of value statistics under the ``rank_mode`` that each row carries."""
+    by_first = F.col("rank_mode") == FIRST
+    return [F.when(by_first, F.col("first_id")).otherwise(-F.col("n_rows")), "value"]
+
+
+def leading_values(stats: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` values of each chart's items in :func:`mode_order`, with their rank."""
+    return top_per_group(stats, limit, mode_order(), CHART)
+
+
 def rank_by_mode(stats: DataFrame, unique_ids: bool = True) -> DataFrame:
     """Add ``rank`` to value statistics, by the ``rank_mode`` that each row carries.
 
@@ -62,11 +74,10 @@ def rank_by_mode(stats: DataFrame, unique_ids: bool = True) -> DataFrame:
         unique_ids: Whether the statistics come from items. If not, values may have the same
             smallest id and then share a rank, which takes an extra join.
     """
-    by_first = F.col("rank_mode") == FIRST
-    lead = F.when(by_first, F.col("first_id")).otherwise(-F.col("n_rows"))
     if unique_ids:
-        return with_position(stats, [lead, "value"], CHART, "rank")
-    return with_dense_rank(stats, [lead, F.when(~by_first, F.col("value"))], CHART)
+        return with_position(stats, mode_order(), CHART, "rank")
+    tiebreak = F.when(F.col("rank_mode") != FIRST, F.col("value"))
+    return with_dense_rank(stats, [mode_order()[0], tiebreak], CHART)
 
 
 def with_color(ranked: DataFrame, slots: DataFrame, how: str = "left") -> DataFrame:
@@ -76,15 +87,14 @@ def with_color(ranked: DataFrame, slots: DataFrame, how: str = "left") -> DataFr
     and has to be in ``ranked`` too. With ``how="inner"``, ranks past the end are dropped.
     """
     palette = slots.withColumnRenamed("slot", "rank")
-    return lookup(ranked, palette, [name for name in palette.columns if name != "color"], how)
+    return salted_lookup(ranked, palette, palette.drop("color").columns, how)
 
 
 def spread_over_rows(
     rows: DataFrame, values: DataFrame, by: Sequence[str] = CHART, how: str = "left"
 ) -> DataFrame:
     """Put the columns of each value on all of its rows, however many they are."""
-    keys = [*by, "value"]
-    return lookup(rows, values, keys, how, sizes=sampled_sizes(rows, keys))
+    return salted_lookup(rows, values, [*by, "value"], how)
 
 
 def with_value_count(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
@@ -106,7 +116,7 @@ def with_frequency_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame
 
 def with_first_rank(rows: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Add ``first_id`` and the value's ``rank`` by it. Equal first ids share a rank."""
-    return spread_over_rows(rows, _ranked_by_first(rows, by), by)
+    return spread_over_rows(rows, with_dense_rank(_first_ids(rows, by), ["first_id"], by), by)
 
 
 def with_top_rank(rows: DataFrame, limit: int, by: Sequence[str] = CHART) -> DataFrame:
@@ -118,8 +128,11 @@ def with_top_rank(rows: DataFrame, limit: int, by: Sequence[str] = CHART) -> Dat
 
 def assign_first(rows: DataFrame, slots: DataFrame, by: Sequence[str] = CHART) -> DataFrame:
     """Give the earliest values a ``rank`` and the ``color`` of that slot, and keep every row."""
-    colored = with_color(_ranked_by_first(rows, by), slots, "inner")
-    colored = colored.selectExpr(*by, "value", "int(rank) AS rank", "color")
+    values, start = _first_ids(rows, by), [*by, "first_id"]
+    limit = longest_palette(slots, "slot")
+    earliest = top_per_group(values.select(start).distinct(), limit, ["first_id"], by)
+    colored = salted_lookup(values, with_color(earliest, slots, "inner"), start, "inner")
+    colored = colored.select(*by, "value", "rank", "color")
     return _only_with_id(spread_over_rows(rows, colored, by), "rank", "color")
 
 
@@ -139,8 +152,8 @@ def bucket_others(rows: DataFrame, is_other: Column, others_label: ColumnOrName)
     return labeled.withColumn("css_class", plain_class("label"))
 
 
-def _ranked_by_first(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return with_dense_rank(rereadable(value_stats(rows, by).drop("n_rows")), ["first_id"], by)
+def _first_ids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rereadable(value_stats(rows, by).drop("n_rows"))
 
 
 def _only_with_id(rows: DataFrame, *columns: str) -> DataFrame:

@@ -96,7 +96,7 @@ def chart_documents(
     )
     items = ordering.with_position(orders.where("chart_id IS NOT NULL"), OLDEST_FIRST, CHART, "id")
     items = materialize(items.selectExpr("chart_id", "id", "value", "string(NULL) AS url"))
-    return join_fragments(chart_fragments(draw(items, options), options.escape))
+    return join_fragments(chart_fragments(draw(items, options), options.escape, substitute=False))
 
 
 def monthly_brand_charts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilegrid.operators import legends
 from tilegrid.operators.changes import counts_around_changes
 from tilegrid.operators.items import keep_items
+from tilegrid.operators.palettes import longest_palette
 from tilegrid.operators.settings import (
     STYLE_COLUMNS,
     chart_settings,
@@ -28,8 +29,9 @@ def legend_entries(spark: SparkSession, folder: str) -> DataFrame:
     slots = palette_slots(settings, colors)
     settings = with_stored_sets(settings, read_table(spark, folder, "color_sets"))
     styles = with_set_lengths(settings.dropna(subset="palette_id"), colors).select(*STYLE_COLUMNS)
-    values = legends.paint_values(keep_items(read_rows(spark, folder)), styles, slots)
-    return legends.legend_entries(values).selectExpr(
+    styles = materialize(styles)
+    stats = legends.with_styles(keep_items(read_rows(spark, folder)), styles)
+    return legends.legend_entries(stats, slots, longest_palette(styles)).selectExpr(
         "chart_id", "position", "label", "color", "is_other", "n_rows AS n_items"
     )
 

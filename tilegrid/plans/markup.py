@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tilegrid.functions.colors import is_safe_color
 from tilegrid.functions.geometry import Grid
-from tilegrid.functions.markup import escape_text, style_rule, substituted_style_rule
+from tilegrid.functions.markup import escape_text, finish_tiles, style_rule, substituted_style_rule
 from tilegrid.functions.text import longer_than, null_to_blank
 from tilegrid.operators import fragments
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.items import keep_items
-from tilegrid.operators.legends import legend_entries, paint_values
+from tilegrid.operators.legends import legend_entries, with_styles
+from tilegrid.operators.palettes import longest_palette
 from tilegrid.operators.ranking import bucket_others, with_top_rank
 from tilegrid.operators.settings import LIST, STYLE_COLUMNS, chart_settings, palette_slots
 from tilegrid.options import (
@@ -34,7 +35,7 @@ def chart_fragments(
 ) -> DataFrame:
     """Each chart's whole document as pieces that sort by ``section``, ``seq`` and ``sub``."""
     drawing = draw(materialize(keep_items(read_rows(spark, folder, "url"))), options)
-    return fragments.chart_fragments(drawing, options.escape).drop("part")
+    return finish_tiles(fragments.chart_fragments(drawing, options.escape)).drop("part")
 
 
 def empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,5 +97,5 @@ def _tiles(spark: SparkSession, folder: str) -> DataFrame:
 def _list_legends(spark: SparkSession, folder: str) -> DataFrame:
     """Each chart's legend if its listed colors go to its commonest values."""
     settings = chart_settings(read_table(spark, folder, "charts"), LIST, FREQUENT)
-    styles = settings.select(*STYLE_COLUMNS)
-    return legend_entries(paint_values(read_rows(spark, folder), styles, palette_slots(settings)))
+    stats = with_styles(read_rows(spark, folder), settings.select(*STYLE_COLUMNS))
+    return legend_entries(stats, palette_slots(settings), longest_palette(settings))

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from tilegrid.functions.text import ascii_lower, list_tokens, longer_than
 from tilegrid.operators import audits, families
 from tilegrid.operators.items import CHART, keep_items
-from tilegrid.operators.joins import key_sizes, lookup, union_all
-from tilegrid.operators.ordering import rereadable
-from tilegrid.operators.palettes import COLOR_SET, catalog_slots, list_slots, match_stored_sets
-from tilegrid.operators.ranking import rank_by_mode, value_stats
+from tilegrid.operators.joins import key_sizes, lookup, salted_lookup, union_all
+from tilegrid.operators.palettes import (
+    COLOR_SET,
+    catalog_slots,
+    list_slots,
+    longest_palette,
+    match_stored_sets,
+)
+from tilegrid.operators.ranking import leading_values, value_stats
 from tilegrid.operators.settings import (
     chart_settings,
     option_problems,
     uses_list,
+    with_set_lengths,
     with_stored_sets,
 )
 from tilegrid.options import DEFAULT_SLOTS, MAX_COLOR_BYTES
@@ -57,8 +63,8 @@ def palette_from_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def palette_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered slots of every stored palette."""
-    slots = catalog_slots(read_table(spark, folder, "colors"))
-    named = lookup(slots, read_table(spark, folder, "color_sets"), COLOR_SET, "inner")
+    color_sets, colors = (read_table(spark, folder, name) for name in ("color_sets", "colors"))
+    named = salted_lookup(catalog_slots(colors), color_sets, COLOR_SET, "inner", like=colors)
     return named.select("color_set_id", "color_set_name", "slot", "color_id", "color")
 
 
@@ -78,9 +84,11 @@ def palette_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The charts and squares that each stored color paints, to find unused sets and slots."""
     settings = _resolved_settings(spark, folder).where(~uses_list() & F.isnotnull("palette_id"))
     users = settings.selectExpr("chart_id", "rank_mode", "palette_id AS color_set_id")
-    stats = lookup(value_stats(keep_items(read_rows(spark, folder))), users, CHART, "inner")
+    rows = read_rows(spark, folder)
+    stats = salted_lookup(value_stats(keep_items(rows)), users, CHART, "inner", like=rows)
+    n_slots = longest_palette(with_set_lengths(settings, read_table(spark, folder, "colors")))
     usage = (
-        rank_by_mode(rereadable(stats))
+        leading_values(stats, n_slots)
         .groupBy("color_set_id", F.col("rank").alias("slot"))
         .agg(F.expr("count(*) AS n_charts"), F.expr("sum(n_rows) AS n_tiles"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilegrid.operators import ranking
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup
+from tilegrid.operators.joins import lookup, salted_lookup
 from tilegrid.operators.legends import paint_values
 from tilegrid.operators.palettes import list_slots
 from tilegrid.operators.settings import chart_settings, palette_slots, with_stored_sets
@@ -49,7 +49,8 @@ def bucket_others(spark: SparkSession, folder: str, n_slots: int = 5) -> DataFra
     counts = ranking.value_counts(rows)
     labels = chart_settings(read_table(spark, folder, "charts")).select("chart_id", "others_label")
     top = ranking.top_values(counts, n_slots).drop("n_rows")
-    values = lookup(lookup(counts, top, ["chart_id", "value"]), labels, CHART, "inner")
+    values = lookup(counts, top, ["chart_id", "value"])
+    values = salted_lookup(values, labels, CHART, "inner", like=rows)
     labeled = ranking.spread_over_rows(rows, values, how="inner")
     is_other = F.expr("rank IS NULL OR id IS NULL")
     return ranking.bucket_others(labeled, is_other, "others_label").select(
@@ -63,7 +64,7 @@ def rank_to_color(spark: SparkSession, folder: str) -> DataFrame:
     slots = palette_slots(settings, read_table(spark, folder, "colors"))
     settings = with_stored_sets(settings, read_table(spark, folder, "color_sets"))
     styles = settings.select("chart_id", "rank_mode", "palette_mode", "palette_id")
-    values = paint_values(read_rows(spark, folder), styles, slots, unique_ids=False)
+    values = paint_values(read_rows(spark, folder), styles, slots)
     return values.select("chart_id", "value", "rank", "color")
 
 
