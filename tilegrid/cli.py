@@ -10,6 +10,7 @@ from dataclasses import fields, replace
 from fractions import Fraction
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,8 @@ from tilegrid.sources.store import Store
 
 RESULT = "result"
 
+Commands = dict[str, Callable[..., DataFrame]]
+
 # How a parameter is given on the command line, by its annotation.
 _FLAGS = {
     "str": {},
@@ -31,22 +34,29 @@ _FLAGS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs and queries by name: every public function of ``(spark, folder)`` to a frame."""
-    found = {}
-    for package in (jobs, streaming, plans):
-        for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if member.__module__ == module.name and _is_command(member):
-                    found[name] = member
-    return found
+def commands() -> Commands:
+    """The jobs and queries on charts, by name."""
+    packages = (jobs, streaming, plans)
+    found = [module for p in packages for module in iter_modules(p.__path__, f"{p.__name__}.")]
+    return commands_in(*[import_module(module.name) for module in found])
+
+
+def commands_in(*modules: ModuleType) -> Commands:
+    """Every public function of ``(spark, folder)`` to a frame that some modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and _is_command(member)
+    }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Commands | None = None) -> None:
     """Run a command and show the start of its result."""
-    parser = _parser()
+    available = available or commands()
+    parser = _parser(available)
     given = vars(parser.parse_args(argv))
-    command = commands()[given.pop("command")]
+    command = available[given.pop("command")]
     parameters = inspect.signature(command).parameters
     if "options" in parameters:
         try:
@@ -84,10 +94,10 @@ def _is_command(function: Callable) -> bool:
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tilegrid", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in available.items():
         description = inspect.getdoc(command)
         parameters = inspect.signature(command).parameters
         subparser = subparsers.add_parser(
