@@ -21,7 +21,7 @@ ODD_DOCS = [
     (901, ""),
     (902, " \t\n"),
     (903, "one"),
-    (904, "Ünï \x00 \U0001f600 çode WORDS"),
+    (904, "Ünï \x00 \U0001f600 çode\u00a0WORDS"),
     (None, "a text without an id, long enough to hold several words"),
     (905, "a row that is there twice over"),
     (905, "a row that is there twice over"),

@@ -44,7 +44,7 @@ def plain_groups(rows):
     return sorted(labeled, key=nulls_last)
 
 
-@given(st.text("abAÉé \t\n\x0b\x1c ", max_size=60))
+@given(st.text("abAÉé \t\n\x0b\x1c\u00a0", max_size=60))
 def test_fingerprints_do_not_depend_on_where_a_text_is_cut(text):
     with patch.multiple(texts, CHUNK_BYTES=3):
         assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)

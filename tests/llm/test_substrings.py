@@ -89,7 +89,7 @@ def test_a_very_long_text_keeps_its_first_copy_and_twins_tie_for_first(spark):
 
 def test_a_character_cut_in_two_is_replaced_in_the_text(spark):
     found = remove_repeats(docs_frame(spark, [(1, "abcdé"), (2, "abcdè!")]), 5)
-    assert rows_of(found, "doc_id", "text") == [(1, "abcdé"), (2, "�!")]
+    assert rows_of(found, "doc_id", "text") == [(1, "abcdé"), (2, "\ufffd!")]
 
 
 def test_no_rows(spark):

@@ -25,7 +25,7 @@ from tilegrid.llm.alignment import MATCH, align
 from tilegrid.llm.arrays import pack_lists, unpack_lists
 from tilegrid.llm.cluster import share, stored
 from tilegrid.llm.texts import DOC_TYPE, chunks, doc_key, from_text, keyed_texts, utf8, word_hashes
-from tilegrid.operators.joins import lookup, sampled_sizes
+from tilegrid.operators.joins import salted_lookup
 
 # Two tables of these fixed sizes are collected and broadcast. Words that share a slot seem more
 # common than they are, and a crowded filter lets more passages through to the join.
@@ -111,7 +111,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         "offset + start AS start, offset + end AS end)"
     )
     return (
-        lookup(places, matches, ["passage"], "inner", sampled_sizes(places, ["passage"]))
+        salted_lookup(places, matches, ["passage"], "inner")
         .groupBy("doc", F.col("item.item_id"))
         .agg(F.max(alignment).alias("best"))
         .select("doc", "item_id", "best.*")
@@ -208,13 +208,13 @@ def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFra
     hits = passages.select("passage", F.inline(F.arrays_zip("hits", "seeds")))
     hits = hits.toDF("passage", "hit", "seed")
     pairs = stored(
-        lookup(hits, seeds, ["seed"], "inner", sampled_sizes(hits, ["seed"]))
+        salted_lookup(hits, seeds, ["seed"], "inner")
         .groupBy("passage", "item")
         .agg(F.expr("greatest(min(hit - reach), 0) AS low"), F.expr("max(hit + reach) AS high"))
         .join(passages.select("passage", "words"), "passage")
         .withColumn("words", F.expr("slice(words, int(low + 1), int(high - low))"))
     )
-    pairs = lookup(pairs, items, ["item"], "inner", sampled_sizes(pairs, ["item"]))
+    pairs = salted_lookup(pairs, items, ["item"], "inner")
     figures = dict.fromkeys(["n_words", "score", "start", "end"], F.lit(None).cast("bigint"))
     schema = pairs.select("passage", "item").withColumns(figures).schema
     return pairs.mapInArrow(_align_pairs, schema)

@@ -27,7 +27,7 @@ from tilegrid.llm.arrays import offsets_of
 from tilegrid.llm.cluster import share, stored
 from tilegrid.llm.suffix_tree import Level, SuffixTree, extensions, token_stream, walk
 from tilegrid.llm.texts import chunks, utf8
-from tilegrid.operators.joins import lookup, sampled_sizes
+from tilegrid.operators.joins import salted_lookup
 
 # What is added to the count of every word, and of the one unknown word, at the root.
 PSEUDO_COUNT = 0.1
@@ -64,7 +64,7 @@ class LanguageModel:
         scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("key"))
         known = (
-            lookup(rare, self.vocabulary, ["key"], "inner", sampled_sizes(rare, ["key"]))
+            salted_lookup(rare, self.vocabulary, ["key"], "inner")
             .groupBy("row")
             .agg(F.count("*"), F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)))
             .toDF("row", "n_rare_known", "rare_bonus")

@@ -24,7 +24,7 @@ from tilegrid.llm.arrays import unpack_lists
 from tilegrid.llm.cluster import stored
 from tilegrid.llm.texts import doc_key, from_text, text_blocks
 from tilegrid.operators.graphs import connected_components, relabel
-from tilegrid.operators.joins import lookup, sampled_sizes
+from tilegrid.operators.joins import lookup, salted_lookup
 
 FINGERPRINTS_PER_BUCKET = 2**14
 FINGERPRINTS_PER_TILE = 2**11
@@ -44,7 +44,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     members = _members(docs, shingle_words, radius)
     smallest = members.groupBy("component").agg(F.min("doc.doc_id").alias("component_id"))
-    labeled = lookup(members, smallest, ["component"], sizes=sampled_sizes(members, ["component"]))
+    labeled = salted_lookup(members, smallest, ["component"])
     return labeled.select("doc.doc_id", "fingerprint", "component_id")
 
 
@@ -91,11 +91,14 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         tiles.toDF("bucket", f"{side}_bits", f"{side}_tile", side) for side in ("left", "right")
     )
     in_reach = F.explode(F.sequence("left_bits", F.col("left_bits") + radius))
+    partners = right.groupBy("bucket", "right_bits").agg(F.expr("collect_list(right_tile) tiles"))
+    # Tiles are spread before they are copied for their partners, as a crowded bucket has many.
     pairs = (
         left.withColumn("right_bits", in_reach)
-        .join(right.drop("right"), ["bucket", "right_bits"])
+        .join(partners, ["bucket", "right_bits"])
+        .repartition("bucket", "left_bits", "left_tile", "right_bits")
+        .withColumn("right_tile", F.explode("tiles"))
         .where("left_bits < right_bits OR left_tile <= right_tile")
-        .repartition("bucket", "right_bits", "right_tile")
         .join(right, ["bucket", "right_bits", "right_tile"])
     )
     compare = partial(_compare_tiles, radius=radius)

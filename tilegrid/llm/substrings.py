@@ -4,7 +4,7 @@ One suffix array over a large corpus would move many times its size. But only su
 in a whole window of ``min_length`` bytes matter, so the array is built in independent shards:
 
 1. Texts are cut into pieces, keyed by an anchor that equal windows share (see ``anchors``). Only
-   the hashes of the pieces are shuffled, and identical pieces are merged into their first.
+   hashes are shuffled. Pieces with equal 64-bit hashes of anchor and content merge into the first.
 2. Pieces that share an anchor with a different piece fetch their bytes. Where too many do, they
    are split into narrower pieces with longer anchors, down to single windows if need be.
 3. Each shard of whole anchor groups gets a suffix array and from it the longest previous factor of
