@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilegrid.jobs.steps import forget_charts, set_aside, write_drawing
 from tilegrid.jobs.stored_rows import CHANGES, current_rows, open_rows, unmerged_changes
 from tilegrid.operators import changes as merging
-from tilegrid.operators.changes import CONTENT, UPDATE, content_difference, winning_changes
+from tilegrid.operators.changes import CONTENT, UPDATE, content_difference
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.fragments import no_data_fragments
 from tilegrid.operators.items import CHART, SQUARE
