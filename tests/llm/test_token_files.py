@@ -17,7 +17,7 @@ from tilegrid.llm import queries, token_files
 from tilegrid.llm.token_files import MANIFEST, Sequences, read_token_files, write_token_files
 from tilegrid.llm.tokenizing import Encoder
 
-TRICKY_PARTS = [*" \t\n\r\x0b\x0c\x1c\u0085 ́'sΣİ7.e", "<|endoftext|>", "the", "'re"]
+TRICKY_PARTS = [*" \t\n\r\x0b\x0c\x1c\u0085\u00a0\u030c'sJΣİ7.,e", "<|endoftext|>", "the", "'re"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -43,6 +43,11 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.
             yield int(keys[start]), batch[start:end]
 
 
+def to_list(strings: pa.Array) -> list:
+    """The same as ``to_pylist``, at a tenth of its cost for short strings."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def unpack_lists(lists: pa.ListArray) -> list[np.ndarray]:
     """Views of the numbers in each list of a column. A null list is empty."""
     values = lists.flatten().to_numpy()

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tilegrid.llm.arrays import expand, offsets_of, run_offsets
+from tilegrid.llm.arrays import expand, offsets_of, run_offsets, to_list
 
 # A longer sentence counts as several, so that text without punctuation looks like any other.
 MAX_SENTENCE_WORDS = 16
@@ -32,7 +32,7 @@ class Sentences:
         lists = pc.utf8_split_whitespace(pa.array(map(_mark_breaks, texts), pa.string()))
         tokens = lists.flatten().dictionary_encode()
         letters = pc.replace_substring_regex(tokens.dictionary, r"\PL+", "").dictionary_encode()
-        self.words: list[str] = letters.dictionary.to_pylist()
+        self.words: list[str] = to_list(letters.dictionary)
         codes = tokens.indices.to_numpy()
         breaks = np.flatnonzero(codes == tokens.dictionary.index(_BREAK).as_py())
         _, places = expand(np.diff(breaks, append=len(codes)))

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tilegrid.llm.arrays import offsets_of
-from tilegrid.llm.texts import WordCache, text_blocks
+from tilegrid.llm.arrays import offsets_of, to_list
+from tilegrid.llm.texts import WordCache
 
 _WORDS_PER_CALL = 256
-# Words with all kinds of white space between them, to see whether a tokenizer takes note of it.
-_PROBE = " It's  42.5%\tof\nthe\x0bcafé\x0c(or\r\nso) !\n\n"
+# Shows whether a tokenizer takes note of white space and case, and joins punctuation to words.
+_PROBE = " It's  42.5%\tOF\nThe\x0bcafé,\x0c(or\r\nso) Then. again!\n\n".encode()
+_PUNCTUATION = b".,!?;:"
 
 
 class Encoder:
     """Encodes whole texts without special tokens, and appends ``end_id`` to each.
 
-    If the tokenizer drops white space, the ids of a text are those of its words. Each distinct word
-    is then encoded only once, which is many times faster.
+    Some tokenizers drop white space, fold case and split off punctuation. With those the ids of a
+    text are the ids of its words, so each distinct word is encoded only once: many times faster.
 
     Args:
         definition: The JSON text of the tokenizer. Its truncation and padding are switched off.
@@ -36,38 +39,75 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.dtype = np.dtype(np.uint16 if largest_id < 2**16 else np.uint32)
+        vocabulary = self._tokenizer.get_vocab()
+        self.dtype = np.dtype(np.uint16 if max(end_id, *vocabulary.values()) < 2**16 else np.uint32)
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._word_ids = WordCache(self._encode_words)
-        probe = _PROBE.encode()
-        self._by_word = self._encode_text(probe) == b"".join(self._encode_words(probe.split()))
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._word_ids = WordCache(self._encode_words, 2**19)
+        self._half_ids = WordCache(self._encode_halves, 2**20)
+        self._by_word = self._encode_by_word([_PROBE]) == self._encode_whole([_PROBE])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts end to end, and how many each text has."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = self._encode_by_word if self._by_word else self._encode_text
-        encoded = [encode(text) + self._end for text in texts]
-        lengths = np.array([len(ids) // self.dtype.itemsize for ids in encoded])
-        return np.frombuffer(b"".join(encoded), self.dtype), lengths
-
-    def _encode_text(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self.dtype).tobytes()
-
-    def _encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(b"".join(self._word_ids(block.split())) for block in text_blocks(text))
+        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        lengths = np.array([len(ids) // self.dtype.itemsize + 1 for ids in encoded])
+        return np.frombuffer(self._end.join([*encoded, b""]), self.dtype), lengths
+
+    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = lists.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(self._word_ids(to_list(words.dictionary)), pa.binary())
+        of_texts = pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices))
+        return pc.binary_join(of_texts, b"").to_pylist()
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        batches = (words[start : start + _WORDS_PER_CALL] for start in starts)
-        return chain.from_iterable(map(self._encode_batch, batches))
-
-    def _encode_batch(self, words: list[bytes]) -> list[bytes]:
+        ids = self._half_ids([half for word in words for half in _halves(word)])
+        return map(bytes.__add__, ids[::2], ids[1::2])
+
+    def _encode_halves(self, words: list[bytes]) -> list[bytes]:
+        ids = dict(_in_calls(self._encode_letters, list(filter(_is_letters, words))))
+        ids.update(_in_calls(self._encode_any, [word for word in words if word not in ids]))
+        return [ids[word] for word in words]
+
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """If the vocabulary marks where words end, they can be encoded as a single text."""
+        [ids] = self._encode_whole([b" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, self.dtype)]) + 1
+        if len(ends) != len(words):
+            return self._encode_any(words)
+        return self._cut(ids, np.diff(ends, prepend=0))
+
+    def _encode_any(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
         lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
+        return self._cut(np.array(encoding.ids, self.dtype).tobytes(), lengths)
+
+    def _cut(self, ids: bytes, lengths: np.ndarray) -> list[bytes]:
         offsets = offsets_of(lengths * self.dtype.itemsize).tolist()
         return [ids[start:end] for start, end in pairwise(offsets)]
+
+
+def _halves(word: bytes) -> tuple[bytes, bytes]:
+    """A word's letters in lower case and the punctuation after them, if that is all it has."""
+    stem = word.rstrip(_PUNCTUATION)
+    return (stem.lower(), word[len(stem) :]) if _is_letters(stem) else (word, b"")
+
+
+def _is_letters(word: bytes) -> bool:
+    return word.isalpha() or word.decode(errors="replace").isalpha()
+
+
+def _in_calls(encode: Callable, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        batch = words[start : start + _WORDS_PER_CALL]
+        yield from zip(batch, encode(batch), strict=True)
