@@ -177,10 +177,11 @@ def _examples(sample: DataFrame, machine: SentenceMachine) -> list[_Example]:
 
 
 def _further_toxic(examples: list[_Example], machine: SentenceMachine) -> list[Sentence]:
-    """The lesser suspects in toxic texts whose margin hardly any clean text reaches."""
-    bar = np.quantile(machine.margins([e.worst[0] for e in examples if not e.label]), 0.99)
-    others = [sentence for e in examples if e.label for sentence in e.worst[1:]]
-    return [others[index] for index in np.flatnonzero(machine.margins(others) > bar)]
+    """The suspects in toxic texts that are nearer to their text's worst than to clean texts."""
+    clean = np.quantile(machine.margins([e.worst[0] for e in examples if not e.label]), 0.99)
+    pairs = [(sentence, e.worst[0]) for e in examples if e.label for sentence in e.worst]
+    own, worst = (machine.margins(list(side)) for side in zip(*pairs, strict=True))
+    return [pairs[index][0] for index in np.flatnonzero(2 * own > clean + worst)]
 
 
 def _disguised(sentences: list[Sentence], machine: SentenceMachine) -> list[Sentence]:
