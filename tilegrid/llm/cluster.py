@@ -17,6 +17,8 @@ _WRITE_SETTINGS = {
     # Once a table is written, nothing needs the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on small chunks anyway, and a batch is held twice: in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -16,17 +16,22 @@ _INTERCEPT_RIDGE = 1e-3
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, by Newton steps in the primal."""
-    signed = _with_intercept(features) * (2.0 * labels[:, None] - 1)
+    signed = _with_intercept(features)
+    signed[labels == 0] *= -1
     ridge = _ridge(features, 1 / cost)
 
+    def margins(coefficients: np.ndarray) -> np.ndarray:
+        return signed @ coefficients.astype(signed.dtype)
+
     def objective(coefficients: np.ndarray) -> float:
-        return ridge @ coefficients**2 + np.square((1 - signed @ coefficients).clip(0)).sum()
+        return ridge @ coefficients**2 + np.square((1 - margins(coefficients)).clip(0)).sum()
 
     best = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ best < 1]
-        step = np.linalg.solve(np.diag(ridge) + support.T @ support, support.sum(axis=0)) - best
-        if np.abs(step).max() < 1e-6:
+        shortfalls = (1 - margins(best)).clip(0)
+        support, downhill = signed[shortfalls > 0], shortfalls @ signed - ridge * best
+        step = np.linalg.solve(np.diag(ridge) + support.T @ support, downhill)
+        if np.abs(step).max() < 1e-4:
             break
         best = min((best + step / 2**halvings for halvings in range(10)), key=objective)
     return best
@@ -54,10 +59,11 @@ def fit_softmax(
 
     Stopping after a fixed number of steps is its regularisation.
     """
-    center = np.average(features, axis=0, weights=weights)
-    spread = max(np.sqrt(np.average(np.square(features - center).sum(axis=1), 0, weights)), 1e-6)
-    design = _with_intercept((features - center) / spread).astype(np.float32)
     shares = (weights / weights.sum()).astype(np.float32)[:, None]
+    design = _with_intercept(features.astype(np.float32, copy=False))
+    scaled = design[:, :-1]
+    scaled -= (center := shares[:, 0] @ scaled)
+    scaled /= (spread := max(np.sqrt(shares[:, 0] @ np.square(scaled).sum(axis=1)), 1e-3))
     targets = np.eye(n_classes, dtype=np.float32)[labels]
     current = ahead = np.zeros((design.shape[1], n_classes), np.float32)
     for step in range(_GRADIENT_STEPS):
@@ -77,7 +83,7 @@ def decision(coefficients: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _with_intercept(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([features, np.ones(len(features))])
+    return np.column_stack([features, np.ones(len(features), features.dtype)])
 
 
 def _ridge(features: np.ndarray, strength: float) -> np.ndarray:

@@ -32,7 +32,7 @@ class Sentences:
         lists = pc.utf8_split_whitespace(pa.array(map(_mark_breaks, texts), pa.string()))
         tokens = lists.flatten().dictionary_encode()
         letters = pc.replace_substring_regex(tokens.dictionary, r"\PL+", "").dictionary_encode()
-        self.words: list[str] = to_list(letters.dictionary)
+        self.words, self._spellings = letters.dictionary, to_list(letters.dictionary)
         codes = tokens.indices.to_numpy()
         breaks = np.flatnonzero(codes == tokens.dictionary.index(_BREAK).as_py())
         _, places = expand(np.diff(breaks, append=len(codes)))
@@ -50,7 +50,7 @@ class Sentences:
     def words_of(self, start: int, end: int) -> list[str]:
         """The distinct words of a range of sentences."""
         members = set(self._members[self._offsets[start] : self._offsets[end]].tolist())
-        return sorted(self.words[member] for member in members if self.words[member])
+        return sorted(filter(None, map(self._spellings.__getitem__, members)))
 
 
 def _mark_breaks(text: bytes) -> str:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.llm.arrays import spans_of_size
+from tilegrid.llm.arrays import spans_of_size, to_list
 
 CHUNK_BYTES = 2**21
 DOC_TYPE = "STRUCT<doc_id: BIGINT, text_key: BIGINT>"
@@ -73,22 +73,30 @@ def word_hashes(text: bytes) -> np.ndarray:
 class WordCache:
     """Remembers a costly function of words. It starts afresh when it is full.
 
+    It is held in Arrow arrays, which take a fifth of the memory of a dictionary. A call passes over
+    all of it, so it should bring the words of a whole chunk.
+
     Args:
         compute: Gives the values of a list of distinct words.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 2**20) -> None:
-        self._compute, self._capacity, self._values = compute, capacity, {}
-
-    def __call__(self, words: list) -> list:
-        if len(self._values) > self._capacity:
-            self._values.clear()
-        if new := list(set(words).difference(self._values)):
-            self._values.update(zip(new, self._compute(new), strict=True))
-        return list(map(self._values.__getitem__, words))
-
-    def __getstate__(self) -> dict:
-        return vars(self) | {"_values": {}}
+    def __init__(self, compute: Callable[[list], pa.Array], capacity: int = 2**20) -> None:
+        self._compute, self._capacity = compute, capacity
+        self._words = self._values = None
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The values of distinct words."""
+        if self._words is None or len(self._words) > self._capacity:
+            self._words, self._values = words, self._compute(to_list(words))
+            return self._values
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_at >= 0), np.full(len(words), -1)
+        places[asked_at[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(to_list(new))])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._values.take(places)
 
 
 def _chunk_spans(texts: pa.Array) -> Iterator[slice]:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tilegrid.llm.arrays import offsets_of, to_list
+from tilegrid.llm.arrays import offsets_of
 from tilegrid.llm.texts import WordCache
 
 _WORDS_PER_CALL = 256
@@ -45,8 +45,8 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._word_ids = WordCache(self._encode_words, 2**19)
-        self._half_ids = WordCache(self._encode_halves, 2**20)
+        self._word_ids = WordCache(self._encode_words)
+        self._half_ids = WordCache(self._encode_halves)
         self._by_word = self._encode_by_word([_PROBE]) == self._encode_whole([_PROBE])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,18 +65,19 @@ class Encoder:
     def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
         lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = lists.flatten().view(pa.binary()).dictionary_encode()
-        ids = pa.array(self._word_ids(to_list(words.dictionary)), pa.binary())
+        ids = self._word_ids(words.dictionary)
         of_texts = pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices))
         return pc.binary_join(of_texts, b"").to_pylist()
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        ids = self._half_ids([half for word in words for half in _halves(word)])
-        return map(bytes.__add__, ids[::2], ids[1::2])
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        halves = pa.array(chain.from_iterable(map(_halves, words)), pa.binary()).dictionary_encode()
+        ids = self._half_ids(halves.dictionary).take(halves.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(range(0, len(ids) + 1, 2), ids), b"")
 
-    def _encode_halves(self, words: list[bytes]) -> list[bytes]:
+    def _encode_halves(self, words: list[bytes]) -> pa.Array:
         ids = dict(_in_calls(self._encode_letters, list(filter(_is_letters, words))))
         ids.update(_in_calls(self._encode_any, [word for word in words if word not in ids]))
-        return [ids[word] for word in words]
+        return pa.array([ids[word] for word in words], pa.binary())
 
     def _encode_letters(self, words: list[bytes]) -> list[bytes]:
         """If the vocabulary marks where words end, they can be encoded as a single text."""

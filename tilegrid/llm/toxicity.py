@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ SUSPECT_WORDS = 5
 MAX_WORD_LETTERS = 64
 
 _CALIBRATION_RIDGE = 0.01
-_SENTENCES_PER_BLOCK = 2048
+_SENTENCES_PER_BLOCK = 512
 
 Sentence = tuple[str, ...]
 
@@ -48,12 +50,17 @@ class SentenceMachine:
     """A kernel expansion over landmarks. A sentence is toxic where its margin is positive."""
 
     def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, intercept: float) -> None:
-        self.landmarks, self.intercept = landmarks, intercept
-        self.word_margins = WordCache(lambda new: landmarks.combine(new, coefficients), 2**19)
+        self.landmarks, self.coefficients, self.intercept = landmarks, coefficients, intercept
+        self._cache = WordCache(lambda new: pa.array(landmarks.combine(new, coefficients)))
+
+    def word_margins(self, sentences: Iterable[Sentence]) -> dict[str, float]:
+        """What each word of some sentences adds to their margins."""
+        words = sorted(set().union(*sentences))
+        return dict(zip(words, self.landmarks.combine(words, self.coefficients), strict=True))
 
     def margins(self, sentences: list[Sentence]) -> np.ndarray:
-        of_words = iter(self.word_margins([word for words in sentences for word in words]))
-        return np.array([sum(islice(of_words, len(words))) for words in sentences]) + self.intercept
+        of_words = self.word_margins(sentences)
+        return np.array([sum(map(of_words.get, words)) for words in sentences]) + self.intercept
 
     def evidence(self, texts: list[bytes]) -> np.ndarray:
         sentences, margins = self._read(texts)
@@ -71,8 +78,7 @@ class SentenceMachine:
 
     def _read(self, texts: list[bytes]) -> tuple[Sentences, np.ndarray]:
         sentences = Sentences(texts)
-        margins = sentences.sums(np.array(self.word_margins(sentences.words))) + self.intercept
-        return sentences, margins
+        return sentences, sentences.sums(self._cache(sentences.words).to_numpy()) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -161,9 +167,8 @@ def _first_guess(sample: DataFrame, n_words: int) -> SentenceMachine:
 
 def _with_likenesses(machine: SentenceMachine, clean: set[Sentence], n_words: int) -> Landmarks:
     """The machine's landmarks, filled up with the words of clean sentences that mislead it most."""
-    words, blame = [word for sentence in sorted(clean) for word in sentence], {}
-    for word, margin in zip(words, machine.word_margins(words), strict=True):
-        blame[word] = blame.get(word, 0) + margin
+    uses = Counter(word for sentence in clean for word in sentence)
+    blame = {word: uses[word] * margin for word, margin in machine.word_margins(clean).items()}
     ranked = [*machine.landmarks.words, *sorted(blame, key=blame.get, reverse=True)]
     return Landmarks(list(dict.fromkeys(ranked))[:n_words])
 
@@ -186,9 +191,9 @@ def _further_toxic(examples: list[_Example], machine: SentenceMachine) -> list[S
 
 def _disguised(sentences: list[Sentence], machine: SentenceMachine) -> list[Sentence]:
     """Each sentence with a letter slipped into its worst word, which is moved to the front."""
-    disguised = []
-    for words in filter(None, sentences):
-        rng, index = random.Random(" ".join(words)), np.argmax(machine.word_margins(list(words)))
+    disguised, of_words = [], machine.word_margins(sentences)
+    for words in sentences:
+        rng, index = random.Random(" ".join(words)), words.index(max(words, key=of_words.get))
         cut = rng.randint(1, max(1, len(words[index]) - 1))
         word = words[index][:cut] + rng.choice(string.ascii_lowercase) + words[index][cut:]
         disguised.append((word, *words[:index], *words[index + 1 :]))
@@ -218,12 +223,15 @@ def _fit_machine(
 
 def _calibrate(examples: list[_Example], machine: SentenceMachine) -> np.ndarray:
     """Platt scaling. A toxic text counts half as it is and half in disguise."""
-    machine.margins([sentence for example in examples for sentence in example.worst])
+    toxic = sorted({sentence for e in examples if e.label for sentence in e.worst} - {()})
+    disguise = dict(zip(toxic, _disguised(toxic, machine), strict=True))
+    sentences = [*disguise.values(), *(sentence for e in examples for sentence in e.worst)]
+    margin = dict(zip(sentences, machine.margins(sentences), strict=True))
     rows = []
     for example in examples:
-        disguised = _disguised(example.worst, machine) if example.label else []
-        for worst in (versions := [example.worst, disguised] if disguised else [example.worst]):
-            evidence = _evidence(machine.margins(worst), example.n_sentences)
+        disguised = [disguise.get(sentence, sentence) for sentence in example.worst]
+        for worst in (versions := [example.worst, disguised] if example.label else [example.worst]):
+            evidence = _evidence(np.array([margin[words] for words in worst]), example.n_sentences)
             rows.append((evidence, example.label, example.weight / len(versions)))
     evidence, labels, weights = map(np.array, zip(*rows, strict=True))
     doubts = 1 / (np.bincount(labels) + 2)
