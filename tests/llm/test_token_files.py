@@ -48,6 +48,14 @@ def test_the_encoder_agrees_with_the_library(encoders, parts):
     assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("token", ["New York", "NASA"])
+def test_added_tokens_that_span_words_or_keep_their_case_are_honored(vocabulary, token):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.add_special_tokens([token])
+    ids, _ = Encoder(tokenizer.to_str(), 2).encode([f"to {token}.".encode()])
+    assert tokenizer.token_to_id(token) in ids
+
+
 def test_sequences_of_many_shards_are_read_at_random_without_copies(spark, vocabulary, output):
     rng = random.Random(0)
     rows = [(i * 7, prose(rng, rng.choice([0, 3, 40, 400]))) for i in range(50)]

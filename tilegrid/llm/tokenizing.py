@@ -47,7 +47,9 @@ class Encoder:
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._word_ids = WordCache(self._encode_words)
         self._half_ids = WordCache(self._encode_halves)
-        self._by_word = self._encode_by_word([_PROBE]) == self._encode_whole([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [_PROBE, *(f"{token} a{token}.".encode() for token in added)]
+        self._by_word = self._encode_by_word(probes) == self._encode_whole(probes)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts end to end, and how many each text has."""
