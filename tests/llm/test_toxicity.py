@@ -89,6 +89,11 @@ def test_no_rows(spark):
     assert scores(spark, blind, ["text", None]).tolist() == [0.5, 0.5]
 
 
+def test_labelled_texts_without_words_teach_nothing(spark):
+    docs, labels = docs_frame(spark, [(0, None), (1, "42!")]), labels_frame(spark, [(0, 0), (1, 1)])
+    assert scores(spark, fit_toxicity_classifier(docs, labels), ["text"]) == pytest.approx([0.5])
+
+
 def test_the_query_predicts_held_out_labels(spark, larger_sample):
     labels = {row[0]: row[2] for row in table_rows(larger_sample, "labels")}
     found = queries.toxicity_scores(spark, larger_sample).collect()

@@ -234,7 +234,7 @@ def _calibrate(examples: list[_Example], machine: SentenceMachine) -> np.ndarray
             evidence = _evidence(np.array([margin[words] for words in worst]), example.n_sentences)
             rows.append((evidence, example.label, example.weight / len(versions)))
     evidence, labels, weights = map(np.array, zip(*rows, strict=True))
-    doubts = 1 / (np.bincount(labels) + 2)
+    doubts = 1 / (np.bincount([example.label for example in examples]) + 2)
     targets = np.where(labels, 1 - doubts[1], doubts[0])
     calibration = fit_logistic(evidence, targets, weights / weights.mean(), _CALIBRATION_RIDGE)
     # A second suspect sentence must never excuse a text; if it seems to, it is left out.
