@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.llm.arrays import unpack_rows
 from tilegrid.llm.cluster import stored
 from tilegrid.llm.texts import utf8
-from tilegrid.operators.ordering import top_per_group
+
+# The draws that can make it into a sample are counted in so many bins, to find where to cut them.
+_N_BINS = 2**13
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, n_classes: int, max_rows: int) -> DataFrame:
@@ -37,15 +39,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, n_classes: int, max_rows
         .agg(F.max("label").alias("label"))
     )
     labels = stored(labels)
-    counts = dict(labels.groupBy("label").count().collect())
-    weights = [max(1.0, counts.get(label, 0) / quota) for label in range(n_classes)]
-    # Thinning a class to about twice its quota bounds what has to be sorted.
-    drawn = (
-        labels.withColumn("weight", F.lit(weights)[F.col("label")])
-        .withColumn("draw", F.pmod(F.xxhash64("doc_id"), 2**40) / 2**40)
-        .where("draw * weight < 2")
-    )
-    chosen = top_per_group(stored(drawn), quota, ["draw", "doc_id"], ["label"])
+    sizes = dict(labels.groupBy("label").count().collect())
+    sizes = np.array([sizes.get(label, 0) for label in range(n_classes)])
+    # The bins cover about twice a class's quota.
+    draw = F.pmod(F.xxhash64("doc_id"), 2**40) / 2**40 * _of_class((sizes / quota / 2).clip(1))
+    drawn = labels.withColumn("bin", F.floor(draw * _N_BINS)).where(F.col("bin") < _N_BINS)
+    histogram = np.zeros((n_classes, _N_BINS), np.int64)
+    for label, bin_number, n_rows in drawn.groupBy("label", "bin").count().collect():
+        histogram[label, bin_number] = n_rows
+    fits = histogram.cumsum(axis=1) <= quota
+    weight = _of_class(sizes / histogram.sum(axis=1, where=fits).clip(1))
+    chosen = drawn.where(F.col("bin") < _of_class(fits.sum(axis=1))).withColumn("weight", weight)
     return stored(
         docs.select("doc_id", utf8().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
@@ -60,3 +64,7 @@ def training_arrays(sample: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     weights = rows["weight"].to_numpy()
     weights = weights * len(weights) / max(weights.sum(), 1)
     return unpack_rows(rows["features"], width), rows["label"].to_numpy(), weights
+
+
+def _of_class(values: np.ndarray) -> Column:
+    return F.get(F.lit(values.tolist()), F.col("label"))
