@@ -115,6 +115,6 @@ def _cut_into_parts(
     parts = materialize(parts.select(*place, part).where("part > 0"))
     last_parts = parts.groupBy(*CHART).agg(F.max("part").alias("last_part"))
     return (
-        lookup(legend, last_parts, CHART).fillna({"last_part": 0}),
+        salted_lookup(legend, last_parts, CHART).fillna({"last_part": 0}),
         lookup(tiles.withColumns(block), parts, place).drop("block").fillna({"part": 0}),
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilegrid.functions.geometry import Grid
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup, union_all
+from tilegrid.operators.joins import salted_lookup, union_all
 from tilegrid.operators.legends import counts_with_totals, frequency_legend
 from tilegrid.operators.ordering import top_per_group
 from tilegrid.options import DEFAULT_SLOTS
@@ -20,7 +20,7 @@ _UNUSED = ("url", "created_at", "loaded_at")
 
 def _latest_per_chart(entries: DataFrame) -> DataFrame:
     latest = entries.groupBy(*CHART).agg(F.expr("max(batch_id) AS batch_id"))
-    return lookup(entries, latest, ["chart_id", "batch_id"], "semi")
+    return salted_lookup(entries, latest, ["chart_id", "batch_id"], "semi")
 
 
 def _smallest_ids(values: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def follow_first_legend(
         values = _smallest_ids(FIRST_IDS.rows_for(store, touched))
         first_ids = values.select("chart_id", "first_id").distinct()
         positions = top_per_group(first_ids, n_slots, ["first_id"], CHART, "position")
-        legend = lookup(values, positions, ["chart_id", "first_id"], "inner")
+        legend = salted_lookup(values, positions, ["chart_id", "first_id"], "inner")
         _publish(store, legend.select("chart_id", "value", "position", "first_id"))
 
     arrivals = rows.where("id > 0").selectExpr("chart_id", "value", "id AS first_id")
