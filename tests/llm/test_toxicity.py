@@ -1,4 +1,6 @@
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -13,7 +15,7 @@ from tests.support import rows_of, table_rows
 from tilegrid.llm import queries
 from tilegrid.llm.sentences import Sentences
 from tilegrid.llm.string_kernel import DECAY, MAX_SKIPPED, Landmarks
-from tilegrid.llm.toxicity import fit_toxicity_classifier
+from tilegrid.llm.toxicity import SentenceMachine, fit_toxicity_classifier
 
 # Made-up insults, and made-up attempts to get them past a filter.
 INSULTS = ["snurglewit", "froblack", "dwimpsy"]
@@ -69,6 +71,30 @@ def test_sentences_are_sets_of_normal_words():
     assert words == [["one", "two"], ["spam"], ["last"], [], ["word"], ["word"]]
 
 
+def test_joined_words_count_whole_and_in_parts_and_long_ones_in_pieces():
+    sentences = Sentences([b"a/eggs/spam", b"x" * 64 + b"end", b"next"])
+    assert sentences.text_offsets.tolist() == [0, 1, 2, 3]
+    words = [sentences.words_of(index, index + 1) for index in range(3)]
+    assert words == [["aeggsspam", "eggs", "spam"], ["end", "x" * 64], ["next"]]
+
+
+def test_a_text_without_spaces_takes_little_memory():
+    text = "".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000)).encode()
+    machine = SentenceMachine(Landmarks(INSULTS), np.ones(len(INSULTS)), 0.0)
+    tracemalloc.start()
+    machine.evidence([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+
+
+def test_insults_are_caught_where_punctuation_stands_for_spaces(spark, classifier):
+    rng = random.Random(3)
+    plain = [f"{prose(rng, 4)} {word} {prose(rng, 4)}" for word in [*INSULTS, "", "", ""]]
+    found = scores(spark, classifier, [text.replace(" ", mark) for text in plain for mark in ",/_"])
+    assert found[:9].min() > 0.5 and found[9:].max() < 0.1
+
+
 def test_disguised_insults_are_caught_and_clean_sentences_pass(spark, classifier):
     rng = random.Random(1)
     toxic = [f"{prose(rng, 4)} {word} {prose(rng, 4)}" for word in INSULTS + DISGUISES]

@@ -12,6 +12,9 @@ from tilegrid.llm.arrays import expand, offsets_of, run_offsets, to_list
 
 # A longer sentence counts as several, so that text without punctuation looks like any other.
 MAX_SENTENCE_WORDS = 16
+# Likewise for a word. The kernel takes about 200 bytes for each letter of the word it works on.
+MAX_WORD_LETTERS = 64
+MIN_PART_LETTERS = 3
 
 _BREAK = "\0"
 _SPELLED_OUT = re.compile(r" \w \w(?: \w)+\b")
@@ -21,7 +24,8 @@ class Sentences:
     """The sentences of some texts, each as the set of its words. Every text has at least one.
 
     A word is what lies between white space, in lower case and with only its letters. Three or more
-    single characters in a row are one word, as in "s p a m".
+    single characters in a row are one word, as in "s p a m". Other characters within a word may
+    either disguise it or stand for spaces, so "eggs/spam" counts both whole and as its parts.
 
     Attributes:
         words: The distinct words.
@@ -31,15 +35,18 @@ class Sentences:
     def __init__(self, texts: list[bytes]) -> None:
         lists = pc.utf8_split_whitespace(pa.array(map(_mark_breaks, texts), pa.string()))
         tokens = lists.flatten().dictionary_encode()
-        letters = pc.replace_substring_regex(tokens.dictionary, r"\PL+", "").dictionary_encode()
+        readings = _readings(tokens.dictionary)
+        letters = readings.flatten().dictionary_encode()
         self.words, self._spellings = letters.dictionary, to_list(letters.dictionary)
         codes = tokens.indices.to_numpy()
-        breaks = np.flatnonzero(codes == tokens.dictionary.index(_BREAK).as_py())
-        _, places = expand(np.diff(breaks, append=len(codes)))
+        of_tokens = pa.ListArray.from_arrays(readings.offsets, letters.indices).take(codes)
+        members, starts = of_tokens.flatten().to_numpy(), of_tokens.offsets.to_numpy()[:-1]
+        breaks = starts[codes == tokens.dictionary.index(_BREAK).as_py()]
+        _, places = expand(np.diff(breaks, append=len(members)))
         sentences = np.cumsum(places % MAX_SENTENCE_WORDS == 0) - 1
         first_tokens = offsets_of(lists.value_lengths().to_numpy())[:-1]
-        self.text_offsets = np.append(sentences[first_tokens], sentences[-1] + 1)
-        pairs = np.sort(sentences << 32 | letters.indices.to_numpy()[codes])
+        self.text_offsets = np.append(sentences[starts[first_tokens]], sentences[-1] + 1)
+        pairs = np.sort(sentences << 32 | members)
         pairs = pairs[run_offsets(pairs)[:-1]]
         self._members, self._offsets = pairs & (2**32 - 1), run_offsets(pairs >> 32)
 
@@ -53,6 +60,24 @@ class Sentences:
         return sorted(filter(None, map(self._spellings.__getitem__, members)))
 
 
+def _readings(tokens: pa.Array) -> pa.ListArray:
+    """The words that each token may stand for. A token without letters is the empty word."""
+    parts = pc.ascii_trim(pc.replace_substring_regex(tokens, r"\PL+", " "), " ")
+    too_long = pc.greater(pc.utf8_length(parts), MAX_WORD_LETTERS)
+    several = pc.or_(too_long, pc.match_substring(parts, " "))
+    spelled = pa.array(map(_whole_and_parts, to_list(parts.filter(several))), pa.string())
+    return pc.split_pattern(pc.replace_with_mask(parts, several, spelled), " ")
+
+
+def _whole_and_parts(parts: str) -> str:
+    own_words = (part for part in parts.split() if len(part) >= MIN_PART_LETTERS)
+    return " ".join(
+        word[start : start + MAX_WORD_LETTERS]
+        for word in dict.fromkeys([parts.replace(" ", ""), *own_words])
+        for start in range(0, len(word), MAX_WORD_LETTERS)
+    )
+
+
 def _mark_breaks(text: bytes) -> str:
     marked = f"\n{text.decode(errors='replace').lower()}"
     for ending in ("\n", ". ", "! ", "? "):

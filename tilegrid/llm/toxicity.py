@@ -38,7 +38,6 @@ from tilegrid.operators.ordering import top_per_group
 # These bound what is collected for fitting from one labelled text. Scoring has no such bounds.
 SUSPECT_SENTENCES = 4
 SUSPECT_WORDS = 5
-MAX_WORD_LETTERS = 64
 
 _CALIBRATION_RIDGE = 0.01
 _SENTENCES_PER_BLOCK = 512
@@ -72,7 +71,7 @@ class SentenceMachine:
         (sentences, margins), found = self._read(texts), []
         for start, end in pairwise(sentences.text_offsets.tolist()):
             worst = start + np.argsort(-margins[start:end], kind="stable")[:SUSPECT_SENTENCES]
-            found.append((end - start, [_short(sentences.words_of(i, i + 1)) for i in worst]))
+            found.append((end - start, [sentences.words_of(i, i + 1) for i in worst]))
         kind = {"n_sentences": pa.int64(), "worst": pa.list_(pa.list_(pa.string()))}
         return pa.array(found, pa.struct(kind))
 
@@ -250,9 +249,5 @@ def _evidence(margins: np.ndarray, n_sentences: int) -> list[float]:
 
 def _distinct_words(texts: list[bytes]) -> pa.Array:
     sentences = Sentences(texts)
-    words = [_short(sentences.words_of(*own)) for own in pairwise(sentences.text_offsets)]
+    words = [sentences.words_of(*own) for own in pairwise(sentences.text_offsets)]
     return pa.array(words, pa.list_(pa.string()))
-
-
-def _short(words: list[str]) -> list[str]:
-    return [word for word in words if len(word) <= MAX_WORD_LETTERS]
