@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCS, docs_frame, prose
 from tests.support import rows_of, table_rows
 from tilegrid.llm import queries
-from tilegrid.llm.domains import DomainClassifier, fit_domain_classifier
+from tilegrid.llm.domains import DomainClassifier, fit_domain_classifier, trigram_features
 from tilegrid.llm.mixing import fit_mixture
 
 DIALECTS = {"north": ["sk", "ri", "yl"], "south": ["ma", "lo", "ne"], "east": ["zu", "qi", "wo"]}
@@ -84,3 +85,10 @@ def test_the_query_gives_the_true_languages_their_weights(spark, sample):
         tokens[languages.pop(row.doc_id)] += row.rate * row.n_tokens
     shares = {language: n_tokens / tokens.total() for language, n_tokens in tokens.items()}
     assert not languages and shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.01)
+
+
+def test_features_do_not_depend_on_where_a_text_is_cut():
+    texts = [prose(random.Random(0), 30).upper().encode()[:size] for size in range(40)]
+    with patch("tilegrid.llm.domains._TRIGRAMS_PER_PASS", 5):
+        in_passes = trigram_features(texts)
+    assert (in_passes == trigram_features(texts)).all()

@@ -17,6 +17,7 @@ from tilegrid.llm.texts import from_text
 FEATURE_BITS = 10
 
 _TEXTS_PER_PRODUCT = 1024
+_TRIGRAMS_PER_PASS = 2**16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -64,7 +65,9 @@ def trigram_features(texts: list[bytes]) -> np.ndarray:
     """The square roots of each text's trigram shares, so that long and short texts compare."""
     counts = np.zeros((len(texts), 2**FEATURE_BITS), np.float32)
     for row, text in enumerate(texts):
-        codes = np.frombuffer(text.lower(), np.uint8).astype(np.uint32)
-        hashes = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * _MULTIPLIER
-        counts[row] = np.bincount(hashes >> (32 - FEATURE_BITS), minlength=2**FEATURE_BITS)
+        for start in range(0, len(text), _TRIGRAMS_PER_PASS):
+            block = text[start : start + _TRIGRAMS_PER_PASS + 2].lower()
+            codes = np.frombuffer(block, np.uint8).astype(np.uint32)
+            hashes = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * _MULTIPLIER
+            counts[row] += np.bincount(hashes >> (32 - FEATURE_BITS), minlength=2**FEATURE_BITS)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))
