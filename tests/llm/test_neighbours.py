@@ -47,6 +47,15 @@ def test_many_blocks_with_copies_and_ties_match_brute_force(spark):
         assert rows_of(found) == brute_force(rows[::7], rows, 5)
 
 
+def test_a_row_repeated_across_stripes_takes_a_rank_for_each_copy(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(60, 3)).tolist()))
+    candidates = rows + rows[:1] * 200
+    frame = vectors_frame(spark, candidates).repartition(6)
+    with patch.multiple(neighbours, ROWS_PER_TILE=16):
+        found = nearest_neighbours(vectors_frame(spark, rows), frame, 5)
+        assert rows_of(found) == brute_force(rows, candidates, 5)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), *[(2, [4.0, 4.0])] * 2, (3, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]

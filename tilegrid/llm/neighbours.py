@@ -62,9 +62,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10) -
         tags = [cell.alias("cell"), F.lit(int(is_query)).alias("is_query")]
         return rows.select(*tags, "width", "vec_id", "embedding")
 
+    # The partition number also separates identical rows, and is the same when a task is retried.
+    own_stripe = _one_of(n_stripes, F.spark_partition_id())
     found = (
         placed(queries, _one_of(n_blocks), _each_of(n_stripes), is_query=True)
-        .unionByName(placed(candidates, _each_of(n_blocks), _one_of(n_stripes), is_query=False))
+        .unionByName(placed(candidates, _each_of(n_blocks), own_stripe, is_query=False))
         .repartition(min(n_blocks * n_stripes, 16 * n_tasks), "cell")
         .sortWithinPartitions("cell", F.desc("is_query"), "width", "vec_id")
         .mapInArrow(partial(_search_cells, k=k), "query_id BIGINT, vec_id BIGINT, distance DOUBLE")
@@ -150,8 +152,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width")
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
+def _one_of(count: int, *salt: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding", *salt), F.lit(count))
 
 
 def _each_of(count: int) -> Column:
