@@ -85,6 +85,16 @@ def test_odd_rows(spark, vocabulary):
     assert sorted(ids for *_, ids in found) == sorted(map(packed, expected))
 
 
+def test_a_row_repeated_very_often_is_spread_over_shards(spark, vocabulary):
+    rows = [*[(None, None)] * 250, (1, "first"), *[(2, "the same row")] * 50, *[(3, "a " * 80)] * 2]
+    store = write_token_files(docs_frame(spark, rows), vocabulary, 2, shard_bytes=100)
+    assert max(rows_of(store.read(MANIFEST), "n_docs")) == (100,)
+    expected = plain_ids(vocabulary, [text for _, text in rows])
+    assert rows_of(read_token_files(store), "start", "doc_id", "ids") == [
+        (sum(map(len, expected[:i])), rows[i][0], packed(ids)) for i, ids in enumerate(expected)
+    ]
+
+
 def test_no_rows(spark, vocabulary):
     assert read_token_files(write_token_files(docs_frame(spark, []), vocabulary, 2)).isEmpty()
 

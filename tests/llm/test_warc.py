@@ -77,6 +77,18 @@ def test_odd_rows(spark, output):
     assert all(targets[target] is None for target in targets.values() if target)
 
 
+def test_a_row_repeated_very_often_is_spread_over_shards(spark):
+    rows = [*[(1, "u", "shared")] * 45, (2, "u", "shared"), *[(3, "u", "own")] * 45, (4, "u", "")]
+    store = write_warc(pages_frame(spark, rows), shard_bytes=5000)
+    assert max(entry.n_records for _, entry in files_of(store)) < 20
+    records = read_warc(store)
+    expected = [*[(1, 2)] * 45, (2, None), *[(3, 3)] * 44, (3, None), (4, None)]
+    assert rows_of(records, "page_id", "refers_to") == expected
+    targets = dict(rows_of(records, "record_id", "refers_to_record"))
+    assert len(targets) == len(rows)
+    assert all(targets[target] is None for target in targets.values() if target)
+
+
 def test_small_payloads_are_stored_again(spark):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     records = read_warc(write_warc(pages_frame(spark, rows), min_revisit_bytes=3))

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.llm.cluster import stored
+from tilegrid.operators.joins import key_sizes, union_all
 from tilegrid.operators.ordering import find_slice, with_running_totals
 
 SHARD_BYTES = 2**25
 
 # Bounds the broadcast of the shards' first keys to a few megabytes. Beyond it, shards grow.
 MAX_SHARDS = 2**17
+MAX_COPIES_PER_RUN = 2**16
+
+_RUN = ["key", "first_copy"]
 
 
 def sort_into_shards(
@@ -23,32 +27,64 @@ def sort_into_shards(
 ) -> DataFrame:
     """Number the ``shard`` of each row by its ``key``, and make each shard one sorted partition.
 
-    Rows with equal keys stay together.
+    Rows that agree in ``key`` and ``then_by`` must be identical. Where such copies outgrow a shard
+    they are cut into runs, each of which is shuffled as a single row. A row's ``first_copy`` is the
+    number of its copies in earlier runs.
 
     Args:
-        sizes: ``key`` and ``n_bytes`` of the rows.
+        sizes: ``key`` and ``n_bytes``, once for each copy.
     """
     if shard_bytes < 1:
         raise ValueError("shard_bytes must be positive")
-    sizes = stored(sizes.groupBy("key").agg(F.sum("n_bytes").alias("n_bytes")))
-    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    step = max(shard_bytes, total // MAX_SHARDS + 1)
-    cuts = stored(
-        with_running_totals(sizes, {"end": "n_bytes"}, ["key"])
+    sizes = stored(key_sizes(sizes, ["key", "n_bytes"]))
+    all_bytes, repeated = F.col("n_bytes") * F.col("n_rows"), F.col("n_rows") > 1
+    total, largest_crowd = sizes.agg(F.sum(all_bytes), F.max(F.when(repeated, all_bytes))).first()
+    step = max(shard_bytes, (total or 0) // MAX_SHARDS + 1)
+    crowded = repeated & (all_bytes > step)
+    fitting = F.expr(f"least(greatest({step} div n_bytes, 1), {MAX_COPIES_PER_RUN})")
+    sizes = sizes.withColumn("per_run", F.when(crowded, fitting).otherwise(F.col("n_rows")))
+    cuts = _cuts(_runs(sizes).withColumn("n_bytes", all_bytes), step)
+    single = rows.withColumn("first_copy", F.lit(0).cast("bigint"))
+    if (largest_crowd or 0) <= step:
+        return _sorted(single, cuts, then_by)
+
+    # Each of these fills a shard, so there are fewer than MAX_SHARDS.
+    crowds = F.broadcast(sizes.where(crowded).drop("n_bytes"))
+    runs = union_all(
+        single.join(crowds, "key", "anti").withColumn("n_rows", F.lit(1)),
+        _runs(rows.join(crowds, "key").distinct()),
+    )
+    copies = F.expr("explode(array_repeat(0, int(n_rows)))")
+    return _sorted(runs, cuts, then_by).withColumn("n_rows", copies).drop("n_rows")
+
+
+def one_task_per_file(manifest: DataFrame) -> DataFrame:
+    """Spread a manifest, which is far smaller than the files that it lists, by its ``path``."""
+    return manifest.repartition(max(1, min(manifest.count(), MAX_SHARDS)), "path")
+
+
+def _runs(keys: DataFrame) -> DataFrame:
+    """Cut ``n_rows`` into runs of at most ``per_run``, each with its ``first_copy``."""
+    runs = keys.withColumn("first_copy", F.expr("explode(sequence(0L, n_rows - 1, per_run))"))
+    return runs.withColumn("n_rows", F.expr("least(per_run, n_rows - first_copy)")).drop("per_run")
+
+
+def _cuts(runs: DataFrame, step: int) -> DataFrame:
+    """One row with the sorted ``keys`` of the runs that begin a new shard."""
+    return stored(
+        with_running_totals(runs, {"end": "n_bytes"}, _RUN)
         .where(f"end - n_bytes >= {step}")
         .groupBy(F.expr(f"(end - n_bytes) div {step}"))
-        .agg(F.min("key").alias("key"))
+        .agg(F.min(F.struct(*_RUN)).alias("key"))
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
     )
+
+
+def _sorted(rows: DataFrame, cuts: DataFrame, then_by: tuple[Column, ...]) -> DataFrame:
     n_cuts = cuts.select(F.size("keys")).first()[0]
     return (
-        find_slice(rows.withColumns({"_key": F.col("key"), "_cuts": cuts.scalar()}), n_cuts)
+        find_slice(rows.withColumns({"_key": F.struct(*_RUN), "_cuts": cuts.scalar()}), n_cuts)
         .withColumnRenamed("_slice", "shard")
         .repartitionById(n_cuts + 1, "shard")
-        .sortWithinPartitions("shard", "key", *then_by)
+        .sortWithinPartitions("shard", *_RUN, *then_by)
     )
-
-
-def one_task_per_file(manifest: DataFrame) -> DataFrame:
-    """Spread a manifest, which is far smaller than the files that it lists, by its ``path``."""
-    return manifest.repartition(max(1, min(manifest.count(), MAX_SHARDS)), "path")

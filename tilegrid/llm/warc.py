@@ -158,17 +158,17 @@ def _write_files(
 
 def _records(rows: Iterable[dict], date: str, min_revisit_bytes: int) -> Iterator[tuple]:
     """The page id and compressed record of each page among sorted pages and notes."""
-    for key, twins in groupby(rows, itemgetter("key")):
-        original, n_copies = None, 0
+    for (key, n_copies), twins in groupby(rows, itemgetter("key", "first_copy")):
+        original = None
         for row in twins:
             if note := row["original"]:
                 original = Capture(**note["key"], url=note["url"])
                 continue
             page = Capture(**key, url=row["url"], copy=n_copies)
+            if n_copies and not original and len(row["payload"]) >= min_revisit_bytes:
+                original = page._replace(copy=0)
             yield page.page_id, page_record(page, row["payload"], original, date)
             n_copies += 1
-            if not original and len(row["payload"]) >= min_revisit_bytes:
-                original = page
 
 
 def _roll(records: Iterable[tuple], file_bytes: int) -> Iterator[tuple]:
