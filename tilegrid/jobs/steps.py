@@ -19,7 +19,11 @@ REFUSED_COLORS = "refused_colors"
 
 def set_aside(store: Store, screened: DataFrame, append: bool = False) -> DataFrame:
     """Put the screened rows that have a ``reason`` in the store's quarantine; return the rest."""
-    screened = materialize(screened)
+    return set_aside_stored(store, materialize(screened), append)
+
+
+def set_aside_stored(store: Store, screened: DataFrame, append: bool = False) -> DataFrame:
+    """As :func:`set_aside`, for rows that are already materialized."""
     write = store.append if append else store.replace
     store.meanwhile(write, QUARANTINE, screened.where("reason IS NOT NULL"))
     return screened.where("reason IS NULL").drop("reason")

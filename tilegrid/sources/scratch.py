@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -47,6 +47,15 @@ def materialize(
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and free the scratch that led up to it."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        frame = build()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The size of the largest source that a frame reads. It is huge if Spark cannot tell."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
