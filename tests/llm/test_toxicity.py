@@ -20,7 +20,7 @@ from tilegrid.llm.toxicity import SentenceMachine, fit_toxicity_classifier
 # Made-up insults, and made-up attempts to get them past a filter.
 INSULTS = ["snurglewit", "froblack", "dwimpsy"]
 DISGUISES = ["snurgxlewit", "frooblack", "d.w.i.m.p.s.y", "f r o b l a c k", "SNURGL3WIT"]
-DISGUISES += ["dw*impsy"]
+DISGUISES += ["dw*impsy", "5nurgl3w17", "fr0bl4ck", "dw1mp$y"]
 WORDS = st.lists(st.text("abé\U0001d4d0", min_size=1, max_size=9), min_size=1, max_size=5)
 
 
@@ -78,6 +78,12 @@ def test_joined_words_count_whole_and_in_parts_and_long_ones_in_pieces():
     assert words == [["aeggsspam", "eggs", "spam"], ["end", "x" * 64], ["next"]]
 
 
+def test_digits_and_signs_are_also_read_as_letters_but_not_in_numbers_and_codes():
+    sentences = Sentences([b"5p4m", b"(egg$)!", b"$1057", b"x1y2"])
+    words = [sentences.words_of(index, index + 1) for index in range(4)]
+    assert words == [["pm", "spam"], ["egg", "eggs"], [], ["xy"]]
+
+
 def test_a_text_without_spaces_takes_little_memory():
     text = "".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000)).encode()
     machine = SentenceMachine(Landmarks(INSULTS), np.ones(len(INSULTS)), 0.0)

@@ -18,6 +18,10 @@ MIN_PART_LETTERS = 3
 
 _BREAK = "\0"
 _SPELLED_OUT = re.compile(r" \w \w(?: \w)+\b")
+# Digits and signs, and the letters that they are written for.
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# Such a word has nothing else within it, unlike an address or a key.
+_MASKED_WORD = r"^\pP*\pL*[{0}][\pL{0}]*\pP*$".format("".join(_LOOK_ALIKES))
 
 
 class Sentences:
@@ -25,7 +29,8 @@ class Sentences:
 
     A word is what lies between white space, in lower case and with only its letters. Three or more
     single characters in a row are one word, as in "s p a m". Other characters within a word may
-    either disguise it or stand for spaces, so "eggs/spam" counts both whole and as its parts.
+    either disguise it or stand for spaces, so "eggs/spam" counts both whole and as its parts. They
+    may also stand for letters that they look like, so "5p4m" counts as "spam" too.
 
     Attributes:
         words: The distinct words.
@@ -64,16 +69,24 @@ def _readings(tokens: pa.Array) -> pa.ListArray:
     """The words that each token may stand for. A token without letters is the empty word."""
     parts = pc.ascii_trim(pc.replace_substring_regex(tokens, r"\PL+", " "), " ")
     too_long = pc.greater(pc.utf8_length(parts), MAX_WORD_LETTERS)
-    several = pc.or_(too_long, pc.match_substring(parts, " "))
-    spelled = pa.array(map(_whole_and_parts, to_list(parts.filter(several))), pa.string())
+    masked = pc.and_(pc.match_substring_regex(tokens, _MASKED_WORD), pc.not_equal(parts, ""))
+    several = pc.or_(pc.or_(too_long, masked), pc.match_substring(parts, " "))
+    unmasked = to_list(_unmasked(pc.if_else(masked, tokens, "").filter(several)))
+    spelled = pa.array(map(_whole_and_parts, to_list(parts.filter(several)), unmasked), pa.string())
     return pc.split_pattern(pc.replace_with_mask(parts, several, spelled), " ")
 
 
-def _whole_and_parts(parts: str) -> str:
+def _unmasked(tokens: pa.Array) -> pa.Array:
+    for sign, letter in _LOOK_ALIKES.items():
+        tokens = pc.replace_substring(tokens, sign, letter)
+    return pc.replace_substring_regex(tokens, r"\PL+", "")
+
+
+def _whole_and_parts(parts: str, unmasked: str) -> str:
     own_words = (part for part in parts.split() if len(part) >= MIN_PART_LETTERS)
     return " ".join(
         word[start : start + MAX_WORD_LETTERS]
-        for word in dict.fromkeys([parts.replace(" ", ""), *own_words])
+        for word in dict.fromkeys([parts.replace(" ", ""), unmasked, *own_words])
         for start in range(0, len(word), MAX_WORD_LETTERS)
     )
 
