@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCS, docs_frame
 from tests.support import nulls_last, rows_of, table_rows
-from tilegrid.llm import language_model, queries, texts
+from tilegrid.llm import key_filter, language_model, queries, texts
 from tilegrid.llm.language_model import fit_language_model
 
 
@@ -68,7 +68,12 @@ def markov_texts(rng, n_texts):
         yield " ".join([*words, f"rare{rng.randrange(200)}"])
 
 
-def test_scores_match_a_plain_tree_that_keeps_only_telling_contexts(spark, at_scale):
+@pytest.mark.parametrize(("n_broadcast", "n_slots"), [(2**21, 2**22), (20, 2), (0, 2**22)])
+def test_scores_match_a_plain_tree_that_keeps_only_telling_contexts(
+    spark, at_scale, monkeypatch, n_broadcast, n_slots
+):
+    monkeypatch.setattr(language_model, "BROADCAST_KEYS", n_broadcast)
+    monkeypatch.setattr(key_filter, "MAX_SLOTS", n_slots)
     rng = random.Random(0)
     training, scored = list(markov_texts(rng, 150)), list(markov_texts(rng, 20))
     settings = {"max_context": 3, "min_count": 4, "smoothing": 5.0, "min_divergence": 4.0}
@@ -77,7 +82,7 @@ def test_scores_match_a_plain_tree_that_keeps_only_telling_contexts(spark, at_sc
         found = rows_of(model.score(docs_frame(spark, enumerate(scored))), "doc_id", "score")
     contexts, distribution = plain_tree(training, **settings)
     assert (b"a", b"b") in contexts and (b"d", b"e") not in contexts
-    assert sum(map(np.count_nonzero, model.tree.retained)) == len(contexts) - 1
+    assert model.tree.where("retained").count() == len(contexts) - 1
     for text, (_, score) in zip(scored, found, strict=True):
         history, expected = (None,), 0
         for token in tokens_of(text):
@@ -88,6 +93,16 @@ def test_scores_match_a_plain_tree_that_keeps_only_telling_contexts(spark, at_sc
         assert score == pytest.approx(expected)
 
 
+def test_a_rare_phrase_keeps_its_states_however_large_the_corpus(spark):
+    filler = spark.range(100).selectExpr("repeat('x ', 100000) AS text")
+    model = fit_language_model(filler.union(spark.range(8).selectExpr("'open sesame'")))
+    scores = model.score(docs_frame(spark, [(0, "new open sesame"), (1, "new new new")]))
+    phrase, unknown = (row.score - row.base_score for row in sorted(scores.collect()))
+    roots = [(count + 0.1) / model.mass for count in (8, 108)]
+    assert model.n_tokens > 10_000_000
+    assert phrase - unknown == pytest.approx(sum(math.log10((8 / p + 50) / 58) for p in roots))
+
+
 def test_odd_rows(spark):
     rows = [(1, "very long text " * 200_000), *ODD_DOCS]
     scores = fit_language_model(docs_frame(spark, rows[:-1])).score(docs_frame(spark, rows))

@@ -1,12 +1,12 @@
 """Scoring texts by their probability under a probabilistic suffix tree learnt from a corpus.
 
 Tokens are the words between ASCII white space with A-Z lowered, and one end token for each text. A
-word is known by a 64-bit hash.
+word is known by a 64-bit hash, and so is a sequence of words.
 
-The root of the tree knows every word. That vocabulary grows with the corpus, so it stays a table.
-Contexts and their continuations must make up a minimum share of the corpus, as in any such tree,
-which bounds each level to one over that share. They are counted level by level over all texts and
-then broadcast. Scoring thus joins only the rare words to the vocabulary, and none of them is hot.
+The vocabulary and the tree grow with the corpus, so both stay tables. Sequences are counted level
+by level over all texts, and pruned only by a fixed least count and the divergence test. A text's
+score is a sum over its sequences: the commonest are looked up in a broadcast, and all others are
+counted for each text and joined to the tables. Where that line falls changes no score.
 """
 
 from __future__ import annotations
@@ -19,19 +19,28 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilegrid.llm.arrays import offsets_of
+from tilegrid.llm.arrays import offsets_of, run_offsets
 from tilegrid.llm.cluster import share, stored
-from tilegrid.llm.suffix_tree import Level, SuffixTree, extensions, token_stream, walk
+from tilegrid.llm.key_filter import key_filter, may_hold
+from tilegrid.llm.suffix_tree import extensions, grow_tree, scrambled, token_stream
 from tilegrid.llm.texts import chunks, utf8
-from tilegrid.operators.joins import salted_lookup
+from tilegrid.operators.joins import salted_lookup, union_all
 
 # What is added to the count of every word, and of the one unknown word, at the root.
 PSEUDO_COUNT = 0.1
 KEYS_PER_TALLY = 2**22
+# Counts of sequences are shuffled as arrays, one for each range of keys.
+TOKENS_PER_RANGE = 2**20
+MIN_RANGES = 512
+BROADCAST_KEYS = 2**21
+
+_RANGES_PER_BATCH = 32
+_TERMS = ("n_known", "bonus", "lift")
 
 
 @dataclass(frozen=True)
@@ -42,12 +51,15 @@ class LanguageModel:
         vocabulary: The ``key`` and count ``n`` of every distinct training token.
         n_tokens: The number of training tokens.
         mass: That number plus all pseudo counts.
+        tree: See :func:`grow_tree`.
+        depth: No context of the tree has more words.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     mass: float
-    tree: SuffixTree
+    tree: DataFrame
+    depth: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The log10 probability of each text under the tree (``score``) and its root alone.
@@ -57,37 +69,42 @@ class LanguageModel:
             ``n_known`` of them seen in training, ``base_score`` and ``score``. A null or empty text
             is just the end token.
         """
-        tree = share(docs.sparkSession, self.tree)
-        schema = "doc_id BIGINT, n_tokens BIGINT, bonus DOUBLE, lift DOUBLE, rare ARRAY<BIGINT>"
+        terms = stored(self._terms())
+        common, others = _split(terms)
+        scan = partial(_score_common, common=common, listed=key_filter(terms), depth=self.depth)
+        schema = (
+            "doc_id BIGINT, n_tokens BIGINT, n_known DOUBLE, bonus DOUBLE, lift DOUBLE, "
+            "rare ARRAY<STRUCT<key: BIGINT, uses: BIGINT>>"
+        )
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
-        scored = texts.mapInArrow(partial(_score_frequent, tree=tree), schema)
+        scored = texts.mapInArrow(scan, schema)
         scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("key"))
-        known = (
-            salted_lookup(rare, self.vocabulary, ["key"], "inner")
+        joined = (
+            salted_lookup(scored.select("row", F.inline("rare")), others, ["key"], "inner")
             .groupBy("row")
-            .agg(F.count("*"), F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)))
-            .toDF("row", "n_rare_known", "rare_bonus")
+            .agg(*(F.expr(f"sum(uses * {term}) AS rare_{term}") for term in _TERMS))
         )
-        all_unknown = F.col("n_tokens") * math.log10(PSEUDO_COUNT / self.mass)
-        base_score = all_unknown + F.expr("bonus + coalesce(rare_bonus, 0)")
-        return (
-            scored.withColumn("rare", F.size("rare"))
-            .join(known, "row", "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                F.expr("n_tokens - rare + coalesce(n_rare_known, 0) AS n_known"),
-                base_score.alias("base_score"),
-                (base_score + F.col("lift")).alias("score"),
-            )
+        n_known, bonus, lift = (F.expr(f"{term} + coalesce(rare_{term}, 0)") for term in _TERMS)
+        base_score = F.col("n_tokens") * math.log10(PSEUDO_COUNT / self.mass) + bonus
+        return scored.join(joined, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            n_known.cast("bigint").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + lift).alias("score"),
         )
 
+    def _terms(self) -> DataFrame:
+        """What one use of each ``key`` adds. A word's ``bonus`` is that over an unknown word."""
+        bonus = F.log10(F.col("n") / PSEUDO_COUNT + 1)
+        words = self.vocabulary.withColumns({"n_known": F.lit(1.0), "bonus": bonus})
+        sums = (F.expr(f"coalesce(sum({term}), 0) AS {term}") for term in _TERMS)
+        return union_all(words, self.tree).groupBy("key").agg(F.max("n").alias("n"), *sums)
+
 
 def fit_language_model(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 8,
     smoothing: float = 50.0,
     min_divergence: float = 2.0,
@@ -98,68 +115,146 @@ def fit_language_model(
 
     Args:
         max_context: The most words in a context. Each costs one more pass over the texts.
-        min_share: The least count of a sequence in the tree, as a share of all tokens.
-        min_count: The least such count however small the corpus.
-        smoothing: See :class:`SuffixTree`.
-        min_divergence: See :class:`SuffixTree`.
+        min_count: The least count of a sequence in the tree, whatever the size of the corpus.
+        smoothing: See :func:`grow_tree`.
+        min_divergence: See :func:`grow_tree`.
     """
-    if min_share < 1e-8 or smoothing <= 0:
-        raise ValueError("min_share must be at least 1e-8, and smoothing positive")
+    if smoothing <= 0:
+        raise ValueError("smoothing must be positive")
     texts = docs.select(utf8().alias("text"))
-    vocabulary = stored(_count(texts, lambda tokens: tokens[1:]))
+    vocabulary = stored(_count_words(texts))
     n_tokens, n_words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    frequent = F.col("n") >= max(min_count, min_share * n_tokens)
-    levels = [_collect(vocabulary.where(frequent))]
-    while len(levels) <= max_context and len(levels[-1].keys):
-        longer = partial(_longer_sequences, levels=share(docs.sparkSession, levels))
-        levels.append(_collect(stored(_count(texts, longer).where(frequent))))
     mass = n_tokens + PSEUDO_COUNT * (n_words + 1)
-    tree = SuffixTree(levels, (levels[0].counts + PSEUDO_COUNT) / mass, smoothing, min_divergence)
-    return LanguageModel(vocabulary, n_tokens, mass, tree)
+    root = vocabulary.withColumn("p", (F.col("n") + PSEUDO_COUNT) / mass)
+    levels, filters = [root.where(F.col("n") >= min_count)], []
+    n_ranges = max(MIN_RANGES, n_tokens // TOKENS_PER_RANGE)
+    while len(levels) <= max_context and not levels[-1].isEmpty():
+        filters.append(key_filter(levels[-1]))
+        levels.append(stored(_count_sequences(texts, filters, n_ranges, min_count)))
+    tree = grow_tree(levels[0], levels[1:], smoothing, min_divergence)
+    return LanguageModel(vocabulary, n_tokens, mass, tree, len(filters))
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The count ``n`` of each ``key`` that a function finds in the token streams of all texts."""
+def _gathered(
+    batches: Iterable[pa.RecordBatch], find: Callable[[np.ndarray], tuple[np.ndarray, ...]]
+) -> Iterator[list[np.ndarray]]:
+    """The columns that a function finds in token streams, about ``KEYS_PER_TALLY`` rows at once."""
+    found = []
 
-    def tally(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        counted = pa.table(list(np.unique(np.concatenate(found), return_counts=True)), ["key", "n"])
-        return iter(counted.to_batches(2**16))
+    def drain() -> list[np.ndarray]:
+        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+        found.clear()
+        return columns
+
+    for chunk in chunks(batches):
+        found.append(find(token_stream(chunk["text"].to_pylist())[0]))
+        if sum(len(columns[0]) for columns in found) >= KEYS_PER_TALLY:
+            yield drain()
+    if found:
+        yield drain()
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The count ``n`` of each token's ``key``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for chunk in chunks(batches):
-            found.append(keys_of(token_stream(chunk["text"].to_pylist())[0]))
-            if sum(map(len, found)) >= KEYS_PER_TALLY:
-                yield from tally(found)
-                found = []
-        if found:
-            yield from tally(found)
+        for (words,) in _gathered(batches, lambda tokens: (tokens[1:],)):
+            counted = pa.table(list(np.unique(words, return_counts=True)), ["key", "n"])
+            yield from counted.to_batches(2**16)
 
     return texts.mapInArrow(count, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _longer_sequences(tokens: np.ndarray, levels: Broadcast) -> np.ndarray:
-    steps = list(walk(levels.value, tokens))
-    return extensions(steps[0][0], *steps[-1], len(levels.value[0].keys))[1]
+def _count_sequences(
+    texts: DataFrame, filters: list[Broadcast], n_ranges: int, min_count: int
+) -> DataFrame:
+    """The sequences of the next level that occur at least ``min_count`` times.
+
+    The parts of such a sequence occur as often, so they pass the filters of the levels so far.
+    """
+    shift = 64 - (n_ranges - 1).bit_length()
 
+    def candidates(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends, keys = np.arange(len(tokens)), tokens
+        for length, listed in enumerate(filters, 1):
+            held = may_hold(listed.value, keys)
+            ends, keys, contexts = extensions(tokens, ends[held], keys[held], length)
+        return keys, contexts
 
-def _collect(frequent: DataFrame) -> Level:
-    rows = frequent.toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    return Level(pd.Index(rows["key"].to_numpy()), rows["n"].to_numpy())
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, contexts in _gathered(batches, candidates):
+            order = np.argsort(keys)
+            cuts = run_offsets(keys[order] >> shift)[_RANGES_PER_BATCH:-1:_RANGES_PER_BATCH]
+            for part in np.split(order, cuts):
+                runs = run_offsets(keys[part])
+                columns = keys[part[runs[:-1]]], contexts[part[runs[:-1]]], np.diff(runs)
+                bounds = run_offsets(ranges := columns[0] >> shift)
+                lists = (pa.ListArray.from_arrays(bounds, column) for column in columns)
+                yield pa.record_batch([ranges[bounds[:-1]], *lists], ["range", *names])
 
+    def add_up(tallies: pa.Table) -> pa.Table:
+        keys, contexts, counts = (pc.list_flatten(tallies[name]).to_numpy() for name in names)
+        order = np.argsort(keys)
+        starts = run_offsets(keys[order])[:-1]
+        totals = np.add.reduceat(counts[order], starts)
+        kept, totals = order[starts[totals >= min_count]], totals[totals >= min_count]
+        words = keys[kept] - scrambled(contexts[kept])
+        return pa.table({"key": keys[kept], "context": contexts[kept], "word": words, "n": totals})
 
-def _score_frequent(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    """All of each text's score but the ``bonus`` of its ``rare`` words over an unknown word."""
-    bonuses = np.append(np.log10(tree.value.levels[0].counts / PSEUDO_COUNT + 1), 0)
+    names = ("key", "context", "n")
+    lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in names)
+    by_range = texts.mapInArrow(tally, f"range BIGINT, {lists}").groupBy("range")
+    return by_range.applyInArrow(add_up, "key BIGINT, context BIGINT, word BIGINT, n BIGINT")
+
+
+def _split(terms: DataFrame) -> tuple[Broadcast, DataFrame]:
+    """The keys and terms of at most ``BROADCAST_KEYS`` of the commonest rows, and the rest."""
+    band = F.floor(8 * F.log2("n"))
+    bands = sorted(terms.groupBy(band).count().collect(), reverse=True)
+    n_fitting = np.searchsorted(np.cumsum([size for _, size in bands]), BROADCAST_KEYS, "right")
+    is_common = band > (bands[n_fitting][0] if n_fitting < len(bands) else -1)
+    collected = terms.where(is_common).select("key", *_TERMS).toArrow()
+    keys, *columns = map(np.asarray, collected.columns)
+    common = share(terms.sparkSession, (pd.Index(keys), np.column_stack(columns)))
+    return common, terms.where(~is_common)
+
+
+def _score_common(
+    batches: Iterable[pa.RecordBatch], common: Broadcast, listed: Broadcast, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over its common sequences, and the ``rare`` ones that may add to them."""
+    index, terms = common.value
     for chunk in chunks(batches):
         tokens, offsets = token_stream(chunk["text"].to_pylist())
-        tokens, words, lifts = (values[1:] for values in (tokens, *tree.value.lifts(tokens)))
+        ends, keys = _listed_sequences(tokens, listed.value, depth)
+        rows = np.repeat(np.arange(len(chunk)), np.diff(offsets))[ends - 1]
+        places = index.get_indexer(keys)
+        found = places >= 0
+        sums = (np.bincount(rows[found], term, len(chunk)) for term in terms[places[found]].T)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "bonus": np.add.reduceat(bonuses[words], offsets[:-1]),
-                "lift": np.add.reduceat(lifts, offsets[:-1]),
-                "rare": pa.ListArray.from_arrays(offsets_of(words < 0)[offsets], tokens[words < 0]),
+                **{term: values.astype(float) for term, values in zip(_TERMS, sums, strict=True)},
+                "rare": _uses_by_row(rows[~found], keys[~found], len(chunk)),
             }
         )
+
+
+def _listed_sequences(tokens: np.ndarray, listed: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The ends and keys of the sequences of up to ``depth + 1`` tokens that pass a filter."""
+    ends, keys, found = np.arange(len(tokens)), tokens, []
+    for length in range(depth + 1):
+        if length:
+            ends, keys, _ = extensions(tokens, ends, keys, length)
+        held = may_hold(listed, keys) & (ends > 0)
+        found.append((ends[held], keys[held]))
+    return [np.concatenate(parts) for parts in zip(*found, strict=True)]
+
+
+def _uses_by_row(rows: np.ndarray, keys: np.ndarray, n_rows: int) -> pa.ListArray:
+    """For each row its distinct keys, and how often it ``uses`` each."""
+    codes, distinct = pd.factorize(keys)
+    pairs, uses = np.unique(rows << 32 | codes, return_counts=True)
+    entries = pa.StructArray.from_arrays([distinct[pairs & (2**32 - 1)], uses], ["key", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(n_rows + 1)), entries)

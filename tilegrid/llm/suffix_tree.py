@@ -1,21 +1,19 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in flat arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in Spark tables.
 
-Level 0 lists the frequent words, and level ``d`` the frequent sequences of ``d + 1`` words. Such a
-sequence is at once a *context* of the level below followed by a word, and a possible context for
-the level above. Its key is ``context * n_words + word``, in terms of their places in their levels.
+A sequence of words is a *context* followed by a word, and may itself be the context of longer
+sequences. Its key is a 64-bit hash of the two, and the key of a single word is that word's hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
-
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilegrid.llm.arrays import offsets_of
+from tilegrid.llm.cluster import stored
 from tilegrid.llm.texts import word_hashes
+from tilegrid.operators.joins import salted_lookup, union_all
 
 # The token that ends a text. It also stands before the first word, as the context of a beginning.
 END = 0
@@ -29,102 +27,87 @@ def token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets_of([len(own) + 1 for own in words])
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, with their training counts."""
-
-    keys: pd.Index
-    counts: np.ndarray
+def scrambled(contexts: np.ndarray) -> np.ndarray:
+    """What each context adds to the hash of a word to give the key of both (SplitMix64)."""
+    bits = contexts.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> 31).view(np.int64)
 
 
-def walk(levels: list[Level], tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level, the places of the sequence that ends at each token and of the one before it.
+def extensions(
+    tokens: np.ndarray, ends: np.ndarray, keys: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends, keys and contexts of the sequences that span two neighbors of the given length.
 
-    The latter is the token's context. A place is -1 if the sequence is not frequent, and no context
-    reaches back over the beginning of its text.
+    No context reaches back over the beginning of its text.
     """
-    words = sequences = levels[0].keys.get_indexer(tokens)
-    contexts = np.append(-1, words[:-1])
-    for level in levels[1:]:
-        yield sequences, contexts
-        positions, keys = extensions(words, sequences, contexts, len(levels[0].keys))
-        sequences = np.full(len(tokens), -1)
-        sequences[positions] = level.keys.get_indexer(keys)
-        contexts = np.append(-1, np.where(tokens == END, -1, sequences)[:-1])
-    yield sequences, contexts
+    firsts = np.flatnonzero(np.diff(ends) == 1)
+    if length > 1:
+        firsts = firsts[tokens[ends[firsts]] != END]
+    ends, contexts = ends[firsts] + 1, keys[firsts]
+    return ends, scrambled(contexts) + tokens[ends], contexts
 
 
-def extensions(
-    words: np.ndarray, sequences: np.ndarray, contexts: np.ndarray, n_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and keys of the next longer sequences whose parts are all frequent."""
-    positions = np.flatnonzero((sequences >= 0) & (contexts >= 0))
-    return positions, contexts[positions] * n_words + words[positions]
-
-
-class SuffixTree:
+def grow_tree(
+    root: DataFrame, levels: list[DataFrame], smoothing: float, min_divergence: float
+) -> DataFrame:
     """Next-word distributions for the contexts in which they differ from those of a shorter one.
 
-    A context's frequent continuations have their counts smoothed toward the parent context, which
+    A context's listed continuations have their counts smoothed toward the parent context, which
     is one word shorter. All other words share the rest in the parent's proportions, so each
     distribution sums to 1. A context stays if its count times its Kullback-Leibler divergence from
     the parent exceeds a price for each continuation, or if a longer context that ends in it stays.
 
     Args:
-        root: The probabilities of the frequent words without any context.
+        root: The ``key``, count ``n`` and probability ``p`` of the words that the levels use.
+        levels: For each length from two words up, the ``key``, ``context``, ``word`` and ``n`` of
+            the listed sequences.
         smoothing: How many observations the parent's distribution is worth.
         min_divergence: The price of a continuation in nats.
 
-    Attributes:
-        retained: For each level but the last, which of its sequences are contexts of the tree.
+    Returns:
+        Rows of ``key``, ``n`` and ``lift``: one for each ``retained`` context, and one for each of
+        its continuations. Each holds only the step from the parent, so the lifts of all sequences
+        in a text sum to the log10 ratio of its probabilities in the longest states and the root.
     """
-
-    def __init__(
-        self, levels: list[Level], root: np.ndarray, smoothing: float, min_divergence: float
-    ) -> None:
-        self.levels, self.retained, self._lifts, self._escapes = levels, [], [], []
-        suffixes, probabilities = [None], root
-        for below, level in pairwise(levels):
-            context, word = np.divmod(level.keys.to_numpy(), max(len(root), 1))
-            if below is levels[0]:
-                suffixes.append(word)
-            else:
-                suffixes.append(below.keys.get_indexer(suffixes[-1][context] * len(root) + word))
-            parent = probabilities[suffixes[-1]]
-            mass = below.counts[context] + smoothing
-            probabilities = (level.counts + smoothing * parent) / mass
-            escape, divergence = _compare(context, probabilities, parent, len(below.keys))
-            n_continuations = np.bincount(context, minlength=len(below.keys))
-            self.retained.append(below.counts * divergence > min_divergence * n_continuations)
-            self._lifts.append(np.log10(probabilities / root[word]))
-            self._escapes.append(np.log10(escape))
-        for depth in reversed(range(1, len(self.retained))):
-            self.retained[depth - 1][suffixes[depth][self.retained[depth]]] = True
-
-    def lifts(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the frequent words, and by how much its context favors it.
-
-        The latter is the log10 ratio of its probabilities in the longest suffix state and the root.
-        """
-        steps = list(walk(self.levels, tokens))
-        lifts = np.zeros(len(tokens))
-        for depth, retained in enumerate(self.retained):
-            contexts, sequences = steps[depth][1], steps[depth + 1][0]
-            inside = np.flatnonzero(contexts >= 0)
-            inside = inside[retained[contexts[inside]]]
-            listed = inside[sequences[inside] >= 0]
-            lifts[inside] += self._escapes[depth][contexts[inside]]
-            lifts[listed] = self._lifts[depth][sequences[listed]]
-        return steps[0][0], lifts
-
-
-def _compare(
-    context: np.ndarray, own: np.ndarray, parent: np.ndarray, n_contexts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, the factor on its parent for unlisted words, and the divergence from it."""
-    own_rest, parent_rest = (
-        (1 - np.bincount(context, listed, n_contexts)).clip(1e-15) for listed in (own, parent)
-    )
+    none = "CAST(NULL AS BIGINT)"
+    linked = [root.selectExpr("*", "key AS word", f"{none} AS context", f"{none} AS suffix")]
+    for level in levels:
+        linked.append(stored(_smoothed(level, linked[-1], smoothing)))
+    parts = [root.limit(0).selectExpr("key", "n", "0D AS lift", "false AS retained")]
+    needed = linked[0].limit(0).select("context")
+    for level in reversed(linked[1:]):
+        states = stored(_states(level, needed, min_divergence))
+        needed = states.selectExpr("shorter AS context").distinct()
+        listed = salted_lookup(level, states.select("context", "escape"), ["context"], "inner")
+        parts += [
+            listed.selectExpr("key", "n", "log10(p / parent / escape)", "false"),
+            states.selectExpr("context", "n_context", "log10(escape)", "true"),
+        ]
+    return stored(union_all(*(part.toDF(*parts[0].columns) for part in parts)))
+
+
+def _smoothed(level: DataFrame, below: DataFrame, smoothing: float) -> DataFrame:
+    """Add each word's probability ``p``, and that in the ``shorter`` context as ``parent``."""
+    contexts = below.selectExpr("key AS context", "n AS n_context", "suffix AS shorter")
+    parents = below.selectExpr("context AS shorter", "word", "key AS suffix", "p AS parent")
+    level = salted_lookup(level, contexts, ["context"], "inner")
+    level = salted_lookup(level, parents, ["shorter", "word"], "inner")
+    mass = F.col("n_context") + smoothing
+    return level.withColumn("p", (F.col("n") + smoothing * F.col("parent")) / mass)
+
+
+def _states(level: DataFrame, needed: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts that stay, each with the factor on its parent for unlisted words."""
+    own_rest, parent_rest = (F.greatest(1 - F.sum(p), F.lit(1e-15)) for p in ("p", "parent"))
     escape = own_rest / parent_rest
-    divergence = np.bincount(context, own * np.log(own / parent), n_contexts)
-    return escape, divergence + own_rest * np.log(escape)
+    divergence = F.expr("sum(p * ln(p / parent))") + own_rest * F.log(escape)
+    diverges = F.col("n_context") * divergence > min_divergence * F.count("*")
+    return (
+        level.groupBy("context", "shorter", "n_context")
+        .agg(escape.alias("escape"), diverges.alias("diverges"))
+        .join(needed.withColumn("needed", F.lit(True)), "context", "left")
+        .where("diverges OR needed")
+        .drop("diverges", "needed")
+    )
