@@ -59,6 +59,35 @@ def test_edited_and_frequent_copies_are_found_even_through_a_crowded_filter(spar
         assert leak.score == smith_waterman(re.findall(r"\w+", texts[doc_id].lower()), item)
 
 
+def test_copies_without_three_original_words_in_a_row_are_found(spark):
+    item = [f"word{i}" for i in range(60)]
+    copies = [
+        [word if i % 3 else "changed" for i, word in enumerate(item)],
+        [word if i % 2 else "changed" for i, word in enumerate(item)],
+        [word if i % 2 else f"{word} added" for i, word in enumerate(item)],
+        [word if i % 2 else f"{word} three more added" for i, word in enumerate(item)],
+        [f"{word} added" for word in item],
+        [word for i, word in enumerate(item) if i % 3],
+    ]
+    texts = [f"{prose(random.Random(0), 300)} {' '.join(copy)}" for copy in copies]
+    benchmark = benchmark_frame(spark, [(0, " ".join(item))])
+    found = find_leaks(docs_frame(spark, enumerate(texts)), benchmark)
+    expected = [(i, [smith_waterman(text.split(), item)]) for i, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", "leaks.score") == expected
+
+
+def test_no_alignment_worth_a_seed_is_lost_before_it_is_aligned():
+    rng, shapes = np.random.default_rng(0), decontamination.LeakRule().seed_shapes()
+    for _ in range(400):
+        vocabulary = rng.integers(2**62, size=rng.integers(4, 20))
+        item, text = rng.choice(vocabulary, 12), rng.choice(vocabulary, 25)
+        grams = np.concatenate([decontamination._gram_hashes(item, shape) for shape in shapes])
+        reach_filter = np.zeros(2**18, np.int8)
+        reach_filter[np.append(grams, grams >> 32) % len(reach_filter)] = 6
+        if (score := smith_waterman(text, item)) >= 6:
+            assert list(decontamination._passages_of(text, reach_filter, shapes, score))
+
+
 def test_odd_rows(spark):
     twice = "A row that is there twice over."
     items = [(1, None), (2, ""), (3, "one"), (4, twice), (4, twice), (None, "text without an id")]

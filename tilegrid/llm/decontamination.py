@@ -1,9 +1,11 @@
 """Finding benchmark items in training text, also where they were edited or paraphrased.
 
-1. The *seeds* of an item are its rare word n-grams. Rarity is judged from how often the single
-   words occur in the corpus, so an item does not hide by having leaked many times.
+1. The *seeds* of an item are its rare word n-grams, which may skip words in the item and in the
+   text. Rarity is judged from how often the single words occur in the corpus, so an item does not
+   hide by having leaked many times.
 2. The corpus is scanned against a filter of fixed size, and the words around each possible seed
-   become a *passage*. Only passages are shuffled, and identical ones are aligned once.
+   become a *passage*, unless they share too few n-grams with the items to reach the least score.
+   Only passages are shuffled, and identical ones are aligned once.
 3. Passages are joined to items on their seeds, and each pair is scored by Smith-Waterman alignment.
 
 Words are runs of letters and digits, without regard to case. The benchmark may have any size.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.llm.alignment import MATCH, align
-from tilegrid.llm.arrays import pack_lists, unpack_lists
+from tilegrid.llm.arrays import offsets_of, pack_lists, unpack_lists
 from tilegrid.llm.cluster import share, stored
 from tilegrid.llm.texts import DOC_TYPE, chunks, doc_key, from_text, keyed_texts, utf8, word_hashes
 from tilegrid.operators.joins import salted_lookup
@@ -35,6 +38,8 @@ FILTER_SLOTS = 2**24
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 _ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
+Shape = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -59,6 +64,15 @@ class LeakRule:
         in_proportion = F.least(n_words * self.min_similarity, F.lit(self.sure_words))
         return MATCH * F.greatest(in_proportion, F.least(n_words, F.lit(self.min_words)))
 
+    def seed_shapes(self) -> list[Shape]:
+        """The places that the words of a seed may have, counted from its first.
+
+        An alignment gains only where it skips fewer words than its further matches are worth. So
+        if it is worth ``seed_words`` verbatim words, it has one of these shapes on either side.
+        """
+        further = self.seed_words - 1
+        return [(0, *rest) for rest in combinations(range(1, further * (1 + MATCH)), further)]
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Report for every document which items of a benchmark it holds.
@@ -100,8 +114,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     words = from_text(lambda texts: pack_lists(normal_words(texts)), "array<bigint>")
     item = F.struct("item_id", F.xxhash64(utf8()).alias("text_key"))
     items = stored(benchmark.select(item.alias("item"), words.alias("item_words")).distinct())
-    seeds = stored(_seeds(items, _word_shares(texts, items), rule))
-    places = _passages(texts, _reach_filter(seeds), rule.seed_words)
+    grams = stored(_seeds(items, _word_shares(texts, items), rule))
+    seeds = grams.where("reach > 1")
+    least_score = seeds.agg(F.min(rule.min_score(F.col("n_words")))).first()[0] or 0
+    places = _passages(texts, _reach_filter(grams), rule.seed_shapes(), least_score)
     places = stored(places.withColumn("passage", F.xxhash64("words", "hits")))
     matches = _aligned(stored(places.dropDuplicates(["passage"])), seeds, items)
     matches = stored(matches.where(F.col("score") >= rule.min_score(F.col("n_words"))))
@@ -140,23 +156,39 @@ def _word_shares(texts: DataFrame, items: DataFrame) -> Broadcast:
 
 
 def _seeds(items: DataFrame, shares: Broadcast, rule: LeakRule) -> DataFrame:
-    """Each ``seed`` of each ``item``, and how many words away from it a copy can ``reach``."""
+    """Each ``seed`` of each ``item``, and how many words away from it a copy can ``reach``.
+
+    The item's other n-grams are listed too, with a reach of 1. They only help to bound the score.
+    """
+
+    def is_rare(words: np.ndarray, shape: Shape) -> np.ndarray:
+        logs = np.log(shares.value[words % WORD_SLOTS]).astype(float)
+        rates = sum(logs[shift : shift + len(words) - shape[-1]] for shift in shape)
+        return rates <= max(np.log(rule.max_seed_rate), np.median(rates))
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = []
+            chosen, others = [], []
             for words in unpack_lists(batch["item_words"]):
-                logs = np.log(shares.value[words % WORD_SLOTS])
-                rates = np.convolve(logs, np.ones(rule.seed_words), "valid")
-                rare = rates <= max(np.log(rule.max_seed_rate), np.median(rates))
-                chosen.append(np.unique(_gram_hashes(words, rule.seed_words)[rare]))
-            yield batch.append_column("seeds", pack_lists(chosen))
+                shapes = [shape for shape in rule.seed_shapes() if shape[-1] < len(words)]
+                grams = np.concatenate([_gram_hashes(words, shape) for shape in shapes])
+                rare = np.concatenate([is_rare(words, shape) for shape in shapes])
+                chosen.append(np.unique(grams[rare]))
+                others.append(grams[~rare])
+            batch = batch.append_column("seeds", pack_lists(chosen))
+            yield batch.append_column("others", pack_lists(others))
 
     items = items.where(F.size("item_words") >= rule.seed_words)
-    picked = items.mapInArrow(pick, items.withColumn("seeds", F.col("item_words")).schema)
+    schema = items.withColumns(dict.fromkeys(["seeds", "others"], F.col("item_words"))).schema
+    picked = items.mapInArrow(pick, schema).select(
+        "item",
+        F.size("item_words").alias("n_words"),
+        F.size("seeds").alias("n_seeds"),
+        F.posexplode(F.concat("seeds", "others")).alias("place", "seed"),
+    )
     # An alignment with a positive score adds fewer words than its matches are worth.
-    reach = (F.size("item_words") * (1 + MATCH)).alias("reach")
-    return picked.select("item", reach, F.explode("seeds").alias("seed"))
+    reach = F.expr(f"if(place < n_seeds, n_words * {1 + MATCH}, 1) AS reach")
+    return picked.select("item", "n_words", reach, "seed")
 
 
 def _reach_filter(seeds: DataFrame) -> Broadcast:
@@ -169,7 +201,9 @@ def _reach_filter(seeds: DataFrame) -> Broadcast:
     return share(seeds.sparkSession, table)
 
 
-def _passages(texts: DataFrame, reach_filter: Broadcast, seed_words: int) -> DataFrame:
+def _passages(
+    texts: DataFrame, reach_filter: Broadcast, shapes: list[Shape], least_score: float
+) -> DataFrame:
     """The stretches of ``words`` within reach of a possible seed, with the ``hits`` on seeds."""
     lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in ("words", "hits", "seeds"))
 
@@ -178,7 +212,7 @@ def _passages(texts: DataFrame, reach_filter: Broadcast, seed_words: int) -> Dat
             found = [
                 (row, *passage)
                 for row, words in enumerate(normal_words(chunk["text"].to_pylist()))
-                for passage in _passages_of(words, reach_filter.value, seed_words)
+                for passage in _passages_of(words, reach_filter.value, shapes, least_score)
             ]
             if found:
                 rows, offsets, *columns = zip(*found, strict=True)
@@ -188,19 +222,40 @@ def _passages(texts: DataFrame, reach_filter: Broadcast, seed_words: int) -> Dat
     return texts.mapInArrow(scan, f"doc {DOC_TYPE}, offset BIGINT, {lists}")
 
 
-def _passages_of(words: np.ndarray, reach_filter: np.ndarray, seed_words: int) -> Iterator[tuple]:
-    grams = _gram_hashes(words, seed_words)
+def _passages_of(
+    words: np.ndarray, reach_filter: np.ndarray, shapes: list[Shape], least_score: float
+) -> Iterator[tuple]:
+    """The passages of one text in which an alignment may reach ``least_score``.
+
+    Let each match of an alignment *gain* what its next ``further`` matches add to the score. That
+    is positive only if they form an n-gram of the item. The gains count every step ``further``
+    times, but for those at either end, so their sum bounds the score.
+    """
+    further = len(shapes[0]) - 1
+    by_shape = [_gram_hashes(words, shape) for shape in shapes]
+    grams = np.concatenate(by_shape)
     bits = reach_filter[grams & (len(reach_filter) - 1)]
     hits = np.flatnonzero(bits)
     bits = np.minimum(bits[hits], reach_filter[(grams[hits] >> 32) & (len(reach_filter) - 1)])
-    if not bits.any():
+    if not (bits > 1).any():
         return
     hits, reaches = hits[bits > 0], 2 ** bits[bits > 0].astype(np.int64)
+    firsts = offsets_of([len(own) for own in by_shape])
+    kinds = np.searchsorted(firsts, hits, "right") - 1
+    places, gains = hits - firsts[kinds], np.zeros(len(words), np.int64)
+    np.maximum.at(gains, places, further * (1 + MATCH) - np.array(shapes)[kinds, -1])
+    least_gain = further * (least_score - further * MATCH)
+    if gains.sum() < least_gain:
+        return
+    order = np.flatnonzero(reaches > 2)
+    order = order[np.argsort(places[order], kind="stable")]
+    hits, seeds, reaches = places[order], grams[hits[order]], reaches[order]
     starts = np.minimum.accumulate((hits - reaches)[::-1])[::-1].clip(0)
     ends = np.maximum.accumulate(hits + reaches)
     for group in np.split(np.arange(len(hits)), np.flatnonzero(starts[1:] > ends[:-1]) + 1):
-        start = int(starts[group[0]])
-        yield start, words[start : ends[group[-1]]], hits[group] - start, grams[hits[group]]
+        start, end = int(starts[group[0]]), ends[group[-1]]
+        if gains[start:end].sum() >= least_gain:
+            yield start, words[start:end], hits[group] - start, seeds[group]
 
 
 def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
@@ -235,8 +290,8 @@ def _align_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    hashes = words
-    for shift in range(1, n):
-        hashes = hashes[:-1] * _MULTIPLIER + words[shift:]
+def _gram_hashes(words: np.ndarray, shape: Shape) -> np.ndarray:
+    hashes = words[: max(0, len(words) - shape[-1])]
+    for shift in shape[1:]:
+        hashes = hashes * _MULTIPLIER + words[shift : shift + len(hashes)]
     return hashes
