@@ -62,6 +62,24 @@ def test_rates_stay_within_their_bounds_when_a_target_is_out_of_reach(spark, cla
         fit_mixture(docs, classifier, {"west": 1})
 
 
+def test_a_scarce_language_gets_its_weight_and_an_absent_one_is_reported(spark, caplog):
+    rng, syllables = random.Random(0), dict(zip(["en", "de", "fr"], DIALECTS.values(), strict=True))
+    languages = ["en"] * 300 + ["de"] * 190 + ["fr"] * 10
+    rows = [(i, prose(rng, 60, syllables[lang]), lang) for i, lang in enumerate(languages)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    copies = Counter(row.lang for row in queries.language_mixture(docs).resample(docs).collect())
+    shares = {language: n_copies / len(rows) for language, n_copies in copies.items()}
+    assert shares == pytest.approx({"en": 0.5, "de": 0.25, "fr": 0.25}, abs=0.04)
+    assert "no document has the languages ['es']" in caplog.text
+
+
+def test_a_missed_target_is_reported(spark, classifier, corpus, caplog):
+    docs = docs_frame(spark, enumerate(corpus[1]))
+    mixture = fit_mixture(docs, classifier, {"east": 1}, max_rate=2)
+    assert mixture.gaps()["east"] == mixture.expected["east"] - mixture.targets["east"] < 0
+    assert "miss their targets" in caplog.text
+
+
 def test_odd_rows_are_resampled_as_planned(spark, classifier, corpus):
     docs = docs_frame(spark, [*enumerate(corpus[1][:50]), (800, "skri " * 500_000), *ODD_DOCS])
     mixture = fit_mixture(docs, classifier, dict.fromkeys(DIALECTS, 1), max_steps=3)

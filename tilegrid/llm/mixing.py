@@ -1,7 +1,7 @@
 """Resampling a corpus to target domain weights when documents belong to domains only in part.
 
 Document ``i`` has ``t[i]`` tokens, posteriors ``p[i]`` and a rate ``r[i]``: how often it is
-expected in the output. The rates solve the box-constrained least-squares problem::
+expected in the output. The rates solve the nonnegative least-squares problem::
 
     minimise  sum over domains d of  (sum over i of r[i] t[i] p[i, d]  -  target[d])^2 / supply[d]
 
@@ -12,6 +12,7 @@ vectors determines all rates. Each step is therefore one pass without a join and
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -26,6 +27,9 @@ from tilegrid.llm.cluster import stored
 from tilegrid.llm.domains import DomainClassifier
 from tilegrid.llm.texts import doc_key, from_text, text_blocks
 
+# A domain that misses its target by more than this share of the output is reported.
+REPORTED_GAP = 0.005
+
 
 @dataclass(frozen=True)
 class RatePath:
@@ -56,6 +60,12 @@ class Mixture:
     targets: dict[str, float]
     expected: dict[str, float]
 
+    def gaps(self) -> dict[str, float]:
+        """Expected less target tokens, for the domains that are off by over ``REPORTED_GAP``."""
+        slack = REPORTED_GAP * sum(self.targets.values())
+        gaps = {domain: self.expected[domain] - target for domain, target in self.targets.items()}
+        return {domain: gap for domain, gap in gaps.items() if abs(gap) > slack}
+
     def plan(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and drawn ``n_copies``.
 
@@ -67,7 +77,8 @@ class Mixture:
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Every row with all its columns, as often as :meth:`plan` says. Nothing is shuffled."""
         rated = docs.select(doc_key(), self._rated(), F.struct("*")).toDF("doc", "rated", "row")
-        return rated.select(F.inline(F.array_repeat("row", _n_copies(seed))))
+        copies = F.explode(F.array_repeat(F.lit(True), _n_copies(seed)))
+        return rated.select("row", copies).select("row.*")
 
     def _rated(self) -> Column:
         def rate(texts: list[bytes]) -> pa.Array:
@@ -83,7 +94,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
@@ -91,11 +102,12 @@ def fit_mixture(
 
     Tokens are words between ASCII white space. Every row counts, repeated or without an id. A text
     without tokens weighs nothing and gets the rate of its posteriors. No rows give zero totals.
+    Targets that are missed are logged as a warning; see :meth:`Mixture.gaps`.
 
     Args:
         weights: The relative size of each of the classifier's domains; 0 for those left out.
         total_tokens: The size of the output. The default is that of the input.
-        max_rate: The most times that a document may be expected.
+        max_rate: The most times that a document may be expected. By default there is no bound.
         tolerance: Stop when a step moves no domain by more than this share of the output.
     """
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
@@ -124,7 +136,10 @@ def fit_mixture(
         ahead = _look_ahead(previous, expected, step)
     figures = np.array([supply, targets, expected]).tolist()
     by_domain = [dict(zip(classifier.domains, tokens, strict=True)) for tokens in figures]
-    return Mixture(classifier, path, *by_domain)
+    mixture = Mixture(classifier, path, *by_domain)
+    if gaps := mixture.gaps():
+        logging.getLogger(__name__).warning("domains miss their targets, in tokens: %s", gaps)
+    return mixture
 
 
 def _look_ahead(previous: np.ndarray, current: np.ndarray, step: int) -> np.ndarray:

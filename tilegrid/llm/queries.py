@@ -5,6 +5,7 @@ Every query is a function of ``(spark, folder)``, where ``folder`` holds ``<tabl
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,10 +121,17 @@ def language_mixture(docs: DataFrame) -> Mixture:
     """Rates that keep the size of a corpus and bring its languages to ``LANGUAGE_WEIGHTS``.
 
     The ``lang`` column only trains the classifier. A text in several languages counts toward each.
+    A language that no row has is logged as a warning, and the others share its weight: repeating
+    the few texts that resemble it could not supply it.
     """
     labels = docs.select("doc_id", F.col("lang").alias("domain"))
-    classifier = fit_domain_classifier(docs, labels, list(LANGUAGE_WEIGHTS))
-    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS)
+    wanted = labels.select("domain").where(F.col("domain").isin(*LANGUAGE_WEIGHTS))
+    present = {row.domain for row in wanted.distinct().collect()}
+    if missing := sorted(LANGUAGE_WEIGHTS.keys() - present):
+        logging.getLogger(__name__).warning("no document has the languages %s", missing)
+    weights = {name: weight for name, weight in LANGUAGE_WEIGHTS.items() if name in present}
+    weights = weights or LANGUAGE_WEIGHTS
+    return fit_mixture(docs, fit_domain_classifier(docs, labels, list(weights)), weights)
 
 
 def export_tokens(
