@@ -108,6 +108,20 @@ def test_disguised_insults_are_caught_and_clean_sentences_pass(spark, classifier
     assert scores(spark, classifier, [prose(rng, 10) for _ in range(200)]).max() < 0.1
 
 
+def test_insults_are_caught_wherever_spaces_split_them(spark, classifier):
+    rng = random.Random(4)
+    split = [f"{word[:cut]} {word[cut:]}" for word in INSULTS for cut in range(1, len(word))]
+    split += [f"{word[:2]} {word[2:5]} {word[5:]}" for word in INSULTS]
+    texts = [f"{prose(rng, 4)} {pieces} {prose(rng, 4)}" for pieces in split]
+    assert scores(spark, classifier, texts).min() > 0.5
+
+
+def test_pieces_are_not_joined_across_sentences_or_texts():
+    sentences = Sentences([b"am sp am", b"sp. am sp", b"am sp"], ["spam"])
+    words = [sentences.words_of(index, index + 1) for index in range(4)]
+    assert words == [["am", "sp", "spam"], ["sp"], ["am", "sp"], ["am", "sp"]]
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, classifier):
     long = prose(random.Random(2), 400_000)
     texts = [f"{long} {' '.join(INSULTS)}", long, *[text for _, text in ODD_DOCS]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,20 @@ class Sentences:
     either disguise it or stand for spaces, so "eggs/spam" counts both whole and as its parts. They
     may also stand for letters that they look like, so "5p4m" counts as "spam" too.
 
+    Args:
+        sought: Words that also count where spaces cut them into pieces, as in "sp am".
+
     Attributes:
         words: The distinct words.
         text_offsets: For each text its first sentence, and then the number of sentences.
     """
 
-    def __init__(self, texts: list[bytes]) -> None:
+    def __init__(self, texts: list[bytes], sought: Sequence[str] = ()) -> None:
         lists = pc.utf8_split_whitespace(pa.array(map(_mark_breaks, texts), pa.string()))
         tokens = lists.flatten().dictionary_encode()
         readings = _readings(tokens.dictionary)
-        letters = readings.flatten().dictionary_encode()
+        sought = pa.array(sought, pa.string())
+        letters = pa.concat_arrays([readings.flatten(), sought]).dictionary_encode()
         self.words, self._spellings = letters.dictionary, to_list(letters.dictionary)
         codes = tokens.indices.to_numpy()
         of_tokens = pa.ListArray.from_arrays(readings.offsets, letters.indices).take(codes)
@@ -51,7 +56,8 @@ class Sentences:
         sentences = np.cumsum(places % MAX_SENTENCE_WORDS == 0) - 1
         first_tokens = offsets_of(lists.value_lengths().to_numpy())[:-1]
         self.text_offsets = np.append(sentences[starts[first_tokens]], sentences[-1] + 1)
-        pairs = np.sort(sentences << 32 | members)
+        firsts, rejoined = _rejoined(self.words, members, sought)
+        pairs = np.sort(np.append(sentences << 32 | members, sentences[firsts] << 32 | rejoined))
         pairs = pairs[run_offsets(pairs)[:-1]]
         self._members, self._offsets = pairs & (2**32 - 1), run_offsets(pairs >> 32)
 
@@ -65,6 +71,25 @@ class Sentences:
         return sorted(filter(None, map(self._spellings.__getitem__, members)))
 
 
+def _rejoined(words: pa.Array, members: np.ndarray, sought: pa.Array) -> np.ndarray:
+    """The start of each run of several members that spells a sought word, and that word's code."""
+    beginnings = {word[:end] for word in to_list(sought) for end in range(1, len(word))}
+    beginnings = pa.array(list(beginnings), pa.string())
+    firsts = np.flatnonzero(np.asarray(pc.is_in(words, beginnings))[members])
+    spelled, found = words.take(members[firsts]), [np.empty((2, 0), np.int64)]
+    while len(firsts):
+        # The first member is a break, so a run that wraps around ends there as at any other.
+        pieces = words.take(members.take(firsts + len(found), mode="wrap"))
+        pieces = pc.if_else(pc.equal(pieces, ""), None, pieces)
+        spelled = pc.binary_join_element_wise(spelled, pieces, "")
+        whole, begun = (np.asarray(pc.is_in(spelled, among)) for among in (sought, beginnings))
+        found.append([firsts[whole], pc.index_in(spelled.filter(whole), sought).to_numpy()])
+        firsts, spelled = firsts[begun], spelled.filter(begun)
+    found = np.hstack(found)
+    found[1] = pc.index_in(sought, words).to_numpy()[found[1]]
+    return found
+
+
 def _readings(tokens: pa.Array) -> pa.ListArray:
     """The words that each token may stand for. A token without letters is the empty word."""
     parts = pc.ascii_trim(pc.replace_substring_regex(tokens, r"\PL+", " "), " ")

@@ -51,6 +51,8 @@ class SentenceMachine:
     def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, intercept: float) -> None:
         self.landmarks, self.coefficients, self.intercept = landmarks, coefficients, intercept
         self._cache = WordCache(lambda new: pa.array(landmarks.combine(new, coefficients)))
+        margins = self.word_margins([tuple(landmarks.words)])
+        self._suspect_words = [word for word, margin in margins.items() if margin > 0]
 
     def word_margins(self, sentences: Iterable[Sentence]) -> dict[str, float]:
         """What each word of some sentences adds to their margins."""
@@ -76,7 +78,7 @@ class SentenceMachine:
         return pa.array(found, pa.struct(kind))
 
     def _read(self, texts: list[bytes]) -> tuple[Sentences, np.ndarray]:
-        sentences = Sentences(texts)
+        sentences = Sentences(texts, self._suspect_words)
         return sentences, sentences.sums(self._cache(sentences.words).to_numpy()) + self.intercept
 
 
