@@ -88,6 +88,18 @@ def test_no_alignment_worth_a_seed_is_lost_before_it_is_aligned():
             assert list(decontamination._passages_of(text, reach_filter, shapes, score))
 
 
+def test_phrases_from_many_items_do_not_add_up_to_a_passage(spark):
+    items = [[f"item{i}word{j}" for j in range(40)] for i in range(30)]
+    medley = " ".join(word for item in items for word in item[:3])
+    docs = docs_frame(spark, [(0, medley), (1, " ".join(items[7]))])
+    benchmark = benchmark_frame(spark, [(i, " ".join(item)) for i, item in enumerate(items)])
+    rule = decontamination.LeakRule(max_seed_rate=1.0)
+    with patch.object(decontamination, "_aligned", wraps=decontamination._aligned) as aligned:
+        found = rows_of(find_leaks(docs, benchmark, rule), "doc_id", "leaks.item_id")
+    assert found == [(0, []), (1, [7])]
+    assert aligned.call_args.args[0].count() == 1
+
+
 def test_odd_rows(spark):
     twice = "A row that is there twice over."
     items = [(1, None), (2, ""), (3, "one"), (4, twice), (4, twice), (None, "text without an id")]
