@@ -1,9 +1,63 @@
 """Jobs keep growing tables out of broadcasts, and move their rows as seldom as they can."""
 
-from tests.support import rows_of
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.support import MONDAY, documents, fills, parse, rows_of, session_settings, write_tables
 from tilegrid import ChartOptions, draw_charts
+from tilegrid.cli import commands
 from tilegrid.operators import joins
 from tilegrid.operators.reshaping import cut_into_sheets
+from tilegrid.sources.store import Store
+
+N_CHARTS, N_IDS = 20, 200
+N_ROWS = N_CHARTS * N_IDS
+
+
+def shuffles_in(plan):
+    """The column names and the number of rows of each shuffle in an executed plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from shuffles_in(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from shuffles_in(plan.plan())
+    elif plan.nodeName() == "Exchange":
+        names = {name.lstrip("_") for name in plan.schema().fieldNames()}
+        yield names, plan.metrics().apply("shuffleRecordsWritten").value()
+    for index in range(plan.children().size()):
+        yield from shuffles_in(plan.children().apply(index))
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """How many rows with some column were shuffled for the tables written, if none is small."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *args, **options):
+        frame = writer._df.select("*")
+        frame.collect()
+        shuffles.extend(list(shuffles_in(frame._jdf.queryExecution().executedPlan())))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda column: sum(n_rows for names, n_rows in shuffles if column in names)
+
+
+@pytest.fixture(scope="module")
+def site(tmp_path_factory):
+    """Equal charts, of which the first has a repeated row, a contested square and a change."""
+    rows = [(c, i, f"v{i % 3}", f"/{i}") for c in range(N_CHARTS) for i in range(1, N_IDS + 1)]
+    rows += [rows[0], (0, 2, "rival", None)]
+    return write_tables(
+        tmp_path_factory.mktemp("site"),
+        charts=[dict(chart_id=c, dashboard_id=c % 4, color_set_name="s") for c in range(N_CHARTS)],
+        color_sets=[(1, "s", "gray")],
+        colors=[(1, "red", 1), (2, "blue", 1)],
+        chart_rows=[(*row, MONDAY, MONDAY) for row in rows],
+        row_changes=[(1, 0, 100, "U", "changed", None, MONDAY)],
+        color_inserts=[(1, 3, "green", 1)],
+    )
 
 
 def test_sheets_broadcast_neither_their_colors_nor_a_large_legend(spark, monkeypatch, capsys):
@@ -14,3 +68,27 @@ def test_sheets_broadcast_neither_their_colors_nor_a_large_legend(spark, monkeyp
     sheets.tiles.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert rows_of(sheets.legend.groupBy("sheet").count()) == [(1, 6), (2, 6), (3, 6)]
+
+
+def test_a_site_moves_its_rows_once_to_publish_and_few_to_refresh(spark, site, shuffled):
+    assert commands()["maintain_site"](spark, site).count() == N_IDS - 2
+    assert N_ROWS <= shuffled("url") < 1.2 * N_ROWS
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_crowded_key_filter_changes_no_lookup(spark, at_scale, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1)
+    rows = spark.range(500).selectExpr("IF(id < 300, id, NULL) AS key", "id")
+    table = spark.range(30).selectExpr("nullif(id * 7, 0) AS key", "id AS found")
+    expected = rows_of(joins.lookup(rows, table, ["key"], how))
+    assert rows_of(joins.sparse_lookup(rows, table, ["key"], how)) == expected
+
+
+def test_a_legend_longer_than_a_canvas_lists_colors_all_its_values(spark, tmp_path, output):
+    colors = [f"#{n:06d}" for n in range(100)]
+    rows = [(1, n + 1, None if n == 80 else f"<{n}>") for n in range(102)]
+    folder = write_tables(tmp_path / "tables", chart_rows=rows)
+    options = ChartOptions(colors=",".join(colors), others_color="gray")
+    tiles = commands()["render_list_first"](spark, folder, output, options)
+    assert [fill for _, fill in rows_of(tiles, "id", "fill")] == [*colors, "gray", "gray"]
+    assert fills(parse(documents(Store(spark, output))[1])) == [*colors, "gray", "gray"]
