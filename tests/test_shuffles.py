@@ -9,6 +9,7 @@ from tilegrid.cli import commands
 from tilegrid.operators import joins
 from tilegrid.operators.reshaping import cut_into_sheets
 from tilegrid.sources.store import Store
+from tilegrid.streaming import runner
 
 N_CHARTS, N_IDS = 20, 200
 N_ROWS = N_CHARTS * N_IDS
@@ -92,3 +93,16 @@ def test_a_legend_longer_than_a_canvas_lists_colors_all_its_values(spark, tmp_pa
     tiles = commands()["render_list_first"](spark, folder, output, options)
     assert [fill for _, fill in rows_of(tiles, "id", "fill")] == [*colors, "gray", "gray"]
     assert fills(parse(documents(Store(spark, output))[1])) == [*colors, "gray", "gray"]
+
+
+def test_a_streamed_batch_holds_each_new_row_once_and_no_digest(spark, site, monkeypatch):
+    batches, materialize = [], runner.materialize
+
+    def record(*args):
+        batch = materialize(*args)
+        batches.append((batch.columns, batch.count()))
+        return batch
+
+    monkeypatch.setattr(runner, "materialize", record)
+    assert commands()["stream_tiles"](spark, site).count() == N_ROWS + 1
+    assert batches == [(["chart_id", "id", "value", "url"], N_ROWS + 1)]

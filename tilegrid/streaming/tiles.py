@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,19 +46,14 @@ def follow_tiles(
         .otherwise(id_problem())
     )
 
-    arrivals = rows.select(*CONTENT, _claim())
-
     def step(batch: DataFrame, store: Store) -> None:
-        # The state holds no text, so a new row takes it from its deliveries in this batch.
-        parts = [F.max(name).alias(name) for name in ("value", "url", "is_new")]
-        new = materialize(batch.groupBy(*SQUARE, "claim").agg(*parts).where("is_new"))
-        checked = salted_lookup(new, settings, CHART).withColumn("reason", reason)
+        checked = salted_lookup(batch, settings, CHART).withColumn("reason", reason)
+        checked = materialize(checked.select(*CONTENT, "square_size", "per_column", "reason"))
         tiles = checked.where("reason IS NULL").withColumns(grid.corner("id"))
         store.meanwhile(_TILES.update, store, tiles.select(*CONTENT, "x", "y"))
         _REFUSED.update(store, checked.where("reason IS NOT NULL").select(*CONTENT, "reason"))
 
-    stream = union_all(arrivals, _first_deliveries(arrivals))
-    return follow(stream, output, step, every, stateful=True)
+    return follow(_first_deliveries(rows.select(*CONTENT)), output, step, every, stateful=True)
 
 
 def stream_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -136,12 +133,16 @@ def _claim() -> Column:
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct claim of a stream, with ``is_new`` set, in the batch that first brings it.
+    """Each distinct row of a stream, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
-    them before the shuffle. The current time is one value per batch, also when a batch is
-    replayed, so a row is new as long as it has been seen at a single time.
+    The text passes through the state's shuffle, but only its digest is kept. All copies of a row go
+    to one task, so those that lie close together are combined before that.
     """
-    seen = F.expr("min(seen_at) = max(seen_at) AS is_new")
-    stamped = rows.withColumn("seen_at", F.current_timestamp())
-    return stamped.groupBy(*SQUARE, "claim").agg(seen).where("is_new")
+    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema)
+    return thinned.select("*", _claim()).dropDuplicates([*SQUARE, "claim"]).drop("claim")
+
+
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).combine_chunks().to_batches()
