@@ -106,3 +106,10 @@ def test_a_streamed_batch_holds_each_new_row_once_and_no_digest(spark, site, mon
     monkeypatch.setattr(runner, "materialize", record)
     assert commands()["stream_tiles"](spark, site).count() == N_ROWS + 1
     assert batches == [(["chart_id", "id", "value", "url"], N_ROWS + 1)]
+
+
+def test_tiles_get_their_style_and_color_in_one_shuffle(spark, site, shuffled, output):
+    tiles = commands()["render_catalog_frequent"](spark, site)
+    before = shuffled("id")
+    tiles.write.parquet(output)
+    assert shuffled("id") - before == N_ROWS - 2

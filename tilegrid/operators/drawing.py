@@ -8,15 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import Grid, block_of, div
+from tilegrid.functions.text import search_key
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import (
-    is_large,
-    key_sizes,
-    lookup,
-    salted_lookup,
-    sampled_sizes,
-    sparse_lookup,
-)
+from tilegrid.operators.joins import is_large, key_sizes, lookup, salted_lookup, sparse_lookup
 from tilegrid.operators.legends import ENTRY_COLUMNS, legend_entries, stats_with_totals, with_styles
 from tilegrid.operators.ordering import rereadable, with_running_totals
 from tilegrid.operators.palettes import Palette, longest_palette
@@ -102,22 +96,31 @@ def listed_entry(value: str) -> Column:
 
 
 def _assemble(items: DataFrame, legend: DataFrame) -> Drawing:
-    """Items are joined only to the colored values, at most a palette's worth for each chart."""
+    """Items meet only the colored values, at most a palette's worth for each chart."""
     shuffle = is_large(legend)
     legend, squares = _cut_into_parts(items, legend, _with_unlisted_colors(items, legend))
     squares, canvases = squares.withColumn("cell", F.col("id")), materialize(_canvases(legend))
-    tiles = squares.drop("rank", "color")
-    if "rank_mode" not in tiles.columns:
-        charts = canvases.selectExpr(*CHART, *_TILE_STYLE, "n_items AS n_rows")
-        tiles = lookup(tiles, charts.drop("n_rows"), CHART, "inner", charts)
-    colored = legend.where("NOT is_other").selectExpr(*CHART, "label AS value", "rank", "color")
-    keys = [*CHART, "value"]
-    tiles = lookup(tiles, colored, keys, sizes=sampled_sizes(items, keys), shuffle=shuffle)
+    tiles = _with_canvas(squares, canvases, shuffle)
     tiles = bucket_others(tiles, F.isnull("color"), "others_label")
     tiles = tiles.withColumn("fill", F.coalesce("color", "others_color"))
     return Drawing(canvases, legend, tiles, squares)
 
 
+def _with_canvas(squares: DataFrame, canvases: DataFrame, shuffle: bool) -> DataFrame:
+    """Add the chart's style, and the ``rank`` and ``color`` that it lists, in a single join."""
+    listed = {
+        "_values": F.transform("entries", lambda entry: search_key(entry["value"])),
+        "_ranks": F.col("entries.rank"),
+        "_colors": F.col("entries.color"),
+    }
+    charts = canvases.withColumns(listed).select(*CHART, *_TILE_STYLE, *listed)
+    sizes = canvases.selectExpr(*CHART, "n_items AS n_rows")
+    tiles = lookup(squares.drop(*_TILE_STYLE), charts, CHART, "inner", sizes, shuffle)
+    place = F.array_position("_values", search_key("value")).cast("int") - 1
+    found = {name: F.coalesce(name, F.get(f"_{name}s", place)) for name in ("rank", "color")}
+    return tiles.withColumns(found).drop(*listed)
+
+
 def _with_unlisted_colors(items: DataFrame, legend: DataFrame) -> DataFrame:
     """Add the ``rank`` and ``color`` of the values past ``LISTED_RANKS``, and null elsewhere."""
     unlisted = legend.where(F.col("rank") > LISTED_RANKS)
