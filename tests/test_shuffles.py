@@ -113,3 +113,9 @@ def test_tiles_get_their_style_and_color_in_one_shuffle(spark, site, shuffled, o
     before = shuffled("id")
     tiles.write.parquet(output)
     assert shuffled("id") - before == N_ROWS - 2
+
+
+def test_only_ids_near_a_repeat_are_counted_one_by_one(spark, site, shuffled):
+    manifest = commands()["render_charts"](spark, site)
+    assert rows_of(manifest, "n_items") == [(N_IDS - 2,), *[(N_IDS,)] * (N_CHARTS - 1)]
+    assert 0 < shuffled("claim") < N_ROWS / 10
