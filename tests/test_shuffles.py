@@ -119,3 +119,9 @@ def test_only_ids_near_a_repeat_are_counted_one_by_one(spark, site, shuffled):
     manifest = commands()["render_charts"](spark, site)
     assert rows_of(manifest, "n_items") == [(N_IDS - 2,), *[(N_IDS,)] * (N_CHARTS - 1)]
     assert 0 < shuffled("claim") < N_ROWS / 10
+
+
+def test_dashboards_move_their_rows_only_to_find_and_to_fill_their_pages(spark, site, shuffled):
+    manifest = commands()["dashboard_documents"](spark, site)
+    assert sum(n_tiles for (n_tiles,) in rows_of(manifest, "n_tiles")) == N_ROWS - 2
+    assert shuffled("url") < 2 * (N_ROWS + 20 * N_CHARTS)
