@@ -6,9 +6,12 @@ from pyspark.sql import DataFrameWriter
 from tests.support import MONDAY, documents, fills, parse, rows_of, session_settings, write_tables
 from tilegrid import ChartOptions, draw_charts
 from tilegrid.cli import commands
+from tilegrid.jobs.refresh import refresh
+from tilegrid.jobs.stored_rows import open_rows
 from tilegrid.operators import joins
 from tilegrid.operators.reshaping import cut_into_sheets
 from tilegrid.sources.store import Store
+from tilegrid.sources.tables import read_changes, read_rows
 from tilegrid.streaming import runner
 
 N_CHARTS, N_IDS = 20, 200
@@ -125,3 +128,11 @@ def test_dashboards_move_their_rows_only_to_find_and_to_fill_their_pages(spark,
     manifest = commands()["dashboard_documents"](spark, site)
     assert sum(n_tiles for (n_tiles,) in rows_of(manifest, "n_tiles")) == N_ROWS - 2
     assert shuffled("url") < 2 * (N_ROWS + 20 * N_CHARTS)
+
+
+def test_a_refresh_moves_rows_only_to_pick_and_to_draw_a_changed_chart(spark, site, shuffled):
+    store = open_rows(read_rows(spark, site, "url"), None)
+    before = shuffled("url")
+    report = refresh(store, read_changes(spark, site))
+    assert rows_of(report.where("outcome <> 'kept'"), "chart_id", "outcome") == [(0, "redrawn")]
+    assert shuffled("url") - before < 2.5 * N_IDS

@@ -11,8 +11,8 @@ from tilegrid.operators import changes as merging
 from tilegrid.operators.changes import CONTENT, UPDATE, content_difference
 from tilegrid.operators.drawing import draw
 from tilegrid.operators.fragments import no_data_fragments
-from tilegrid.operators.items import CHART, SQUARE
-from tilegrid.operators.joins import key_sizes, lookup, union_all
+from tilegrid.operators.items import CHART, SQUARE, split_off_doubtful
+from tilegrid.operators.joins import key_sizes, sparse_lookup, union_all
 from tilegrid.operators.palettes import Palette
 from tilegrid.options import ChartOptions
 from tilegrid.sources.scratch import materialize
@@ -103,9 +103,11 @@ def _redraw(store: Store, report: DataFrame, options: ChartOptions, palette: Pal
     altered = report.where("outcome <> 'kept'").select(*CHART)
     content = materialize(current_rows(store, only=altered).select(*CONTENT))
     shown = F.expr("min(struct(value, url)) AS shown")
-    clashes = content.groupBy(*SQUARE).agg(shown, F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    doubtful, _ = split_off_doubtful(content)
+    squares = doubtful.groupBy(*SQUARE).agg(shown, F.expr("count(*) AS n_rows"))
+    clashes = materialize(squares.where("n_rows > 1"))
     reason = F.expr("IF(struct(value, url) <> shown, 'repeated_id', NULL) AS reason")
-    screened = lookup(content, clashes, SQUARE, sizes=clashes).select(*CONTENT, reason)
+    screened = sparse_lookup(content, clashes, SQUARE, sizes=clashes).select(*CONTENT, reason)
     forget_charts(store, altered)
     drawing = draw(set_aside(store, screened, append=True), options, palette)
     emptied = no_data_fragments(report.where("outcome = 'emptied'"), F.lit(options.no_data_message))
