@@ -136,3 +136,9 @@ def test_a_refresh_moves_rows_only_to_pick_and_to_draw_a_changed_chart(spark, si
     report = refresh(store, read_changes(spark, site))
     assert rows_of(report.where("outcome <> 'kept'"), "chart_id", "outcome") == [(0, "redrawn")]
     assert shuffled("url") - before < 2.5 * N_IDS
+
+
+def test_recoloring_picks_the_rows_to_redraw_only_once(spark, site, shuffled):
+    recolored = commands()["recolor_from_catalog"](spark, site)
+    assert rows_of(recolored, "rank", "new_color") == [(3, "green")] * N_CHARTS
+    assert shuffled("url") < 2.1 * N_ROWS
