@@ -142,3 +142,9 @@ def test_recoloring_picks_the_rows_to_redraw_only_once(spark, site, shuffled):
     recolored = commands()["recolor_from_catalog"](spark, site)
     assert rows_of(recolored, "rank", "new_color") == [(3, "green")] * N_CHARTS
     assert shuffled("url") < 2.1 * N_ROWS
+
+
+def test_starting_rows_are_compared_only_near_a_repeated_id(spark, site, shuffled, output):
+    commands()["stream_apply_changes"](spark, site).write.parquet(output)
+    assert spark.read.parquet(output).count() == N_ROWS + 1
+    assert 0 < shuffled("url") < N_ROWS / 10
