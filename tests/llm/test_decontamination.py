@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -100,6 +101,14 @@ def test_phrases_from_many_items_do_not_add_up_to_a_passage(spark):
     assert aligned.call_args.args[0].count() == 1
 
 
+def test_dropping_leaks_keeps_only_their_list_on_disk(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, item = set(scratch.iterdir()), prose(random.Random(0), 30)
+    docs = docs_frame(spark, [(1, item), (2, "clean")])
+    assert rows_of(drop_leaks(docs, benchmark_frame(spark, [(1, item)])), "doc_id") == [(2,)]
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_odd_rows(spark):
     twice = "A row that is there twice over."
     items = [(1, None), (2, ""), (3, "one"), (4, twice), (4, twice), (None, "text without an id")]
