@@ -103,6 +103,22 @@ def test_a_rare_phrase_keeps_its_states_however_large_the_corpus(spark):
     assert phrase - unknown == pytest.approx(sum(math.log10((8 / p + 50) / 58) for p in roots))
 
 
+def test_a_model_is_fetched_in_small_slices_without_changing_a_score(spark, monkeypatch):
+    docs = docs_frame(spark, [(i, " ".join(f"w{i + j}" for j in range(20))) for i in range(100)])
+    model = fit_language_model(docs, max_context=1)
+    expected, sizes, fetch = rows_of(model.score(docs)), [], type(docs).toArrow
+
+    def measured(frame):
+        table = fetch(frame)
+        sizes.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr("tilegrid.llm.cluster.ROWS_PER_FETCH", 64)
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    assert rows_of(model.score(docs)) == expected
+    assert max(sizes) < 100 < sum(sizes)
+
+
 def test_odd_rows(spark):
     rows = [(1, "very long text " * 200_000), *ODD_DOCS]
     scores = fit_language_model(docs_frame(spark, rows[:-1])).score(docs_frame(spark, rows))
