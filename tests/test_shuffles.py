@@ -8,7 +8,7 @@ from tilegrid import ChartOptions, draw_charts
 from tilegrid.cli import commands
 from tilegrid.jobs.refresh import refresh
 from tilegrid.jobs.stored_rows import open_rows
-from tilegrid.operators import joins
+from tilegrid.operators import dashboards, drawing, joins
 from tilegrid.operators.reshaping import cut_into_sheets
 from tilegrid.sources.store import Store
 from tilegrid.sources.tables import read_changes, read_rows
@@ -130,6 +130,28 @@ def test_dashboards_move_their_rows_only_to_find_and_to_fill_their_pages(spark,
     assert shuffled("url") < 2 * (N_ROWS + 20 * N_CHARTS)
 
 
+def test_squares_move_one_by_one_only_once_on_their_way_to_a_page(spark, site, shuffled):
+    commands()["dashboard_documents"](spark, site)
+    assert N_ROWS <= shuffled("seq") < 1.2 * N_ROWS
+
+
+def test_bundles_keep_the_order_and_the_text_of_their_squares(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(dashboards, "IDS_PER_BUNDLE", 7)
+    monkeypatch.setattr(drawing, "ITEMS_PER_PART", 20)
+    monkeypatch.setattr(drawing, "LISTED_RANKS", 2)
+    # Garbled values, made up for this test.
+    values = [None, "null", '"},{"i":1', "back\\slash\\u0041", "\0\t\n\u2028", " é😀 "]
+    ids = [2**62, *range(45, 0, -1)]
+    rows = [(1, i, values[i % 6], values[i % 5] and f"/{values[i % 5]}") for i in ids]
+    chart = dict(chart_id=1, dashboard_id=1, color_set_name="s")
+    catalog = dict(color_sets=[(1, "s", "gray")], colors=[(n, f"#00{n}", 1) for n in range(1, 5)])
+    folder = write_tables(tmp_path / "tables", charts=[chart], chart_rows=rows, **catalog)
+    assert rows_of(commands()["dashboard_documents"](spark, folder, output), "n_tiles") == [(46,)]
+    commands()["render_charts"](spark, folder, str(tmp_path / "alone"))
+    alone = documents(Store(spark, str(tmp_path / "alone")))[1]
+    assert f"</h2>\n{alone}</section>" in documents(Store(spark, output))[1]
+
+
 def test_a_refresh_moves_rows_only_to_pick_and_to_draw_a_changed_chart(spark, site, shuffled):
     store = open_rows(read_rows(spark, site, "url"), None)
     before = shuffled("url")

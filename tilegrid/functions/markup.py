@@ -45,6 +45,10 @@ COLOR_TOKEN = "#COLOR#"
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 LINE_BREAKS = {"\n": "&#10;", "\r": "&#13;"}
 
+# What a bundle holds of each square: its id, class, title and url.
+_BUNDLED = "STRUCT<i: BIGINT, c: STRING, t: STRING, u: STRING>"
+_READ_WHOLE = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 
 def fill(template: str, **fields: ColumnOrName | int) -> Column:
     """Put columns in place of a template's ``{fields}``. Null prints as nothing."""
@@ -68,6 +72,15 @@ def tile(fields: Column) -> Column:
     )
 
 
+def square_bundle() -> Column:
+    """An aggregate that packs unfinished squares into one text, for :func:`finish_tiles`.
+
+    That takes far less room than their rows. No other fragment may sort between them.
+    """
+    square = F.struct("seq", "_class", "_title", "_url").cast(_BUNDLED)
+    return F.to_json(F.sort_array(F.collect_list(square))).alias("_bundle")
+
+
 def finish_tiles(
     fragments: DataFrame,
     by: Sequence[str] = ("chart_id", "part"),
@@ -77,7 +90,7 @@ def finish_tiles(
 
     Sizes and classes come from the chart's ``_paint``, a row that sorts just before its squares in
     each group of ``by``. The shuffle that gathers a document thus also stands in for the joins to
-    its style and legend. Squares without a paint are left out.
+    its style and legend. Squares without a paint are left out. Either all come in bundles or none.
     """
     if "_paint" not in fragments.columns:
         return fragments
@@ -96,9 +109,11 @@ def finish_tiles(
     tick = fill(TICK, x=grid.x_text(cell), y=TICK_Y, number=grid.tick("seq"))
     subs = F.when(is_square & grid.has_tick("seq"), F.expr("array(0, 1)")).otherwise(F.array("sub"))
     markup = F.when(~is_square, F.col("markup")).when(F.col("sub") == 1, tick)
+    painted = fragments.withColumn("_paint", F.last("_paint", ignorenulls=True).over(so_far)).where(
+        "IF(_shift IS NULL, sub >= 0, _paint IS NOT NULL AND _paint.chart_id <=> chart_id)"
+    )
     return (
-        fragments.withColumn("_paint", F.last("_paint", ignorenulls=True).over(so_far))
-        .where("IF(_shift IS NULL, sub >= 0, _paint IS NOT NULL AND _paint.chart_id <=> chart_id)")
+        _unbundled(painted)
         .withColumn("sub", F.explode(subs))
         .withColumn("markup", markup.otherwise(tile(square)))
         .drop("_paint", "_shift", "_class", "_title", "_url")
@@ -146,6 +161,19 @@ def substituted_style_rule(css_class: ColumnOrName, color: ColumnOrName) -> Colu
     return style_rule(F.replace(css_class, F.lit(COLOR_TOKEN), null_to_blank(color)), color)
 
 
+def _unbundled(fragments: DataFrame) -> DataFrame:
+    """Put the squares of each :func:`square_bundle` in its place, in order."""
+    if "_bundle" not in fragments.columns:
+        return fragments
+    squares, square = F.from_json("_bundle", f"ARRAY<{_BUNDLED}>", _READ_WHOLE), F.col("_square")
+    texts = {"_class": square["c"], "_title": square["t"], "_url": square["u"]}
+    return (
+        fragments.withColumn("_square", F.explode_outer(squares))
+        .withColumns({"seq": F.coalesce(square["i"], "seq"), **texts})
+        .drop("_bundle", "_square")
+    )
+
+
 def _replace_each(text: ColumnOrName, replacements: dict[str, str]) -> Column:
     """Apply the replacements in order. Most text needs none, which one scan finds out."""
     text = replaced = to_column(text)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrid.functions.geometry import div
-from tilegrid.functions.markup import escape_text, fill
+from tilegrid.functions.markup import escape_text, fill, square_bundle
 from tilegrid.operators import drawing
 from tilegrid.operators.fragments import FRAGMENT_ORDER, Section, fragment_fields
 from tilegrid.operators.items import CHART
-from tilegrid.operators.joins import lookup, union_all
+from tilegrid.operators.joins import is_large, lookup, union_all
 from tilegrid.operators.ordering import with_running_totals
 from tilegrid.sources.scratch import materialize
 
 DASHBOARD = ("dashboard_id",)
 PAGE_ORDER = ("chart_id", *FRAGMENT_ORDER)
 
+# Squares travel to their page in bundles, each from a run of so many ids.
+IDS_PER_BUNDLE = 256
+
 # What surrounds a page and each chart on it, and what stands in for one that cannot be drawn.
 PAGE_OPEN = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"/><title>Dashboard {number}</title></head>'
@@ -45,19 +48,43 @@ def dashboard_fragments(charts: DataFrame, fragments: DataFrame) -> DataFrame:
     first = pages.agg(F.expr("min(chart_id) AS chart_id"))
     last = pages.agg(F.expr("max(struct(chart_id, last_part)) AS chart")).select("chart.*")
     before, after = min(Section) - 1, max(Section) + 1
+    is_square = F.col("section") == int(Section.TILE)
     panels = union_all(
         first.select(*CHART, *fragment_fields(before - 1, fill(PAGE_OPEN, number="dashboard_id"))),
         charts.select(*CHART, *fragment_fields(before, heading)),
         undrawn.select(*CHART, *fragment_fields(Section.NO_DATA, notice)),
-        fragments,
+        fragments.where(~is_square),
         charts.select(*CHART, *fragment_fields(after, F.lit(PANEL_CLOSE), "last_part")),
         last.select(*CHART, *fragment_fields(after + 1, F.lit(PAGE_CLOSE), "last_part")),
     )
+    places = materialize(_first_parts(charts))
     sizes = charts.selectExpr("chart_id", "n_items AS n_rows")
-    placed = lookup(panels, materialize(_first_parts(charts)), CHART, "inner", sizes)
+    placed = union_all(
+        lookup(panels, places.drop("last_part"), CHART, "inner", sizes, is_large(places)),
+        _placed_bundles(fragments.where(is_square), places),
+    )
     return placed.withColumn("part", F.expr("first_part + part")).drop("first_part")
 
 
+def _placed_bundles(squares: DataFrame, places: DataFrame) -> DataFrame:
+    """The squares in bundles, each with its chart's place.
+
+    One shuffle serves both the bundling and the join. It goes by the parts of the charts, which are
+    bounded, and it is the only step that moves or sorts a row for each square.
+    """
+    home = F.struct(*CHART, F.col("part").cast("bigint").alias("part"))
+    parts = places.withColumn("part", F.expr("explode(sequence(0, last_part))"))
+    return (
+        squares.withColumn("home", home)
+        .repartition("home")
+        .groupBy("home", "section", "sub", "_shift", div("seq", IDS_PER_BUNDLE).alias("run"))
+        .agg(F.min("seq").alias("seq"), square_bundle())
+        .join(parts.select(home.alias("home"), *DASHBOARD, "first_part").hint("merge"), "home")
+        .select("*", "home.*")
+        .drop("home", "run")
+    )
+
+
 def _first_parts(charts: DataFrame) -> DataFrame:
     """The part of its page in which each chart begins.
 
@@ -67,4 +94,4 @@ def _first_parts(charts: DataFrame) -> DataFrame:
     room = F.expr(f"IF(last_part > 0, (last_part + 1L) * {size}, n_items + 1)")
     placed = with_running_totals(charts.withColumn("room", room), {"end": "room"}, CHART, DASHBOARD)
     first_part = div(F.col("end") - F.col("room"), size)
-    return placed.select(*CHART, *DASHBOARD, first_part.alias("first_part"))
+    return placed.select(*CHART, *DASHBOARD, first_part.alias("first_part"), "last_part")
