@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.llm.corpus import ODD_DOCS, docs_frame
 from tests.support import nulls_last, rows_of, table_rows
 from tilegrid.llm import key_filter, language_model, queries, texts
 from tilegrid.llm.language_model import fit_language_model
+from tilegrid.llm.suffix_tree import token_stream
 
 
 def tokens_of(text):
@@ -119,6 +121,41 @@ def test_a_model_is_fetched_in_small_slices_without_changing_a_score(spark, monk
     assert max(sizes) < 100 < sum(sizes)
 
 
+def test_texts_share_their_lookups_of_rare_sequences(spark, monkeypatch):
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "'a b c d e f g h' AS text")
+    model = fit_language_model(docs, max_context=1)
+    expected, sizes, store = rows_of(model.score(docs)), [], language_model.stored
+
+    def measured(frame):
+        table = store(frame)
+        if "ask" in table.columns:
+            sizes.append(table.selectExpr("explode(ask.keys)").count())
+        return table
+
+    monkeypatch.setattr(language_model, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(language_model, "stored", measured)
+    assert rows_of(model.score(docs)) == [pytest.approx(row) for row in expected]
+    assert sizes == [9 + 9]
+
+
+def test_only_the_vocabulary_the_tree_and_the_scores_stay_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_KEYS", 0)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, docs = set(scratch.rglob("_SUCCESS")), docs_frame(spark, enumerate(["a b c"] * 10))
+    assert fit_language_model(docs, max_context=1).score(docs).count() == 10
+    assert len(set(scratch.rglob("_SUCCESS")) - before) == 3
+
+
+def test_words_of_any_length_share_a_key_only_if_they_are_equal():
+    # Odd words, made up for this test.
+    words = ["x" * n + last for n in [*range(70), 255, 300] for last in ("a", "A", "é", "É", "\0")]
+    docs = ["", " ".join(words), " \t", "\x0b\r\n".join(reversed(words)), "\x1c\x08 \x0e", ""]
+    keys, offsets = token_stream([text.encode() for text in docs])
+    tokens = [None, *(token for text in docs for token in tokens_of(text))]
+    assert len(set(zip(keys, tokens, strict=True))) == len(set(keys)) == len(set(tokens))
+    assert list(np.diff(offsets)) == [len(tokens_of(text)) for text in docs]
+
+
 def test_odd_rows(spark):
     rows = [(1, "very long text " * 200_000), *ODD_DOCS]
     scores = fit_language_model(docs_frame(spark, rows[:-1])).score(docs_frame(spark, rows))
