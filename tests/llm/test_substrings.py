@@ -105,3 +105,17 @@ def test_the_query_matches_brute_force(spark, sample):
     ]
     assert any(row[2] for row in expected)
     assert rows_of(queries.repeated_passages(spark, sample)) == expected
+
+
+def test_the_query_cuts_a_repeat_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    many_words, one_word = " ".join(map(str, range(100, 200))), "é" * 200
+    assert (len(many_words.encode()), len(one_word.encode())) == (399, 400)
+    docs = [f"({many_words})", f"[{many_words}]", f"({one_word})", f"[{one_word}]"]
+    docs_frame(spark, enumerate(docs)).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [hashlib.sha256(kept.encode()).hexdigest() for kept in [*docs[:2], "()", "[]"]]
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path))) == [
+        (0, 401, 0, 0, digests[0]),
+        (1, 401, 0, 0, digests[1]),
+        (2, 402, 400, 1, digests[2]),
+        (3, 402, 400, 1, digests[3]),
+    ]
